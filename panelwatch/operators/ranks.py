@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwatch.operators.series import so_far
+from panelwatch.operators.series import so_far, throughout
 from panelwatch.runtime import materialize
 
 # A slice of numbers spans 1/256 of their size, so it holds at most 4,000 numbers of six digits.
@@ -38,13 +38,15 @@ def rank_counts(counted: DataFrame, group: Sequence[str], value: str, counts: Se
     return _running_totals(sliced, group, [value], counts)
 
 
-def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str], slices: int | None = None) -> DataFrame:
     """Number each group's rows by any ``order``: ``n_before`` counts from 0 and ``n_total`` is the group's size.
 
-    Slices are range partitions. Their bounds differ from run to run, so the sliced rows are
-    written down before they are both counted and numbered.
+    The ``slices`` are range partitions, by default as many as adaptive execution sees fit. Their
+    bounds differ from run to run, so the sliced rows are written down before they are both counted
+    and numbered.
     """
-    sliced = materialize(rows.repartitionByRange(*group, *order).withColumn("slice", F.spark_partition_id()))
+    ranges = rows.repartitionByRange(*([slices] if slices else []), *group, *order)
+    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
     return _running_totals(sliced.withColumn("n", F.lit(1)), group, order, ["n"]).drop("n")
 
 
@@ -80,15 +82,14 @@ def centred_rank(count: str = "n") -> Column:
 
 def _running_totals(sliced: DataFrame, group: Sequence[str], order: Sequence[str], counts: Sequence[str]) -> DataFrame:
     keys = [*group, "slice"]
-    whole_group = Window.partitionBy(*group)
-    slices_so_far = so_far(whole_group.orderBy("slice"))
+    slices = Window.partitionBy(*group).orderBy("slice")
     rows_so_far = so_far(Window.partitionBy(*keys).orderBy(*order))
 
     sizes = sliced.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
     offsets = sizes.select(
         *keys,
-        *((F.sum(name).over(slices_so_far) - F.col(name)).alias(f"{name}_offset") for name in counts),
-        *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in counts),
+        *((F.sum(name).over(so_far(slices)) - F.col(name)).alias(f"{name}_offset") for name in counts),
+        *(F.sum(name).over(throughout(slices)).alias(f"{name}_total") for name in counts),
     )
     within = sliced.withColumns({f"{name}_before": F.sum(name).over(rows_so_far) - F.col(name) for name in counts})
     return (

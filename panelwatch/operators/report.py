@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwatch.catalog import HEADINGS, IDENTITY, LINKS, METRIC_NAMES, METRICS, Metric
+from panelwatch.operators.series import throughout
 
 # Spark's CSV reader stops at this many columns.
 MAX_REPORT_COLUMNS = 20_480
@@ -36,9 +37,8 @@ def build_report(
 
 def attach_latest(panel: DataFrame, columns: Sequence[str], key: str = "code", skip_nulls: bool = False) -> DataFrame:
     """Give all panel rows of a key the ``columns`` of its newest one."""
-    series = Window.partitionBy(key).orderBy("target_date")
-    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return panel.withColumns({name: F.last(name, skip_nulls).over(whole) for name in columns})
+    series = throughout(Window.partitionBy(key).orderBy("target_date"))
+    return panel.withColumns({name: F.last(name, skip_nulls).over(series) for name in columns})
 
 
 def pivot_snapshots(

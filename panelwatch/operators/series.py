@@ -28,6 +28,11 @@ def earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+def throughout(window: WindowSpec) -> WindowSpec:
+    """All of a window's rows. Sharing its order with other frames lets Spark evaluate them together."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def on_previous_snapshot(column: str | Column) -> Column:
     """The stock's ``column`` on the previous snapshot; null if it has no row there."""
     adjacent = F.lag("ordinal").over(by_stock()) == F.col("ordinal") - 1

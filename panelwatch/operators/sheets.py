@@ -114,7 +114,8 @@ def sheet_cells(sheets: DataFrame, catalog: Sequence[Metric] = METRICS) -> DataF
 
 def metric_cells(rows: DataFrame) -> DataFrame:
     """Split rows of ``cells`` by their ``layout``, adding ``raw`` and ``prev_raw``, null beyond a row's end."""
-    cells = rows.select("*", F.inline("layout"))
+    # Given a bare column, Spark adds a test for empty arrays that computes each layout over and over.
+    cells = rows.select("*", F.inline(F.coalesce("layout", F.array())))
     paired = cells.withColumns({"raw": _text_at("col_no"), "prev_raw": _text_at("prev_col_no")})
     return paired.drop("cells", "layout", "prev_col_no")
 

@@ -3,12 +3,18 @@
 from panelwatch.plans.ingest.backfill import backfill_archive_files, import_sqlite_files
 from panelwatch.plans.ingest.refresh import weekly_refresh
 from panelwatch.plans.ingest.scraped_pages import extract_page_metrics, upsert_scraped_reports
-from panelwatch.plans.ingest.weekly_files import load_weekly_csv, merge_weekly_deliveries, store_weekly_snapshots
+from panelwatch.plans.ingest.weekly_files import (
+    load_csv_files,
+    load_weekly_csv,
+    merge_weekly_deliveries,
+    store_weekly_snapshots,
+)
 
 __all__ = [
     "backfill_archive_files",
     "extract_page_metrics",
     "import_sqlite_files",
+    "load_csv_files",
     "load_weekly_csv",
     "merge_weekly_deliveries",
     "store_weekly_snapshots",

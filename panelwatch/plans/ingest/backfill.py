@@ -34,7 +34,7 @@ def backfill_archive_files(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def import_sqlite_files(
-    spark: SparkSession, paths: str | Sequence[str], out_dir: str | None = None, id_column: str = "row_id"
+    spark: SparkSession, paths: Sequence[str], out_dir: str | None = None, id_column: str = "row_id"
 ) -> DataFrame:
     """Copy the four history tables out of SQLite files without loss, making ``out_dir`` a data folder.
 
@@ -43,7 +43,7 @@ def import_sqlite_files(
     Returns the stored rows of all tables as one frame.
     """
     out_dir = out_dir or new_folder(spark, "imported_history")
-    source = open_sqlite(spark, [paths] if isinstance(paths, str) else paths, TABLES, id_column)
+    source = open_sqlite(spark, paths, TABLES, id_column)
 
     def copy(table: Table) -> DataFrame:
         # Not by date: a folder name cannot keep a null date apart from an empty one.

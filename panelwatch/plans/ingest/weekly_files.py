@@ -14,7 +14,7 @@ from panelwatch.operators.rows import current_rows, has_valid_key, invalid_key_r
 from panelwatch.runtime import new_folder, run_together
 from panelwatch.sources.store import is_saved, replace_partitions, save, save_partitioned
 from panelwatch.sources.tables import CSV_LINES, output_table_path, read_table, scan
-from panelwatch.sources.weekly_csv import Arrivals, bad_lines, feed_rows, latest_arrivals, rows_in_use
+from panelwatch.sources.weekly_csv import Arrivals, bad_lines, feed_rows, latest_arrivals, read_csv_files, rows_in_use
 
 
 def load_weekly_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -22,6 +22,11 @@ def load_weekly_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return stage_lines(read_table(spark, data_dir, CSV_LINES), out_dir or new_folder(spark, "staging"))
 
 
+def load_csv_files(spark: SparkSession, root: str, out_dir: str | None = None, encoding: str = "utf-8") -> DataFrame:
+    """Like ``load_weekly_csv``, for the files ``<root>/<table>/<yyyyMMdd>.csv`` themselves."""
+    return stage_lines(read_csv_files(spark, root, encoding), out_dir or new_folder(spark, "staging"))
+
+
 def stage_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     """Write ``staging/<table>`` for each feed, superseded deliveries included, and return them as one frame."""
 

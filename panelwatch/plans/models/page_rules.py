@@ -88,7 +88,9 @@ def _rule_evidence(texts: DataFrame, known: DataFrame) -> DataFrame:
     """Per anchor and metric, the stocks that could be checked and those that agree. Each stock has one vote."""
     numbers = where_computed(texts.withColumn("value", cell_value(F.col("text"), True)), F.isnotnull("value"))
     compared = melt(numbers.join(known, list(KEY)), ["anchor", "code", "value"], RATIOS.fields, stored=F.col("known"))
-    votes = compared.groupBy("anchor", "metric", "code").agg(F.max(F.col("value") == F.col("stored")).alias("agrees"))
+    # An anchor that fits every figure of a page matches each metric now and then, but none half of the time.
+    agrees = F.avg((F.col("value") == F.col("stored")).cast("int")) >= 0.5
+    votes = compared.groupBy("anchor", "metric", "code").agg(agrees.alias("agrees"))
     return votes.groupBy("anchor", "metric").agg(
         F.count("agrees").alias("n_checked"), F.count_if("agrees").alias("n_agreeing")
     )

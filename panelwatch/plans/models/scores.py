@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 from operator import add
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwatch.catalog import RATING_RANGE, SCORE_RANGE, SCORES
 from panelwatch.functions.numbers import clamp
 from panelwatch.functions.vectors import dot
+from panelwatch.operators.clusters import fit_centres, nearest_centre
 from panelwatch.operators.moments import grouped_moments
-from panelwatch.runtime import materialize, new_folder, run_together, small_frame
+from panelwatch.runtime import materialize, new_folder, small_frame
 from panelwatch.sources.files import write_summary
 from panelwatch.sources.history import History
 from panelwatch.sources.store import save
@@ -25,29 +24,21 @@ _RIDGE = 10.0
 
 
 def cluster_score_profiles(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, styles: int = 6, starts: int = 3
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, styles: int = 6
 ) -> DataFrame:
-    """Group the newest snapshot's stocks into styles by k-means, keeping the best of several ``starts``.
-
-    Each style's size and mean scores are stored as ``style_means``.
-    """
+    """Group the newest snapshot's stocks into styles by k-means, and store each style's mean scores."""
     out_dir = out_dir or new_folder(spark, "styles")
     history = History(spark, data_dir)
     scored = history.values(*SCORES, dates=history.calendar.newest(1).dates).select("code", *SCORES)
-    stocks = materialize(scored.dropna()).withColumn("features", array_to_vector(F.array(*SCORES)))
+    stocks = materialize(scored.dropna())
+    styled = stocks.withColumn("cluster_id", nearest_centre(SCORES, fit_centres(stocks, SCORES, styles)))
 
-    if stocks.isEmpty():
-        grouped = stocks.withColumn("cluster_id", F.lit(0))
-    else:
-        tries = [KMeans(k=styles, seed=seed, maxIter=50, predictionCol="cluster_id") for seed in range(starts)]
-        models = run_together(spark, *(partial(kmeans.fit, stocks) for kmeans in tries))
-        grouped = min(models, key=lambda model: model.summary.trainingCost).transform(stocks)
-
-    profile = (F.avg(name).alias(f"mean_{name}") for name in SCORES)
-    means = save(grouped.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"), *profile), f"{out_dir}/style_means")
+    profiles = styled.groupBy("cluster_id").agg(
+        F.count("*").alias("cluster_size"), *(F.avg(name).alias(f"mean_{name}") for name in SCORES)
+    )
+    means = F.broadcast(save(profiles, f"{out_dir}/style_means"))
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in SCORES))
-    styled = grouped.join(F.broadcast(means), "cluster_id")
-    return styled.select("code", "cluster_id", "cluster_size", distance.alias("distance"))
+    return styled.join(means, "cluster_id").select("code", "cluster_id", "cluster_size", distance.alias("distance"))
 
 
 def score_components(spark: SparkSession, data_dir: str, components: int = 3) -> DataFrame:

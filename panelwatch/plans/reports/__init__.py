@@ -1,6 +1,7 @@
 """Reports: publishing and highlighting them, views of the history, and saved sheets."""
 
 from panelwatch.plans.reports.publishing import (
+    highlight_report,
     latest_weeks_report,
     publish_single_day_report,
     range_report,
@@ -24,6 +25,7 @@ from panelwatch.plans.reports.views import (
 
 __all__ = [
     "align_two_snapshots",
+    "highlight_report",
     "highlight_saved_sheets",
     "latest_links",
     "latest_weeks_report",

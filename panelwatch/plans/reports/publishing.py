@@ -79,6 +79,13 @@ def report_and_highlight(
     return publish_with_highlights(history, _selected_dates(history, spec), out_dir, file_format)
 
 
+def highlight_report(spark: SparkSession, out_dir: str, file_format: str = "csv") -> DataFrame:
+    """Highlight the report that is already published in ``out_dir``, going by its header alone."""
+    highlights, n_rules = _highlight_published(spark, out_dir, file_format, changes_only=False)
+    log.info("%s: %d comparison rules", out_dir, n_rules)
+    return highlights
+
+
 def publish_with_highlights(
     history: History, dates: Sequence[str], out_dir: str, file_format: str = "csv", changes_only: bool = False
 ) -> DataFrame:
@@ -89,9 +96,8 @@ def publish_with_highlights(
         log.warning("no snapshot was selected; nothing was published")
         return detect_changes(report.limit(0))
     n_rows = write_report(report, f"{out_dir}/report", file_format)
-    published = read_report(spark, f"{out_dir}/report", file_format)
-    highlights = save(detect_changes(published, changes_only=changes_only), f"{out_dir}/highlights")
-    write_summary(spark, out_dir, dates=list(dates), n_rows=n_rows, n_rules=report_rule_count(published.columns))
+    highlights, n_rules = _highlight_published(spark, out_dir, file_format, changes_only)
+    write_summary(spark, out_dir, dates=list(dates), n_rows=n_rows, n_rules=n_rules)
     return highlights
 
 
@@ -131,6 +137,14 @@ def _report(history: History, dates: Sequence[str], one_row_per_code: bool = Fal
     return sort_report(build_report(history.text_panel(dates), dates, one_row_per_code=one_row_per_code))
 
 
+def _highlight_published(
+    spark: SparkSession, out_dir: str, file_format: str, changes_only: bool
+) -> tuple[DataFrame, int]:
+    published = read_report(spark, f"{out_dir}/report", file_format)
+    highlights = save(detect_changes(published, changes_only=changes_only), f"{out_dir}/highlights")
+    return highlights, report_rule_count(published.columns)
+
+
 def _span_or_none(spec: str) -> DateSpan | None:
     try:
         return DateSpan.of(spec)

@@ -1,6 +1,7 @@
-WITH chosen AS (FROM cells WHERE target_date BETWEEN '20250701' AND '20250731'),
+WITH weeks AS (FROM snapshots WHERE target_date BETWEEN '20250701' AND '20250731'),
+chosen AS (FROM cells SEMI JOIN weeks USING (target_date)),
 grid AS (
-    SELECT code, name, sector, metric, unnest((SELECT list(DISTINCT target_date) FROM chosen)) AS target_date
+    SELECT code, name, sector, metric, unnest((SELECT list(target_date) FROM weeks)) AS target_date
     FROM (SELECT DISTINCT code, name, sector, metric FROM chosen)
 ),
 paired AS (

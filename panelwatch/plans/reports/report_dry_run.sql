@@ -12,7 +12,7 @@ WITH requests (spec, start_date, end_date) AS (VALUES
 sizes AS (
     SELECT spec, count(DISTINCT target_date) AS n_snapshots,
            count(DISTINCT (code, name, sector)) FILTER (code IS NOT NULL) AS n_rows
-    FROM requests LEFT JOIN panel ON target_date BETWEEN start_date AND end_date
+    FROM requests LEFT JOIN snapshots ON target_date BETWEEN start_date AND end_date LEFT JOIN panel USING (target_date)
     WHERE start_date IS NOT NULL
     GROUP BY spec
 )

@@ -3,11 +3,17 @@
 Run a job again with the same ``out_dir`` to continue; give each job a folder of its own.
 """
 
-from panelwatch.streaming.deliveries import stream_ingest_weekly_files, stream_merge_providers, stream_publish_snapshots
+from panelwatch.streaming.deliveries import (
+    ingest_csv_files,
+    stream_ingest_weekly_files,
+    stream_merge_providers,
+    stream_publish_snapshots,
+)
 from panelwatch.streaming.fetches import stream_fetch_bursts, stream_scrape_health
 from panelwatch.streaming.quotes import stream_latest_quotes, stream_price_changes
 
 __all__ = [
+    "ingest_csv_files",
     "stream_fetch_bursts",
     "stream_ingest_weekly_files",
     "stream_latest_quotes",

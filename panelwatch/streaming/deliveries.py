@@ -37,11 +37,10 @@ def stream_ingest_weekly_files(
     return _land(lines, out_dir or new_folder(spark, "landing"), repeats=True)[FORECASTS]
 
 
-def ingest_csv_folder(
-    spark: SparkSession, root: str, out_dir: str | None = None, encoding: str = "utf-8"
-) -> dict[Table, DataFrame]:
-    """Append the files ``<root>/<table>/*.csv`` that were not seen before to the landing tables, and return these."""
-    return _land(stream_csv_files(spark, root, encoding), out_dir or new_folder(spark, "landing"), repeats=False)
+def ingest_csv_files(spark: SparkSession, root: str, out_dir: str | None = None, encoding: str = "utf-8") -> DataFrame:
+    """Append the files ``<root>/<table>/*.csv`` not seen before to the landing tables, and return all landed rows."""
+    landed = _land(stream_csv_files(spark, root, encoding), out_dir or new_folder(spark, "landing"), repeats=False)
+    return union_all(rows.select(F.lit(table.name).alias("table_name"), "*") for table, rows in landed.items())
 
 
 def stream_publish_snapshots(
