@@ -108,6 +108,7 @@ FEEDS = (LISTINGS, QUOTES, FORECASTS)
 
 METRICS = tuple(metric for table in PROVIDERS for metric in table.metrics)
 METRIC_NAMES = tuple(metric.name for metric in METRICS)
+PERCENT_METRICS = tuple(metric for metric in METRICS if metric.percent)
 # The eleven scores that follow the rating and the two forecasts, and the scales that they are meant to keep to.
 SCORES = FORECASTS.metric_names[3:]
 SCORE_RANGE = (1.0, 10.0)

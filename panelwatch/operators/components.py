@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelwatch.operators.skew import look_up
 from panelwatch.runtime import materialize
 
 
@@ -34,14 +35,14 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to its lowest one."""
-    joined = edges.join(_lowest_neighbours(edges).withColumnRenamed("node", "root"), "root", "left")
+    joined = look_up(edges, _lowest_neighbours(edges).withColumnRenamed("node", "root"), ["root"], "left")
     return joined.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to its lowest one."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_lowest_neighbours(edges), "node")
+    joined = look_up(edges, _lowest_neighbours(edges), ["node"])
     return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwatch.operators.rows import top_per_group, union_all
+from panelwatch.operators.skew import look_up
 from panelwatch.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -46,7 +47,7 @@ def nearest_neighbours(points: DataFrame, k: int, overlap: int = 4, cell_size: i
 def _surplus_copies(points: DataFrame, searched: DataFrame, k: int) -> DataFrame:
     full = searched.where(F.col("place") > k).select("vector", F.col("id").alias("last_searched"))
     peers = searched.join(full, "vector").groupBy(*full.columns).agg(F.collect_list("id").alias("peers"))
-    surplus = points.join(peers, "vector").where(F.col("id") > F.col("last_searched"))
+    surplus = look_up(points, peers, ["vector"]).where(F.col("id") > F.col("last_searched"))
     return surplus.select("id", F.explode("peers").alias("neighbour"), F.lit(0.0).alias("distance"))
 
 

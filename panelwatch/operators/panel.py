@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,7 @@ def project_source(rows: DataFrame, table: Table) -> DataFrame:
 
 def with_values(rows: DataFrame, metrics: Iterable[Metric]) -> DataFrame:
     """Replace the text of those ``metrics`` that the frame has by their values."""
-    present = [metric for metric in metrics if metric.name in rows.columns]
-    return rows.withColumns({metric.name: cell_value(F.col(metric.name), metric.percent) for metric in present})
+    return rows.withColumns({metric.name: _value_of(metric) for metric in metrics if metric.name in rows.columns})
 
 
 def merge_sources(spine: DataFrame, providers: Iterable[DataFrame], keys: Sequence[str] = KEY) -> DataFrame:
@@ -65,3 +65,9 @@ def text_cells(rows: DataFrame, keep: Sequence[str], table: Table) -> DataFrame:
         raw=F.array(*(metric.column for metric in table.metrics)),
         percent=F.lit([metric.percent for metric in table.metrics]),
     )
+
+
+@cache
+def _value_of(metric: Metric) -> Column:
+    """Built once per metric, because every node of an expression is a call from Python into the JVM."""
+    return cell_value(F.col(metric.name), metric.percent)

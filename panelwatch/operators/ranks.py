@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwatch.operators.series import so_far, throughout
 from panelwatch.runtime import materialize
 
-# A slice of numbers spans 1/256 of their size, so it holds at most 4,000 numbers of six digits.
-_SLICES_PER_LOG_UNIT = 256
+# A slice spans 1/64 of the size of its numbers, so it holds at most 16,000 distinct ones of six digits.
+_SLICES_PER_LOG_UNIT = 64
 # Makes the logarithm of the smallest positive double positive.
 _LOG_OFFSET = 746
 
@@ -30,7 +29,7 @@ def rank_counts(counted: DataFrame, group: Sequence[str], value: str, counts: Se
     """For rows of distinct numbers, add each count's sum over smaller numbers and over the whole group.
 
     The sums are named ``<count>_before`` and ``<count>_total``. Slices follow from the numbers
-    alone, on a logarithmic scale, so there are under a million per group and nothing is sampled.
+    alone, on a logarithmic scale, so there are under 200,000 per group and nothing is sampled.
     """
     number = F.col(value)
     magnitude = F.rint((F.log(F.abs(number)) + _LOG_OFFSET) * _SLICES_PER_LOG_UNIT)
@@ -54,21 +53,25 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, points: M
     """Per group ``n_values``, ``mean_value`` and one linearly interpolated quantile per named point."""
     ranked = rank_counts(count_values(rows, group, value), group, value)
 
-    def value_at(position: Column) -> Column:
-        holds = (F.col("n_before") <= position) & (position < F.col("n_before") + F.col("n"))
-        return F.max(F.when(holds, F.col(value)))
-
-    def quantile(point: float) -> Column:
+    # Of all the distinct values, only those at a quantile's position or on either side of it count.
+    bounds = {}
+    for name, point in points.items():
         position = (F.col("n_total") - 1) * point
-        lower, upper, weight = value_at(F.floor(position)), value_at(F.ceil(position)), F.max(position % 1)
-        return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
-
-    return ranked.groupBy(*group).agg(
+        for side, place in (("lower", F.floor(position)), ("upper", F.ceil(position))):
+            holds = (F.col("n_before") <= place) & (place < F.col("n_before") + F.col("n"))
+            bounds[f"{name}_{side}"] = F.max(F.when(holds, F.col(value)))
+    summed = ranked.groupBy(*group).agg(
         F.sum("n").alias("n_values"),
         (F.sum(F.col(value) * F.col("n")) / F.sum("n")).alias("mean_value"),
-        *(quantile(point).alias(name) for name, point in points.items()),
+        *(bound.alias(name) for name, bound in bounds.items()),
     )
 
+    def interpolated(name: str) -> Column:
+        lower, upper, weight = F.col(f"{name}_lower"), F.col(f"{name}_upper"), (F.col("n_values") - 1) * points[name] % 1
+        return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight).alias(name)
+
+    return summed.select(*group, "n_values", "mean_value", *map(interpolated, points))
+
 
 def share_below() -> Column:
     """After :func:`rank_counts`, the share of a group's other values that are smaller; 0 for a lone value."""
@@ -81,19 +84,21 @@ def centred_rank(count: str = "n") -> Column:
 
 
 def _running_totals(sliced: DataFrame, group: Sequence[str], order: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    def per_count(template: str) -> list[str]:
+        return [template.format(n=name) for name in counts]
+
     keys = [*group, "slice"]
-    slices = Window.partitionBy(*group).orderBy("slice")
-    rows_so_far = so_far(Window.partitionBy(*keys).orderBy(*order))
+    slices = f"PARTITION BY {', '.join(group)} ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    rows = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
 
-    sizes = sliced.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
-    offsets = sizes.select(
+    sizes = sliced.groupBy(*keys).agg(*map(F.expr, per_count("sum({n}) AS {n}")))
+    offsets = sizes.selectExpr(
         *keys,
-        *((F.sum(name).over(so_far(slices)) - F.col(name)).alias(f"{name}_offset") for name in counts),
-        *(F.sum(name).over(throughout(slices)).alias(f"{name}_total") for name in counts),
+        *per_count(f"sum({{n}}) OVER ({slices} CURRENT ROW) - {{n}} AS {{n}}_offset"),
+        *per_count(f"sum({{n}}) OVER ({slices} UNBOUNDED FOLLOWING) AS {{n}}_total"),
     )
-    within = sliced.withColumns({f"{name}_before": F.sum(name).over(rows_so_far) - F.col(name) for name in counts})
-    return (
-        within.join(offsets, keys)
-        .withColumns({f"{name}_before": F.col(f"{name}_before") + F.col(f"{name}_offset") for name in counts})
-        .drop("slice", *(f"{name}_offset" for name in counts))
+    return sliced.join(offsets.hint("merge"), keys).selectExpr(
+        *sliced.drop("slice").columns,
+        *per_count(f"{{n}}_offset + sum({{n}}) OVER ({rows}) - {{n}} AS {{n}}_before"),
+        *per_count("{n}_total"),
     )

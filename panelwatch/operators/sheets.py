@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwatch.catalog import HEADINGS, IDENTITY, METRICS, Metric
+from panelwatch.catalog import HEADINGS, IDENTITY, METRICS, PERCENT_METRICS, Metric
 from panelwatch.functions.numbers import percent_to_fraction
 from panelwatch.functions.text import null_if_empty
 from panelwatch.operators.changes import highlight_cells
@@ -120,10 +120,9 @@ def metric_cells(rows: DataFrame) -> DataFrame:
     return paired.drop("cells", "layout", "prev_col_no")
 
 
-def normalize_percents(sheets: DataFrame, catalog: Sequence[Metric] = METRICS) -> DataFrame:
-    """The same sheets with fractions in place of the percent text in their percent columns."""
-    percent_metrics = [metric for metric in catalog if metric.percent]
-    columns = sheet_headers(sheets, percent_metrics).select("sheet_id", F.col("layout.col_no").alias("percent_columns"))
+def normalize_percents(sheets: DataFrame, metrics: Sequence[Metric] = PERCENT_METRICS) -> DataFrame:
+    """The same sheets with fractions in place of the percent text in the columns of ``metrics``."""
+    columns = sheet_headers(sheets, metrics).select("sheet_id", F.col("layout.col_no").alias("percent_columns"))
 
     def normalized(cell: Column, position: Column) -> Column:
         applies = (F.col("row_no") > 1) & cell.contains("%") & F.array_contains("percent_columns", position + 1)

@@ -1,7 +1,8 @@
-"""Joins in which a key may repeat on several sides.
+"""Joins in which one key may hold a large share of the rows.
 
-Adaptive execution splits a join by the size of its inputs. It does not see a key whose inputs are
-modest but whose pairs are many, and by default it leaves a chain of joins on one key alone.
+Adaptive execution splits an oversized partition of a join, but only where both sides come straight
+from a shuffle and the next step does not rely on the partitioning. Nor does it see a key whose
+inputs are modest but whose pairs are many. These operators cover both cases.
 """
 
 from __future__ import annotations
@@ -26,6 +27,16 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows.hint("merge")
 
 
+def look_up(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a ``summary`` with one row per key, in a form that adaptive execution can always split.
+
+    A summary that was just aggregated by key would be joined in place, with all rows of a hot key in
+    one task. Joining on the key's hash as well gives each side a shuffle of its own, and sorts faster.
+    """
+    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, summary))
+    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+
+
 def shard_heavy_keys(
     frames: Sequence[DataFrame], keys: Sequence[str], row_id: str, rows_per_shard: int = ROWS_PER_SHARD
 ) -> list[DataFrame]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwatch.catalog import METRIC_NAMES, QUOTES
@@ -15,10 +15,10 @@ from panelwatch.operators.panel import melt
 from panelwatch.operators.rows import union_all
 from panelwatch.operators.series import by_stock, earlier, on_previous_snapshot
 from panelwatch.plans.ingest.weekly_files import delivered_rows
-from panelwatch.runtime import new_folder
+from panelwatch.runtime import materialize, new_folder, run_together
 from panelwatch.sources.history import History
 from panelwatch.sources.store import is_saved, replace_dates, save_partitioned
-from panelwatch.sources.tables import CSV_LINES, read_table, scan
+from panelwatch.sources.tables import CSV_LINES, read_table
 from panelwatch.sources.weekly_csv import latest_arrivals
 
 
@@ -35,22 +35,30 @@ def refresh_changes_after_reload(spark: SparkSession, data_dir: str, out_dir: st
     The first run stores the highlights of the whole history. A reload then rewrites only the
     restated dates and the snapshots after them, reading no more than their neighbours.
     """
-    path = f"{out_dir or new_folder(spark, 'quote_highlights')}/quote_highlights"
+    out_dir = out_dir or new_folder(spark, "quote_highlights")
+    path = f"{out_dir}/quote_highlights"
     history = History(spark, data_dir)
-    if not is_saved(spark, path):
-        save_partitioned(_quote_changes(history, history.calendar.dates), path)
-
     lines = read_table(spark, data_dir, CSV_LINES)
-    arrivals = latest_arrivals(lines, [QUOTES])[QUOTES]
-    restated = {key: arrivals[key] for key in history.calendar.dates if key in arrivals}
+    calendar, arrivals = run_together(spark, lambda: history.calendar, lambda: latest_arrivals(lines, [QUOTES])[QUOTES])
+
+    restated = {key: arrivals[key] for key in calendar.dates if key in arrivals}
     untouched = history.table(QUOTES).where(~F.col("target_date").isin(*restated))
     reloaded = history.with_provider(QUOTES, union_all([untouched, delivered_rows(lines, QUOTES, restated)]))
-    affected = history.calendar.affected_by(restated)
-    replace_dates(_quote_changes(reloaded, affected), path, affected)
+    affected = calendar.affected_by(restated)
+
+    def store_history_once() -> None:
+        if not is_saved(spark, path):
+            save_partitioned(_quote_changes(history, calendar.dates), path)
+
+    _, before, after = run_together(
+        spark,
+        store_history_once,
+        lambda: materialize(_quote_changes(history, affected)),
+        lambda: materialize(_quote_changes(reloaded, affected)),
+    )
+    replace_dates(after, path, affected)
 
     cell = ["code", "metric", "target_date"]
-    before = _quote_changes(history, affected)
-    after = filter_dates(scan(spark, path, before.schema), affected)
     old = before.select(*cell, F.col("direction").alias("old_direction"))
     new = after.select(*cell, F.col("direction").alias("new_direction"))
     return old.join(new, cell, "full").where(~F.col("old_direction").eqNullSafe(F.col("new_direction")))
@@ -59,8 +67,12 @@ def refresh_changes_after_reload(spark: SparkSession, data_dir: str, out_dir: st
 def hidden_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real changes that no report highlights, because of a ``gap`` in the values or a change of ``identity``."""
     history = History(spark, data_dir)
-    past = earlier(by_stock())
     identity = F.struct("name", "sector")
+
+    def last_known(template: str) -> Column:
+        past = earlier(by_stock())
+        return F.array(*(F.expr(f"last({template.format(name)}, true)").over(past) for name in METRIC_NAMES))
+
     # Each metric's last value is carried along whole rows, so cells are never shuffled or sorted.
     rows = history.values("name", "sector", *METRIC_NAMES).select(
         "code",
@@ -68,8 +80,8 @@ def hidden_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         "ordinal",
         (on_previous_snapshot(identity) != identity).alias("renamed"),
         F.array(*METRIC_NAMES).alias("now"),
-        F.array(*(F.last(name, ignorenulls=True).over(past) for name in METRIC_NAMES)).alias("before"),
-        F.array(*(F.max(F.when(F.isnotnull(name), F.col("ordinal"))).over(past) for name in METRIC_NAMES)).alias("seen"),
+        last_known("{}").alias("before"),
+        last_known("nvl2({}, ordinal, NULL)").alias("seen"),
     )
     cells = melt(
         rows,

@@ -10,6 +10,7 @@ from panelwatch.functions.text import null_if_empty, trim_space
 from panelwatch.operators.components import connected_components
 from panelwatch.operators.rows import current_rows, has_valid_key
 from panelwatch.operators.series import by_stock, runs, so_far
+from panelwatch.operators.skew import look_up
 from panelwatch.runtime import materialize, new_folder
 from panelwatch.sources.history import History
 from panelwatch.sources.store import save
@@ -65,7 +66,7 @@ def company_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Each code is linked to its name's smallest code only, so a widely shared name gives no more links than rows.
     anchors = names.dropna().groupBy("name").agg(F.min("code").alias("anchor"), F.count("*").alias("n_codes"))
-    links = names.join(anchors.where(F.col("n_codes") > 1), "name").select("code", "anchor")
+    links = look_up(names, anchors.where(F.col("n_codes") > 1), ["name"]).select("code", "anchor")
     companies = connected_components(links).toDF("code", "company_code")
 
     codes = names.groupBy("code").agg(F.max("last_listed").alias("last_listed"))
@@ -73,4 +74,4 @@ def company_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     summaries = members.groupBy("company_code").agg(
         F.count("*").alias("n_codes"), F.min_by("code", F.struct(-F.col("last_listed"), "code")).alias("latest_code")
     )
-    return members.join(summaries, "company_code").select("code", "company_code", "n_codes", "latest_code")
+    return look_up(members, summaries, ["company_code"]).select("code", "company_code", "n_codes", "latest_code")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwatch.catalog import METRIC_NAMES
@@ -11,6 +11,7 @@ from panelwatch.operators.changes import with_previous
 from panelwatch.operators.panel import melt
 from panelwatch.operators.rows import top_per_group
 from panelwatch.operators.series import on_previous_snapshot, runs, snapshots_later, with_returns
+from panelwatch.operators.skew import look_up
 from panelwatch.runtime import materialize, small_frame
 from panelwatch.sources.history import History
 
@@ -53,23 +54,17 @@ def change_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "code", "metric", "ordinal", change_direction(F.col("value"), F.col("prev_value")).alias("direction")
     )
     length, last = F.col("n_snapshots"), F.col("last_ordinal")
-    longest = (
+    longest_then_newest = length * (len(calendar) + 1) + last
+    return (
         runs(steps.where(F.col("direction").isNotNull()), "metric", "direction")
         .groupBy("code", "metric", "direction")
         .agg(
-            F.max(F.struct(length, last, "first_ordinal")).alias("best"),
+            F.max(length).alias("longest"),
+            calendar.date_at(F.max_by("first_ordinal", longest_then_newest)).alias("first_date"),
+            calendar.date_at(F.max_by(last, longest_then_newest)).alias("last_date"),
             F.max(F.when(last == len(calendar), length).otherwise(0)).alias("running"),
         )
     )
-    return longest.select(
-        "code",
-        "metric",
-        "direction",
-        F.col("best.n_snapshots").alias("longest"),
-        calendar.date_at(F.col("best.first_ordinal")).alias("first_date"),
-        calendar.date_at(F.col("best.last_ordinal")).alias("last_date"),
-        "running",
-    )
 
 
 def rise_fall_scoreboard(spark: SparkSession, data_dir: str, weeks: int = 4) -> DataFrame:
@@ -100,10 +95,11 @@ def rating_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     history = History(spark, data_dir)
     rated = history.values("rating").where(F.col("rating").isNotNull())
     moves = rated.withColumns({"from_rating": F.col("rating"), "to_rating": snapshots_later("rating", 1)})
-    counted = (
+    counted = materialize(
         moves.where(F.col("ordinal") < len(history.calendar))
         .groupBy("from_rating", "to_rating")
         .agg(F.count("*").alias("n_transitions"))
     )
-    n_from = F.sum("n_transitions").over(Window.partitionBy("from_rating"))
-    return counted.withColumn("share", F.col("n_transitions") / n_from)
+    totals = counted.groupBy("from_rating").agg(F.sum("n_transitions").alias("n_from"))
+    share = F.col("n_transitions") / F.col("n_from")
+    return look_up(counted, totals, ["from_rating"]).select(*counted.columns, share.alias("share"))

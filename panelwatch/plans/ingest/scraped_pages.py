@@ -19,7 +19,7 @@ _STORED = f"{RATIOS.schema}, page_id bigint, fetched_at timestamp, action string
 
 def extract_page_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven labelled ratios of every stored page, as text, whatever its status or state of repair."""
-    pages = read_table(spark, data_dir, PAGES).select("page_id", "target_date", "code", "html")
+    pages = read_table(spark, data_dir, PAGES, spread=True).select("page_id", "target_date", "code", "html")
     return extract_figures(pages).distinct()
 
 
@@ -39,7 +39,7 @@ def store_ratios(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """
     path = output_table_path(spark, data_dir, out_dir, RATIOS)
     outcome = F.when(has_valid_key(), fetch_outcome()).otherwise("bad_key")
-    pages = materialize(extract_figures(read_table(spark, data_dir, PAGES)).withColumn("reason", outcome))
+    pages = materialize(extract_figures(read_table(spark, data_dir, PAGES, spread=True)).withColumn("reason", outcome))
     is_usable = F.col("reason") == "usable"
     usable = pages.where(is_usable).select(*KEY, *RATIOS.fields, "page_id", "fetched_at")
     unusable = pages.where(~is_usable).select("page_id", *KEY, "url", "fetched_at", "http_status", "reason")

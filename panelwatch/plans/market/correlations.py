@@ -12,6 +12,7 @@ from panelwatch.operators.moments import pairwise_correlations
 from panelwatch.operators.panel import melt
 from panelwatch.operators.ranks import centred_rank, rank_counts
 from panelwatch.operators.series import with_forward_returns
+from panelwatch.operators.skew import look_up
 from panelwatch.runtime import materialize, small_frame
 from panelwatch.sources.history import History
 
@@ -39,7 +40,7 @@ def metric_predictive_power(spark: SparkSession, data_dir: str, min_pairs: int =
         week, move, F.array(*map(centred_rank, METRIC_NAMES)).alias("move_ranks")
     )
     cells = melt(
-        rows.join(move_ranks, [move, week]),
+        look_up(rows, move_ranks.hint("merge"), [week, move]),
         [week],
         METRIC_NAMES,
         value=F.array(*METRIC_NAMES),

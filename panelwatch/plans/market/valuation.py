@@ -9,6 +9,7 @@ from panelwatch.operators.moments import grouped_moments
 from panelwatch.operators.panel import value_cells
 from panelwatch.operators.ranks import count_values, exact_quantiles, rank_counts, share_below
 from panelwatch.operators.series import on_previous_snapshot
+from panelwatch.operators.skew import look_up
 from panelwatch.runtime import materialize, small_frame
 from panelwatch.sources.history import History
 
@@ -34,7 +35,7 @@ def sector_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def with_percentile(rows: DataFrame, group: list[str], name: str) -> DataFrame:
         ranked = rank_counts(count_values(cells, group, "value"), group, "value")
-        return rows.join(ranked.select(*group, "value", share_below().alias(name)), ["value", *group])
+        return look_up(rows, ranked.select(*group, "value", share_below().alias(name)), [*group, "value"])
 
     in_market = with_percentile(cells, ["target_date", "metric"], "market_percentile")
     in_sector = with_percentile(in_market, ["target_date", "metric", "peers"], "sector_percentile")

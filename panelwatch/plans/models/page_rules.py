@@ -17,7 +17,7 @@ from panelwatch.functions.numbers import cell_value
 from panelwatch.operators.panel import melt
 from panelwatch.operators.rows import current_rows, has_valid_key, top_per_group, union_all, where_computed
 from panelwatch.operators.series import so_far
-from panelwatch.operators.skew import broadcast_if_small
+from panelwatch.operators.skew import broadcast_if_small, look_up
 from panelwatch.runtime import materialize, new_folder
 from panelwatch.sources.files import write_summary
 from panelwatch.sources.pages import HTTP_OK, count_figures, extract_figures
@@ -35,7 +35,7 @@ def relearn_page_extraction(
     rules are stored as ``page_rules`` with their evidence.
     """
     out_dir = out_dir or new_folder(spark, "page_rules")
-    answered = read_table(spark, data_dir, PAGES).where(F.col("http_status") == HTTP_OK)
+    answered = read_table(spark, data_dir, PAGES, spread=True).where(F.col("http_status") == HTTP_OK)
     extracted = extract_figures(answered.select("page_id", *KEY, "html", F.col("html").alias("source")))
     nodes = F.when(F.col("n_found") == 0, text_nodes(without_comments(F.col("source"))))
     pages = materialize(extracted.withColumn("nodes", nodes).drop("source"))
@@ -72,7 +72,7 @@ def _anchored_texts(pages: DataFrame) -> DataFrame:
 def _known_figures(stored: DataFrame, pages: DataFrame) -> DataFrame:
     """For each date and code of an unread page, the stock's last stored values up to that date."""
     values = F.array(*(cell_value(F.col(metric.column), metric.percent) for metric in RATIOS.metrics))
-    wanted = pages.where(F.col("n_found") == 0).select(*KEY).distinct()
+    wanted = pages.where(has_valid_key() & (F.col("n_found") == 0)).select(*KEY).distinct()
     timeline = union_all(
         [
             current_rows(stored.where(has_valid_key())).select(*KEY, F.struct(*RATIOS.fields).alias("row")),
@@ -87,7 +87,7 @@ def _known_figures(stored: DataFrame, pages: DataFrame) -> DataFrame:
 def _rule_evidence(texts: DataFrame, known: DataFrame) -> DataFrame:
     """Per anchor and metric, the stocks that could be checked and those that agree. Each stock has one vote."""
     numbers = where_computed(texts.withColumn("value", cell_value(F.col("text"), True)), F.isnotnull("value"))
-    compared = melt(numbers.join(known, list(KEY)), ["anchor", "code", "value"], RATIOS.fields, stored=F.col("known"))
+    compared = melt(look_up(numbers, known, KEY), ["anchor", "code", "value"], RATIOS.fields, stored=F.col("known"))
     # An anchor that fits every figure of a page matches each metric now and then, but none half of the time.
     agrees = F.avg((F.col("value") == F.col("stored")).cast("int")) >= 0.5
     votes = compared.groupBy("anchor", "metric", "code").agg(agrees.alias("agrees"))

@@ -35,7 +35,7 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         is_skipped().alias("skipped"),
         F.when(is_good(), first_field(F.col("raw_line"))).alias("code"),
     )
-    deliveries = (
+    deliveries = materialize(
         lines.distinct()
         .groupBy(*delivery)
         .agg(
@@ -47,15 +47,17 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     has_good = F.col("n_good") > 0
-    in_use = F.max(F.when(has_good, F.col("delivered_at"))).over(Window.partitionBy("file_path"))
+    # Only valid paths have good lines, so this is at most one row per feed and calendar day.
+    latest = F.broadcast(deliveries.where(has_good).groupBy("file_path").agg(F.max("delivered_at").alias("latest")))
     status = (
         F.when(~has_valid_path(), "bad_path")
         .when(~has_good, "unusable")
-        .when(F.col("delivered_at") < in_use, "superseded")
+        .when(F.col("delivered_at") < F.col("latest"), "superseded")
         .otherwise("in_use")
     )
     days_late = F.when(has_valid_path(), F.datediff(utc_day(F.col("delivered_at")), parse_date_key(path_date())))
-    return deliveries.withColumns({"days_late": days_late, "status": status})
+    audited = deliveries.join(latest, "file_path", "left")
+    return audited.select(*deliveries.columns, days_late.alias("days_late"), status.alias("status"))
 
 
 def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +76,7 @@ def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_layout_drift(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
     """Per date and ratio, the share of answered pages that yield it, flagged where it drops by over ``tolerance``."""
-    pages = read_table(spark, data_dir, PAGES)
+    pages = read_table(spark, data_dir, PAGES, spread=True)
     answered = pages.where((F.col("http_status") == HTTP_OK) & is_real_date(F.col("target_date")))
     figures = extract_figures(answered.select("page_id", "target_date", "html")).distinct()
     counted = (

@@ -17,6 +17,7 @@ from panelwatch.sources.files import write_summary
 from panelwatch.sources.history import History
 from panelwatch.sources.reports import read_report, write_report
 from panelwatch.sources.store import save
+from panelwatch.sources.tables import spread_if_small
 
 log = logging.getLogger(__name__)
 
@@ -140,7 +141,8 @@ def _report(history: History, dates: Sequence[str], one_row_per_code: bool = Fal
 def _highlight_published(
     spark: SparkSession, out_dir: str, file_format: str, changes_only: bool
 ) -> tuple[DataFrame, int]:
-    published = read_report(spark, f"{out_dir}/report", file_format)
+    path = f"{out_dir}/report"
+    published = spread_if_small(read_report(spark, path, file_format), path)
     highlights = save(detect_changes(published, changes_only=changes_only), f"{out_dir}/highlights")
     return highlights, report_rule_count(published.columns)
 

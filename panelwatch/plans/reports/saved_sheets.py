@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwatch.catalog import PERCENT_METRICS
 from panelwatch.functions.numbers import cell_value, percent_to_fraction
 from panelwatch.operators.changes import highlight_cells
 from panelwatch.operators.sheets import headerless_sheets, normalize_percents, rule_count, sheet_cells, sheet_headers
@@ -21,7 +22,7 @@ def highlight_saved_sheets(spark: SparkSession, data_dir: str, out_dir: str | No
     """Mark the rises and falls in every saved sheet, and list the sheets that have no header."""
     out_dir = out_dir or new_folder(spark, "sheet_highlights")
     sheets = read_table(spark, data_dir, SHEET_ROWS)
-    cells = highlight_cells(sheet_cells(sheets)).select(
+    cells = highlight_cells(_cells(spark, data_dir)).select(
         *("sheet_id", "row_no", "col_no", "code", "metric", "target_date"),
         *("raw", "value", "prev_value", "direction", "color", "display"),
     )
@@ -41,9 +42,9 @@ def normalize_sheet_percents(spark: SparkSession, data_dir: str, out_dir: str |
     ``out_dir`` becomes a data folder of its own; running the job on it changes nothing further.
     """
     out_dir = out_dir or new_folder(spark, "normalized_sheets")
-    sheets = read_table(spark, data_dir, SHEET_ROWS)
+    sheets = read_table(spark, data_dir, SHEET_ROWS, spread=True)
     save(normalize_percents(sheets), output_table_path(spark, data_dir, out_dir, SHEET_ROWS))
-    cells = sheet_cells(sheets).where("percent").withColumn("fraction", percent_to_fraction(F.col("raw")))
+    cells = sheet_cells(sheets, PERCENT_METRICS).withColumn("fraction", percent_to_fraction(F.col("raw")))
     kept_text = F.when(F.col("fraction").isNull(), F.col("raw"))
     return cells.select("sheet_id", "row_no", "col_no", "metric", "fraction", kept_text.alias("kept_text"))
 
@@ -52,7 +53,7 @@ def recover_history_from_sheets(spark: SparkSession, data_dir: str, out_dir: str
     """Rebuild the metric history from old sheets. The cell saved last wins; ``n_values`` shows disagreement."""
     out_dir = out_dir or new_folder(spark, "recovered_history")
     sheets = read_table(spark, data_dir, SHEET_ROWS)
-    filled = sheet_cells(sheets).where(F.col("code").isNotNull() & (F.col("raw") != ""))
+    filled = _cells(spark, data_dir).where(F.col("code").isNotNull() & (F.col("raw") != ""))
     cells = filled.withColumn("value", cell_value(F.col("raw"), F.col("percent")))
 
     key = ("code", "target_date", "metric")
@@ -92,3 +93,7 @@ def sheet_rule_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_rows",
         *(F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in counts),
     )
+
+
+def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheet_cells(read_table(spark, data_dir, SHEET_ROWS, spread=True))

@@ -23,6 +23,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def is_small(spark: SparkSession, path: str, max_files: int, max_bytes: int) -> bool:
+    """Whether a file or folder stays within both limits. The listing stops as soon as it does not."""
+    system, location = _locate(spark, path)
+    files = system.listFiles(location, True)
+    sizes = []
+    while files.hasNext():
+        sizes.append(files.next().getLen())
+        if len(sizes) > max_files or sum(sizes) > max_bytes:
+            return False
+    return True
+
+
 def same_path(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings name the same place."""
     located = (_locate(spark, path) for path in (first, second))

@@ -55,9 +55,9 @@ class History:
     def _panel(self, columns: Sequence[str], dates: Sequence[str], as_values: bool) -> DataFrame:
         def current(table: Table) -> DataFrame:
             wanted = [name for name in table.merged_fields if name in columns]
-            rows = project_source(filter_dates(self.table(table), dates), table).select("row_id", *KEY, *wanted)
+            rows = project_source(filter_dates(self.table(table), dates), table).selectExpr("row_id", *KEY, *wanted)
             # Numbers are read before the shuffle, which then moves eight bytes per cell.
             return current_rows(with_values(rows, table.metrics) if as_values else rows).drop("row_id")
 
         providers = [current(table) for table in PROVIDERS if set(table.merged_fields) & set(columns)]
-        return merge_sources(current(LISTINGS), providers).select("target_date", "code", *columns)
+        return merge_sources(current(LISTINGS), providers).selectExpr("target_date", "code", *columns)

@@ -20,6 +20,7 @@ from panelwatch.functions.encodings import CODECS, decode_text
 from panelwatch.functions.records import is_keyed_record, named_fields, record_fault, split_fields
 from panelwatch.operators.rows import latest_per_key
 from panelwatch.runtime import small_frame
+from panelwatch.sources.tables import file_stream
 
 _FEED_PATH = rf"\A(?:{'|'.join(table.name for table in FEEDS)})/\d{{8}}\.csv\z"
 
@@ -106,7 +107,7 @@ def read_csv_files(spark: SparkSession, root: str, encoding: str = "utf-8") -> D
 
 def stream_csv_files(spark: SparkSession, root: str, encoding: str = "utf-8") -> DataFrame:
     """:func:`read_csv_files` as a stream of the files not seen before, without ``line_id``."""
-    return spark.readStream.option("maxFileAge", "36500d").text(f"{root}/*/*.csv").select(*_line_columns(encoding))
+    return file_stream(spark).text(f"{root}/*/*.csv").select(*_line_columns(encoding))
 
 
 def _line_columns(encoding: str) -> list[Column]:

@@ -33,7 +33,7 @@ def stream_scrape_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Maintain each UTC hour's fetches by outcome, with the exact number of stocks fetched."""
-    pages = extract_figures(stream_table(spark, data_dir, PAGES, files_per_batch))
+    pages = extract_figures(stream_table(spark, data_dir, PAGES, files_per_batch, spread=True))
     moment = F.col("fetched_at")
     fetches = pages.select(
         "page_id",

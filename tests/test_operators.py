@@ -16,7 +16,7 @@ from panelwatch.operators.neighbours import nearest_neighbours
 from panelwatch.operators.panel import merge_sources
 from panelwatch.operators.ranks import count_values, exact_quantiles, rank_counts, with_position
 from panelwatch.operators.rows import current_rows
-from panelwatch.operators.skew import merge_repeated_rows, shard_heavy_keys
+from panelwatch.operators.skew import look_up, merge_repeated_rows, shard_heavy_keys
 from panelwatch.runtime import small_frame
 
 
@@ -78,6 +78,19 @@ class TestHeavyKeys:
         assert forecasts.where("key = 'plain'").count() == 1
 
 
+def test_look_up_lets_spark_split_a_hot_key(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    rows = session.range(0, 100_000, numPartitions=8).withColumn("key", F.least("id", F.lit(2_000)))
+    joined = look_up(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").agg(F.sum(F.col("id") % F.col("count")))
+    assert len(joined.collect()) == 2_001
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 class TestRanks:
     @pytest.fixture
     def groups(self):
