@@ -45,7 +45,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        headline = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=headline, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             kind = _OPTION_KINDS.get(parameter.annotation.removesuffix(" | None"), {})
             if parameter.default is parameter.empty:

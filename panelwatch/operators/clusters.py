@@ -22,7 +22,7 @@ _SETTLED = 1e-3
 
 
 def fit_centres(rows: DataFrame, columns: Sequence[str], k: int) -> np.ndarray:
-    """Up to ``k`` cluster centres of non-null ``columns``, one per row of the result. ``rows`` is read once per pass."""
+    """Up to ``k`` cluster centres of non-null ``columns``. ``rows`` is read once per pass, so materialize it."""
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"cannot cluster more than {MAX_COLUMNS} columns")
     _, overall = _group_means(rows, F.lit("all"), columns)

@@ -62,10 +62,10 @@ def grouped_moments(rows: DataFrame, group: Column, columns: Sequence[str]) -> d
     upper = np.triu_indices(len(columns))
 
     def each(aggregate: str) -> Column:
-        return F.expr(f"array({', '.join(f'{aggregate}(`{name}`)' for name in columns)})")
+        return F.array(*(F.expr(f"{aggregate}({name})") for name in columns))
 
-    covariances = ", ".join(f"covar_pop(`{columns[a]}`, `{columns[b]}`)" for a, b in zip(*upper, strict=True))
-    totals = rows.groupBy(group).agg(F.count("*"), each("avg"), each("min"), each("max"), F.expr(f"array({covariances})"))
+    covariances = F.array(*(F.expr(f"covar_pop({columns[a]}, {columns[b]})") for a, b in zip(*upper, strict=True)))
+    totals = rows.groupBy(group).agg(F.count("*"), each("avg"), each("min"), each("max"), covariances)
     moments = {}
     for key, n, mean, low, high, triangle in totals.collect():
         scatter = np.zeros((len(columns), len(columns)))

@@ -128,7 +128,8 @@ def _search_cell(cell: pa.Table, k: int) -> pa.Table:
 def _nearest(queries: np.ndarray, targets: np.ndarray, n: int) -> np.ndarray:
     """For each query the positions of its ``n`` nearest targets, or of all if there are fewer."""
     centre = np.median(targets, axis=0)
-    queries, targets = (np.clip(side - centre, -_LARGEST_COORDINATE, _LARGEST_COORDINATE) for side in (queries, targets))
+    queries = np.clip(queries - centre, -_LARGEST_COORDINATE, _LARGEST_COORDINATE)
+    targets = np.clip(targets - centre, -_LARGEST_COORDINATE, _LARGEST_COORDINATE)
     # Half the squared distance, less a term that is the same for all targets.
     costs = queries @ -targets.T
     costs += (targets**2).sum(axis=1) / 2

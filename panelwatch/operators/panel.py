@@ -34,7 +34,7 @@ def merge_sources(spine: DataFrame, providers: Iterable[DataFrame], keys: Sequen
     return spine
 
 
-def melt(rows: DataFrame, keep: Sequence[str], metrics: Sequence[str], **arrays: Column) -> DataFrame:
+def melt(rows: DataFrame, keep: Sequence[str], metrics: Sequence[str | int], **arrays: Column) -> DataFrame:
     """One row per input row and metric, with ``metric`` and that metric's element of each named array.
 
     Unlike ``DataFrame.unpivot`` this takes several values per metric, and the generated code does

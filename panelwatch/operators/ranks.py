@@ -67,7 +67,8 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, points: M
     )
 
     def interpolated(name: str) -> Column:
-        lower, upper, weight = F.col(f"{name}_lower"), F.col(f"{name}_upper"), (F.col("n_values") - 1) * points[name] % 1
+        lower, upper = F.col(f"{name}_lower"), F.col(f"{name}_upper")
+        weight = (F.col("n_values") - 1) * points[name] % 1
         return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight).alias(name)
 
     return summed.select(*group, "n_values", "mean_value", *map(interpolated, points))
@@ -97,8 +98,7 @@ def _running_totals(sliced: DataFrame, group: Sequence[str], order: Sequence[str
         *per_count(f"sum({{n}}) OVER ({slices} CURRENT ROW) - {{n}} AS {{n}}_offset"),
         *per_count(f"sum({{n}}) OVER ({slices} UNBOUNDED FOLLOWING) AS {{n}}_total"),
     )
-    return sliced.join(offsets.hint("merge"), keys).selectExpr(
-        *sliced.drop("slice").columns,
-        *per_count(f"{{n}}_offset + sum({{n}}) OVER ({rows}) - {{n}} AS {{n}}_before"),
-        *per_count("{n}_total"),
+    within = sliced.selectExpr("*", *per_count(f"sum({{n}}) OVER ({rows}) - {{n}} AS {{n}}_within"))
+    return within.join(offsets.hint("merge"), keys).selectExpr(
+        *sliced.drop("slice").columns, *per_count("{n}_offset + {n}_within AS {n}_before"), *per_count("{n}_total")
     )

@@ -1,8 +1,8 @@
 """Reading wide sheets by their headers.
 
 A header is turned into a *layout*: one entry per metric column, with the column that it is compared
-with. Both cells of a comparison lie in the same row, so highlighting needs no window and no shuffle
-of cells. A published report has one header, its column names. Saved sheets are rows of ``cells``,
+with. Both cells of a comparison lie in the same row, so highlighting needs no window over
+cells. A published report has one header, its column names. Saved sheets are rows of ``cells``,
 and each ``sheet_id`` has its own header in row 1.
 """
 
@@ -24,6 +24,7 @@ from panelwatch.operators.rows import where_computed
 # Every compared pair of columns has one rule for rises and one for falls.
 RULES_PER_PAIR = 2
 
+_ROWS_PER_BLOCK = 1_000
 _METRIC_HEADING = r"(?s)(.+)_([0-9]{8})"
 _LAYOUT = (
     "array<struct<col_no: int, metric: string, percent: boolean, target_date: string,"
@@ -103,11 +104,8 @@ def rule_count(layout: Column) -> Column:
 
 
 def sheet_cells(sheets: DataFrame, catalog: Sequence[Metric] = METRICS) -> DataFrame:
-    """One row per data row and metric column of its sheet, with the row's ``code``.
-
-    Rows meet their header in a plain join, which adaptive execution splits for a very tall sheet.
-    """
-    rows = sheets.where(F.col("row_no") > 1).join(sheet_headers(sheets, catalog), "sheet_id")
+    """One row per data row and metric column of its sheet, with the row's ``code``."""
+    rows = _with_headers(sheets.where(F.col("row_no") > 1), sheet_headers(sheets, catalog), "inner")
     code = null_if_empty(_text_at("code_col_no"))
     return metric_cells(rows.select("sheet_id", "row_no", "saved_at", code.alias("code"), "cells", "layout"))
 
@@ -128,7 +126,7 @@ def normalize_percents(sheets: DataFrame, metrics: Sequence[Metric] = PERCENT_ME
         applies = (F.col("row_no") > 1) & cell.contains("%") & F.array_contains("percent_columns", position + 1)
         return F.coalesce(F.when(applies, percent_to_fraction(cell).cast("string")), cell)
 
-    rows = sheets.join(columns, "sheet_id", "left")
+    rows = _with_headers(sheets, columns, "left")
     return rows.withColumn("cells", F.transform("cells", normalized)).select(*sheets.columns)
 
 
@@ -138,6 +136,16 @@ def headerless_sheets(sheets: DataFrame) -> DataFrame:
     return counted.where(~F.col("headed")).drop("headed")
 
 
+def _with_headers(rows: DataFrame, headers: DataFrame, how: str) -> DataFrame:
+    """Join rows to their header block by block, so that a tall sheet is shared among tasks.
+
+    Headers grow with the sheets and each layout takes kilobytes, so they are never broadcast.
+    """
+    blocked = rows.withColumn("block", F.floor(F.col("row_no") / _ROWS_PER_BLOCK))
+    copies = blocked.select("sheet_id", "block").distinct().join(headers.hint("merge"), "sheet_id")
+    return blocked.join(copies.hint("merge"), ["sheet_id", "block"], how)
+
+
 def _text_at(col_no: str) -> Column:
     return F.get("cells", F.col(col_no) - 1)
 

@@ -34,14 +34,16 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     # A sketch per column keeps the groups few, so that Spark aggregates them in memory without sorting cells.
     sketches = F.array(*(F.kll_sketch_agg_double(name, _KLL_SIZE) for name in METRIC_NAMES))
     months = panel.groupBy(month_of(F.col("target_date")).alias("month")).agg(sketches.alias("sketches"))
-    filled = melt(months, ["month"], METRIC_NAMES, sketch=F.col("sketches")).where(F.kll_sketch_get_n_double("sketch") > 0)
+    sketch = F.col("sketch")
     periods = (
-        filled.withColumn("period", F.explode(F.array("month", F.lit("all"))))
+        melt(months, ["month"], METRIC_NAMES, sketch=F.col("sketches"))
+        .where(F.kll_sketch_get_n_double(sketch) > 0)
+        .withColumn("period", F.explode(F.array("month", F.lit("all"))))
         .groupBy("metric", "period")
-        .agg(F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"))
+        .agg(F.kll_merge_agg_double(sketch, _KLL_SIZE).alias("sketch"))
     )
-    quantiles = (F.kll_sketch_get_quantile_double("sketch", F.lit(rank)).alias(name) for name, rank in QUANTILES.items())
-    return periods.select("metric", "period", F.kll_sketch_get_n_double("sketch").alias("n_values"), *quantiles)
+    quantiles = (F.kll_sketch_get_quantile_double(sketch, F.lit(rank)).alias(name) for name, rank in QUANTILES.items())
+    return periods.select("metric", "period", F.kll_sketch_get_n_double(sketch).alias("n_values"), *quantiles)
 
 
 def approx_distinct_stocks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

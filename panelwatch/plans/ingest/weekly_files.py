@@ -74,7 +74,8 @@ def store_feeds(spark: SparkSession, data_dir: str, out_dir: str) -> dict[Table,
 
     def store(table: Table) -> DataFrame:
         if is_saved(spark, paths[table]):
-            due = _not_superseded(arrivals[table], scan(spark, paths[table], "target_date string, delivered_at timestamp"))
+            stored = scan(spark, paths[table], "target_date string, delivered_at timestamp")
+            due = _not_superseded(arrivals[table], stored)
             return replace_partitions(delivered_rows(lines, table, due), paths[table])
         history = read_table(spark, data_dir, table)
         quarantine_history(history, table, out_dir)

@@ -31,33 +31,40 @@ def metric_predictive_power(spark: SparkSession, data_dir: str, min_pairs: int =
     one ordering of the returns with a running count per metric. Cells of equal value then collapse
     into sums of those ranks, so only each metric's distinct values are ranked in turn.
     """
-    week, move = "target_date", "forward_return"
-    panel = with_forward_returns(History(spark, data_dir).values(*METRIC_NAMES))
-    rows = materialize(panel.where(F.col(move).isNotNull()).select(week, move, *METRIC_NAMES))
+    history = History(spark, data_dir)
+    move = "forward_return"
+    panel = with_forward_returns(history.values(*METRIC_NAMES))
+    rows = materialize(panel.where(F.col(move).isNotNull()).select("ordinal", move, *METRIC_NAMES))
 
-    moves = rows.groupBy(week, move).agg(*(F.count(name).alias(name) for name in METRIC_NAMES))
-    move_ranks = rank_counts(moves, [week], move, METRIC_NAMES).select(
-        week, move, F.array(*map(centred_rank, METRIC_NAMES)).alias("move_ranks")
+    moves = rows.groupBy("ordinal", move).agg(*(F.count(name).alias(name) for name in METRIC_NAMES))
+    move_ranks = rank_counts(moves, ["ordinal"], move, METRIC_NAMES).select(
+        "ordinal", move, F.array(*map(centred_rank, METRIC_NAMES)).alias("move_ranks")
     )
+    # Weeks and metrics go by number until the end, which makes the many cells cheaper to group.
     cells = melt(
-        look_up(rows, move_ranks.hint("merge"), [week, move]),
-        [week],
-        METRIC_NAMES,
+        look_up(rows, move_ranks.hint("merge"), ["ordinal", move]),
+        ["ordinal"],
+        range(len(METRIC_NAMES)),
         value=F.array(*METRIC_NAMES),
         move_rank=F.col("move_ranks"),
     )
-    move_rank = F.col("move_rank")
-    ties = (
+    group, move_rank = ["ordinal", "metric"], F.col("move_rank")
+    ties = materialize(
         cells.where(F.col("value").isNotNull())
-        .groupBy(week, "metric", "value")
-        .agg(F.count("*").alias("n"), F.sum(move_rank).alias("sum"), F.sum(move_rank * move_rank).alias("squares"))
+        .groupBy(*group, "value")
+        .agg(F.count("*").alias("n"), F.sum(move_rank).alias("ranks"), F.sum(move_rank * move_rank).alias("squares"))
     )
 
     rank = centred_rank()
-    spread = F.sqrt(F.sum(F.col("n") * rank * rank) * F.sum("squares"))
-    return (
-        rank_counts(materialize(ties), [week, "metric"], "value")
-        .groupBy(week, "metric")
-        .agg(F.sum("n").alias("n_pairs"), F.try_divide(F.sum(rank * F.col("sum")), spread).alias("rank_correlation"))
-        .where(F.col("n_pairs") >= min_pairs)
+    correlation = F.try_divide(F.sum(rank * F.col("ranks")), F.sqrt(F.sum(F.col("n") * rank * rank) * F.sum("squares")))
+    weeks = (
+        rank_counts(ties, group, "value")
+        .groupBy(*group)
+        .agg(F.sum("n").alias("n_pairs"), correlation.alias("rank_correlation"))
+    )
+    return weeks.where(F.col("n_pairs") >= min_pairs).select(
+        history.calendar.date_at(F.col("ordinal")).alias("target_date"),
+        F.get(F.lit(list(METRIC_NAMES)), "metric").alias("metric"),
+        "n_pairs",
+        "rank_correlation",
     )

@@ -35,7 +35,8 @@ def sector_index(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("sector", "ordinal")
         .agg(F.struct(F.count(counted).alias("n_stocks"), F.avg(counted).alias("mean_return")).alias("week"))
     )
-    sectors = weeks.groupBy("sector").agg(F.map_from_entries(F.collect_list(F.struct("ordinal", "week"))).alias("weeks"))
+    by_ordinal = F.map_from_entries(F.collect_list(F.struct("ordinal", "week")))
+    sectors = weeks.groupBy("sector").agg(by_ordinal.alias("weeks"))
     every_week = sectors.select("*", F.explode(F.sequence(F.lit(1), F.lit(len(history.calendar)))).alias("ordinal"))
     filled = every_week.select("sector", "ordinal", F.try_element_at("weeks", F.col("ordinal")).alias("week"))
     factor = 1 + F.coalesce("week.mean_return", F.lit(0.0))

@@ -35,7 +35,7 @@ def sector_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def with_percentile(rows: DataFrame, group: list[str], name: str) -> DataFrame:
         ranked = rank_counts(count_values(cells, group, "value"), group, "value")
-        return look_up(rows, ranked.select(*group, "value", share_below().alias(name)), [*group, "value"])
+        return look_up(rows, ranked.select(*group, "value", share_below().alias(name)), [*group, "value"], "left")
 
     in_market = with_percentile(cells, ["target_date", "metric"], "market_percentile")
     in_sector = with_percentile(in_market, ["target_date", "metric", "peers"], "sector_percentile")
@@ -75,7 +75,8 @@ def fair_value_residuals(spark: SparkSession, data_dir: str, min_stocks: int = 1
     rows = materialize(History(spark, data_dir).values("pbr", *VALUE_FACTORS).where(eligible))
 
     weeks = grouped_moments(rows.withColumn("log_pbr", F.log("pbr")), F.col("target_date"), [*VALUE_FACTORS, "log_pbr"])
-    fits = [(key, week.n, *fit) for key, week in weeks.items() if week.n >= min_stocks and (fit := week.least_squares())]
+    solved = {key: week.least_squares() for key, week in weeks.items() if week.n >= min_stocks}
+    fits = [(key, weeks[key].n, *fit) for key, fit in solved.items() if fit]
     models = small_frame(spark, fits, "target_date string, n_fitted bigint, intercept double, slopes array<double>")
 
     fitted = sum((F.col("slopes")[place] * F.col(name) for place, name in enumerate(VALUE_FACTORS)), F.col("intercept"))

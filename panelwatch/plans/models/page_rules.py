@@ -1,9 +1,9 @@
 """Learning where figures stand in redesigned pages, from the figures that each stock had before.
 
-Ratios change only once a quarter, so most redesigned pages still show the stock's stored ratios.
+Ratios change only once a quarter, so most redesigned pages still show the stock's last known ratios.
 Every piece of text has *anchors* that describe its place: the text and tags before it, and its own
 opening tag. An anchor becomes a metric's rule if, across stocks, its text keeps being that metric's
-stored value. Labels are never compared with the catalog, so a redesign may also reword them.
+known value. Labels are never compared with the catalog, so a redesign may also reword them.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from panelwatch.catalog import KEY, RATIOS
 from panelwatch.functions.markup import last_tag, tag_outline, text_nodes, without_comments
 from panelwatch.functions.numbers import cell_value
 from panelwatch.operators.panel import melt
-from panelwatch.operators.rows import current_rows, has_valid_key, top_per_group, union_all, where_computed
+from panelwatch.operators.rows import has_valid_key, latest_per_key, top_per_group, union_all, where_computed
 from panelwatch.operators.series import so_far
 from panelwatch.operators.skew import broadcast_if_small, look_up
 from panelwatch.runtime import materialize, new_folder
@@ -36,7 +36,7 @@ def relearn_page_extraction(
     """
     out_dir = out_dir or new_folder(spark, "page_rules")
     answered = read_table(spark, data_dir, PAGES, spread=True).where(F.col("http_status") == HTTP_OK)
-    extracted = extract_figures(answered.select("page_id", *KEY, "html", F.col("html").alias("source")))
+    extracted = extract_figures(answered.select("page_id", *KEY, "fetched_at", "html", F.col("html").alias("source")))
     nodes = F.when(F.col("n_found") == 0, text_nodes(without_comments(F.col("source"))))
     pages = materialize(extracted.withColumn("nodes", nodes).drop("source"))
 
@@ -44,21 +44,11 @@ def relearn_page_extraction(
     evidence = _rule_evidence(texts, _known_figures(read_table(spark, data_dir, RATIOS), pages))
     agreeing = F.col("n_agreeing")
     trusted = evidence.where((agreeing >= min_stocks) & (agreeing >= min_share * F.col("n_checked")))
-    rules = save(top_per_group(trusted, ["anchor"], [agreeing.desc(), "metric"], 1).drop("place"), f"{out_dir}/page_rules")
+    best = top_per_group(trusted, ["anchor"], [agreeing.desc(), "metric"], 1).drop("place")
+    rules = save(best, f"{out_dir}/page_rules")
     n_rules = rules.count()
     write_summary(spark, out_dir, n_rules=n_rules)
-
-    page = ["page_id", "target_date", "code"]
-    first_texts = (F.min_by("text", F.when(F.col("metric") == name, F.col("position"))) for name in RATIOS.fields)
-    learned = (
-        texts.join(broadcast_if_small(rules, n_rules), "anchor")
-        .groupBy("page_id")
-        .agg(F.array(*first_texts).alias("learned"))
-    )
-    figures = (F.coalesce(name, F.col("learned")[place]).alias(name) for place, name in enumerate(RATIOS.fields))
-    layout = F.when(F.col("n_found") > 0, "standard").when(F.isnotnull("learned"), "learned").otherwise("unknown")
-    combined = pages.drop("nodes").distinct().join(learned, "page_id", "left").select(*page, *figures, layout.alias("layout"))
-    return combined.withColumn("n_found", count_figures())
+    return _with_learned_figures(pages, texts.join(broadcast_if_small(rules, n_rules), "anchor"))
 
 
 def _anchored_texts(pages: DataFrame) -> DataFrame:
@@ -70,27 +60,41 @@ def _anchored_texts(pages: DataFrame) -> DataFrame:
 
 
 def _known_figures(stored: DataFrame, pages: DataFrame) -> DataFrame:
-    """For each date and code of an unread page, the stock's last stored values up to that date."""
-    values = F.array(*(cell_value(F.col(metric.column), metric.percent) for metric in RATIOS.metrics))
-    wanted = pages.where(has_valid_key() & (F.col("n_found") == 0)).select(*KEY).distinct()
-    timeline = union_all(
-        [
-            current_rows(stored.where(has_valid_key())).select(*KEY, F.struct(*RATIOS.fields).alias("row")),
-            wanted.withColumn("wanted", F.lit(True)),
-        ]
-    )
-    last_row = F.last("row", ignorenulls=True).over(so_far(Window.partitionBy("code").orderBy("target_date", "wanted")))
-    known = timeline.withColumn("row", last_row).where("wanted").select(*KEY, "row.*")
-    return known.select(*KEY, values.alias("known"))
+    """For each date and code of an unread page, the stock's last values up to then, stored or from a read page."""
+    unread = F.col("n_found") == 0
+    sources = union_all([stored, pages.where(~unread)]).where(has_valid_key())
+    figures = latest_per_key(sources, KEY, ["fetched_at", "page_id", "row_id"])
+    wanted = pages.where(has_valid_key() & unread).select(*KEY, F.lit(True).alias("wanted")).distinct()
+    timeline = union_all([figures.select(*KEY, F.struct(*RATIOS.fields).alias("row")), wanted])
+
+    in_order = Window.partitionBy("code").orderBy("target_date", F.asc_nulls_first("wanted"))
+    known = timeline.withColumn("row", F.last("row", ignorenulls=True).over(so_far(in_order))).where("wanted")
+    values = (cell_value(F.col(f"row.{metric.column}"), metric.percent) for metric in RATIOS.metrics)
+    return known.select(*KEY, F.array(*values).alias("known"))
 
 
 def _rule_evidence(texts: DataFrame, known: DataFrame) -> DataFrame:
     """Per anchor and metric, the stocks that could be checked and those that agree. Each stock has one vote."""
     numbers = where_computed(texts.withColumn("value", cell_value(F.col("text"), True)), F.isnotnull("value"))
-    compared = melt(look_up(numbers, known, KEY), ["anchor", "code", "value"], RATIOS.fields, stored=F.col("known"))
+    compared = melt(look_up(numbers, known, KEY), ["anchor", "code", "value"], RATIOS.fields, before=F.col("known"))
     # An anchor that fits every figure of a page matches each metric now and then, but none half of the time.
-    agrees = F.avg((F.col("value") == F.col("stored")).cast("int")) >= 0.5
+    agrees = F.avg((F.col("value") == F.col("before")).cast("int")) >= 0.5
     votes = compared.groupBy("anchor", "metric", "code").agg(agrees.alias("agrees"))
     return votes.groupBy("anchor", "metric").agg(
         F.count("agrees").alias("n_checked"), F.count_if("agrees").alias("n_agreeing")
     )
+
+
+def _with_learned_figures(pages: DataFrame, matches: DataFrame) -> DataFrame:
+    """One row per page, where an unread page takes for each metric the first text that a rule matches."""
+    firsts = (F.min_by("text", F.when(F.col("metric") == name, F.col("position"))) for name in RATIOS.fields)
+    learned = matches.groupBy("page_id").agg(F.array(*firsts).alias("learned"))
+    figures = (F.coalesce(name, F.col("learned")[place]).alias(name) for place, name in enumerate(RATIOS.fields))
+    layout = F.when(F.col("n_found") > 0, "standard").when(F.isnotnull("learned"), "learned").otherwise("unknown")
+    return (
+        pages.drop("nodes")
+        .distinct()
+        .join(learned, "page_id", "left")
+        .select("page_id", "target_date", "code", *figures, layout.alias("layout"))
+        .withColumn("n_found", count_figures())
+    )

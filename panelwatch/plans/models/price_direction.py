@@ -11,19 +11,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwatch.catalog import METRICS, RATING_RANGE, SCORE_RANGE, SCORES
+from panelwatch.catalog import PERCENT_METRICS, RATING_RANGE, SCORE_RANGE, SCORES
 from panelwatch.functions.numbers import clamp
-from panelwatch.operators.series import on_previous_snapshot, with_forward_returns, with_returns
+from panelwatch.operators.series import growth, on_previous_snapshot, snapshots_later
 from panelwatch.runtime import materialize, new_folder, run_together
 from panelwatch.sources.files import write_summary
 from panelwatch.sources.history import History
 
 DEFAULT_CUTOFF = "20250501"
-_PERCENT_METRICS = tuple(metric.name for metric in METRICS if metric.percent)
+_PERCENT_NAMES = tuple(metric.name for metric in PERCENT_METRICS)
 # The range that each feature is limited to. A missing feature is put in the middle of its range.
 _FEATURE_RANGES = {
     **dict.fromkeys(SCORES, SCORE_RANGE),
-    **dict.fromkeys(_PERCENT_METRICS, (-1.0, 1.0)),
+    **dict.fromkeys(_PERCENT_NAMES, (-1.0, 1.0)),
     "rating": RATING_RANGE,
     "price_return": (-0.1, 0.1),
     "profit_step": (-1.0, 1.0),
@@ -51,7 +51,7 @@ def predict_price_direction(
 
     # Most features say nothing about next week; the lasso penalty silences them.
     regression = LogisticRegression(family="binomial", regParam=0.01, elasticNetParam=1.0, tol=1e-4)
-    model = regression.fit(_labelled(known).withColumn("features", array_to_vector(F.col("features"))))
+    model = regression.fit(_labelled(known).withColumn("features", array_to_vector(F.array(*_FEATURE_RANGES))))
     predictions = _predictions(model, later)
     _, auc = run_together(
         spark,
@@ -76,14 +76,16 @@ def _feature_rows(history: History, dates: Sequence[str]) -> DataFrame:
     def feature(name: str, low: float, high: float) -> Column:
         return F.coalesce(clamp(F.col(name), low, high), F.lit((low + high) / 2))
 
-    panel = history.values("price", "profit", "rating", *SCORES, *_PERCENT_METRICS, dates=dates)
-    steps = {f"{name}_step": F.signum(F.col(name) - on_previous_snapshot(name)) for name in ("profit", "rating")}
-    return with_forward_returns(with_returns(panel.withColumns(steps))).select(
+    panel = history.values("price", "profit", "rating", *SCORES, *_PERCENT_NAMES, dates=dates)
+    neighbours = {f"prev_{name}": on_previous_snapshot(name) for name in ("price", "profit", "rating")}
+    moves = {f"{name}_step": F.signum(F.col(name) - F.col(f"prev_{name}")) for name in ("profit", "rating")}
+    rows = panel.withColumns(neighbours | {"next_price": snapshots_later("price", 1)})
+    return rows.withColumns(moves | {"price_return": growth(F.col("price"), F.col("prev_price"))}).select(
         "code",
         "target_date",
         "ordinal",
-        F.array(*(feature(name, *limits) for name, limits in _FEATURE_RANGES.items())).alias("features"),
-        (F.col("forward_return") > 0).alias("went_up"),
+        *(feature(name, *limits).alias(name) for name, limits in _FEATURE_RANGES.items()),
+        (growth(F.col("next_price"), F.col("price")) > 0).alias("went_up"),
     )
 
 
@@ -93,8 +95,8 @@ def _labelled(rows: DataFrame) -> DataFrame:
 
 def _predictions(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
     """Apply the coefficients as an expression; ``model.transform`` would ship the training summary to every task."""
-    weights = enumerate(model.coefficients.toArray().tolist())
-    margin = sum((F.col("features")[place] * weight for place, weight in weights if weight), F.lit(model.intercept))
+    weights = zip(_FEATURE_RANGES, model.coefficients.toArray().tolist(), strict=True)
+    margin = sum((F.col(name) * weight for name, weight in weights if weight), F.lit(model.intercept))
     return rows.select("code", "target_date", (1 / (1 + F.exp(-margin))).alias("p_up"), "went_up")
 
 

@@ -7,7 +7,7 @@ of all folds come from one aggregation, where an iterative classifier would need
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwatch.catalog import RATIOS
@@ -31,13 +31,14 @@ def infer_missing_sectors(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir = out_dir or new_folder(spark, "inferred_sectors")
     stocks = _with_folds(materialize(_stock_profiles(History(spark, data_dir))), folds)
 
-    scores = F.transform(
-        "sectors", lambda one: F.struct((one.bias + dot(one.weights, F.array(*_FEATURES))).alias("score"), one.sector.alias("sector"))
-    )
+    def scored(candidate: Column) -> Column:
+        score = candidate.bias + dot(candidate.weights, F.array(*_FEATURES))
+        return F.struct(score.alias("score"), candidate.sector.alias("sector"))
+
     predicted = (
         stocks.join(_discriminants(stocks, folds), "fold", "left")
         .groupBy("code", "known_sector")
-        .agg(F.max(F.array_max(scores)).getField("sector").alias("predicted_sector"))
+        .agg(F.max(F.array_max(F.transform("sectors", scored))).getField("sector").alias("predicted_sector"))
     )
     stored = save(predicted, f"{out_dir}/inferred_sectors")
     hit = (F.col("predicted_sector") == F.col("known_sector")).cast("int")

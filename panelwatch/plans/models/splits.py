@@ -1,8 +1,9 @@
 """Inferring share splits, and restating earlier prices for them.
 
-A real move takes price/book and price/earnings along with the price. After a split the price jumps
-while those ratios stay put. So does a misread price, such as a lost decimal point, but it does not
-last. The two are told apart by whether a price agrees with most of the prices around it.
+A real move takes price/book and price/earnings along with the price, so the book value and earnings
+per share that they imply stay put. After a split these jump together with the price. They also do
+after a misread price, such as a lost decimal point, but that does not last. The two are told apart
+by whether a price agrees with most of the prices around it.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwatch.operators.changes import flag_changes
-from panelwatch.operators.series import by_stock, earlier, growth, on_previous_snapshot
+from panelwatch.operators.series import by_stock, earlier, on_previous_snapshot
 from panelwatch.sources.history import History
 
 # Just below the smallest split that is looked for, three shares for two.
 _SMALLEST_JUMP = log(1.4)
 _NEIGHBOURS = (-2, -1, 1, 2)
+_PER_SHARE = ("book", "earnings", "price")
 
 
 def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,19 +32,7 @@ def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     misread and unconfirmed prices.
     """
     prices = History(spark, data_dir).values("price", "per", "pbr").where(F.col("price") > 0)
-    quote, ratio, stray = F.col("quote"), F.col("split_ratio"), F.col("stray")
-
-    around = {f"neighbour_{place}": F.lead(quote, step).over(by_stock()) for place, step in enumerate(_NEIGHBOURS)}
-    votes = (F.when(F.isnull(name), 0).when(F.isnull(_jump(F.col(name), quote)), 1).otherwise(-1) for name in around)
-    judged = (
-        prices.withColumn("quote", F.struct("price", "per", "pbr"))
-        .withColumns(around | {"is_last": F.lead("ordinal").over(by_stock()).isNull()})
-        .withColumn("stray", sum(votes, F.lit(1)) < 0)
-        .withColumn("last_sound", F.last(F.when(~stray, quote), ignorenulls=True).over(earlier(by_stock())))
-        .withColumn("jump", F.when(~stray, _jump(F.col("last_sound"), quote)))
-        .withColumn("split_ratio", _share_ratio(F.col("jump")))
-    )
-
+    ratio, stray = F.col("split_ratio"), F.col("stray")
     later = earlier(Window.partitionBy("code").orderBy(F.desc("ordinal")))
     event = (
         F.when(stray, F.when(F.col("is_last"), "unconfirmed").otherwise("misread"))
@@ -50,30 +40,47 @@ def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(ratio < 1, "reverse_split")
     )
     adjusted = (
-        judged.withColumn("adjustment", F.coalesce(F.product(ratio).over(later), F.lit(1.0)))
+        _with_split_ratios(_with_strays(prices))
+        .select("code", "target_date", "ordinal", stray, "price", event.alias("event"), ratio)
+        .withColumn("adjustment", F.coalesce(F.product(ratio).over(later), F.lit(1.0)))
         .withColumn("adjusted_price", F.when(~stray, F.try_divide("price", "adjustment")))
-        .select(
-            *("code", "target_date", "price", event.alias("event"), ratio, "adjustment", "adjusted_price"),
-            on_previous_snapshot("adjusted_price").alias("prev_adjusted_price"),
-        )
+        .withColumn("prev_adjusted_price", on_previous_snapshot("adjusted_price"))
+    )
+    return flag_changes(adjusted.drop("ordinal", "stray"), "adjusted_price", "prev_adjusted_price")
+
+
+def _with_strays(prices: DataFrame) -> DataFrame:
+    """Add ``logs`` of the per-share figures, and mark as ``stray`` a row that is outvoted by its neighbours."""
+    price = F.log("price")
+    book, earnings = price - F.log("pbr"), price - F.log("per")
+    logs = F.struct(book.alias("book"), earnings.alias("earnings"), price.alias("price"))
+    around = {f"neighbour_{place}": F.lead("logs", step).over(by_stock()) for place, step in enumerate(_NEIGHBOURS)}
+    votes = (F.when(F.isnull(name), 0).when(_jumps_from(name), -1).otherwise(1) for name in around)
+    return (
+        prices.withColumn("logs", logs)
+        .withColumns(around | {"is_last": F.lead("ordinal").over(by_stock()).isNull()})
+        .withColumn("stray", sum(votes, F.lit(1)) < 0)
     )
-    return flag_changes(adjusted, "adjusted_price", "prev_adjusted_price")
 
 
-def _jump(old: Column, new: Column) -> Column:
-    """The logarithm of a price jump that the valuation does not follow; null if there is no such jump.
+def _with_split_ratios(rows: DataFrame) -> DataFrame:
+    """Add a ``split_ratio`` wherever a sound row jumps from the sound row before it."""
+    sound = ~F.col("stray")
+    jump = F.when(sound & _jumps_from("last_sound"), F.coalesce(*_steps_from("last_sound")))
+    size = F.exp(F.abs("jump"))
+    # Ratios come in halves up to three, then in whole numbers, and from ten on in fives.
+    grain = F.when(size < 3, 0.5).when(size < 9, 1.0).otherwise(5.0)
+    return (
+        rows.withColumn("last_sound", F.last(F.when(sound, F.col("logs")), True).over(earlier(by_stock())))
+        .withColumn("jump", jump)
+        .withColumn("split_ratio", (F.rint(size / grain) * grain) ** -F.signum("jump"))
+    )
 
-    Price/book is the steadier ratio. Where it is missing or jumps too, price/earnings decides.
-    """
-    by_book, by_earnings = (F.log1p(growth(new[name], old[name])) for name in ("pbr", "per"))
-    calm = F.abs(by_book) <= _SMALLEST_JUMP
-    valuation = F.coalesce(F.when(calm, by_book), by_earnings, by_book, F.lit(0.0))
-    move = F.log(new.price) - F.log(old.price)
-    return F.when(F.least(F.abs(move), F.abs(move - valuation)) > _SMALLEST_JUMP, move - valuation)
-
-
-def _share_ratio(jump: Column) -> Column:
-    """New shares per old share, taken to be a whole number or, below three, a multiple of a half."""
-    size = F.exp(F.abs(jump))
-    usual = F.when(size < 3, F.rint(size * 2) / 2).otherwise(F.rint(size))
-    return F.when(jump < 0, usual).otherwise(1 / usual)
+
+def _steps_from(other: str) -> list[Column]:
+    return [F.col(f"logs.{name}") - F.col(f"{other}.{name}") for name in _PER_SHARE]
+
+
+def _jumps_from(other: str) -> Column:
+    """Whether every per-share figure that both rows have lies a jump apart."""
+    return F.least(*map(F.abs, _steps_from(other))) > _SMALLEST_JUMP

@@ -21,7 +21,7 @@ def repeated_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Rows are compared by a 64-bit hash of their content, so only keys and counts are shuffled.
     """
     rows = union_all(
-        read_table(spark, data_dir, table).select(*KEY, F.lit(side).alias("side"), _content_hash(table).alias("content"))
+        read_table(spark, data_dir, table).select(*KEY, F.lit(side).alias("side"), _content_hash(table))
         for side, table in enumerate(TABLES)
     )
     contents = [F.when(F.col("side") == side, F.col("content")) for side in range(len(TABLES))]
@@ -63,4 +63,4 @@ def provider_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _content_hash(table: Table) -> Column:
     # The hash skips nulls, so each cell is preceded by whether it is one.
-    return F.xxhash64(*(part for name in table.fields for part in (F.isnull(name), F.col(name))))
+    return F.xxhash64(*(part for name in table.fields for part in (F.isnull(name), F.col(name)))).alias("content")

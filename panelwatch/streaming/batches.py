@@ -52,7 +52,12 @@ class ArrivalLog:
 
 
 def maintain_by_date(
-    stream: DataFrame, out_dir: str, name: str, summarize: Callable[[DataFrame], DataFrame], schema: str, by: str = "target_date"
+    stream: DataFrame,
+    out_dir: str,
+    name: str,
+    summarize: Callable[[DataFrame], DataFrame],
+    schema: str,
+    by: str = "target_date",
 ) -> DataFrame:
     """Keep the table ``name`` equal to ``summarize`` of all rows so far, and return it.
 

@@ -15,7 +15,8 @@ STORED_WEEKS = [f"{date(2024, 12, 16) + timedelta(weeks=n):%Y%m%d}" for n in ran
 NEW_WEEKS = ["20250812", "20250818"]
 BAD_DATES = [None, "", "20250230", "2025-07-14", "250714", "２０２５０７１４", "20250714 ", "20250714\n", "2025071x"]
 CODES = [f"{number:04d}" for number in range(1, 15)] + ["130A", "130a", "0001 ", "", "１３０", "\U0002000b", "a,b"]
-ODD_NAMES = [None, "", " ", '"Q" Co., Ltd.', "back\\", "#1", "two\nlines", "cr\r\nlf\r", "共通", "\N{IDEOGRAPHIC SPACE}共通"]
+ODD_NAMES = [None, "", " ", '"Q" Co., Ltd.', "back\\", "#1", "two\nlines", "cr\r\nlf\r"]
+ODD_NAMES += ["共通", "\N{IDEOGRAPHIC SPACE}共通"]
 SECTORS = ["食品", "食品", "食品", "銀行", "銀行 ", "", None]
 ODD_CELLS = [
     *(None, "", " ", "\N{NO-BREAK SPACE}", "-", "--%", "%", "NaN", "Infinity", "1e999", "1e999%", "1d", "1_0", "0x1F"),

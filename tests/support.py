@@ -67,8 +67,8 @@ def delivery(path: str, arrived: str, *lines: str | None) -> list[dict]:
 
 def page(date: str, code: str, fetched: str, html: str | None, status: int | None = 200) -> dict:
     """One stored fetch."""
-    url = f"https://pages.example/{code}"
-    return {"target_date": date, "code": code, "url": url, "fetched_at": at(fetched), "http_status": status, "html": html}
+    request = {"target_date": date, "code": code, "url": f"https://pages.example/{code}", "fetched_at": at(fetched)}
+    return request | {"http_status": status, "html": html}
 
 
 def sheet(sheet_id: int, saved: str, *rows: list | None) -> list[dict]:

@@ -16,7 +16,8 @@ def folder(request):
 
 
 def test_quantiles_are_occurring_values_near_their_rank(spark, folder):
-    cells = ask("SELECT metric, unnest([target_date[:6], 'all']) AS period, value FROM cells", folder).to_pandas().dropna()
+    query = "SELECT metric, unnest([target_date[:6], 'all']) AS period, value FROM cells"
+    cells = ask(query, folder).to_pandas().dropna()
     groups = {key: np.sort(values) for key, values in cells.groupby(["metric", "period"]).value}
     rows = estimates.approx_metric_quantiles(spark, folder).collect()
     assert sorted((row.metric, row.period) for row in rows) == sorted(groups)
@@ -30,7 +31,7 @@ def test_quantiles_are_occurring_values_near_their_rank(spark, folder):
 
 
 def test_distinct_counts_are_within_five_percent(spark, folder, out_dir):
-    tables = " UNION ALL ".join(f"SELECT '{table.name}' AS source, target_date, code FROM {table.name}" for table in TABLES)
+    tables = " UNION ALL ".join(f"SELECT '{t.name}' AS source, target_date, code FROM {t.name}" for t in TABLES)
     keys = ask(f"FROM ({tables}) JOIN real_dates USING (target_date)", folder).to_pandas(date_as_object=False).dropna()
     sources = dict(list(keys.assign(code=pd.factorize(keys.code)[0]).groupby("source")))
 
@@ -42,8 +43,10 @@ def test_distinct_counts_are_within_five_percent(spark, folder, out_dir):
     assert len(rows) == keys.groupby(["source", "target_date"]).ngroups
     for source, last, n_rows, *counts in rows:
         assert n_rows == len(exact(source, last, 1))
-        assert counts == pytest.approx([exact(source, last, days).nunique() for days in (1, 28, 9_999)], rel=0.05, abs=2)
-    for source, n_codes in distinct_stocks_between(spark.read.parquet(f"{out_dir}/code_sketches"), "20250301-0430").collect():
+        expected = [exact(source, last, days).nunique() for days in (1, 28, 9_999)]
+        assert counts == pytest.approx(expected, rel=0.05, abs=2)
+    sketches = spark.read.parquet(f"{out_dir}/code_sketches")
+    for source, n_codes in distinct_stocks_between(sketches, "20250301-0430").collect():
         assert n_codes == pytest.approx(exact(source, "20250430", 61).nunique(), rel=0.05, abs=2)
 
 
@@ -52,7 +55,8 @@ def test_frequent_unreadable_texts_stand_out_from_a_long_tail(spark, data_dir):
     texts = [text for text, n in (common | {"n/a": 250, "12": 5_000, None: 5_000}).items() for _ in range(n)]
     texts += [f"error {n}" for n in range(40_000)]
     np.random.default_rng(6).shuffle(texts)
-    add_rows(data_dir, nikkei_reports=[{"price": text} for text in texts[:30_000]], sbi_reports=[{"roe": "5%", "roa": "x"}])
+    add_rows(data_dir, sbi_reports=[{"roe": "5%", "roa": "x"}])
+    add_rows(data_dir, nikkei_reports=[{"price": text} for text in texts[:30_000]])
     add_rows(data_dir, nikkei_reports=[{"price": text} for text in texts[30_000:]])
     total = sum(common.values()) + 250 + 40_000
     assert tuples(estimates.approx_frequent_unreadable_cells(spark, data_dir)) == [
@@ -62,7 +66,8 @@ def test_frequent_unreadable_texts_stand_out_from_a_long_tail(spark, data_dir):
 
 
 def test_peers_are_nearly_always_the_nearest(spark, folder):
-    stocks = ask("FROM numbers WHERE ordinal = (FROM newest)", folder).to_pandas().set_index("code")[list(SCORES)].dropna()
+    newest = ask("FROM numbers WHERE ordinal = (FROM newest)", folder).to_pandas()
+    stocks = newest.set_index("code")[list(SCORES)].dropna()
     scores = stocks.to_numpy()
     distances = np.array([np.linalg.norm(scores - row, axis=1) for row in scores])
 

@@ -34,7 +34,8 @@ def evaluate(spark):
 
 def test_percent_text_is_read_up_to_the_end_of_its_leading_number(evaluate):
     cases = {"3.5%": 0.035, " -2% ": -0.02, "+7%": 0.07, ".5%": 0.005, "5.%": 0.05, "1e2%": 1.0, "1e%": 0.01}
-    cases |= {"5%\N{IDEOGRAPHIC SPACE}": 0.05, "5%%": 0.05, "% 5%": 0.05, "12abc%": 0.12, "1,234.5%": 0.01, "1%2%": 0.12}
+    cases |= {"5%\N{IDEOGRAPHIC SPACE}": 0.05, "5%%": 0.05, "% 5%": 0.05}
+    cases |= {"12abc%": 0.12, "1,234.5%": 0.01, "1%2%": 0.12}
     cases |= dict.fromkeys(["abc%", "%", "--%", "5％", "▲3.2%", "3.5", "5%x", "1e999%", "", None])
     assert evaluate(percent_to_fraction, cases) == list(cases.values())
 
@@ -58,7 +59,8 @@ def test_percent_text_counts_only_in_percent_metrics(evaluate):
 
 def test_very_long_text_is_read_whole(evaluate):
     gap, groups = " " * 500_000, ",000" * 100_000
-    assert evaluate(lambda text: cell_value(text, True), [f"{gap}5%{gap}", f"0{groups}", f"1{gap}x"]) == [0.05, 0.0, None]
+    texts = [f"{gap}5%{gap}", f"0{groups}", f"1{gap}x"]
+    assert evaluate(lambda text: cell_value(text, True), texts) == [0.05, 0.0, None]
     assert evaluate(trim_space, [f"{gap}a{gap}b{gap}"]) == [f"a{gap}b"]
     assert evaluate(has_sound_quoting, ['a,"' + '""x' * 200_000 + '"\n' + "b,c\n" * 200_000]) == [True]
 
@@ -86,7 +88,8 @@ def test_display_agrees_with_decimal_arithmetic(evaluate, draw):
 
 def test_date_keys_are_eight_ascii_digits_of_a_real_day(evaluate):
     cases = {"20250728": date(2025, 7, 28), "20240229": date(2024, 2, 29), "15821010": date(1582, 10, 10)}
-    cases |= dict.fromkeys(["20250229", "20251301", "00000101", "2025-07-28", "250728", "20250728\n", "２０２５０７２８", "", None])
+    cases |= dict.fromkeys(["20250229", "20251301", "00000101", "2025-07-28", "250728"])
+    cases |= dict.fromkeys(["20250728\n", "２０２５０７２８", "", None])
     assert evaluate(parse_date_key, cases) == list(cases.values())
     assert evaluate(to_date_key, [date(2025, 1, 6)], "date") == ["20250106"]
 

@@ -46,7 +46,8 @@ class TestWeeklyFiles:
         ]
 
     def test_reload_replaces_its_own_date_only_and_in_any_order(self, spark, tmp_path, out_dir):
-        stored = records("target_date code price", ("20250707", "A", "1"), ("20250714", "A", "2"), ("20250230", "A", "3"))
+        rows = [("20250707", "A", "1"), ("20250714", "A", "2"), ("20250230", "A", "3")]
+        stored = records("target_date code price", *rows)
         ingest.store_weekly_snapshots(spark, add_rows(tmp_path / "start", nikkei_reports=stored), out_dir)
         assert tuples(spark.read.parquet(f"{out_dir}/quarantine/nikkei_reports"), "price reason") == [("3", "bad_date")]
         before = files_under(f"{out_dir}/nikkei_reports.parquet")
@@ -110,13 +111,17 @@ class TestPages:
         assert tuples(extract_figures(pages), "n roe") == list(enumerate(cases.values()))
 
     def test_later_fetch_updates_one_stock_and_keeps_the_rest(self, spark, tmp_path, out_dir):
-        stored = records("target_date code roe", ("20250728", "A", "1%"), ("20250804", "A", "2%"), ("20250804", "B", "3%"))
+        rows = [("20250728", "A", "1%"), ("20250804", "A", "2%"), ("20250804", "B", "3%")]
+        stored = records("target_date code roe", *rows)
         first = [page("20250804", "C", "2025-08-05", roe_page("4%")), page("20250804", "B", "2025-08-05", None, None)]
         ingest.upsert_scraped_reports(spark, add_rows(tmp_path / "1", sbi_reports=stored, sbi_pages=first), out_dir)
         assert tuples(spark.read.parquet(f"{out_dir}/quarantine/sbi_pages"), "code reason") == [("B", "timeout")]
         before = files_under(f"{out_dir}/sbi_reports.parquet")
 
-        second = [page("20250804", "A", "2025-08-06", roe_page("5%")), page("20250804", "C", "2025-08-04", roe_page("0%"))]
+        second = [
+            page("20250804", "A", "2025-08-06", roe_page("5%")),
+            page("20250804", "C", "2025-08-04", roe_page("0%")),
+        ]
         later = add_rows(tmp_path / "2", sbi_pages=second)
         for _ in range(2):
             assert tuples(ingest.upsert_scraped_reports(spark, later, out_dir), "target_date code roe action") == [
@@ -172,7 +177,8 @@ def test_refreshed_highlights_equal_a_rebuild_and_touch_two_dates(spark, tmp_pat
     before = files_under(f"{out_dir}/quote_highlights")
 
     add_rows(data_dir, csv_lines=delivery("nikkei_reports/20250714.csv", "2025-08-01", quote("A", 4)))
-    assert tuples(changes.refresh_changes_after_reload(spark, data_dir, out_dir)) == [("A", "price", "20250722", "up", None)]
+    revised = changes.refresh_changes_after_reload(spark, data_dir, out_dir)
+    assert tuples(revised) == [("A", "price", "20250722", "up", None)]
     rebuilt = changes.change_history(spark, history("restated", "12445"))
     refreshed = spark.read.schema(rebuilt.schema).parquet(f"{out_dir}/quote_highlights").select(*rebuilt.columns)
     assert tuples(refreshed) == tuples(rebuilt)
@@ -188,7 +194,8 @@ class TestArchives:
                 text = file["content"].decode(file["text_encoding"].replace("windows-31j", "cp932"))
                 for fields in list(csv.reader(io.StringIO(text, newline=""), strict=True))[1:]:
                     if len(fields) == 9 and fields[0]:
-                        expected[named[1], fields[0]] = (named[1], *(field or None for field in fields), file["file_id"])
+                        texts = (field or None for field in fields)
+                        expected[named[1], fields[0]] = (named[1], *texts, file["file_id"])
         assert tuples(ingest.backfill_archive_files(spark, sample)) == [expected[key] for key in sorted(expected)]
 
     def test_bad_files_and_records_are_set_aside(self, spark, data_dir, out_dir):
@@ -248,7 +255,10 @@ class TestSqlite:
 
     @pytest.mark.parametrize(
         ("change", "message"),
-        [("DROP TABLE sbi_reports", "no such table: sbi_reports"), ("ALTER TABLE sbi_reports DROP roa", "no such column: roa")],
+        [
+            ("DROP TABLE sbi_reports", "no such table: sbi_reports"),
+            ("ALTER TABLE sbi_reports DROP roa", "no such column: roa"),
+        ],
     )
     def test_missing_table_or_column_fails_before_writing(self, spark, tmp_path, out_dir, change, message):
         paths = [self.database(tmp_path / "good.db"), self.database(tmp_path / "bad.db", change=change)]

@@ -37,7 +37,8 @@ def summary(out_dir):
 
 def altered(source, target, table, change):
     """A copy of the history in which one table has a column replaced."""
-    queries = {other.name: f"FROM {other.name}" for other in TABLES} | {table: f"SELECT * REPLACE ({change}) FROM {table}"}
+    queries = {other.name: f"FROM {other.name}" for other in TABLES}
+    queries[table] = f"SELECT * REPLACE ({change}) FROM {table}"
     return add_rows(target, **{name: ask(query, source).cast(SCHEMAS[name]) for name, query in queries.items()})
 
 

@@ -130,7 +130,8 @@ class TestRanks:
 
 def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(2).sample(range(300), 300)
-    links = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 700)), (801, 800), (800, 801), (900, 900), (None, 5)]
+    hub = [(999, n) for n in range(500, 700)]
+    links = [*zip(chain, chain[1:]), *hub, (801, 800), (800, 801), (900, 900), (None, 5)]
     expected = [(n, 0) for n in range(1, 300)] + [(n, 500) for n in range(501, 700)] + [(801, 800), (999, 500)]
     assert tuples(connected_components(small_frame(spark, links, "a int, b int"))) == expected
 
@@ -156,15 +157,18 @@ class TestMoments:
         assert [intercept, *slopes] == pytest.approx([4, 2, -3])
 
     def test_dependent_or_constant_predictors_have_no_fit(self, spark):
-        values = [row for n in range(30) for row in (("tied", n / 10, 1 - n * 0.3, n % 4.0), ("flat", n / 10, 0.1, n % 4.0))]
+        values = [("tied", n / 10, 1 - n * 0.3, n % 4.0) for n in range(30)]
+        values += [("flat", n / 10, 0.1, n % 4.0) for n in range(30)]
         rows = small_frame(spark, values, "g string, a double, b double, y double").repartition(3)
-        assert [moments.least_squares() for moments in grouped_moments(rows, F.col("g"), "aby").values()] == [None, None]
+        groups = grouped_moments(rows, F.col("g"), "aby")
+        assert groups["tied"].least_squares() is None and groups["flat"].least_squares() is None
 
 
 class TestNeighbours:
     @staticmethod
     def search(spark, vectors, k, **options):
-        points = small_frame(spark, [(str(n), v.tolist()) for n, v in enumerate(vectors)], "id string, vector array<double>")
+        rows = [(str(n), vector.tolist()) for n, vector in enumerate(vectors)]
+        points = small_frame(spark, rows, "id string, vector array<double>")
         found = nearest_neighbours(points, k, **options).toPandas().astype({"id": int, "neighbour": int})
         assert (found.id != found.neighbour).all()
         assert found.groupby("id").neighbour.nunique().tolist() == [min(k, len(vectors) - 1)] * len(vectors)
@@ -187,7 +191,8 @@ class TestNeighbours:
         draw = np.random.default_rng(5)
         vectors = draw.normal(size=(6_000, 46))
         vectors[:300] = 0.82 * vectors[300:600] + 0.57 * vectors[:300]
-        found = self.search(spark, vectors / np.linalg.norm(vectors, axis=1, keepdims=True), 1, overlap=10, cell_size=256)
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        found = self.search(spark, vectors, 1, overlap=10, cell_size=256)
         planted = found[found.id < 300]
         assert (planted.neighbour == planted.id + 300).mean() >= 0.95
 

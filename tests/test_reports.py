@@ -181,7 +181,7 @@ def test_metric_without_a_label_keeps_its_name(spark):
 def test_report_and_sheet_headers_are_read_alike(spark, awkward):
     sheets = read_table(spark, awkward, SHEET_ROWS)
     for row in sheet_headers(sheets).join(sheets.where("row_no = 1"), "sheet_id").collect():
-        in_spark = [{name: value for name, value in entry.asDict().items() if value is not None} for entry in row.layout]
+        in_spark = [{key: v for key, v in entry.asDict().items() if v is not None} for entry in row.layout]
         planned = report_layout([cell or "" for cell in row.cells])
         assert {entry["col_no"]: entry for entry in in_spark} == {entry["col_no"]: entry for entry in planned}
 

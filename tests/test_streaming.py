@@ -4,7 +4,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
-from support import add_rows, assert_same_rows, delivery, files_under, page, records, rewritten_folders, sql_result, tuples
+from support import (
+    add_rows,
+    assert_same_rows,
+    delivery,
+    files_under,
+    page,
+    records,
+    rewritten_folders,
+    sql_result,
+    tuples,
+)
 
 from panelwatch import streaming
 from panelwatch.plans.definitions import sql_definitions
@@ -87,18 +97,22 @@ def test_corrections_and_late_snapshots_revise_price_flags(spark, data_dir, out_
 
 def test_late_fetch_joins_two_bursts(spark, data_dir, out_dir):
     def bursts(*fetches):
-        add_rows(data_dir, sbi_pages=[page("20250812", "A", f"2025-08-12T{time}", None, status) for time, status in fetches])
+        pages = [page("20250812", "A", f"2025-08-12T{time}", None, status) for time, status in fetches]
+        add_rows(data_dir, sbi_pages=pages)
         return tuples(streaming.stream_fetch_bursts(spark, data_dir, out_dir), "n_fetches n_failed succeeded")
 
-    assert bursts(("09:00", 429), ("10:00", 200), ("10:30:00.000001", None)) == [(1, 0, True), (1, 1, False), (1, 1, False)]
+    apart = bursts(("09:00", 429), ("10:00", 200), ("10:30:00.000001", None))
+    assert apart == [(1, 0, True), (1, 1, False), (1, 1, False)]
     assert bursts(("09:30", 503)) == [(1, 1, False), (3, 2, True)]
 
 
 def test_only_unseen_files_of_a_folder_land(spark, tmp_path, out_dir):
     folder = tmp_path / "inbox" / "consensus_url"
     folder.mkdir(parents=True)
-    for week in ("20250812", "20250818"):
+    weeks = ("20250812", "20250818")
+    for week in weeks:
         (folder / f"{week}.csv").write_text(f"code,name\nA,a,,,\ncut in {week}\n")
         landed = streaming.ingest_csv_files(spark, str(folder.parent), out_dir)
-    assert tuples(landed, "table_name target_date code") == [("consensus_url", week, "A") for week in ("20250812", "20250818")]
-    assert tuples(spark.read.parquet(f"{out_dir}/quarantine/csv_lines"), "raw_line") == [("cut in 20250812",), ("cut in 20250818",)]
+    assert tuples(landed, "table_name target_date code") == [("consensus_url", week, "A") for week in weeks]
+    set_aside = spark.read.parquet(f"{out_dir}/quarantine/csv_lines")
+    assert tuples(set_aside, "raw_line") == [(f"cut in {week}",) for week in weeks]
