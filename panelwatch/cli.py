@@ -20,7 +20,12 @@ JOBS: dict[str, Callable] = {
     for name in package.__all__
 }
 
-_OPTION_KINDS = {"int": {"type": int}, "float": {"type": float}, "Sequence[str]": {"nargs": "+"}}
+_OPTION_KINDS = {
+    "int": {"type": int},
+    "float": {"type": float},
+    "bool": {"action": "store_true"},
+    "Sequence[str]": {"nargs": "+"},
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

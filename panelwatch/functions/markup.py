@@ -37,8 +37,8 @@ def heading_texts(html: Column) -> Column:
 
 
 def headed_cells(html: Column) -> Column:
-    """For each of :func:`heading_texts`, the content of the closed ``td`` right after it, or empty text."""
-    return F.regexp_extract_all(html, F.lit(_HEADING_AND_CELL), 2)
+    """For each of :func:`heading_texts`, the text of the closed ``td`` right after it, or empty text."""
+    return F.transform(F.regexp_extract_all(html, F.lit(_HEADING_AND_CELL), 2), element_text)
 
 
 def text_nodes(html: Column) -> Column:

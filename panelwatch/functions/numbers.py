@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelwatch.functions.text import SPACE
+from panelwatch.functions.text import SPACE, trim_space
 
 _EXPONENT = r"(?:[eE][+-]?\d++)?"
 _PLAIN_NUMBER = rf"\A\s*+[+-]?(?:(?:\d{{1,3}}+(?:,\d{{3}})++|\d++)(?:\.\d*+)?|\.\d++){_EXPONENT}\s*+\z"
@@ -18,6 +18,12 @@ _USUAL_PERCENT = r"\A-?\d++\.?\d*+%\z"
 _ENDS_IN_PERCENT = rf"%{SPACE}*+\z"
 _UP_TO_FIRST_PERCENT = rf"\A{SPACE}*+(?:%{SPACE}*+|([^%]*+)%)"
 
+# Full-width characters and the signs that stand for minus, with their plain counterparts.
+_TYPESET_CHARACTERS = "０１２３４５６７８９．，％＋－−▲△"
+_PLAIN_CHARACTERS = "0123456789.,%+----"
+# The unit "times" and the footnote mark, after a number.
+_TRAILING_MARKS = rf"(?<=[\d%])[倍※]++(?=%?{SPACE}*+\z)"
+
 # From here on every double is a whole number.
 _WHOLE_NUMBERS_FROM = 1e16
 
@@ -43,12 +49,17 @@ def cell_value(text: Column, percent: bool | Column) -> Column:
     return _finite(F.coalesce(F.when(F.lit(percent), _percent(text)), _plain(text)))
 
 
+def standard_spelling(text: Column) -> Column:
+    """Rewrite the spellings of Japanese financial tables, so that ``▲３．２％`` is ``-3.2%`` and ``12.5倍`` is ``12.5``."""
+    plain = F.translate(text, _TYPESET_CHARACTERS, _PLAIN_CHARACTERS)
+    return trim_space(F.regexp_replace(plain, _TRAILING_MARKS, ""))
+
+
 def display_number(value: Column) -> Column:
     """A number with at most two decimals, halves away from zero, without grouping or exponent."""
-    two_decimals = value.cast("decimal(19,2)").cast("string")
-    return F.when(
-        F.abs(value) < _WHOLE_NUMBERS_FROM, F.rtrim(F.rtrim(two_decimals, F.lit("0")), F.lit("."))
-    ).when(value.isNotNull(), _all_digits(value))
+    text = F.when(F.abs(value) < _WHOLE_NUMBERS_FROM, value).cast("decimal(19,2)").cast("string")
+    needless = F.when(text.endswith(".00"), 3).when(text.endswith("0"), 1).otherwise(0)
+    return F.coalesce(F.left(text, F.length(text) - needless), F.when(value.isNotNull(), _all_digits(value)))
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

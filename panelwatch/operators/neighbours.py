@@ -94,19 +94,15 @@ def _assign(chunk: pa.Table, pivots: pa.Table, k: int, overlap: int) -> pa.Table
     A sub-cell may draw hardly any points. The first chunk therefore lends each one its ``k + 1``
     nearest pivots as candidates that seek nothing themselves, so no point comes away short.
     """
-    pivots = pivots.sort_by("id")
+    chunk, pivots = chunk.sort_by("id"), pivots.sort_by("id")
     centres = _matrix(pivots)
-    kept = ["cell", "id", "vector"]
-    parts = []
-    if chunk.num_rows:
-        chosen = _nearest(_matrix(chunk), centres, overlap)
-        copies = chunk.select([*kept, "seeks"]).take(np.repeat(np.arange(chunk.num_rows), chosen.shape[1]))
-        parts.append(copies.append_column("pivot", pa.array(chosen.ravel(), pa.int32())))
+    chosen = _nearest(_matrix(chunk), centres, overlap, spread_ties=True) if chunk.num_rows else np.empty((0, 0), int)
     lent = _nearest(centres, centres, k + 1 if pivots["chunk"][0].as_py() == 0 else 0)
-    guests = pivots.select(kept).take(lent.ravel()).append_column("seeks", pa.array(np.zeros(lent.size, bool)))
-    hosts = np.repeat(np.arange(len(centres)), lent.shape[1])
-    parts.append(guests.append_column("pivot", pa.array(hosts, pa.int32())))
-    return pa.concat_tables(parts, promote_options="default")
+
+    members = chunk.drop_columns("chunk").take(_row_numbers(chosen))
+    guests = pivots.drop_columns("chunk").take(lent.ravel()).append_column("seeks", pa.repeat(False, lent.size))
+    joined = pa.concat_tables([members, guests], promote_options="default")
+    return joined.append_column("pivot", pa.array(np.concatenate([chosen.ravel(), _row_numbers(lent)]), pa.int32()))
 
 
 def _search_cell(cell: pa.Table, k: int) -> pa.Table:
@@ -116,7 +112,7 @@ def _search_cell(cell: pa.Table, k: int) -> pa.Table:
     vectors = _matrix(cell)
     seekers = np.flatnonzero(cell["seeks"].to_numpy())
     chosen = _nearest(vectors[seekers], vectors, k + 1)
-    own, other = np.repeat(seekers, chosen.shape[1]), chosen.ravel()
+    own, other = seekers[_row_numbers(chosen)], chosen.ravel()
     pairs = {
         "id": cell["id"].take(own),
         "neighbour": cell["id"].take(other),
@@ -125,14 +121,19 @@ def _search_cell(cell: pa.Table, k: int) -> pa.Table:
     return pa.table(pairs).filter(own != other)
 
 
-def _nearest(queries: np.ndarray, targets: np.ndarray, n: int) -> np.ndarray:
+def _nearest(queries: np.ndarray, targets: np.ndarray, n: int, spread_ties: bool = False) -> np.ndarray:
     """For each query the positions of its ``n`` nearest targets, or of all if there are fewer."""
+    # Centring and scaling keep the products below precise, however tight or far off a cell is.
     centre = np.median(targets, axis=0)
-    queries = np.clip(queries - centre, -_LARGEST_COORDINATE, _LARGEST_COORDINATE)
-    targets = np.clip(targets - centre, -_LARGEST_COORDINATE, _LARGEST_COORDINATE)
+    unit = np.median(np.abs(targets - centre).max(axis=1)) or 1.0
+    queries = np.clip((queries - centre) / unit, -_LARGEST_COORDINATE, _LARGEST_COORDINATE)
+    targets = np.clip((targets - centre) / unit, -_LARGEST_COORDINATE, _LARGEST_COORDINATE)
     # Half the squared distance, less a term that is the same for all targets.
     costs = queries @ -targets.T
     costs += (targets**2).sum(axis=1) / 2
+    if spread_ties:
+        # Equally distant points would otherwise all pick the same pivots, and their cell would never shrink.
+        costs += np.random.default_rng(0).uniform(0, 1e-12, costs.shape)
     chosen = np.empty((len(queries), min(n, len(targets))), dtype=np.int64)
     for place in range(chosen.shape[1]):
         chosen[:, place] = costs.argmin(axis=1)
@@ -140,5 +141,10 @@ def _nearest(queries: np.ndarray, targets: np.ndarray, n: int) -> np.ndarray:
     return chosen
 
 
+def _row_numbers(matrix: np.ndarray) -> np.ndarray:
+    """The row of each entry of ``matrix.ravel()``."""
+    return np.repeat(np.arange(len(matrix)), matrix.shape[1])
+
+
 def _matrix(rows: pa.Table) -> np.ndarray:
     return rows["vector"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import cache
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwatch.catalog import KEY, Metric, Table
@@ -19,7 +19,8 @@ def project_source(rows: DataFrame, table: Table) -> DataFrame:
 
 def with_values(rows: DataFrame, metrics: Iterable[Metric]) -> DataFrame:
     """Replace the text of those ``metrics`` that the frame has by their values."""
-    return rows.withColumns({metric.name: _value_of(metric) for metric in metrics if metric.name in rows.columns})
+    present = [metric for metric in metrics if metric.name in rows.columns]
+    return rows.withColumns({metric.name: _value_of(metric, rows.sparkSession) for metric in present})
 
 
 def merge_sources(spine: DataFrame, providers: Iterable[DataFrame], keys: Sequence[str] = KEY) -> DataFrame:
@@ -67,7 +68,7 @@ def text_cells(rows: DataFrame, keep: Sequence[str], table: Table) -> DataFrame:
     )
 
 
-@cache
-def _value_of(metric: Metric) -> Column:
-    """Built once per metric, because every node of an expression is a call from Python into the JVM."""
+@lru_cache(maxsize=256)
+def _value_of(metric: Metric, _session: SparkSession) -> Column:
+    """Built once per metric and session, because every node of an expression is a call into the JVM."""
     return cell_value(F.col(metric.name), metric.percent)

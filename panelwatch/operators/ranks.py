@@ -7,6 +7,7 @@ its own, and the sizes of the slices before it are added. Group columns must not
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -32,8 +33,8 @@ def rank_counts(counted: DataFrame, group: Sequence[str], value: str, counts: Se
     alone, on a logarithmic scale, so there are under 200,000 per group and nothing is sampled.
     """
     number = F.col(value)
-    magnitude = F.rint((F.log(F.abs(number)) + _LOG_OFFSET) * _SLICES_PER_LOG_UNIT)
-    sliced = counted.withColumn("slice", F.coalesce(F.signum(number) * magnitude, F.lit(0.0)))
+    magnitude = (F.log(F.least(F.abs(number), F.lit(sys.float_info.max))) + _LOG_OFFSET) * _SLICES_PER_LOG_UNIT
+    sliced = counted.withColumn("slice", F.coalesce((F.signum(number) * magnitude).try_cast("int"), F.lit(0)))
     return _running_totals(sliced, group, [value], counts)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwatch.catalog import HEADINGS, IDENTITY, LINKS, METRIC_NAMES, METRICS, Metric
+from panelwatch.operators.calendar import filter_dates
 from panelwatch.operators.series import throughout
 
 # Spark's CSV reader stops at this many columns.
@@ -28,7 +29,7 @@ def build_report(
     a single shuffle by code, whatever the number of dates.
     """
     dates = sorted(dates, reverse=True)
-    rows = attach_latest(panel, LINKS)
+    rows = attach_latest(filter_dates(panel, dates), LINKS)
     if one_row_per_code:
         rows = attach_latest(rows, ("name", "sector"), skip_nulls=True)
     wide = pivot_snapshots(rows, (*IDENTITY, *LINKS), metrics, {key: key for key in dates})
@@ -56,14 +57,15 @@ def pivot_snapshots(
     width = len(identity) + len(metrics) * len(suffixes)
     if width > max_columns:
         raise ValueError(f"{len(suffixes)} dates need {width} columns, more than the limit of {max_columns}")
-    date = F.col("target_date")
-    grouped = panel.groupBy(*identity).agg(
-        (F.count("*") == F.size(F.collect_set(date))).alias("dates_differ"),
+    date, chosen = F.col("target_date"), filter_dates(panel, suffixes)
+    grouped = chosen.groupBy(*identity).agg(
+        F.count("*").alias("n_rows"),
         *(F.first(F.when(date == key, F.struct(*metrics)), ignorenulls=True).alias(f"on_{key}") for key in suffixes),
     )
+    n_dates = F.size(F.array_compact(F.array(*(f"on_{key}" for key in suffixes))))
     repeated = F.concat(F.lit("more than one row per date for "), F.to_json(F.struct(*identity)))
     cells = [f"on_{key}.`{metric}` AS `{metric}_{suffix}`" for key, suffix in suffixes.items() for metric in metrics]
-    return grouped.where(F.assert_true("dates_differ", repeated).isNull()).selectExpr(*identity, *cells)
+    return grouped.where(F.assert_true(F.col("n_rows") == n_dates, repeated).isNull()).selectExpr(*identity, *cells)
 
 
 def align_snapshots(frames: Sequence[DataFrame], identity: Sequence[str] = IDENTITY) -> DataFrame:

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 PLAUSIBLE_RETURNS = (-0.4, 0.6)
 
 
-def by_stock(*also: str) -> WindowSpec:
+def by_stock() -> WindowSpec:
     """A stock's rows, oldest first."""
-    return Window.partitionBy("code", *also).orderBy("ordinal")
+    return Window.partitionBy("code").orderBy("ordinal")
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -66,7 +66,8 @@ def runs(rows: DataFrame, *alike: str) -> DataFrame:
 
     One row per run: ``code``, ``alike``, ``first_ordinal``, ``last_ordinal`` and ``n_snapshots``.
     """
-    numbered = rows.withColumn("run", F.col("ordinal") - F.row_number().over(by_stock(*alike)))
+    alike_rows = Window.partitionBy("code", *alike).orderBy("ordinal")
+    numbered = rows.withColumn("run", F.col("ordinal") - F.row_number().over(alike_rows))
     return (
         numbered.groupBy("code", *alike, "run")
         .agg(

@@ -8,13 +8,19 @@ from __future__ import annotations
 
 from pathlib import Path
 
+_PACKAGE = Path(__file__).parents[1]
 _SHARED_TERMS = Path(__file__).with_name("shared_terms.sql")
 
 
-def sql_definitions() -> dict[str, str]:
-    """Each job's name with one complete statement over the input tables."""
-    files = sorted(path for path in _SHARED_TERMS.parents[1].rglob("*.sql") if path != _SHARED_TERMS)
-    return {path.stem: with_shared_terms(path.read_text(encoding="utf-8")) for path in files}
+def defined_jobs() -> list[str]:
+    """The names of the jobs that have a statement."""
+    return sorted(path.stem for path in _PACKAGE.rglob("*.sql") if path != _SHARED_TERMS)
+
+
+def sql_definition(job: str) -> str:
+    """A job's result as one complete statement over the input tables."""
+    (path,) = _PACKAGE.rglob(f"{job}.sql")
+    return with_shared_terms(path.read_text(encoding="utf-8"))
 
 
 def with_shared_terms(query: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelwatch.catalog import KEY, RATIOS
 from panelwatch.functions.markup import last_tag, tag_outline, text_nodes, without_comments
 from panelwatch.functions.numbers import cell_value
-from panelwatch.operators.panel import melt
+from panelwatch.operators.panel import melt, project_source, with_values
 from panelwatch.operators.rows import has_valid_key, latest_per_key, top_per_group, union_all, where_computed
 from panelwatch.operators.series import so_far
 from panelwatch.operators.skew import broadcast_if_small, look_up
@@ -62,15 +62,13 @@ def _anchored_texts(pages: DataFrame) -> DataFrame:
 def _known_figures(stored: DataFrame, pages: DataFrame) -> DataFrame:
     """For each date and code of an unread page, the stock's last values up to then, stored or from a read page."""
     unread = F.col("n_found") == 0
-    sources = union_all([stored, pages.where(~unread)]).where(has_valid_key())
-    figures = latest_per_key(sources, KEY, ["fetched_at", "page_id", "row_id"])
+    sources = project_source(union_all([stored, pages.where(~unread)]).where(has_valid_key()), RATIOS)
+    figures = latest_per_key(with_values(sources, RATIOS.metrics), KEY, ["fetched_at", "page_id", "row_id"])
     wanted = pages.where(has_valid_key() & unread).select(*KEY, F.lit(True).alias("wanted")).distinct()
-    timeline = union_all([figures.select(*KEY, F.struct(*RATIOS.fields).alias("row")), wanted])
+    timeline = union_all([figures.select(*KEY, F.array(*RATIOS.metric_names).alias("known")), wanted])
 
     in_order = Window.partitionBy("code").orderBy("target_date", F.asc_nulls_first("wanted"))
-    known = timeline.withColumn("row", F.last("row", ignorenulls=True).over(so_far(in_order))).where("wanted")
-    values = (cell_value(F.col(f"row.{metric.column}"), metric.percent) for metric in RATIOS.metrics)
-    return known.select(*KEY, F.array(*values).alias("known"))
+    return timeline.withColumn("known", F.last("known", ignorenulls=True).over(so_far(in_order))).where("wanted")
 
 
 def _rule_evidence(texts: DataFrame, known: DataFrame) -> DataFrame:

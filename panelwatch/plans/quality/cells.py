@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwatch.catalog import PROVIDERS, QUOTES, RATIOS
-from panelwatch.functions.numbers import cell_value, percent_to_fraction
+from panelwatch.catalog import PROVIDERS, QUOTES, RATIOS, Table
+from panelwatch.functions.numbers import cell_value, percent_to_fraction, standard_spelling
 from panelwatch.functions.text import is_blank
 from panelwatch.operators.panel import text_cells
 from panelwatch.operators.rows import current_rows, has_valid_key, union_all, where_computed
@@ -15,10 +17,7 @@ from panelwatch.sources.tables import read_table
 
 def percent_grouping_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percent cells whose reading stops at a thousands comma, with the fraction that was meant."""
-    cells = union_all(
-        text_cells(current_rows(read_table(spark, data_dir, table)), ["target_date", "code"], table)
-        for table in (QUOTES, RATIOS)
-    )
+    cells = _current_cells(spark, data_dir, (QUOTES, RATIOS))
     raw = F.col("raw")
     read_twice = cells.where(F.col("percent") & raw.contains(",")).withColumns(
         {"standard_value": percent_to_fraction(raw), "grouped_value": percent_to_fraction(raw, thousands=True)}
@@ -46,3 +45,23 @@ def cell_parse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         for table in PROVIDERS
     )
     return union_all(profiles)
+
+
+def recoverable_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current cells that have no value only because of how they are typeset, with the value that was meant.
+
+    Such cells are never highlighted. Full-width digits, triangles for minus, units and footnote
+    marks are rewritten, and the usual reading is applied to the result.
+    """
+    raw, repaired, percent = F.col("raw"), F.col("repaired"), F.col("percent")
+    cells = _current_cells(spark, data_dir, PROVIDERS)
+    # Every spelling that can be repaired has a character outside ASCII.
+    typeset = cells.where(F.octet_length(raw) > F.length(raw)).withColumn("repaired", standard_spelling(raw))
+    unread = typeset.withColumns({"as_written": cell_value(raw, percent), "value": cell_value(repaired, percent)})
+    return where_computed(unread, F.isnull("as_written") & F.isnotnull("value")).drop("percent", "as_written")
+
+
+def _current_cells(spark: SparkSession, data_dir: str, tables: Sequence[Table]) -> DataFrame:
+    return union_all(
+        text_cells(current_rows(read_table(spark, data_dir, table)), ["target_date", "code"], table) for table in tables
+    )

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelwatch.catalog import FORECASTS, KEY, QUOTES, RATIOS, Table
+from panelwatch.catalog import FORECASTS, KEY, LISTINGS, QUOTES, RATIOS, Table
 from panelwatch.functions.dates import is_real_date, parse_date_key, utc_day
 from panelwatch.functions.numbers import cell_value
 from panelwatch.functions.records import first_field
 from panelwatch.operators.calendar import available_dates, filter_dates
-from panelwatch.operators.panel import melt, text_cells
-from panelwatch.operators.rows import current_rows, has_key, union_all, where_computed
-from panelwatch.runtime import materialize
-from panelwatch.sources.pages import HTTP_OK, extract_figures
+from panelwatch.operators.panel import melt, merge_sources, text_cells
+from panelwatch.operators.rows import current_rows, has_key, has_valid_key, union_all, where_computed
+from panelwatch.runtime import materialize, run_together
+from panelwatch.sources.pages import HTTP_OK, extract_figures, fetch_outcome
 from panelwatch.sources.tables import CSV_LINES, PAGES, read_table
 from panelwatch.sources.weekly_csv import (
     Arrivals,
@@ -96,6 +96,42 @@ def page_layout_drift(spark: SparkSession, data_dir: str, tolerance: float = 0.0
     )
 
 
+def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scraper's work list: listed stocks that still lack ratios on a date for which pages were collected.
+
+    A date's stock list is its delivery in use or, without one, its stored rows. A stock needs no
+    fetch if it has a usable page or a stored row. ``last_outcome`` is ``never_fetched`` or what its
+    last fetch gave, and ``sbiurl`` is where to fetch it.
+    """
+    pages = read_table(spark, data_dir, PAGES, spread=True).where(has_valid_key())
+    outcomes = extract_figures(pages).select("page_id", *KEY, "fetched_at", fetch_outcome().alias("outcome"))
+    lines = read_table(spark, data_dir, CSV_LINES)
+    fetches, arrivals = run_together(
+        spark, lambda: materialize(outcomes.distinct()), lambda: latest_arrivals(lines, [LISTINGS])[LISTINGS]
+    )
+    attempts = fetches.groupBy(*KEY).agg(
+        F.count("*").alias("n_fetches"),
+        F.max(F.col("outcome") == "usable").alias("served"),
+        F.max(F.struct("fetched_at", "page_id", "outcome")).alias("last"),
+    )
+
+    dates = available_dates(fetches).dates
+    stored = filter_dates(read_table(spark, data_dir, LISTINGS), sorted(set(dates) - set(arrivals)))
+    delivered = rows_in_use(feed_rows(lines, LISTINGS), {key: arrivals[key] for key in dates if key in arrivals})
+    ratios = filter_dates(read_table(spark, data_dir, RATIOS), dates).select(*KEY).distinct()
+    lacking = union_all([current_rows(stored), delivered]).join(ratios.hint("merge"), list(KEY), "left_anti")
+    return (
+        merge_sources(lacking, [attempts])
+        .where(~F.col("served").eqNullSafe(True))
+        .select(
+            *("target_date", "code", "name", "sbiurl"),
+            F.coalesce("n_fetches", F.lit(0)).alias("n_fetches"),
+            F.col("last.fetched_at").alias("last_fetched_at"),
+            F.coalesce("last.outcome", F.lit("never_fetched")).alias("last_outcome"),
+        )
+    )
+
+
 def _restated_cells(stored: DataFrame, lines: DataFrame, table: Table, arrivals: Arrivals) -> DataFrame:
     """The stored and the delivered text of every cell, on the dates that have both."""
     dates = available_dates(filter_dates(stored, arrivals).where(has_key())).dates

@@ -15,7 +15,8 @@ def stale_price_runs(spark: SparkSession, data_dir: str, min_snapshots: int = 4)
     """Runs of consecutive snapshots on which a stock's price did not move: a trading halt or a stuck feed."""
     history = History(spark, data_dir)
     calendar = history.calendar
-    frozen = runs(history.values("price").where(F.col("price").isNotNull()), "price")
+    # One shuffle by code serves both the numbering of the runs and their totals.
+    frozen = runs(history.values("price").dropna(subset="price").repartition("code"), "price")
     return frozen.where(F.col("n_snapshots") >= min_snapshots).select(
         "code",
         calendar.date_at(F.col("first_ordinal")).alias("first_date"),

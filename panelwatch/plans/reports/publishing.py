@@ -12,7 +12,7 @@ from panelwatch.catalog import IDENTITY, LISTINGS, METRICS
 from panelwatch.operators.calendar import DateSpan, available_dates, filter_date_range
 from panelwatch.operators.report import build_report, label_report, report_width, sanitize_for_export, sort_report
 from panelwatch.operators.sheets import RULES_PER_PAIR, detect_changes, report_rule_count
-from panelwatch.runtime import new_folder, small_frame
+from panelwatch.runtime import new_folder, run_together, small_frame
 from panelwatch.sources.files import write_summary
 from panelwatch.sources.history import History
 from panelwatch.sources.reports import read_report, write_report
@@ -66,9 +66,10 @@ def publish_single_day_report(
     if not _selected_dates(history, spec):
         log.warning("%s is not a snapshot; nothing was published", spec)
         return report.limit(0)
-    n_rows = write_report(label_report(report), f"{out_dir}/report", file_format)
-    write_summary(spark, out_dir, dates=[span.start], n_rows=n_rows)
-    return sanitize_for_export(read_report(spark, f"{out_dir}/report", file_format).toDF(*report.columns))
+    write_report(label_report(report), f"{out_dir}/report", file_format)
+    published = read_report(spark, f"{out_dir}/report", file_format)
+    write_summary(spark, out_dir, n_rows=published.count())
+    return sanitize_for_export(published.toDF(*report.columns))
 
 
 def report_and_highlight(
@@ -80,10 +81,18 @@ def report_and_highlight(
     return publish_with_highlights(history, _selected_dates(history, spec), out_dir, file_format)
 
 
-def highlight_report(spark: SparkSession, out_dir: str, file_format: str = "csv") -> DataFrame:
-    """Highlight the report that is already published in ``out_dir``, going by its header alone."""
-    highlights, n_rules = _highlight_published(spark, out_dir, file_format, changes_only=False)
-    log.info("%s: %d comparison rules", out_dir, n_rules)
+def highlight_report(
+    spark: SparkSession, out_dir: str, file_format: str = "csv", changes_only: bool = False
+) -> DataFrame:
+    """Highlight the report that is published in ``out_dir``, going by its header alone.
+
+    All cells, or with ``changes_only`` those that rose or fell, replace the earlier ``highlights``.
+    """
+    path = f"{out_dir}/report"
+    published = read_report(spark, path, file_format)
+    cells = detect_changes(spread_if_small(published, path), changes_only=changes_only)
+    highlights, n_rows = run_together(spark, lambda: save(cells, f"{out_dir}/highlights"), published.count)
+    write_summary(spark, out_dir, n_rows=n_rows, n_rules=report_rule_count(published.columns))
     return highlights
 
 
@@ -91,15 +100,12 @@ def publish_with_highlights(
     history: History, dates: Sequence[str], out_dir: str, file_format: str = "csv", changes_only: bool = False
 ) -> DataFrame:
     """Replace ``report`` and ``highlights`` in ``out_dir``. Without dates, both stay as they are."""
-    spark = history.spark
     report = label_report(_report(history, dates))
     if not dates:
         log.warning("no snapshot was selected; nothing was published")
         return detect_changes(report.limit(0))
-    n_rows = write_report(report, f"{out_dir}/report", file_format)
-    highlights, n_rules = _highlight_published(spark, out_dir, file_format, changes_only)
-    write_summary(spark, out_dir, dates=list(dates), n_rows=n_rows, n_rules=n_rules)
-    return highlights
+    write_report(report, f"{out_dir}/report", file_format)
+    return highlight_report(history.spark, out_dir, file_format, changes_only)
 
 
 def report_dry_run(spark: SparkSession, data_dir: str, specs: Sequence[str] = DEFAULT_REQUESTS) -> DataFrame:
@@ -138,15 +144,6 @@ def _report(history: History, dates: Sequence[str], one_row_per_code: bool = Fal
     return sort_report(build_report(history.text_panel(dates), dates, one_row_per_code=one_row_per_code))
 
 
-def _highlight_published(
-    spark: SparkSession, out_dir: str, file_format: str, changes_only: bool
-) -> tuple[DataFrame, int]:
-    path = f"{out_dir}/report"
-    published = spread_if_small(read_report(spark, path, file_format), path)
-    highlights = save(detect_changes(published, changes_only=changes_only), f"{out_dir}/highlights")
-    return highlights, report_rule_count(published.columns)
-
-
 def _span_or_none(spec: str) -> DateSpan | None:
     try:
         return DateSpan.of(spec)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelwatch.catalog import IDENTITY, KEY, LISTINGS, MERGED_FIELDS, METRIC_NAMES, PROVIDERS
 from panelwatch.functions.dates import parse_date_key
+from panelwatch.operators.calendar import snapshot_at
 from panelwatch.operators.panel import project_source
 from panelwatch.operators.report import align_snapshots, pivot_snapshots, suffix_metrics
 from panelwatch.operators.rows import has_valid_key, latest_per_key
@@ -45,17 +46,15 @@ def align_two_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest and the oldest snapshot side by side, with the stocks that are on only one of them."""
     history = History(spark, data_dir)
     dates = history.calendar.dates
-
-    def side(suffix: str, chosen: tuple[str, ...]) -> DataFrame:
-        rows = history.text_panel(chosen, ("name", "sector", *METRIC_NAMES)).drop("target_date")
-        return suffix_metrics(rows, METRIC_NAMES, suffix).withColumn(f"is_{suffix}", F.lit(True))
-
-    presence = F.when(F.col("is_old").isNull(), "new_only").when(F.col("is_new").isNull(), "old_only").otherwise("both")
-    return align_snapshots([side("new", dates[-1:]), side("old", dates[:1])]).select(
-        *IDENTITY,
-        presence.alias("presence"),
-        *(f"{metric}_{suffix}" for suffix in ("new", "old") for metric in METRIC_NAMES),
-    )
+    ends = {"new": max(dates, default=None), "old": min(dates, default=None)}
+    panel = history.text_panel(dates, ("name", "sector", *METRIC_NAMES))
+    sides = [
+        suffix_metrics(snapshot_at(panel, key), METRIC_NAMES, suffix).withColumn(f"is_{suffix}", F.lit(True))
+        for suffix, key in ends.items()
+    ]
+    presence = F.when(F.isnull("is_old"), "new_only").when(F.isnull("is_new"), "old_only").otherwise("both")
+    cells = (f"{metric}_{suffix}" for suffix in ends for metric in METRIC_NAMES)
+    return align_snapshots(sides).select(*IDENTITY, presence.alias("presence"), *cells)
 
 
 def latest_links(spark: SparkSession, data_dir: str) -> DataFrame:

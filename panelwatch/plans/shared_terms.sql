@@ -198,8 +198,15 @@ sheet_texts AS (
 ),
 
 -- How each text that occurs anywhere reads: as a plain number, as a percent, and so as a cell's value.
+respellings AS (
+    SELECT raw,
+           regexp_replace(regexp_replace(translate(raw, '０１２３４５６７８９．，％＋－−▲△', '0123456789.,%+----'),
+                                         '^[\t-\r\pZ\x{FEFF}]+|[\t-\r\pZ\x{FEFF}]+$', '', 'g'),
+                          '([0-9%])[倍※]+(%?)$', '\1\2') AS repaired
+    FROM (SELECT DISTINCT raw FROM provider_texts)
+),
 texts AS (
-    SELECT raw FROM provider_texts UNION SELECT replace(raw, ',', '') FROM provider_texts
+    SELECT unnest([raw, repaired, replace(raw, ',', '')]) AS raw FROM respellings
     UNION SELECT raw FROM delivered_texts UNION SELECT raw FROM page_texts UNION SELECT raw FROM sheet_texts
 ),
 readings AS (

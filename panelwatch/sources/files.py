@@ -35,6 +35,12 @@ def is_small(spark: SparkSession, path: str, max_files: int, max_bytes: int) ->
     return True
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
 def same_path(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings name the same place."""
     located = (_locate(spark, path) for path in (first, second))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwatch.catalog import RATIOS, Metric
-from panelwatch.functions.markup import element_text, headed_cells, heading_texts, without_comments
+from panelwatch.functions.markup import headed_cells, heading_texts, without_comments
 from panelwatch.functions.text import null_if_empty
 
 HTTP_OK = 200
@@ -27,10 +27,10 @@ def extract_figures(pages: DataFrame, metrics: Sequence[Metric] = RATIOS.metrics
     tables = visible.select(*kept, heading_texts(F.col(html)).alias("labels"), headed_cells(F.col(html)).alias("cells"))
 
     def figure(metric: Metric) -> Column:
-        content = F.get("cells", F.array_position("labels", metric.label).cast("int") - 1)
-        return null_if_empty(element_text(content)).alias(metric.column)
+        return null_if_empty(F.get("cells", F.array_position("labels", metric.label).cast("int") - 1))
 
-    return tables.select(*kept, *map(figure, metrics)).withColumn("n_found", count_figures(metrics))
+    figures = tables.select(*kept, *(figure(metric).alias(metric.column) for metric in metrics))
+    return figures.withColumn("n_found", count_figures(metrics))
 
 
 def count_figures(metrics: Sequence[Metric] = RATIOS.metrics) -> Column:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from panelwatch.operators.report import sanitize_for_export
 from panelwatch.sources.files import require
@@ -25,16 +24,13 @@ _FORMAT_OPTIONS = {
 _ROWS_PER_FILE = 200_000
 
 
-def write_report(report: DataFrame, path: str, file_format: str = "csv") -> int:
-    """Create or replace a report and return its number of rows. The files in name order keep the row order.
+def write_report(report: DataFrame, path: str, file_format: str = "csv") -> None:
+    """Create or replace a report. Its files, in name order, keep the order of the rows.
 
     As with any Spark overwrite, a failure midway leaves no report until the job is run again.
     """
-    options = _options(file_format)
-    published = Observation()
-    rows = sanitize_for_export(report).observe(published, F.count("*").alias("n_rows"))
-    rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).save(path, file_format, "overwrite", **options)
-    return published.get["n_rows"]
+    writer = sanitize_for_export(report).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+    writer.save(path, file_format, "overwrite", **_options(file_format))
 
 
 def read_report(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:

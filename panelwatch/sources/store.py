@@ -1,14 +1,14 @@
-"""Writing result tables as Parquet. Unless stated otherwise, a writer returns the table as read back."""
+"""Writing result tables as Parquet. A writer that returns a DataFrame returns the table as read back."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from panelwatch.sources.files import exists, read_note, write_note
+from panelwatch.operators.calendar import available_dates
+from panelwatch.sources.files import exists, matching, read_note, write_note
 from panelwatch.sources.tables import scan
 
 
@@ -20,30 +20,37 @@ def save(rows: DataFrame, path: str) -> DataFrame:
 
 def save_partitioned(rows: DataFrame, path: str, by: str = "target_date") -> DataFrame:
     """Replace a table whole, with one folder per value of ``by``."""
-    _overwriting(_gathered(rows, by), whole=True).partitionBy(by).parquet(path)
+    write_partitions(rows, path, by, whole=True)
     return scan(rows.sparkSession, path, rows.schema)
 
 
 def replace_partitions(rows: DataFrame, path: str, by: str = "target_date") -> DataFrame:
     """Replace the folders that ``rows`` has rows for, each whole, and leave all others untouched."""
-    _overwriting(_gathered(rows, by), whole=False).partitionBy(by).parquet(path)
+    write_partitions(rows, path, by, whole=False)
     return scan(rows.sparkSession, path, rows.schema)
 
 
 def replace_dates(rows: DataFrame, path: str, dates: Iterable[str]) -> None:
-    """Replace the folders of ``dates`` by ``rows``. A date for which there are no rows becomes empty."""
-    for key in set(dates) - set(write_dates(rows, path, whole=False)):
-        folder = f"{path}/target_date={key}"
-        if exists(rows.sparkSession, folder):
-            save(rows.drop("target_date").limit(0), folder)
+    """Replace the folders of ``dates`` by ``rows``. A stored date for which there are no rows becomes empty."""
+    stored = set(dates) & set(partition_values(rows.sparkSession, path, "target_date"))
+    emptied = stored - set(available_dates(rows).dates) if stored else ()
+    write_partitions(rows, path, "target_date", whole=False)
+    for key in emptied:
+        save(rows.drop("target_date").limit(0), f"{path}/target_date={key}")
 
 
-def write_dates(rows: DataFrame, path: str, whole: bool, by: str = "target_date") -> list[str]:
-    """Write a folder per date, replacing the ``whole`` table or only these, and return the dates written."""
-    written = Observation()
-    watched = _gathered(rows, by).observe(written, F.collect_set(by).alias("dates"))
-    _overwriting(watched, whole).partitionBy(by).parquet(path)
-    return sorted(written.get["dates"])
+def write_partitions(rows: DataFrame, path: str, by: str, whole: bool) -> None:
+    """Write a folder per value of ``by``, replacing the ``whole`` table or only these folders.
+
+    Rebalancing avoids a small file per task and folder and, unlike ``repartition``, still splits a
+    large folder over many tasks.
+    """
+    _overwriting(rows.hint("rebalance", by), whole).partitionBy(by).parquet(path)
+
+
+def partition_values(spark: SparkSession, path: str, by: str) -> list[str]:
+    """The values that a table has folders for."""
+    return sorted(folder.rpartition("=")[2] for folder in matching(spark, f"{path}/{by}=*"))
 
 
 def rewrite_partitions(
@@ -82,8 +89,3 @@ def _overwriting(rows: DataFrame, whole: bool) -> DataFrameWriter:
     """A writer that behaves the same whatever the session's defaults are."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
     return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-
-
-def _gathered(rows: DataFrame, by: str) -> DataFrame:
-    """Avoid a small file per task and folder. Unlike ``repartition``, this splits a large folder over many tasks."""
-    return rows.hint("rebalance", by)

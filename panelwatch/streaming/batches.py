@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from panelwatch.sources.files import exists
-from panelwatch.sources.store import write_dates
+from panelwatch.runtime import small_frame
+from panelwatch.sources.files import exists, matching
+from panelwatch.sources.store import partition_values, write_partitions
 from panelwatch.sources.tables import scan
 
 
@@ -28,7 +29,7 @@ def catch_up(stream: DataFrame, out_dir: str, handle: Callable[[DataFrame, int],
 
 def read_result(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table that a stream maintains; empty until its first rows have arrived."""
-    return scan(spark, path, schema) if exists(spark, path) else spark.createDataFrame([], schema).limit(0)
+    return scan(spark, path, schema) if exists(spark, path) else small_frame(spark, [], schema)
 
 
 @dataclass(frozen=True)
@@ -41,14 +42,18 @@ class ArrivalLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> list[str]:
         """Store a batch's rows and return the dates that they touch."""
-        return write_dates(rows, f"{self.path}/batch={batch_id}", whole=True, by=self.by)
+        folder = f"{self.path}/batch={batch_id}"
+        write_partitions(rows, folder, self.by, whole=True)
+        return partition_values(rows.sparkSession, folder, self.by)
 
     def read(self, spark: SparkSession, dates: Sequence[str], before: int | None = None) -> DataFrame:
         """The rows of ``dates``, from all batches or from those ``before`` the given one."""
-        rows = read_result(spark, self.path, StructType([*self.schema, StructField("batch", IntegerType())]))
-        if before is not None:
-            rows = rows.where(F.col("batch") < before)
-        return rows.where(F.col(self.by).isin(*dates)).drop("batch")
+        folders = matching(spark, f"{self.path}/batch=*/{self.by}={{{','.join(dates)}}}") if dates else []
+        if not folders:
+            return small_frame(spark, [], self.schema)
+        with_batch = StructType([*self.schema, StructField("batch", IntegerType())])
+        rows = spark.read.schema(with_batch).option("basePath", self.path).parquet(*folders)
+        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 
 def maintain_by_date(
@@ -67,7 +72,7 @@ def maintain_by_date(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if dates := log.append(batch, batch_id):
-            write_dates(summarize(log.read(stream.sparkSession, dates)), path, whole=False, by=by)
+            write_partitions(summarize(log.read(stream.sparkSession, dates)), path, by, whole=False)
 
     catch_up(stream, out_dir, handle)
     return read_result(stream.sparkSession, path, schema)

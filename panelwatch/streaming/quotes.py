@@ -53,9 +53,9 @@ def stream_latest_quotes(
         buckets = [row.bucket for row in changed.select("bucket").distinct().collect()]
 
         def revise(stored: DataFrame) -> DataFrame:
-            return union_all([changed, stored.where(F.col("bucket").isin(buckets)).join(changed, "code", "left_anti")])
+            return union_all([stored.where(F.col("bucket").isin(buckets)).join(changed, "code", "left_anti"), changed])
 
-        rewrite_partitions(batch.sparkSession, path, updates.schema, revise, by="bucket")
+        rewrite_partitions(spark, path, updates.schema, revise, by="bucket")
 
     catch_up(updates, out_dir, upsert, mode="update")
     return read_result(spark, path, updates.schema).drop("bucket")

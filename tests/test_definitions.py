@@ -6,9 +6,9 @@ import pytest
 from support import assert_same_rows, sql_result
 
 from panelwatch.cli import JOBS
-from panelwatch.plans.definitions import sql_definitions
+from panelwatch.plans.definitions import defined_jobs, sql_definition
 
-DEFINITIONS = sql_definitions()
+DEFINITIONS = {job: sql_definition(job) for job in defined_jobs()}
 
 
 def needs_only_a_data_folder(job):

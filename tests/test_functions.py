@@ -15,7 +15,7 @@ from support import at
 
 from panelwatch.functions.dates import parse_date_key, to_date_key, utc_day, utc_hour
 from panelwatch.functions.encodings import decode_text
-from panelwatch.functions.numbers import as_number, cell_value, display_number, percent_to_fraction
+from panelwatch.functions.numbers import as_number, cell_value, display_number, percent_to_fraction, standard_spelling
 from panelwatch.functions.records import has_sound_quoting, is_keyed_record, named_fields, split_fields, split_records
 from panelwatch.functions.text import trim_space
 from panelwatch.runtime import small_frame
@@ -57,6 +57,11 @@ def test_percent_text_counts_only_in_percent_metrics(evaluate):
     assert evaluate(lambda text: cell_value(text, text.startswith("5")), ["5%", "6%"]) == [0.05, None]
 
 
+def test_typeset_numbers_get_their_standard_spelling(evaluate):
+    cases = {"▲３．２％": "-3.2%", "１，０２３": "1,023", "12.5倍 ": "12.5", "9.5※%": "9.5%", "5%※": "5%", "1倍2": "1倍2"}
+    assert evaluate(standard_spelling, cases) == list(cases.values())
+
+
 def test_very_long_text_is_read_whole(evaluate):
     gap, groups = " " * 500_000, ",000" * 100_000
     texts = [f"{gap}5%{gap}", f"0{groups}", f"1{gap}x"]

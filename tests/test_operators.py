@@ -196,6 +196,10 @@ class TestNeighbours:
         planted = found[found.id < 300]
         assert (planted.neighbour == planted.id + 300).mean() >= 0.95
 
+    @pytest.mark.parametrize("vectors", [np.eye(300), np.arange(900.0).reshape(300, 3) * 1e-200], ids=["tied", "tiny"])
+    def test_carving_ends_where_distances_hardly_differ(self, spark, vectors):
+        self.search(spark, vectors, 2, overlap=2, cell_size=128)
+
     def test_few_points_get_all_others(self, spark):
         found = self.search(spark, np.array([[0.0], [0.0], [3.0]]), 5)
         assert found.sort_values(["id", "place"]).neighbour.tolist() == [1, 2, 0, 2, 0, 1]

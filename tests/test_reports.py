@@ -2,6 +2,7 @@
 
 import csv
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,7 @@ from panelwatch.catalog import IDENTITY, LINKS, METRIC_NAMES, METRICS
 from panelwatch.operators.calendar import snapshot_at
 from panelwatch.operators.report import align_snapshots, label_report, pivot_snapshots, suffix_metrics
 from panelwatch.operators.sheets import report_layout, sheet_headers
-from panelwatch.plans import reports
+from panelwatch.plans import changes, reports
 from panelwatch.runtime import small_frame
 from panelwatch.sources.history import History
 from panelwatch.sources.reports import read_report, write_report
@@ -106,6 +107,30 @@ def test_latest_weeks_keep_a_renamed_stock_in_one_row(spark, july):
     assert len(report.columns) == 7 + 27 * 3
 
 
+@pytest.mark.parametrize("one_row_per_code", [False, True])
+def test_wide_report_equals_filling_its_cells_one_by_one(spark, awkward, one_row_per_code):
+    report = reports.latest_weeks_report(spark, awkward) if one_row_per_code else reports.range_report(spark, awkward)
+    dates = report.first()[0].split(",")
+    panel = ask(f"FROM panel WHERE target_date IN {tuple(dates)} ORDER BY target_date DESC", awkward).to_pylist()
+    weeks = {}
+    for row in panel:
+        own = [other for other in panel if other["code"] == row["code"]]
+        sources = own if one_row_per_code else [row]
+        identity = (next((other[name] for other in sources if other[name] is not None), None) for name in IDENTITY)
+        weeks.setdefault((tuple(identity), tuple(own[0][name] for name in LINKS)), {})[row["target_date"]] = row
+
+    def cells(rows):
+        return (rows.get(key, {}).get(name) for key in dates for name in METRIC_NAMES)
+
+    expected = [(",".join(dates), *identity, *cells(rows), *links) for (identity, links), rows in weeks.items()]
+    assert Counter(tuples(report)) == Counter(expected)
+
+
+def test_snapshot_without_stocks_publishes_just_the_header(spark, awkward, out_dir):
+    assert reports.report_and_highlight(spark, awkward, out_dir, "20241230").isEmpty()
+    assert len(read_report(spark, f"{out_dir}/report").columns) == 34 and summary(out_dir)["n_rows"] == 0
+
+
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_highlights_stop_at_blanks_gaps_and_renames(spark, july, out_dir, file_format):
     cells = reports.report_and_highlight(spark, july, out_dir, file_format=file_format)
@@ -119,7 +144,13 @@ def test_highlights_stop_at_blanks_gaps_and_renames(spark, july, out_dir, file_f
         ("1001", "Alpha", "yield_rate", "20250728", "up", "#f4cccc", "0.03"),
         ("130A", "Delta", "price", "20250714", "up", "#f4cccc", "10"),
     ]
-    assert summary(out_dir) == {"dates": sorted(JULY), "n_rows": 7, "n_rules": 108}
+    assert summary(out_dir) == {"n_rows": 7, "n_rules": 108}
+
+
+def test_report_of_the_whole_history_highlights_what_the_change_history_logs(spark, awkward):
+    cells = reports.report_and_highlight(spark, awkward, spec="20240101-20251231").dropna(subset="direction")
+    compared = "code metric target_date prev_date direction value prev_value"
+    assert tuples(cells.fillna({"code": ""}), compared) == tuples(changes.change_history(spark, awkward), compared)
 
 
 def test_new_report_replaces_the_old_one_but_an_empty_selection_keeps_it(spark, july, out_dir):
@@ -154,7 +185,7 @@ def test_bad_requests_fail_before_anything_is_written(spark, july, out_dir):
 def test_published_text_comes_back_unchanged(spark, out_dir):
     texts = [" padded ", 'say "hi", ok', "a\nb", "a\r\nb", "cr\r", "\\", '\\"', "#x", '""', "\t", "x" * 300_000, "a\0b"]
     rows = [(text, 1.5) for text in texts] + [("", float("nan")), (None, None)]
-    assert write_report(small_frame(spark, rows, "text string, number double"), out_dir) == len(rows)
+    write_report(small_frame(spark, rows, "text string, number double"), out_dir)
     assert tuples(read_report(spark, out_dir)) == [(None, None)] * 2 + [(text, "1.5") for text in sorted(texts)]
 
 

@@ -17,7 +17,7 @@ from support import (
 )
 
 from panelwatch import streaming
-from panelwatch.plans.definitions import sql_definitions
+from panelwatch.plans.definitions import sql_definition
 
 STREAMED_TABLES = {
     "stream_ingest_weekly_files": "csv_lines",
@@ -60,7 +60,7 @@ def test_shuffled_batches_and_a_replay_change_nothing(spark, awkward, data_dir,
     job(spark, data_dir, out_dir, files_per_batch=1)
 
     caught_up = files_under(out_dir)
-    assert_same_rows(job(spark, data_dir, out_dir).toArrow(), sql_result(sql_definitions()[name], awkward))
+    assert_same_rows(job(spark, data_dir, out_dir).toArrow(), sql_result(sql_definition(name), awkward))
     assert files_under(out_dir) == caught_up
 
 
