@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwatch.functions.dates import is_real_date
+from panelwatch.operators.rows import where_computed
 from panelwatch.runtime import small_frame
 
 _DATE_SPEC = re.compile(r"(?P<year>\d{4})(?P<day>\d{4})(?:-(?P<end_year>\d{4})?(?P<end_day>\d{4}))?", re.ASCII)
@@ -93,7 +94,7 @@ class Calendar:
 
 def available_dates(rows: DataFrame) -> Calendar:
     """The distinct real dates of a table. Malformed ones are dropped before anything is collected."""
-    dates = rows.where(is_real_date(F.col("target_date"))).select("target_date").distinct()
+    dates = where_computed(rows.select("target_date").distinct(), is_real_date(F.col("target_date")))
     return Calendar(tuple(sorted(row.target_date for row in dates.collect())))
 
 

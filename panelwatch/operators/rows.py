@@ -49,10 +49,10 @@ def current_rows(rows: DataFrame) -> DataFrame:
 
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
-    """Filter on columns that are costly to compute, computing them only once.
+    """Filter rows only after they have been computed, for conditions or columns that are costly.
 
-    A plain ``where`` is moved below the projection, with a copy of a column's whole expression for
-    each mention of it. A generator that yields one row or none stays where it is put.
+    A plain ``where`` is moved towards the scan, where it runs before any ``distinct`` and with a copy
+    of a column's whole expression for each mention of it. A generator of one row or none stays put.
     """
     return rows.withColumn("kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("kept")
 

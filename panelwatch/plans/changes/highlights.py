@@ -17,7 +17,7 @@ from panelwatch.operators.series import by_stock, earlier, on_previous_snapshot
 from panelwatch.plans.ingest.weekly_files import delivered_rows
 from panelwatch.runtime import materialize, new_folder, run_together
 from panelwatch.sources.history import History
-from panelwatch.sources.store import is_saved, replace_dates, save_partitioned
+from panelwatch.sources.store import is_saved, new_snapshots, replace_dates, save_partitioned
 from panelwatch.sources.tables import CSV_LINES, read_table
 from panelwatch.sources.weekly_csv import latest_arrivals
 
@@ -32,8 +32,8 @@ def change_history(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def refresh_changes_after_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update the stored quote highlights for restated weeks, and return the cells whose direction changed.
 
-    The first run stores the highlights of the whole history. A reload then rewrites only the
-    restated dates and the snapshots after them, reading no more than their neighbours.
+    The first run stores the highlights of the whole history. After that only restated and newly
+    listed dates and the snapshots after them are rewritten, reading no more than their neighbours.
     """
     out_dir = out_dir or new_folder(spark, "quote_highlights")
     path = f"{out_dir}/quote_highlights"
@@ -44,19 +44,20 @@ def refresh_changes_after_reload(spark: SparkSession, data_dir: str, out_dir: st
     restated = {key: arrivals[key] for key in calendar.dates if key in arrivals}
     untouched = history.table(QUOTES).where(~F.col("target_date").isin(*restated))
     reloaded = history.with_provider(QUOTES, union_all([untouched, delivered_rows(lines, QUOTES, restated)]))
-    affected = calendar.affected_by(restated)
 
     def store_history_once() -> None:
         if not is_saved(spark, path):
             save_partitioned(_quote_changes(history, calendar.dates), path)
 
-    _, before, after = run_together(
-        spark,
-        store_history_once,
-        lambda: materialize(_quote_changes(history, affected)),
-        lambda: materialize(_quote_changes(reloaded, affected)),
-    )
-    replace_dates(after, path, affected)
+    with new_snapshots(spark, path, calendar) as added:
+        affected = calendar.affected_by(added | restated.keys())
+        _, before, after = run_together(
+            spark,
+            store_history_once,
+            lambda: materialize(_quote_changes(history, affected)),
+            lambda: materialize(_quote_changes(reloaded, affected)),
+        )
+        replace_dates(after, path, affected)
 
     cell = ["code", "metric", "target_date"]
     old = before.select(*cell, F.col("direction").alias("old_direction"))

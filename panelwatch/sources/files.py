@@ -23,6 +23,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def is_mounted(spark: SparkSession, path: str) -> bool:
+    """Whether the path lies in the machines' own file tree rather than in HDFS or an object store."""
+    system, _ = _locate(spark, path)
+    return system.getUri().getScheme() == "file"
+
+
 def is_small(spark: SparkSession, path: str, max_files: int, max_bytes: int) -> bool:
     """Whether a file or folder stays within both limits. The listing stops as soon as it does not."""
     system, location = _locate(spark, path)

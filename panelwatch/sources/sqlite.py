@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from panelwatch.catalog import Table
 from panelwatch.runtime import materialize, ship_with_tasks
+from panelwatch.sources.files import is_mounted
 
 ship_with_tasks(__name__)
 
@@ -54,15 +55,13 @@ def open_sqlite(
     tables: Sequence[Table],
     id_column: str = "row_id",
     rows_per_range: int = ROWS_PER_RANGE,
-    mounted: bool | None = None,
 ) -> SqliteFiles:
     """Check that every file has all ``tables`` with their columns, and divide the rows among tasks.
 
     ``paths`` are files, folders or patterns. ``id_column`` becomes ``row_id``; pass ``rowid`` for
     tables without an id of their own. Raises ``ValueError`` that names a faulty file.
     """
-    if mounted is None:
-        mounted = all("://" not in path or path.startswith("file:") for path in paths)
+    mounted = all(is_mounted(spark, path) for path in paths)
     listed = spark.read.format("binaryFile").load(list(paths))
     files = listed.select(F.col("_metadata.file_path").alias("uri"), *([] if mounted else ["content"]))
     wanted = {table.name: _columns(table, id_column) for table in tables}

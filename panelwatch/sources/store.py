@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from panelwatch.operators.calendar import available_dates
+from panelwatch.operators.calendar import Calendar, available_dates
 from panelwatch.sources.files import exists, matching, read_note, write_note
 from panelwatch.sources.tables import scan
 
@@ -80,6 +81,17 @@ def rewrite_partitions(
     return swap_in(revised)
 
 
+@contextmanager
+def new_snapshots(spark: SparkSession, path: str, calendar: Calendar) -> Iterator[set[str]]:
+    """The snapshots added since the table at ``path`` was last brought up to date; none on its first run.
+
+    They count as dealt with once the ``with`` block has ended without an error.
+    """
+    known = read_note(spark, f"{path}.snapshots")
+    yield set() if known is None else set(calendar.dates) - set(known.split())
+    write_note(spark, f"{path}.snapshots", "\n".join(calendar.dates))
+
+
 def is_saved(spark: SparkSession, path: str) -> bool:
     """Whether a whole table has been written here. A write that was cut short does not count."""
     return exists(spark, f"{path}/_SUCCESS")

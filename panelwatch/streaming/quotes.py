@@ -14,9 +14,8 @@ from panelwatch.operators.panel import project_source, with_values
 from panelwatch.operators.rows import current_rows, has_valid_key, union_all
 from panelwatch.operators.series import on_previous_snapshot
 from panelwatch.runtime import materialize, new_folder
-from panelwatch.sources.files import read_note, write_note
 from panelwatch.sources.history import History
-from panelwatch.sources.store import replace_dates, rewrite_partitions, save_partitioned
+from panelwatch.sources.store import new_snapshots, replace_dates, rewrite_partitions, save_partitioned
 from panelwatch.sources.tables import stream_table
 from panelwatch.streaming.batches import ArrivalLog, catch_up, read_result
 
@@ -83,10 +82,7 @@ def stream_price_changes(
             flags = flag_changes(paired, "price", "prev_price").dropna(subset="direction")
             replace_dates(filter_dates(flags, dates), path, dates)
 
-    flagged_on = read_note(spark, f"{out_dir}/snapshots.txt")
-    if flagged_on is not None:
-        flag(set(calendar.dates) - set(flagged_on.split()))
-    write_note(spark, f"{out_dir}/snapshots.txt", "\n".join(calendar.dates))
-
+    with new_snapshots(spark, path, calendar) as added:
+        flag(added)
     catch_up(prices, out_dir, lambda batch, batch_id: flag(log.append(batch, batch_id)))
     return read_result(spark, path, _FLAGS)

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         # Not a whole hour from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kolkata",
+        "spark.hadoop.fs.viewfs.mounttable.remote.link./tests": tmp_path_factory.getbasetemp().as_uri(),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -52,6 +53,12 @@ def empty(tmp_path_factory) -> str:
     return add_rows(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def remote(tmp_path) -> str:
+    """``tmp_path`` under a scheme that only Hadoop can open, as on a cluster."""
+    return f"viewfs://remote/tests/{tmp_path.name}"
+
+
 @pytest.fixture
 def data_dir(tmp_path) -> str:
     return str(tmp_path / "data")

@@ -55,6 +55,18 @@ def add_rows(folder: Path | str, **tables: Iterable[dict] | pa.Table) -> str:
     return str(folder)
 
 
+def add_prices(folder: Path | str, series: dict[str, list]) -> str:
+    """Add stocks by their prices on the days from 1 July 2025. A stock is not listed where its price is ``None``."""
+    quotes = [
+        {"target_date": f"202507{day:02d}", "code": code, "price": str(price)}
+        for code, prices in series.items()
+        for day, price in enumerate(prices, 1)
+        if price is not None
+    ]
+    listed = [{"target_date": quote["target_date"], "code": quote["code"]} for quote in quotes]
+    return add_rows(folder, consensus_url=listed, nikkei_reports=quotes)
+
+
 def records(columns: str, *rows: tuple) -> list[dict]:
     """Rows as dictionaries under space-separated column names."""
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]

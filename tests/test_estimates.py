@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
-from support import add_rows, ask, tuples
+from support import add_prices, add_rows, ask, tuples
 
 from panelwatch.catalog import PROVIDERS, SCORES, TABLES
 from panelwatch.plans import estimates
@@ -93,3 +93,13 @@ def test_comoving_partners_are_nearly_always_the_best(spark, folder):
     assert np.allclose(paired.similarity, exact) and (paired.similarity >= 0.8).all()
     best = cosines.max(axis=1)
     assert (found.similarity >= best - 0.02).sum() >= int(0.9 * (best >= 0.8).sum())
+
+
+def test_twins_pair_up_while_flat_opposed_and_short_series_do_not(spark, data_dir):
+    moves = np.random.default_rng(8).uniform(-0.1, 0.1, 30)
+    series = {"twin": moves, "copy": moves, "opposed": -moves, "flat": 0 * moves, "flat too": 0 * moves}
+    series |= {"soaring": 1 + moves, "soaring too": 1 + moves, "short": moves[:26]}
+    add_prices(data_dir, {code: np.cumprod(1 + steps).tolist() for code, steps in series.items()})
+    found = tuples(estimates.approx_comoving_stocks(spark, data_dir))
+    assert [row for row in found if row[2]] == [("copy", 29, "twin", 1.0), ("twin", 29, "copy", 1.0)]
+    assert {row[0] for row in found} == series.keys() - {"short"}

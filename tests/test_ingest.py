@@ -147,7 +147,7 @@ def test_swap_that_was_cut_short_is_completed_by_the_next_run(spark, out_dir, mo
     assert tuples(store.rewrite_partitions(spark, out_dir, rows.schema, lambda stored: stored)) == tuples(rows)
 
 
-def test_weekly_run_gives_the_same_outputs_after_a_stop(spark, awkward, tmp_path, monkeypatch):
+def test_weekly_run_gives_the_same_outputs_after_a_stop(spark, awkward, tmp_path, remote, monkeypatch):
     def outputs(folder):
         changed = tuples(ingest.weekly_refresh(spark, awkward, folder))
         return changed, [tuples(read_table(spark, folder, table)) for table in TABLES]
@@ -160,7 +160,7 @@ def test_weekly_run_gives_the_same_outputs_after_a_stop(spark, awkward, tmp_path
         with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
             patch.setattr(f"panelwatch.plans.{stage}", stop)
             ingest.weekly_refresh(spark, awkward, restarted)
-    assert outputs(restarted) == outputs(str(tmp_path / "clean"))
+    assert outputs(restarted) == outputs(f"{remote}/clean")
     assert max(tuples(reports.snapshot_calendar(spark, restarted), "target_date")) == ("20250818",)
 
 
@@ -185,6 +185,11 @@ def test_refreshed_highlights_equal_a_rebuild_and_touch_two_dates(spark, tmp_pat
     touched = rewritten_folders(before, files_under(f"{out_dir}/quote_highlights"))
     assert touched == {"target_date=20250714", "target_date=20250722"}
 
+    next_week = {"target_date": "20250804", "code": "A"}
+    add_rows(data_dir, consensus_url=[next_week], nikkei_reports=[next_week | {"sector": "食品", "price": "1"}])
+    changes.refresh_changes_after_reload(spark, data_dir, out_dir)
+    assert tuples(spark.read.parquet(f"{out_dir}/quote_highlights/target_date=20250804"), "direction") == [("down",)]
+
 
 class TestArchives:
     def test_sample_equals_reading_the_files_one_by_one(self, spark, sample):
@@ -237,11 +242,11 @@ class TestSqlite:
         return str(path)
 
     @pytest.mark.parametrize("mounted", [True, False])
-    def test_every_row_is_read_once_as_text(self, spark, tmp_path, mounted):
+    def test_every_row_is_read_once_as_text(self, spark, tmp_path, remote, mounted):
         prices = [(-5, None), (1, ""), (2, " 1,200 "), (3, 7), (10**15, 2.5), (10**15 + 1, "算出\0不可")]
         paths = [self.database(tmp_path / "a #1 株%.db", prices[:5]), self.database(tmp_path / "b.db", prices[5:])]
         contents = [Path(path).read_bytes() for path in paths]
-        source = open_sqlite(spark, paths, [QUOTES, LISTINGS], "rowid", rows_per_range=2, mounted=mounted)
+        source = open_sqlite(spark, paths if mounted else [remote], [QUOTES, LISTINGS], "rowid", rows_per_range=2)
         expected = [(n, "20250707", "0001", price if price is None else str(price)) for n, price in prices]
         assert tuples(source.read(QUOTES), "row_id target_date code price") == expected
         assert source.read(LISTINGS).isEmpty()
