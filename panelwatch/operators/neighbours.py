@@ -21,8 +21,12 @@ from panelwatch.runtime import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 CELL_SIZE = 2_048
+# The first carving shares the work among tasks. Each further one multiplies the copies again, which
+# costs more than searching a cell as it is until the cell is about this many times as large.
+_RECARVE_FACTOR = 8
 _MAX_PIVOTS = 1_000
 _POINTS_PER_CHUNK = 4_096
+_QUERIES_PER_PRODUCT = 128
 # Coordinates are limited to this while candidates are chosen, so that their squares stay finite.
 _LARGEST_COORDINATE = 1e150
 
@@ -31,7 +35,7 @@ def nearest_neighbours(points: DataFrame, k: int, overlap: int = 4, cell_size: i
     """For rows of a text ``id`` and a ``vector``: ``id``, ``neighbour``, exact ``distance`` and ``place`` up to ``k``.
 
     Each point gets ``k`` neighbours, or all others if there are fewer. A greater ``overlap``, the
-    number of sub-cells that a point joins, finds more of the truly nearest and costs more.
+    most sub-cells that a point joins, finds more of the truly nearest and costs more.
     ``points`` is read twice, so materialize it if it is costly.
     """
     if cell_size <= 3 * max(overlap, k + 1):
@@ -52,13 +56,15 @@ def _surplus_copies(points: DataFrame, searched: DataFrame, k: int) -> DataFrame
 
 
 def _search(points: DataFrame, k: int, overlap: int, cell_size: int) -> DataFrame:
-    members, settled = points.withColumns({"cell": F.lit(0).cast("bigint"), "seeks": F.lit(True)}), []
+    members = points.withColumns({"cell": F.lit(0).cast("bigint"), "seeks": F.lit(True)})
+    settled, limit = [], cell_size
     while True:
-        crowded = materialize(members.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > cell_size))
+        crowded = materialize(members.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > limit))
         if crowded.isEmpty():
             break
         settled.append(members.join(crowded, "cell", "left_anti"))
-        members = materialize(_carve(members, crowded, k, overlap, cell_size))
+        members = materialize(_carve(members, crowded, k, overlap, limit))
+        limit = cell_size * _RECARVE_FACTOR
     cells = union_all([*settled, members]).groupBy("cell")
     return cells.applyInArrow(lambda cell: _search_cell(cell, k), "id string, neighbour string, distance double")
 
@@ -96,6 +102,8 @@ def _assign(chunk: pa.Table, pivots: pa.Table, k: int, overlap: int) -> pa.Table
     """
     chunk, pivots = chunk.sort_by("id"), pivots.sort_by("id")
     centres = _matrix(pivots)
+    # Among few pivots, close points agree on one of their nearest without so much overlap.
+    overlap = min(overlap, int(np.log2(len(centres))))
     chosen = _nearest(_matrix(chunk), centres, overlap, spread_ties=True) if chunk.num_rows else np.empty((0, 0), int)
     lent = _nearest(centres, centres, k + 1 if pivots["chunk"][0].as_py() == 0 else 0)
 
@@ -128,16 +136,19 @@ def _nearest(queries: np.ndarray, targets: np.ndarray, n: int, spread_ties: bool
     unit = np.median(np.abs(targets - centre).max(axis=1)) or 1.0
     queries = np.clip((queries - centre) / unit, -_LARGEST_COORDINATE, _LARGEST_COORDINATE)
     targets = np.clip((targets - centre) / unit, -_LARGEST_COORDINATE, _LARGEST_COORDINATE)
-    # Half the squared distance, less a term that is the same for all targets.
-    costs = queries @ -targets.T
-    costs += (targets**2).sum(axis=1) / 2
-    if spread_ties:
-        # Equally distant points would otherwise all pick the same pivots, and their cell would never shrink.
-        costs += np.random.default_rng(0).uniform(0, 1e-12, costs.shape)
+    half_norms, draw = (targets**2).sum(axis=1) / 2, np.random.default_rng(0)
+
     chosen = np.empty((len(queries), min(n, len(targets))), dtype=np.int64)
-    for place in range(chosen.shape[1]):
-        chosen[:, place] = costs.argmin(axis=1)
-        costs[np.arange(len(queries)), chosen[:, place]] = np.inf
+    for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
+        block = slice(start, start + _QUERIES_PER_PRODUCT)
+        # Half the squared distance, less a term that is the same for all targets.
+        costs = half_norms - queries[block] @ targets.T
+        if spread_ties:
+            # Equally distant points would otherwise all pick the same pivots, and their cell would never shrink.
+            costs += draw.uniform(0, 1e-12, costs.shape)
+        for place in range(chosen.shape[1]):
+            chosen[block, place] = best = costs.argmin(axis=1)
+            costs[np.arange(len(costs)), best] = np.inf
     return chosen
 
 

@@ -27,7 +27,7 @@ def approx_similar_stocks(spark: SparkSession, data_dir: str, peers: int = 5, ov
 
 
 def approx_comoving_stocks(
-    spark: SparkSession, data_dir: str, min_returns: int = 26, min_similarity: float = 0.8, overlap: int = 10
+    spark: SparkSession, data_dir: str, min_returns: int = 26, min_similarity: float = 0.8, overlap: int = 8
 ) -> DataFrame:
     """For each stock with enough returns, the other stock whose centred returns have the greatest cosine.
 

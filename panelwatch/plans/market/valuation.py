@@ -33,14 +33,20 @@ def sector_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     peers = F.coalesce(F.concat(F.lit("="), "sector"), F.lit(""))
     cells = value_cells(panel, ["target_date", "code", "sector"], metrics).withColumn("peers", peers)
 
-    def with_percentile(rows: DataFrame, group: list[str], name: str) -> DataFrame:
-        ranked = rank_counts(count_values(cells, group, "value"), group, "value")
-        return look_up(rows, ranked.select(*group, "value", share_below().alias(name)), [*group, "value"], "left")
-
-    in_market = with_percentile(cells, ["target_date", "metric"], "market_percentile")
-    in_sector = with_percentile(in_market, ["target_date", "metric", "peers"], "sector_percentile")
-    sector_percentile = F.when(F.col("sector").isNotNull(), F.col("sector_percentile")).alias("sector_percentile")
-    return in_sector.select("target_date", "code", "metric", "sector", "value", "market_percentile", sector_percentile)
+    def percentiles(counted: DataFrame, group: list[str], name: str) -> DataFrame:
+        return rank_counts(counted, group, "value").select(*group, "value", share_below().alias(name))
+
+    # Both percentiles are worked out on distinct values, so the cells themselves are joined only once.
+    market, sector = ["target_date", "metric"], ["target_date", "metric", "peers"]
+    in_sector = materialize(count_values(cells, sector, "value"))
+    in_market = in_sector.groupBy(*market, "value").agg(F.sum("n").alias("n"))
+    both = percentiles(in_sector, sector, "among_peers").join(
+        percentiles(in_market, market, "market_percentile"), [*market, "value"]
+    )
+    sector_percentile = F.when(F.isnotnull("sector"), F.col("among_peers")).alias("sector_percentile")
+    return look_up(cells, both, [*sector, "value"], "left").select(
+        "target_date", "code", "metric", "sector", "value", "market_percentile", sector_percentile
+    )
 
 
 def value_screen(

@@ -187,12 +187,13 @@ class TestNeighbours:
         hits = found.distance <= self.true_distances(vectors, 5)[found.id] * (1 + 1e-12)
         assert (hits.groupby(found.id // 2_000).mean()[:3] >= 0.9).all()
 
-    def test_planted_partners_are_found_in_noise(self, spark):
+    @pytest.mark.parametrize(("n", "overlap", "cell_size"), [(6_000, 10, 256), (27_000, 8, 25)], ids=["once", "twice"])
+    def test_planted_partners_are_found_in_noise_that_is_carved(self, spark, n, overlap, cell_size):
         draw = np.random.default_rng(5)
-        vectors = draw.normal(size=(6_000, 46))
+        vectors = draw.normal(size=(n, 46))
         vectors[:300] = 0.82 * vectors[300:600] + 0.57 * vectors[:300]
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-        found = self.search(spark, vectors, 1, overlap=10, cell_size=256)
+        found = self.search(spark, vectors, 1, overlap=overlap, cell_size=cell_size)
         planted = found[found.id < 300]
         assert (planted.neighbour == planted.id + 300).mean() >= 0.95
 
