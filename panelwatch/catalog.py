@@ -21,6 +21,7 @@ class Metric:
 
     @property
     def column(self) -> str:
+        """The metric's column in its provider's table."""
         return self.stored_as or self.name
 
 
@@ -39,6 +40,7 @@ class Table:
 
     @property
     def metric_names(self) -> tuple[str, ...]:
+        """The catalog names of the table's metrics."""
         return tuple(metric.name for metric in self.metrics)
 
     @property
@@ -48,6 +50,7 @@ class Table:
 
     @property
     def schema(self) -> str:
+        """The declared schema, as DDL."""
         text_columns = ("target_date", "code", *self.fields)
         return "row_id bigint, " + ", ".join(f"{name} string" for name in text_columns)
 

@@ -45,6 +45,7 @@ class DateSpan:
         return cls(start, end)
 
     def covers(self, key: Column) -> Column:
+        """Whether a date key lies in the span."""
         return key.between(self.start, self.end)
 
 
@@ -58,6 +59,7 @@ class Calendar:
         return len(self.dates)
 
     def within(self, span: DateSpan) -> Calendar:
+        """The snapshots in a span."""
         return Calendar(tuple(key for key in self.dates if span.start <= key <= span.end))
 
     def newest(self, n: int) -> Calendar:

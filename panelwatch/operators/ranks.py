@@ -1,105 +1,86 @@
 """Exact ranks and quantiles within groups of any size.
 
 One date holds a fixed share of the whole history, so neither a window over a date nor Spark's exact
-``percentile`` fits in a task. Here a group is cut into ordered *slices*. Each slice is ranked on
-its own, and the sizes of the slices before it are added. Group columns must not be null.
+``percentile`` fits in a task. Here the rows are cut into ordered *slices* of bounded size, however
+the values are distributed. Each slice is ranked on its own, and the sizes of the slices before it
+are added. Group columns must not be null.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from panelwatch.operators.series import earlier, throughout
 from panelwatch.runtime import materialize
 
-# A slice spans 1/64 of the size of its numbers, so it holds at most 16,000 distinct ones of six digits.
-_SLICES_PER_LOG_UNIT = 64
-# Makes the logarithm of the smallest positive double positive.
-_LOG_OFFSET = 746
-
 
 def count_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """How often (``n``) each non-null value occurs in its group. Ties collapse before the shuffle."""
     return rows.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("n"))
 
 
-def rank_counts(counted: DataFrame, group: Sequence[str], value: str, counts: Sequence[str] = ("n",)) -> DataFrame:
-    """For rows of distinct numbers, add each count's sum over smaller numbers and over the whole group.
-
-    The sums are named ``<count>_before`` and ``<count>_total``. Slices follow from the numbers
-    alone, on a logarithmic scale, so there are under 200,000 per group and nothing is sampled.
-    """
-    number = F.col(value)
-    magnitude = (F.log(F.least(F.abs(number), F.lit(sys.float_info.max))) + _LOG_OFFSET) * _SLICES_PER_LOG_UNIT
-    sliced = counted.withColumn("slice", F.coalesce((F.signum(number) * magnitude).try_cast("int"), F.lit(0)))
-    return _running_totals(sliced, group, [value], counts)
-
-
-def with_position(rows: DataFrame, group: Sequence[str], order: Sequence[str], slices: int | None = None) -> DataFrame:
-    """Number each group's rows by any ``order``: ``n_before`` counts from 0 and ``n_total`` is the group's size.
+def running_totals(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    counts: Sequence[str] = ("n",),
+    slice_bits: int = 15,
+) -> DataFrame:
+    """Add each count's sum over the group's earlier rows, ``<count>_before``, and over all, ``<count>_total``.
 
-    The ``slices`` are range partitions, by default as many as adaptive execution sees fit. Their
-    bounds differ from run to run, so the sliced rows are written down before they are both counted
-    and numbered.
+    A slice is up to ``2 ** slice_bits`` neighbouring rows of a distributed sort. Where the sort's
+    partitions end differs from run to run, so the sliced rows are written down before they are both
+    counted and ranked.
     """
-    ranges = rows.repartitionByRange(*([slices] if slices else []), *group, *order)
-    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()))
-    return _running_totals(sliced.withColumn("n", F.lit(1)), group, order, ["n"]).drop("n")
+    slice_number = F.shiftright(F.monotonically_increasing_id(), slice_bits)
+    sliced = materialize(rows.orderBy(*group, *order).withColumn("slice", slice_number))
+    keys = ["slice", *group]
+    slices = Window.partitionBy(*group).orderBy("slice")
+
+    def summed(window: WindowSpec, suffix: str) -> list[Column]:
+        return [F.sum(name).over(window).alias(f"{name}_{suffix}") for name in counts]
+
+    sizes = sliced.groupBy(*keys).agg(*map(F.sum, counts)).toDF(*keys, *counts)
+    offsets = sizes.select(*keys, *summed(earlier(slices), "offset"), *summed(throughout(slices), "total"))
+    ranked = sliced.select("*", *summed(earlier(Window.partitionBy(*keys).orderBy(*order)), "within"))
+    return ranked.join(offsets.hint("merge"), keys).selectExpr(
+        *rows.columns,
+        *(f"coalesce({name}_offset, 0) + coalesce({name}_within, 0) AS {name}_before" for name in counts),
+        *(f"{name}_total" for name in counts),
+    )
 
 
 def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, points: Mapping[str, float]) -> DataFrame:
     """Per group ``n_values``, ``mean_value`` and one linearly interpolated quantile per named point."""
-    ranked = rank_counts(count_values(rows, group, value), group, value)
 
-    # Of all the distinct values, only those at a quantile's position or on either side of it count.
-    bounds = {}
-    for name, point in points.items():
+    def value_at(position: Column) -> Column:
+        holds = (F.col("n_before") <= position) & (position < F.col("n_before") + F.col("n"))
+        return F.max(F.when(holds, F.col(value)))
+
+    def quantile(point: float) -> Column:
         position = (F.col("n_total") - 1) * point
-        for side, place in (("lower", F.floor(position)), ("upper", F.ceil(position))):
-            holds = (F.col("n_before") <= place) & (place < F.col("n_before") + F.col("n"))
-            bounds[f"{name}_{side}"] = F.max(F.when(holds, F.col(value)))
-    summed = ranked.groupBy(*group).agg(
-        F.sum("n").alias("n_values"),
-        (F.sum(F.col(value) * F.col("n")) / F.sum("n")).alias("mean_value"),
-        *(bound.alias(name) for name, bound in bounds.items()),
+        lower, upper, weight = value_at(F.floor(position)), value_at(F.ceil(position)), (F.sum("n") - 1) * point % 1
+        return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
+
+    return (
+        running_totals(count_values(rows, group, value), group, [value])
+        .groupBy(*group)
+        .agg(
+            F.sum("n").alias("n_values"),
+            (F.sum(F.col(value) * F.col("n")) / F.sum("n")).alias("mean_value"),
+            *(quantile(point).alias(name) for name, point in points.items()),
+        )
     )
 
-    def interpolated(name: str) -> Column:
-        lower, upper = F.col(f"{name}_lower"), F.col(f"{name}_upper")
-        weight = (F.col("n_values") - 1) * points[name] % 1
-        return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight).alias(name)
-
-    return summed.select(*group, "n_values", "mean_value", *map(interpolated, points))
-
 
 def share_below() -> Column:
-    """After :func:`rank_counts`, the share of a group's other values that are smaller; 0 for a lone value."""
+    """On running totals of counted values: the share of a group's other values that are smaller; 0 if it has none."""
     return F.coalesce(F.try_divide("n_before", F.col("n_total") - 1), F.lit(0.0))
 
 
 def centred_rank(count: str = "n") -> Column:
-    """After :func:`rank_counts`, a value's average rank minus the mean rank of its group."""
-    return F.expr(f"`{count}_before` + (`{count}` - `{count}_total`) / 2")
-
-
-def _running_totals(sliced: DataFrame, group: Sequence[str], order: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    def per_count(template: str) -> list[str]:
-        return [template.format(n=name) for name in counts]
-
-    keys = [*group, "slice"]
-    slices = f"PARTITION BY {', '.join(group)} ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    rows = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
-
-    sizes = sliced.groupBy(*keys).agg(*map(F.expr, per_count("sum({n}) AS {n}")))
-    offsets = sizes.selectExpr(
-        *keys,
-        *per_count(f"sum({{n}}) OVER ({slices} CURRENT ROW) - {{n}} AS {{n}}_offset"),
-        *per_count(f"sum({{n}}) OVER ({slices} UNBOUNDED FOLLOWING) AS {{n}}_total"),
-    )
-    within = sliced.selectExpr("*", *per_count(f"sum({{n}}) OVER ({rows}) - {{n}} AS {{n}}_within"))
-    return within.join(offsets.hint("merge"), keys).selectExpr(
-        *sliced.drop("slice").columns, *per_count("{n}_offset + {n}_within AS {n}_before"), *per_count("{n}_total")
-    )
+    """On running totals of counted values: a value's average rank minus the mean rank of its group."""
+    return F.expr(f"{count}_before + ({count} - {count}_total) / 2")

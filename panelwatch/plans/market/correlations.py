@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelwatch.catalog import METRIC_NAMES
 from panelwatch.operators.moments import pairwise_correlations
 from panelwatch.operators.panel import melt
-from panelwatch.operators.ranks import centred_rank, rank_counts
+from panelwatch.operators.ranks import centred_rank, running_totals
 from panelwatch.operators.series import with_forward_returns
 from panelwatch.operators.skew import look_up
 from panelwatch.runtime import materialize, small_frame
@@ -27,38 +27,20 @@ def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_predictive_power(spark: SparkSession, data_dir: str, min_pairs: int = 3) -> DataFrame:
     """Per week and metric, Spearman's correlation between the metric and the return to the next snapshot.
 
-    A return's rank differs by metric, since each metric has its own blanks. All 27 ranks come from
-    one ordering of the returns with a running count per metric. Cells of equal value then collapse
-    into sums of those ranks, so only each metric's distinct values are ranked in turn.
+    Cells of equal value collapse into sums of their returns' ranks, so only each metric's distinct
+    values need ranking. Weeks and metrics go by number until the end, which makes cells cheaper to group.
     """
     history = History(spark, data_dir)
-    move = "forward_return"
-    panel = with_forward_returns(history.values(*METRIC_NAMES))
-    rows = materialize(panel.where(F.col(move).isNotNull()).select("ordinal", move, *METRIC_NAMES))
-
-    moves = rows.groupBy("ordinal", move).agg(*(F.count(name).alias(name) for name in METRIC_NAMES))
-    move_ranks = rank_counts(moves, ["ordinal"], move, METRIC_NAMES).select(
-        "ordinal", move, F.array(*map(centred_rank, METRIC_NAMES)).alias("move_ranks")
-    )
-    # Weeks and metrics go by number until the end, which makes the many cells cheaper to group.
-    cells = melt(
-        look_up(rows, move_ranks.hint("merge"), ["ordinal", move]),
-        ["ordinal"],
-        range(len(METRIC_NAMES)),
-        value=F.array(*METRIC_NAMES),
-        move_rank=F.col("move_ranks"),
-    )
+    cells = _cells_with_move_ranks(with_forward_returns(history.values(*METRIC_NAMES)))
     group, move_rank = ["ordinal", "metric"], F.col("move_rank")
-    ties = materialize(
-        cells.where(F.col("value").isNotNull())
-        .groupBy(*group, "value")
-        .agg(F.count("*").alias("n"), F.sum(move_rank).alias("ranks"), F.sum(move_rank * move_rank).alias("squares"))
+    ties = cells.groupBy(*group, "value").agg(
+        F.count("*").alias("n"), F.sum(move_rank).alias("ranks"), F.sum(move_rank * move_rank).alias("squares")
     )
 
     rank = centred_rank()
     correlation = F.try_divide(F.sum(rank * F.col("ranks")), F.sqrt(F.sum(F.col("n") * rank * rank) * F.sum("squares")))
     weeks = (
-        rank_counts(ties, group, "value")
+        running_totals(ties, group, ["value"])
         .groupBy(*group)
         .agg(F.sum("n").alias("n_pairs"), correlation.alias("rank_correlation"))
     )
@@ -68,3 +50,25 @@ def metric_predictive_power(spark: SparkSession, data_dir: str, min_pairs: int =
         "n_pairs",
         "rank_correlation",
     )
+
+
+def _cells_with_move_ranks(panel: DataFrame) -> DataFrame:
+    """Each value that has a forward return, with that return's centred rank among its week's and metric's pairs.
+
+    A return's rank differs by metric, since each metric has its own blanks. All 27 ranks come from
+    one ordering of the returns, with a running count per metric.
+    """
+    move = ["ordinal", "forward_return"]
+    rows = materialize(panel.dropna(subset=move).select(*move, *METRIC_NAMES))
+    moves = rows.groupBy(*move).agg(*(F.count(name).alias(name) for name in METRIC_NAMES))
+    ranks = running_totals(moves, ["ordinal"], ["forward_return"], METRIC_NAMES).select(
+        *move, F.array(*map(centred_rank, METRIC_NAMES)).alias("move_ranks")
+    )
+    cells = melt(
+        look_up(rows, ranks.hint("merge"), move),
+        ["ordinal"],
+        range(len(METRIC_NAMES)),
+        value=F.array(*METRIC_NAMES),
+        move_rank=F.col("move_ranks"),
+    )
+    return cells.dropna(subset="value")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwatch.functions.highlights import change_direction
-from panelwatch.operators.ranks import with_position
+from panelwatch.operators.ranks import running_totals
 from panelwatch.operators.series import (
     PLAUSIBLE_RETURNS,
     on_previous_snapshot,
@@ -77,9 +77,8 @@ def yield_quintile_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     earned = F.col("forward_return")
     panel = with_forward_returns(History(spark, data_dir).values("price", "earning_yield"))
     holdings = panel.where(F.col("earning_yield").isNotNull() & earned.between(*PLAUSIBLE_RETURNS))
-    ranked = with_position(
-        holdings.select("target_date", "earning_yield", "code", earned), ["target_date"], ["earning_yield", "code"]
-    )
+    stocks = holdings.select("target_date", "earning_yield", "code", earned, F.lit(1).alias("n"))
+    ranked = running_totals(stocks, ["target_date"], ["earning_yield", "code"])
     quintile = F.expr(f"CAST({N_PORTFOLIOS} * n_before DIV n_total + 1 AS int)")
     portfolios = (
         ranked.where(F.col("n_total") >= N_PORTFOLIOS)

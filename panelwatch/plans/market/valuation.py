@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from panelwatch.operators.moments import grouped_moments
 from panelwatch.operators.panel import value_cells
-from panelwatch.operators.ranks import count_values, exact_quantiles, rank_counts, share_below
+from panelwatch.operators.ranks import count_values, exact_quantiles, running_totals, share_below
 from panelwatch.operators.series import on_previous_snapshot
 from panelwatch.operators.skew import look_up
-from panelwatch.runtime import materialize, small_frame
+from panelwatch.runtime import materialize, run_together, small_frame
 from panelwatch.sources.history import History
 
 # What the market is taken to pay for: profitability, growth and safety.
@@ -33,16 +33,16 @@ def sector_percentile_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     peers = F.coalesce(F.concat(F.lit("="), "sector"), F.lit(""))
     cells = value_cells(panel, ["target_date", "code", "sector"], metrics).withColumn("peers", peers)
 
-    def percentiles(counted: DataFrame, group: list[str], name: str) -> DataFrame:
-        return rank_counts(counted, group, "value").select(*group, "value", share_below().alias(name))
+    def percentiles(group: list[str], name: str) -> DataFrame:
+        ranked = running_totals(count_values(cells, group, "value"), group, ["value"])
+        return ranked.select(*group, "value", share_below().alias(name))
 
     # Both percentiles are worked out on distinct values, so the cells themselves are joined only once.
     market, sector = ["target_date", "metric"], ["target_date", "metric", "peers"]
-    in_sector = materialize(count_values(cells, sector, "value"))
-    in_market = in_sector.groupBy(*market, "value").agg(F.sum("n").alias("n"))
-    both = percentiles(in_sector, sector, "among_peers").join(
-        percentiles(in_market, market, "market_percentile"), [*market, "value"]
+    in_market, in_sector = run_together(
+        spark, lambda: percentiles(market, "market_percentile"), lambda: percentiles(sector, "among_peers")
     )
+    both = in_sector.join(in_market, [*market, "value"], "left")
     sector_percentile = F.when(F.isnotnull("sector"), F.col("among_peers")).alias("sector_percentile")
     return look_up(cells, both, [*sector, "value"], "left").select(
         "target_date", "code", "metric", "sector", "value", "market_percentile", sector_percentile

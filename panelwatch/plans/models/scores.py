@@ -66,27 +66,11 @@ def estimate_missing_ratings(
     """A rating for every scored stock of the newest snapshot, from a linear fit that never saw that stock.
 
     Stocks are dealt into ``folds`` by code. Each fold's fit relates the other folds' mean ratings to
-    their mean scores, and all fits follow from one pass. A missing score is replaced by the stock's
-    own mean, or failing that by the middle of the scale.
+    their mean scores, and all fits follow from one pass. The error on rated stocks is reported.
     """
     out_dir = out_dir or new_folder(spark, "rating_estimates")
-    history = History(spark, data_dir)
-    is_newest = F.col("ordinal") == len(history.calendar)
-    scores = [clamp(F.col(name), *SCORE_RANGE) for name in SCORES]
-    usual = [F.coalesce(F.avg(score), F.lit(sum(SCORE_RANGE) / 2)) for score in scores]
-    newest = (F.coalesce(F.max(F.when(is_newest, score)), mean) for score, mean in zip(scores, usual, strict=True))
-    stocks = materialize(
-        history.values("rating", *SCORES)
-        .groupBy("code")
-        .agg(
-            F.max(is_newest & F.coalesce(*SCORES).isNotNull()).alias("scored"),
-            F.max(F.when(is_newest, F.col("rating"))).alias("rating"),
-            F.avg(clamp(F.col("rating"), *RATING_RANGE)).alias("mean_rating"),
-            F.array(*newest).alias("scores"),
-            *(mean.alias(name) for mean, name in zip(usual, SCORES, strict=True)),
-        )
-    ).withColumn("fold", F.pmod(F.hash("code"), F.lit(folds)))
-
+    profiles = materialize(_rating_profiles(History(spark, data_dir)))
+    stocks = profiles.withColumn("fold", F.pmod(F.hash("code"), F.lit(folds)))
     by_fold = grouped_moments(stocks.dropna(subset="mean_rating"), F.col("fold"), [*SCORES, "mean_rating"])
 
     def fit_without(fold: int) -> tuple[float, list[float]]:
@@ -95,13 +79,12 @@ def estimate_missing_ratings(
 
     fits = [(fold, *fit_without(fold)) for fold in range(folds)]
     models = small_frame(spark, fits, "fold int, intercept double, slopes array<double>")
-    fitted = (
+    estimates = (
         stocks.where("scored")
         .join(F.broadcast(models), "fold")
         .withColumn("fitted", F.col("intercept") + dot(F.col("slopes"), F.col("scores")))
+        .select("code", "rating", clamp(F.col("fitted"), *RATING_RANGE).alias("estimate"))
     )
-    estimates = fitted.select("code", "rating", clamp(F.col("fitted"), *RATING_RANGE).alias("estimate"))
-
     quality = estimates.agg(
         F.count("rating").alias("n_rated"),
         F.sqrt(F.avg((F.col("estimate") - F.col("rating")) ** 2)).alias("rmse"),
@@ -109,3 +92,25 @@ def estimate_missing_ratings(
     )
     write_summary(spark, out_dir, **quality.first().asDict())
     return estimates
+
+
+def _rating_profiles(history: History) -> DataFrame:
+    """Each stock's mean rating and scores over its history, and its newest ``rating`` and ``scores``.
+
+    A missing score is replaced by the stock's own mean or, failing that, by the middle of the scale.
+    """
+    is_newest = F.col("ordinal") == len(history.calendar)
+    scores = [clamp(F.col(name), *SCORE_RANGE) for name in SCORES]
+    usual = [F.coalesce(F.avg(score), F.lit(sum(SCORE_RANGE) / 2)) for score in scores]
+    newest = (F.coalesce(F.max(F.when(is_newest, score)), mean) for score, mean in zip(scores, usual, strict=True))
+    return (
+        history.values("rating", *SCORES)
+        .groupBy("code")
+        .agg(
+            F.max(is_newest & F.coalesce(*SCORES).isNotNull()).alias("scored"),
+            F.max(F.when(is_newest, F.col("rating"))).alias("rating"),
+            F.avg(clamp(F.col("rating"), *RATING_RANGE)).alias("mean_rating"),
+            F.array(*newest).alias("scores"),
+            *(mean.alias(name) for mean, name in zip(usual, SCORES, strict=True)),
+        )
+    )

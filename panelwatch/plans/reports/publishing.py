@@ -21,6 +21,7 @@ from panelwatch.sources.tables import spread_if_small
 
 log = logging.getLogger(__name__)
 
+# Example requests, used where a caller names no dates.
 DEFAULT_DAY = "20250728"
 DEFAULT_RANGE = "20250701-0731"
 # One request of every kind: days, ranges, ranges that select nothing, and malformed specs.

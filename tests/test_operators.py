@@ -14,7 +14,7 @@ from panelwatch.operators.components import connected_components
 from panelwatch.operators.moments import grouped_moments, pairwise_correlations
 from panelwatch.operators.neighbours import nearest_neighbours
 from panelwatch.operators.panel import merge_sources
-from panelwatch.operators.ranks import count_values, exact_quantiles, rank_counts, with_position
+from panelwatch.operators.ranks import count_values, exact_quantiles, running_totals
 from panelwatch.operators.rows import current_rows
 from panelwatch.operators.skew import look_up, merge_repeated_rows, shard_heavy_keys
 from panelwatch.runtime import small_frame
@@ -109,8 +109,8 @@ class TestRanks:
         return small_frame(spark, values, "g string, x double").repartition(5)
 
     def test_ranks_count_the_smaller_values(self, rows, groups):
-        ranked = tuples(rank_counts(count_values(rows, ["g"], "x"), ["g"], "x"), "g x n n_before n_total")
-        assert set(ranked) == {
+        ranked = running_totals(count_values(rows, ["g"], "x"), ["g"], ["x"], slice_bits=2)
+        assert set(tuples(ranked, "g x n n_before n_total")) == {
             (name, x, numbers.count(x), sum(other < x for other in numbers), len(numbers))
             for name, numbers in groups.items()
             for x in numbers
@@ -123,7 +123,8 @@ class TestRanks:
 
     def test_positions_run_through_a_tie_that_spans_slices(self, spark):
         values = [("a", n % 2, f"{n:04d}") for n in range(900)] + [("b", 0, "only")]
-        numbered = with_position(small_frame(spark, values, "g string, x int, code string"), ["g"], ["x", "code"], 7)
+        rows = small_frame(spark, values, "g string, x int, code string").withColumn("n", F.lit(1))
+        numbered = running_totals(rows, ["g"], ["x", "code"], slice_bits=6)
         expected = [(*row, n, 900) for n, row in enumerate(sorted(values[:-1]))] + [("b", 0, "only", 0, 1)]
         assert tuples(numbered, "g x code n_before n_total") == expected
 
