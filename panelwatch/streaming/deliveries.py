@@ -102,11 +102,11 @@ def _latest_deliveries(listings: DataFrame) -> DataFrame:
 
 
 def _paired_lines(lines: DataFrame) -> DataFrame:
-    quotes, forecasts = (
-        lines.where(F.isnotnull(role)).select(*KEY, "line_id", f"{role}.*").distinct() for role in ("quote", "forecast")
-    )
-    left, right = (rows.drop("dealer", "line_id") for rows in shard_heavy_keys([quotes, forecasts], KEY, "line_id"))
+    """The pairs, then the lonely quotes: a sharded outer join cannot see a quote's partners in other shards."""
+    sides = [lines.dropna(subset=role).select(*KEY, "line_id", f"{role}.*") for role in ("quote", "forecast")]
+    quotes, forecasts = (rows.drop("dealer", "line_id").distinct() for rows in shard_heavy_keys(sides, KEY, "line_id"))
     apart = F.abs(F.unix_micros("quote_at") - F.unix_micros("forecast_at"))
-    pairs = left.join(right, [*KEY, "shard"]).where(apart <= PAIRING_HOURS * 3_600 * 1_000_000)
-    lonely = quotes.drop("line_id").join(pairs.select("quote_line_id").distinct(), "quote_line_id", "left_anti")
-    return union_all([pairs, lonely])
+    pairs = quotes.join(forecasts.hint("merge"), [*KEY, "shard"]).where(apart <= PAIRING_HOURS * 3_600 * 1_000_000)
+    paired = pairs.select("quote_line_id").distinct()
+    lonely = sides[0].drop("line_id").join(paired, "quote_line_id", "left_anti").distinct()
+    return union_all([pairs.drop("shard"), lonely])
