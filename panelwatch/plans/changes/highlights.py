@@ -14,12 +14,11 @@ from panelwatch.operators.changes import panel_changes
 from panelwatch.operators.panel import melt
 from panelwatch.operators.rows import union_all
 from panelwatch.operators.series import by_stock, earlier, on_previous_snapshot
-from panelwatch.plans.ingest.weekly_files import delivered_rows
 from panelwatch.runtime import materialize, new_folder, run_together
 from panelwatch.sources.history import History
 from panelwatch.sources.store import is_saved, new_snapshots, replace_dates, save_partitioned
 from panelwatch.sources.tables import CSV_LINES, read_table
-from panelwatch.sources.weekly_csv import latest_arrivals
+from panelwatch.sources.weekly_csv import delivered_rows, latest_arrivals
 
 
 def change_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

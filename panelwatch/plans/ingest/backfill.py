@@ -14,6 +14,7 @@ from panelwatch.operators.rows import latest_per_key, union_all
 from panelwatch.runtime import materialize, new_folder, run_together
 from panelwatch.sources.archives import archive_records, archive_rows
 from panelwatch.sources.files import write_summary
+from panelwatch.sources.quarantine import quarantine
 from panelwatch.sources.sqlite import open_sqlite
 from panelwatch.sources.store import replace_partitions, save
 from panelwatch.sources.tables import ARCHIVE_FILES, read_table, table_path
@@ -28,7 +29,7 @@ def backfill_archive_files(spark: SparkSession, data_dir: str, out_dir: str | No
     stored, _ = run_together(
         spark,
         lambda: replace_partitions(rows, f"{out_dir}/archived_quotes"),
-        lambda: save(records.where(~usable), f"{out_dir}/quarantine/{ARCHIVE_FILES.name}"),
+        lambda: quarantine(records.where(~usable), out_dir, ARCHIVE_FILES),
     )
     return stored
 

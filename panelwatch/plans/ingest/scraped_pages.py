@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from panelwatch.catalog import KEY, RATIOS
 from panelwatch.operators.calendar import available_dates, filter_dates
-from panelwatch.operators.rows import has_valid_key, union_all
-from panelwatch.plans.ingest.weekly_files import quarantine_history
+from panelwatch.operators.rows import has_valid_key, invalid_key_rows, union_all
 from panelwatch.runtime import materialize, new_folder, run_together
 from panelwatch.sources.pages import extract_figures, fetch_outcome
-from panelwatch.sources.store import is_saved, rewrite_partitions, save, save_partitioned
+from panelwatch.sources.quarantine import quarantine
+from panelwatch.sources.store import is_saved, rewrite_partitions, save_partitioned
 from panelwatch.sources.tables import PAGES, output_table_path, read_table
 
 _STORED = f"{RATIOS.schema}, page_id bigint, fetched_at timestamp, action string"
@@ -49,11 +49,11 @@ def store_ratios(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
             dates = available_dates(usable).dates
             return rewrite_partitions(spark, path, _STORED, lambda rows: _upserted(filter_dates(rows, dates), usable))
         history = read_table(spark, data_dir, RATIOS)
-        quarantine_history(history, RATIOS, out_dir)
+        quarantine(invalid_key_rows(history), out_dir, RATIOS)
         kept = history.where(has_valid_key()).withColumn("action", F.lit("kept"))
         return save_partitioned(_upserted(kept, usable), path)
 
-    stored, _ = run_together(spark, store, lambda: save(unusable.distinct(), f"{out_dir}/quarantine/{PAGES.name}"))
+    stored, _ = run_together(spark, store, lambda: quarantine(unusable, out_dir, PAGES))
     return stored
 
 

@@ -12,9 +12,17 @@ from panelwatch.operators.calendar import filter_dates
 from panelwatch.operators.panel import merge_sources, project_source
 from panelwatch.operators.rows import current_rows, has_valid_key, invalid_key_rows, union_all
 from panelwatch.runtime import new_folder, run_together
+from panelwatch.sources.quarantine import quarantine
 from panelwatch.sources.store import is_saved, replace_partitions, save, save_partitioned
 from panelwatch.sources.tables import CSV_LINES, output_table_path, read_table, scan
-from panelwatch.sources.weekly_csv import Arrivals, bad_lines, feed_rows, latest_arrivals, read_csv_files, rows_in_use
+from panelwatch.sources.weekly_csv import (
+    Arrivals,
+    bad_lines,
+    delivered_rows,
+    feed_rows,
+    latest_arrivals,
+    read_csv_files,
+)
 
 
 def load_weekly_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -36,7 +44,7 @@ def stage_lines(lines: DataFrame, out_dir: str) -> DataFrame:
         return staged.select("line_id", name, "target_date", "delivered_at", "code", *table.fields)
 
     steps = [partial(stage, table) for table in FEEDS]
-    *staged, _ = run_together(lines.sparkSession, *steps, partial(quarantine_lines, lines, out_dir))
+    *staged, _ = run_together(lines.sparkSession, *steps, lambda: quarantine(bad_lines(lines), out_dir, CSV_LINES))
     return union_all(staged)
 
 
@@ -44,9 +52,9 @@ def merge_weekly_deliveries(spark: SparkSession, data_dir: str, out_dir: str | N
     """Join each week's stock list, quote file and forecast file, and store the result by date."""
     out_dir = out_dir or new_folder(spark, "merged_weeks")
     lines = read_table(spark, data_dir, CSV_LINES)
-    arrivals, _ = run_together(spark, partial(latest_arrivals, lines), partial(quarantine_lines, lines, out_dir))
+    arrivals = _inspect_deliveries(lines, out_dir)
     listed, *providers = (
-        project_source(rows_in_use(feed_rows(lines, table), arrivals[table]), table).select(*KEY, *table.merged_fields)
+        project_source(delivered_rows(lines, table, arrivals[table]), table).select(*KEY, *table.merged_fields)
         for table in FEEDS
     )
     merged = merge_sources(listed, providers).select(
@@ -70,7 +78,7 @@ def store_feeds(spark: SparkSession, data_dir: str, out_dir: str) -> dict[Table,
     """
     lines = read_table(spark, data_dir, CSV_LINES)
     paths = {table: output_table_path(spark, data_dir, out_dir, table) for table in FEEDS}
-    arrivals, _ = run_together(spark, partial(latest_arrivals, lines), partial(quarantine_lines, lines, out_dir))
+    arrivals = _inspect_deliveries(lines, out_dir)
 
     def store(table: Table) -> DataFrame:
         if is_saved(spark, paths[table]):
@@ -78,27 +86,19 @@ def store_feeds(spark: SparkSession, data_dir: str, out_dir: str) -> dict[Table,
             due = _not_superseded(arrivals[table], stored)
             return replace_partitions(delivered_rows(lines, table, due), paths[table])
         history = read_table(spark, data_dir, table)
-        quarantine_history(history, table, out_dir)
+        quarantine(invalid_key_rows(history), out_dir, table)
         kept = current_rows(history.where(has_valid_key() & ~F.col("target_date").isin(*arrivals[table])))
         return save_partitioned(union_all([kept, delivered_rows(lines, table, arrivals[table])]), paths[table])
 
     return dict(zip(FEEDS, run_together(spark, *(partial(store, table) for table in FEEDS)), strict=True))
 
 
-def delivered_rows(lines: DataFrame, table: Table, arrivals: Arrivals) -> DataFrame:
-    """The deliveries in ``arrivals`` as rows of their history table, with ``delivered_at``."""
-    rows = rows_in_use(feed_rows(lines, table), arrivals)
-    return rows.select(F.col("line_id").alias("row_id"), "target_date", "code", *table.fields, "delivered_at")
-
-
-def quarantine_lines(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Keep the bad lines, with path, text and reason, in ``quarantine/csv_lines``."""
-    return save(bad_lines(lines).distinct(), f"{out_dir}/quarantine/{CSV_LINES.name}")
-
-
-def quarantine_history(rows: DataFrame, table: Table, out_dir: str) -> DataFrame:
-    """Keep the history rows that cannot be stored by date and code in ``quarantine/<table>``."""
-    return save(invalid_key_rows(rows), f"{out_dir}/quarantine/{table.name}")
+def _inspect_deliveries(lines: DataFrame, out_dir: str) -> dict[Table, Arrivals]:
+    """Quarantine the bad lines, and find the deliveries in use."""
+    arrivals, _ = run_together(
+        lines.sparkSession, lambda: latest_arrivals(lines), lambda: quarantine(bad_lines(lines), out_dir, CSV_LINES)
+    )
+    return arrivals
 
 
 def _not_superseded(arrivals: Arrivals, stored: DataFrame) -> Arrivals:

@@ -17,13 +17,12 @@ from panelwatch.sources.pages import HTTP_OK, extract_figures, fetch_outcome
 from panelwatch.sources.tables import CSV_LINES, PAGES, read_table
 from panelwatch.sources.weekly_csv import (
     Arrivals,
-    feed_rows,
+    delivered_rows,
     has_valid_path,
     is_good,
     is_skipped,
     latest_arrivals,
     path_date,
-    rows_in_use,
 )
 
 
@@ -117,7 +116,7 @@ def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     dates = available_dates(fetches).dates
     stored = filter_dates(read_table(spark, data_dir, LISTINGS), sorted(set(dates) - set(arrivals)))
-    delivered = rows_in_use(feed_rows(lines, LISTINGS), {key: arrivals[key] for key in dates if key in arrivals})
+    delivered = delivered_rows(lines, LISTINGS, {key: arrivals[key] for key in dates if key in arrivals})
     ratios = filter_dates(read_table(spark, data_dir, RATIOS), dates).select(*KEY).distinct()
     lacking = union_all([current_rows(stored), delivered]).join(ratios.hint("merge"), list(KEY), "left_anti")
     return (
@@ -137,7 +136,7 @@ def _restated_cells(stored: DataFrame, lines: DataFrame, table: Table, arrivals:
     dates = available_dates(filter_dates(stored, arrivals).where(has_key())).dates
     cells = F.array(*(metric.column for metric in table.metrics))
     old = current_rows(filter_dates(stored, dates)).select(*KEY, cells.alias("old"))
-    new = rows_in_use(feed_rows(lines, table), {key: arrivals[key] for key in dates}).select(*KEY, cells.alias("new"))
+    new = delivered_rows(lines, table, {key: arrivals[key] for key in dates}).select(*KEY, cells.alias("new"))
     kind = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
     return melt(
         old.join(new, list(KEY), "full").withColumn("kind", kind),

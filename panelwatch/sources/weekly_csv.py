@@ -87,12 +87,17 @@ def latest_arrivals(lines: DataFrame, feeds: Sequence[Table] = FEEDS) -> dict[Ta
     return {table: {key: arrival for name, key, arrival in latest if name == table.name} for table in feeds}
 
 
-def rows_in_use(rows: DataFrame, arrivals: Arrivals) -> DataFrame:
-    """Of a feed's rows, those of the deliveries in ``arrivals``; of a code that comes twice, its last line."""
-    chosen = small_frame(rows.sparkSession, arrivals.items(), "target_date string, arrival bigint").select(
+def delivered_rows(lines: DataFrame, table: Table, arrivals: Arrivals) -> DataFrame:
+    """A feed's deliveries in ``arrivals`` as rows of its history table, with ``delivered_at``.
+
+    Of a code that comes twice in a delivery, the last line counts.
+    """
+    chosen = small_frame(lines.sparkSession, arrivals.items(), "target_date string, arrival bigint").select(
         "target_date", F.timestamp_micros("arrival").alias("delivered_at")
     )
-    return latest_per_key(rows.join(F.broadcast(chosen), chosen.columns, "left_semi"), KEY, ["line_id"])
+    rows = feed_rows(lines, table).join(F.broadcast(chosen), chosen.columns, "left_semi")
+    columns = (F.col("line_id").alias("row_id"), "target_date", "code", *table.fields, "delivered_at")
+    return latest_per_key(rows, KEY, ["line_id"]).select(*columns)
 
 
 def read_csv_files(spark: SparkSession, root: str, encoding: str = "utf-8") -> DataFrame:

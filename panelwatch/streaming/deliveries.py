@@ -12,6 +12,7 @@ from panelwatch.operators.calendar import available_dates
 from panelwatch.operators.rows import latest_per_key, union_all
 from panelwatch.operators.skew import shard_heavy_keys
 from panelwatch.runtime import new_folder, run_together
+from panelwatch.sources.quarantine import quarantine_path
 from panelwatch.sources.store import save
 from panelwatch.sources.tables import CSV_LINES, stream_table
 from panelwatch.sources.weekly_csv import bad_lines, feed_rows, path_date, stream_csv_files
@@ -72,7 +73,7 @@ def stream_merge_providers(
 def _land(lines: DataFrame, out_dir: str, repeats: bool) -> dict[Table, DataFrame]:
     """Split a stream of lines into ``landing/<table>`` and ``quarantine``. With ``repeats``, drop known line ids."""
     logs = {table: ArrivalLog(f"{out_dir}/landing/{table.name}", feed_rows(lines, table).schema) for table in FEEDS}
-    quarantine = f"{out_dir}/quarantine/{CSV_LINES.name}"
+    quarantine = quarantine_path(out_dir, CSV_LINES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
