@@ -75,11 +75,14 @@ def grouped_moments(rows: DataFrame, group: Column, columns: Sequence[str]) -> d
 
 
 def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``n_pairs`` and Pearson's ``correlation`` for each two columns, over the rows where both are not null.
+    """Pearson's ``correlation`` of each two columns over the ``n_pairs`` rows where both are not null.
+
+    ``spread_a`` and ``spread_b`` are each side's root of the sum of squared deviations. A constant
+    side has a null spread and gives a null correlation.
 
     A task reduces its rows to one summary per pair with a few matrix products, where hundreds of
     ``corr`` aggregates would each visit every row. The summaries are centred, so they combine without
-    the cancellation that plain sums of squares suffer. A constant side gives a null correlation.
+    the cancellation that plain sums of squares suffer.
     """
     sides = ", ".join(f"{side} struct<mean: double, squares: double, low: double, high: double>" for side in "ab")
     schema = f"metric_a string, metric_b string, n bigint, products double, {sides}"
@@ -97,7 +100,9 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     products = F.sum(F.col("products") + n * F.col("shift_a") * F.col("shift_b"))
     return shifted.groupBy("metric_a", "metric_b").agg(
-        F.sum(n).alias("n_pairs"), F.try_divide(products, spread("a") * spread("b")).alias("correlation")
+        F.sum(n).alias("n_pairs"),
+        F.try_divide(products, spread("a") * spread("b")).alias("correlation"),
+        *(spread(side).alias(f"spread_{side}") for side in "ab"),
     )
 
 

@@ -21,7 +21,7 @@ def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's correlation of every two metrics over the whole history, on the rows that have both."""
     found = pairwise_correlations(History(spark, data_dir).values(*METRIC_NAMES), METRIC_NAMES)
     pairs = small_frame(spark, combinations(METRIC_NAMES, 2), "metric_a string, metric_b string")
-    return pairs.join(found, pairs.columns, "left").fillna({"n_pairs": 0})
+    return pairs.join(found, pairs.columns, "left").fillna({"n_pairs": 0}).drop("spread_a", "spread_b")
 
 
 def metric_predictive_power(spark: SparkSession, data_dir: str, min_pairs: int = 3) -> DataFrame:

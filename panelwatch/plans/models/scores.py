@@ -13,7 +13,7 @@ from panelwatch.catalog import RATING_RANGE, SCORE_RANGE, SCORES
 from panelwatch.functions.numbers import clamp
 from panelwatch.functions.vectors import dot
 from panelwatch.operators.clusters import fit_centres, nearest_centre
-from panelwatch.operators.moments import grouped_moments
+from panelwatch.operators.moments import grouped_moments, pairwise_correlations
 from panelwatch.runtime import materialize, new_folder, small_frame
 from panelwatch.sources.files import write_summary
 from panelwatch.sources.history import History
@@ -44,10 +44,9 @@ def cluster_score_profiles(
 def score_components(spark: SparkSession, data_dir: str, components: int = 3) -> DataFrame:
     """The leading principal components of the scores, from their covariance over the whole history."""
     scored = History(spark, data_dir).values(*SCORES).dropna(subset=list(SCORES))
-    moments = grouped_moments(scored, F.lit("all"), SCORES).get("all")
+    covariance = _covariance(scored)
     rows = []
-    if moments and moments.varies.any():
-        covariance = moments.scatter / (moments.n - 1)
+    if covariance.any():
         variances, directions = np.linalg.eigh(covariance)
         for number in range(1, components + 1):
             variance, direction = max(variances[-number], 0.0), directions[:, -number]
@@ -94,6 +93,17 @@ def estimate_missing_ratings(
     return estimates
 
 
+def _covariance(scored: DataFrame) -> np.ndarray:
+    """The sample covariance matrix of rows that have all scores, from one collected row per pair of scores."""
+    covariance = np.zeros((len(SCORES), len(SCORES)))
+    for pair in pairwise_correlations(scored, SCORES).where("n_pairs > 1").fillna(0.0).collect():
+        both = [SCORES.index(pair.metric_a), SCORES.index(pair.metric_b)]
+        spreads = np.array([pair.spread_a, pair.spread_b])
+        correlations = np.array([[1, pair.correlation], [pair.correlation, 1]])
+        covariance[np.ix_(both, both)] = correlations * np.outer(spreads, spreads) / (pair.n_pairs - 1)
+    return covariance
+
+
 def _rating_profiles(history: History) -> DataFrame:
     """Each stock's mean rating and scores over its history, and its newest ``rating`` and ``scores``.
 

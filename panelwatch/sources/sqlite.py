@@ -44,7 +44,7 @@ class SqliteFiles:
             pieces = self.files.withColumns({"first_rowid": F.lit(-(1 << 63)), "n_rows": F.lit(-1)})
         else:
             ranges = self.ranges.where(F.col("table_name") == table.name)
-            pieces = ranges.repartition(self.range_counts[table.name] or 1)
+            pieces = ranges.repartitionByRange(self.range_counts[table.name] or 1, "uri", "first_rowid")
         reader = partial(_read_ranges, table=table.name, columns=_columns(table, self.id_column))
         return pieces.mapInArrow(reader, table.schema)
 

@@ -146,7 +146,7 @@ class TestMoments:
         table.loc[0] = [1e13, None, 2.0, None]
         table.loc[1] = [None, None, None, 7.0]
         rows = spark.createDataFrame(table.assign(b=table.b + 1e9)).replace(float("nan"), None).repartition(2)
-        for a, b, n, correlation in pairwise_correlations(rows, list(table)).collect():
+        for a, b, n, correlation, *_ in pairwise_correlations(rows, list(table)).collect():
             both = table[[a, b]].dropna()
             assert n == len(both)
             assert correlation == (None if b == "flat" else pytest.approx(both[a].corr(both[b]), abs=1e-7))
