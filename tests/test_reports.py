@@ -2,7 +2,9 @@
 
 import csv
 import json
+import sqlite3
 from collections import Counter
+from contextlib import closing
 from pathlib import Path
 
 import pytest
@@ -10,11 +12,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from support import add_rows, ask, files_under, records, sheet, tuples
 
-from panelwatch.catalog import IDENTITY, LINKS, METRIC_NAMES, METRICS
+from panelwatch.catalog import IDENTITY, LINKS, METRIC_NAMES, METRICS, TABLES
 from panelwatch.operators.calendar import snapshot_at
 from panelwatch.operators.report import align_snapshots, label_report, pivot_snapshots, suffix_metrics
 from panelwatch.operators.sheets import report_layout, sheet_headers
-from panelwatch.plans import changes, reports
+from panelwatch.plans import changes, ingest, reports
 from panelwatch.runtime import small_frame
 from panelwatch.sources.history import History
 from panelwatch.sources.reports import read_report, write_report
@@ -95,6 +97,16 @@ def test_report_sets_dates_side_by_side_in_identity_order(spark, july):
     ]
 
 
+def test_history_kept_in_sqlite_gives_the_same_report(spark, july, tmp_path, data_dir):
+    path = str(tmp_path / "history.db")
+    with closing(sqlite3.connect(path)) as database:
+        for table in TABLES:
+            rows = ask(f"SELECT * EXCLUDE (row_id) FROM {table.name}", july).to_pandas()
+            rows.to_sql(table.name, database, index=False)
+    ingest.import_sqlite_files(spark, [path], data_dir, id_column="rowid")
+    assert reports.range_report(spark, data_dir).collect() == reports.range_report(spark, july).collect()
+
+
 def test_latest_weeks_keep_a_renamed_stock_in_one_row(spark, july):
     report = reports.latest_weeks_report(spark, july, weeks=3)
     assert tuples(report, "code name sector price_20250804 price_20250728 price_20250714 nikkeiurl") == [
