@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwatch.operators.rows import top_per_group, union_all
-from panelwatch.operators.skew import look_up
+from panelwatch.operators.skew import broadcast_if_small, look_up
 from panelwatch.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -60,8 +60,10 @@ def _search(points: DataFrame, k: int, overlap: int, cell_size: int) -> DataFram
     settled, limit = [], cell_size
     while True:
         crowded = materialize(members.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > limit))
-        if crowded.isEmpty():
+        n_crowded = crowded.count()
+        if not n_crowded:
             break
+        crowded = broadcast_if_small(crowded, n_crowded)
         settled.append(members.join(crowded, "cell", "left_anti"))
         members = materialize(_carve(members, crowded, k, overlap, limit))
         limit = cell_size * _RECARVE_FACTOR
@@ -73,19 +75,13 @@ def _carve(members: DataFrame, crowded: DataFrame, k: int, overlap: int, cell_si
     """Move the members of crowded cells into sub-cells, chunk by chunk, each chunk with a copy of the pivots."""
     # Sub-cells aim at a third of the limit, so that few need carving again.
     wanted = F.greatest(F.ceil(3 * overlap * F.col("size") / cell_size), F.lit(k + 1))
-    plans = crowded.select(
-        "cell", wanted.alias("n_pivots"), F.ceil(F.col("size") / _POINTS_PER_CHUNK).alias("n_chunks")
-    )
-    rows = members.join(plans, "cell")
-    pivots = (
-        top_per_group(rows, ["cell"], [F.xxhash64("cell", "id"), "id"], _MAX_PIVOTS)
-        .where(F.col("place") <= F.col("n_pivots"))
-        .select("cell", "id", "vector", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)).alias("chunk"))
+    rows = members.join(crowded, "cell").withColumns(
+        {"n_pivots": F.least(wanted, F.lit(_MAX_PIVOTS)), "n_chunks": F.ceil(F.col("size") / _POINTS_PER_CHUNK)}
     )
     chunks = rows.select("cell", "id", "vector", "seeks", F.pmod(F.xxhash64("id"), "n_chunks").alias("chunk"))
     moved = (
         chunks.groupBy("cell", "chunk")
-        .cogroup(materialize(pivots).groupBy("cell", "chunk"))
+        .cogroup(_pivots_per_chunk(rows).groupBy("cell", "chunk"))
         .applyInArrow(
             lambda chunk, drawn: _assign(chunk, drawn, k, overlap),
             "cell bigint, id string, vector array<double>, seeks boolean, pivot int",
@@ -94,6 +90,16 @@ def _carve(members: DataFrame, crowded: DataFrame, k: int, overlap: int, cell_si
     return moved.withColumn("cell", F.xxhash64("cell", "pivot")).drop("pivot")
 
 
+def _pivots_per_chunk(rows: DataFrame) -> DataFrame:
+    """Draw each cell's pivots by lot, and copy them for each of its chunks. No step gathers a cell in one task."""
+    lot = F.pmod(F.xxhash64("cell", "id"), "size")
+    # About this many members draw such a low lot, which is enough with overwhelming probability.
+    shortlist = rows.where(lot < 2 * F.col("n_pivots") + 50)
+    drawn = top_per_group(shortlist, ["cell"], [lot, "id"], _MAX_PIVOTS).where(F.col("place") <= F.col("n_pivots"))
+    pivots = materialize(drawn).repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return pivots.select("cell", "id", "vector", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)).alias("chunk"))
+
+
 def _assign(chunk: pa.Table, pivots: pa.Table, k: int, overlap: int) -> pa.Table:
     """Each point of a chunk once for each of its nearest pivots.
 

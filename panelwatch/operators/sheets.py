@@ -20,6 +20,7 @@ from panelwatch.functions.numbers import percent_to_fraction
 from panelwatch.functions.text import null_if_empty
 from panelwatch.operators.changes import highlight_cells
 from panelwatch.operators.rows import where_computed
+from panelwatch.operators.skew import MAX_SHARDS
 
 # Every compared pair of columns has one rule for rises and one for falls.
 RULES_PER_PAIR = 2
@@ -139,9 +140,10 @@ def headerless_sheets(sheets: DataFrame) -> DataFrame:
 def _with_headers(rows: DataFrame, headers: DataFrame, how: str) -> DataFrame:
     """Join rows to their header block by block, so that a tall sheet is shared among tasks.
 
-    Headers grow with the sheets and each layout takes kilobytes, so they are never broadcast.
+    Headers grow with the sheets and each layout takes kilobytes, so they are never broadcast. Block
+    numbers wrap around, which bounds the copies of one header.
     """
-    blocked = rows.withColumn("block", F.floor(F.col("row_no") / _ROWS_PER_BLOCK))
+    blocked = rows.withColumn("block", F.floor(F.col("row_no") / _ROWS_PER_BLOCK) % MAX_SHARDS)
     copies = blocked.select("sheet_id", "block").distinct().join(headers.hint("merge"), "sheet_id")
     return blocked.join(copies.hint("merge"), ["sheet_id", "block"], how)
 
