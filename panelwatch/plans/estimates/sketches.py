@@ -1,8 +1,12 @@
-"""Quick estimates from mergeable sketches, which take one pass and shuffle only a few kilobytes per group."""
+"""Quick estimates from mergeable sketches, which take one pass over the data.
+
+Where there are only a few groups, the tasks' sketches are merged in two steps, first within *lanes*,
+so that no single task has to merge them all.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwatch.catalog import KEY, METRIC_NAMES, PROVIDERS, TABLES
@@ -18,6 +22,7 @@ from panelwatch.sources.store import save
 from panelwatch.sources.tables import read_table
 
 QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
+_LANES = 512
 # A KLL sketch of this size misses a rank by less than 0.1%.
 _KLL_SIZE = 4_096
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
@@ -33,7 +38,8 @@ def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = History(spark, data_dir).values(*METRIC_NAMES)
     # A sketch per column keeps the groups few, so that Spark aggregates them in memory without sorting cells.
     sketches = F.array(*(F.kll_sketch_agg_double(name, _KLL_SIZE) for name in METRIC_NAMES))
-    months = panel.groupBy(month_of(F.col("target_date")).alias("month")).agg(sketches.alias("sketches"))
+    month = month_of(F.col("target_date")).alias("month")
+    months = _with_lane(panel).groupBy(month, "lane").agg(sketches.alias("sketches"))
     sketch = F.col("sketch")
     periods = (
         melt(months, ["month"], METRIC_NAMES, sketch=F.col("sketches"))
@@ -85,15 +91,18 @@ def approx_frequent_unreadable_cells(spark: SparkSession, data_dir: str) -> Data
         for table in PROVIDERS
     )
     valued = cells.where(F.col("raw").isNotNull()).withColumn("value", cell_value(F.col("raw"), F.col("percent")))
+    # Twice as many texts are asked for as can possibly reach the reported share.
+    frequent = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {int(2 / _FREQUENT_SHARE)})")
     providers = (
-        where_computed(valued, F.col("value").isNull())
+        _with_lane(where_computed(valued, F.col("value").isNull()))
+        .groupBy("provider", "lane")
+        .agg(F.expr(f"approx_top_k_accumulate(raw, {_TRACKED_TEXTS})").alias("sketch"), F.count("*").alias("n"))
         .groupBy("provider")
-        .agg(_frequent_texts(F.col("raw")).alias("frequent"), F.count("*").alias("n_unreadable"))
+        .agg(frequent.alias("frequent"), F.sum("n").alias("n_unreadable"))
     )
     texts = providers.select("provider", F.inline("frequent").alias("raw", "est_count"), "n_unreadable")
     return texts.where(F.col("est_count") >= _FREQUENT_SHARE * F.col("n_unreadable"))
 
 
-def _frequent_texts(text: Column) -> Column:
-    """The sketch's most common texts: as many as can possibly reach the reported share."""
-    return F.call_function("approx_top_k", text, F.lit(round(2 / _FREQUENT_SHARE)), F.lit(_TRACKED_TEXTS))
+def _with_lane(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lane", F.spark_partition_id() % _LANES)

@@ -198,12 +198,17 @@ sheet_texts AS (
 ),
 
 -- How each text that occurs anywhere reads: as a plain number, as a percent, and so as a cell's value.
+stored_texts AS (
+    SELECT unnest(list_value(*COLUMNS(* EXCLUDE (row_id, target_date, code, sector)))) AS raw FROM nikkei_reports
+    UNION SELECT unnest(list_value(*COLUMNS(* EXCLUDE (row_id, target_date, code)))) FROM sbi_reports
+    UNION SELECT unnest(list_value(*COLUMNS(* EXCLUDE (row_id, target_date, code)))) FROM moneyworld_reports
+),
 respellings AS (
     SELECT raw,
            regexp_replace(regexp_replace(translate(raw, '０１２３４５６７８９．，％＋－−▲△', '0123456789.,%+----'),
                                          '^[\t-\r\pZ\x{FEFF}]+|[\t-\r\pZ\x{FEFF}]+$', '', 'g'),
                           '([0-9%])[倍※]+(%?)$', '\1\2') AS repaired
-    FROM (SELECT DISTINCT raw FROM provider_texts)
+    FROM stored_texts
 ),
 texts AS (
     SELECT unnest([raw, repaired, replace(raw, ',', '')]) AS raw FROM respellings

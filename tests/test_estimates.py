@@ -50,6 +50,21 @@ def test_distinct_counts_are_within_five_percent(spark, folder, out_dir):
         assert n_codes == pytest.approx(exact(source, "20250430", 61).nunique(), rel=0.05, abs=2)
 
 
+def test_frequent_unreadable_texts_match_the_exact_counts(spark, folder):
+    found = estimates.approx_frequent_unreadable_cells(spark, folder).toPandas()
+    for table in PROVIDERS:
+        cells = " UNION ALL ".join(
+            f"SELECT {metric.column} AS raw, {metric.percent} AS is_percent FROM {table.name}"
+            for metric in table.metrics
+        )
+        query = f"SELECT raw FROM ({cells}) JOIN text_values USING (raw, is_percent) WHERE value IS NULL"
+        exact = ask(query, folder).to_pandas().raw.value_counts()
+        shares, listed = exact / exact.sum(), found[found.provider == table.name].set_index("raw")
+        assert set(shares[shares >= 0.01].index) <= set(listed.index) <= set(shares[shares >= 0.005].index)
+        assert (listed.n_unreadable == exact.sum()).all()
+        assert ((listed.est_count - exact[listed.index]).abs() <= 0.005 * exact.sum()).all()
+
+
 def test_frequent_unreadable_texts_stand_out_from_a_long_tail(spark, data_dir):
     common = {"-": 20_000, "": 1_000, " ": 700, "5%": 650}
     texts = [text for text, n in (common | {"n/a": 250, "12": 5_000, None: 5_000}).items() for _ in range(n)]
