@@ -10,23 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwatch.operators.skew import look_up
-from panelwatch.runtime import materialize
+from panelwatch.runtime import Scratch, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For a frame of node pairs, each ``node`` with its ``root``, the smallest node connected to it.
 
     Roots themselves have no row. Every pass is written to the shared folder, which keeps plans short
-    and lets the job survive the loss of an executor.
+    and lets the job survive the loss of an executor, and is deleted once the next one stands.
     """
     first, second = links.columns
     edges = links.where(F.col(first) != F.col(second)).select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
     )
-    edges = materialize(edges.distinct())
-    while not _is_star_forest(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges
+    with Scratch() as scratch:
+        edges = scratch.materialize(edges.distinct())
+        while not _is_star_forest(edges):
+            previous, halfway = edges, scratch.materialize(_large_star(edges))
+            edges = scratch.materialize(_small_star(halfway))
+            scratch.discard(previous, halfway)
+        return materialize(edges)
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

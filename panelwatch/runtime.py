@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, Self
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelwatch.sources.files import locate
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -49,10 +51,42 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, new_folder(rows.sparkSession, "stage"))
+
+
+class Scratch:
+    """Intermediate tables in the shared folder that are deleted when the ``with`` block ends.
+
+    Whatever leaves the block must not read them: pass it through :func:`materialize`, or save it.
+    """
+
+    def __init__(self) -> None:
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self.discard(*(table for table, _ in self._tables))
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """As :func:`materialize`, until the block ends."""
+        path = new_folder(rows.sparkSession, "scratch")
+        table = _written(rows, path)
+        self._tables.append((table, path))
+        return table
+
+    def discard(self, *finished: DataFrame) -> None:
+        """Delete some of this block's own tables early. Any other frame is left alone."""
+        for table, path in [entry for entry in self._tables if any(entry[0] is done for done in finished)]:
+            system, location = locate(table.sparkSession, path)
+            system.delete(location, True)
+            self._tables.remove((table, path))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

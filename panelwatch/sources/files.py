@@ -13,25 +13,25 @@ log = logging.getLogger(__name__)
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path is a folder rather than a single file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isDirectory(location)
 
 
 def is_mounted(spark: SparkSession, path: str) -> bool:
     """Whether the path lies in the machines' own file tree rather than in HDFS or an object store."""
-    system, _ = _locate(spark, path)
+    system, _ = locate(spark, path)
     return system.getUri().getScheme() == "file"
 
 
 def is_small(spark: SparkSession, path: str, max_files: int, max_bytes: int) -> bool:
     """Whether a file or folder stays within both limits. The listing stops as soon as it does not."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     files = system.listFiles(location, True)
     sizes = []
     while files.hasNext():
@@ -43,13 +43,13 @@ def is_small(spark: SparkSession, path: str, max_files: int, max_bytes: int) ->
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
 def same_path(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings name the same place."""
-    located = (_locate(spark, path) for path in (first, second))
+    located = (locate(spark, path) for path in (first, second))
     return len({system.makeQualified(location).toString() for system, location in located}) == 1
 
 
@@ -62,7 +62,7 @@ def require(spark: SparkSession, path: str, what: str) -> str:
 
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file, or None if there is no such file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return None
     with closing(system.open(location)) as stream:
@@ -71,7 +71,7 @@ def read_note(spark: SparkSession, path: str) -> str | None:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     with closing(system.create(location, True)) as stream:
         stream.write(text.encode())
 
@@ -83,6 +83,7 @@ def write_summary(spark: SparkSession, out_dir: str, **figures: object) -> None:
     write_note(spark, f"{out_dir}/summary.json", f"{text}\n")
 
 
-def _locate(spark: SparkSession, path: str) -> tuple:
+def locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system and path objects for a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
