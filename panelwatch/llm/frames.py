@@ -9,6 +9,8 @@ from typing import Iterator, Tuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from panelwatch.llm.arrays import CHUNK_BYTES, chunk_slices
 from panelwatch.runtime import Scratch
@@ -28,6 +30,11 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
+def arrow_type(ddl: str) -> pa.DataType:
+    """The Arrow type of a Spark type. Only a session can tell it, so tasks must be handed the result."""
+    return to_arrow_type(DataType.fromDDL(ddl))
+
+
 def map_chunks(
     compute: Callable[..., pa.Array], result_type: str, *columns: Column, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:

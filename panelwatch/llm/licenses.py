@@ -17,10 +17,8 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from panelwatch.llm.frames import map_chunks, text_or_empty
+from panelwatch.llm.frames import arrow_type, map_chunks, text_or_empty
 from panelwatch.llm.license_templates import TEMPLATES, Template
 
 # Every statement of a licence holds one of these. The text around them makes the candidate blocks.
@@ -63,12 +61,12 @@ def scan_licenses(
     wins, then the one listed first. No rows give no rows.
     """
     LicenseScanner(templates, tolerance, cues)
-    arrow_type = to_arrow_type(DataType.fromDDL(_MATCHES))
+    kind = arrow_type(_MATCHES)
 
     def scan_chunk(texts: pa.Array) -> pa.Array:
         scanner = LicenseScanner(templates, tolerance, cues)
         cued = pc.if_else(pc.match_substring_regex(texts, cues, ignore_case=True), texts, "")
-        return pa.array([scanner.scan(text) for text in cued.to_pylist()], arrow_type)
+        return pa.array([scanner.scan(text) for text in cued.to_pylist()], kind)
 
     scanned = docs.withColumn("license_matches", map_chunks(scan_chunk, _MATCHES, text_or_empty()))
     return scanned.withColumn("licenses", F.sort_array(F.array_distinct(F.col("license_matches")["license"])))
@@ -177,5 +175,9 @@ def _words(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
-    raw = zstandard.ZstdCompressionDict(dictionary + bytes(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=5, dict_data=raw)
+    """These settings leave literals uncoded, so that the saving from a short notice is not lost in coding noise."""
+    raw = zstandard.ZstdCompressionDict(bytes(8) + dictionary + bytes(16), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=4, hash_log=14, window_log=17
+    )
+    return zstandard.ZstdCompressor(dict_data=raw, compression_params=settings)

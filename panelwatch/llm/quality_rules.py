@@ -48,6 +48,7 @@ RULES = (
     Rule("symbols", "n_symbols", per="n_words", most=0.1),
     Rule("stop_words", "n_stop_words", per="n_words", least=0.04),
     Rule("capitals", "n_capitals", per="word_chars", most=0.4),
+    Rule("stutter", "n_echo_words", per="n_words", most=0.3),
     Rule("repeated_lines", "n_dup_lines", per="n_lines", most=0.5),
     Rule("bullet_lines", "n_bullet_lines", per="n_lines", most=0.9),
     Rule("cut_off_lines", "n_ellipsis_lines", per="n_lines", most=0.3),
@@ -83,8 +84,8 @@ def text_measures(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Col
 
     Words are runs of anything but ASCII white space, and only lines that hold a word count.
     ``word_chars`` counts code points, ``n_symbols`` the characters ``#*$%&|<>``, ``n_dup_lines`` the
-    lines equal to an earlier one, and ``n_repeat_words`` the words in any window of eight that the
-    text holds twice or more.
+    lines equal to an earlier one, ``n_echo_words`` the words equal to the one before, and
+    ``n_repeat_words`` the words in any window of eight that the text holds twice or more.
     """
 
     def count(parts: Column) -> Column:
@@ -96,6 +97,7 @@ def text_measures(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Col
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": F.when(_may_repeat(words), _repeat_words(words)).otherwise(0),
             "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(*sorted(stop_words)))),
+            "n_echo_words": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_lines": F.size(lines),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"\A\s*+[-*•‣◦]\s"))),

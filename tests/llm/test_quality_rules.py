@@ -47,6 +47,7 @@ def test_each_rule_names_its_own_fault(spark):
         "symbols": prose(4, 30) + "####",
         "stop_words": " ".join(f"word{n}" for n in range(30)),
         "capitals": prose(5, 30).upper(),
+        "stutter": " ".join(f"{word} {word}" for word in words(prose(8, 20))),
         "repeated_lines": prose(6, 30) + "\nagain" * 5,
         "bullet_lines": "\n".join(f"- {line}" for line in lines),
         "cut_off_lines": "...\n".join(lines),
