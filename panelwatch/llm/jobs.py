@@ -1,7 +1,7 @@
 """Each corpus operator as a job over the whole ``documents`` or ``embeddings`` table of a data folder.
 
-Jobs that rewrite or tokenize texts report counts and digests, which are small enough to keep and compare
-between runs. Call the operators for the texts and ids themselves.
+Some report counts and digests, which are small enough to keep and compare between runs. Call the
+operators for the texts and ids themselves.
 """
 
 from __future__ import annotations
@@ -11,7 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwatch.llm import bpe, importance, kd_search, licenses, packing, quality_rules, token_counts
+from panelwatch.llm import (
+    bpe,
+    importance,
+    jaccard,
+    kd_search,
+    licenses,
+    line_alignment,
+    packing,
+    quality_rules,
+    substrings,
+    token_counts,
+)
+from panelwatch.llm.frames import text_or_empty, words_of
 from panelwatch.sources.tables import RawTable, read_table
 
 DOCUMENTS = RawTable("documents", "doc_id bigint, text string, lang string, source string, n_chars bigint")
@@ -48,6 +60,27 @@ def quality_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFra
     return importance.select_quality(_texts(spark, data_dir), labels, seed=seed).drop("text")
 
 
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 13-word passages of earlier ones, with a digest of the words it keeps."""
+    cleaned = substrings.remove_repeats(_texts(spark, data_dir)).withColumn("kept", words_of(text_or_empty()))
+    return cleaned.select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"),
+    )
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the blocks of lines that an earlier one has, and which lines those were."""
+    return line_alignment.remove_common_blocks(_texts(spark, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: those linked by a Jaccard similarity of 0.75 over five-word shingles."""
+    return jaccard.near_duplicate_groups(_texts(spark, data_dir)).drop("text")
+
+
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, where it does so, and any departures in wording."""
     return licenses.scan_licenses(_texts(spark, data_dir)).select("doc_id", "licenses", "license_matches")
