@@ -76,7 +76,7 @@ def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_layout_drift(spark: SparkSession, data_dir: str, tolerance: float = 0.05) -> DataFrame:
     """Per date and ratio, the share of answered pages that yield it, flagged where it drops by over ``tolerance``."""
-    pages = read_table(spark, data_dir, PAGES, spread=True)
+    pages = read_table(spark, data_dir, PAGES)
     answered = pages.where((F.col("http_status") == HTTP_OK) & is_real_date(F.col("target_date")))
     figures = extract_figures(answered.select("page_id", "target_date", "html")).distinct()
     counted = (
@@ -102,7 +102,7 @@ def pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     fetch if it has a usable page or a stored row. ``last_outcome`` is ``never_fetched`` or what its
     last fetch gave, and ``sbiurl`` is where to fetch it.
     """
-    pages = read_table(spark, data_dir, PAGES, spread=True).where(has_valid_key())
+    pages = read_table(spark, data_dir, PAGES).where(has_valid_key())
     outcomes = extract_figures(pages).select("page_id", *KEY, "fetched_at", fetch_outcome().alias("outcome"))
     lines = read_table(spark, data_dir, CSV_LINES)
     fetches, arrivals = run_together(

@@ -17,7 +17,6 @@ from panelwatch.sources.files import write_summary
 from panelwatch.sources.history import History
 from panelwatch.sources.reports import read_report, write_report
 from panelwatch.sources.store import save
-from panelwatch.sources.tables import spread_if_small
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +90,7 @@ def highlight_report(
     """
     path = f"{out_dir}/report"
     published = read_report(spark, path, file_format)
-    cells = detect_changes(spread_if_small(published, path), changes_only=changes_only)
+    cells = detect_changes(published, changes_only=changes_only)
     highlights, n_rows = run_together(spark, lambda: save(cells, f"{out_dir}/highlights"), published.count)
     write_summary(spark, out_dir, n_rows=n_rows, n_rules=report_rule_count(published.columns))
     return highlights

@@ -29,18 +29,6 @@ def is_mounted(spark: SparkSession, path: str) -> bool:
     return system.getUri().getScheme() == "file"
 
 
-def is_small(spark: SparkSession, path: str, max_files: int, max_bytes: int) -> bool:
-    """Whether a file or folder stays within both limits. The listing stops as soon as it does not."""
-    system, location = locate(spark, path)
-    files = system.listFiles(location, True)
-    sizes = []
-    while files.hasNext():
-        sizes.append(files.next().getLen())
-        if len(sizes) > max_files or sum(sizes) > max_bytes:
-            return False
-    return True
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     system, location = locate(spark, pattern)

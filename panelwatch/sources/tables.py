@@ -12,9 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from panelwatch.catalog import Table
-from panelwatch.sources.files import is_folder, is_small, require, same_path
-
-_SMALL_BYTES_PER_CORE = 4 << 20
+from panelwatch.sources.files import is_folder, require, same_path
 
 
 class RawTable(NamedTuple):
@@ -51,36 +49,21 @@ def scan(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     return spark.read.schema(struct).parquet(path).selectExpr(*(f"`{name}`" for name in struct.names))
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table | RawTable, spread: bool = False) -> DataFrame:
-    """Read a table of a data folder; see :func:`spread_if_small`. Raises ``FileNotFoundError`` if it is missing."""
-    path = require(spark, table_path(data_dir, table), f"table {table.name}")
-    rows = scan(spark, path, table.schema)
-    return spread_if_small(rows, path) if spread else rows
+def read_table(spark: SparkSession, data_dir: str, table: Table | RawTable) -> DataFrame:
+    """Read a table of a data folder. Raises ``FileNotFoundError`` if it is missing."""
+    return scan(spark, require(spark, table_path(data_dir, table), f"table {table.name}"), table.schema)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: Table | RawTable, files_per_batch: int | None, spread: bool = False
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: Table | RawTable, files_per_batch: int | None) -> DataFrame:
     """Read a table of a data folder as a stream of the files that are added to it."""
     path = require(spark, table_path(data_dir, table), f"table {table.name}")
     reader = file_stream(spark).schema(table.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
-    rows = reader.parquet(path if is_folder(spark, path) else f"{data_dir}/{{{table.name}.parquet}}")
-    return spread_if_small(rows, path) if spread else rows
+    return reader.parquet(path if is_folder(spark, path) else f"{data_dir}/{{{table.name}.parquet}}")
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A stream reader that takes files of any age. By default one dated a week before the newest is skipped."""
     return spark.readStream.option("maxFileAge", "36500d")
-
-
-def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows of a small input out to all cores, for rows that each cost much work, such as pages.
-
-    Spark sizes tasks by bytes and would leave them to one. A large input is never shuffled for this.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if is_small(spark, path, cores, cores * _SMALL_BYTES_PER_CORE) else rows
