@@ -10,77 +10,136 @@ from __future__ import annotations
 
 from math import log
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelwatch.operators.changes import flag_changes
-from panelwatch.operators.series import by_stock, earlier, on_previous_snapshot
+from panelwatch.operators.series import by_stock, earlier, on_previous_snapshot, so_far, throughout
 from panelwatch.sources.history import History
 
-# Just below the smallest split that is looked for, three shares for two.
-_SMALLEST_JUMP = log(1.4)
 _NEIGHBOURS = (-2, -1, 1, 2)
-_PER_SHARE = ("book", "earnings", "price")
-
-
-def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+_EVIDENCE = ("book", "earnings")
+# Without any ratio, only a price this far from its neighbours, halfway to a lost decimal point, is a misreading.
+_BLIND_MISREADING = log(10) / 2
+# The share of a split's step by which the price may move besides, in the same week.
+_OWN_MOVE = 0.6
+# Ratios are tried in steps of these sizes, roundest first.
+_GRAINS = (5, 1, 1 / 2, 1 / 4, 1 / 5, 1 / 3, 1 / 10)
+# Ratios that lag the price make per-share figures jitter. A step must exceed this many typical ones to count.
+_JITTERS = 7
+# A stock with few rows may have mostly jumps, so no more than this is put down to jitter.
+_MOST_JITTER = 0.04
+
+
+def split_adjusted_prices(
+    spark: SparkSession, data_dir: str, min_ratio: float = 1.1, tolerance: float = 0.02, min_misreading: float = 1.3
+) -> DataFrame:
     """Every positive price restated in the stock's latest shares, with the rises and falls that remain.
 
-    ``event`` is ``split``, ``reverse_split``, ``misread``, or ``unconfirmed`` for a jump on a stock's
-    last row, which could still be either. ``split_ratio`` is new shares per old share. The adjusted
-    price is the price divided by ``adjustment``, the product of all later ratios; it is null for
-    misread and unconfirmed prices.
+    ``event`` is ``split``, ``reverse_split``, ``misread``, or ``unconfirmed`` for a jump that no ratios
+    before and after can judge, or that lies on a stock's last row. ``split_ratio`` is new shares per old
+    share: at least ``min_ratio`` either way, and the roundest fraction within ``tolerance``, if any.
+    Both limits widen for a stock whose figures jitter, and the tolerance for large ratios. A misread
+    price is off by a factor of ``min_misreading`` or more. The adjusted price is the price divided by
+    ``adjustment``, the product of all later ratios; it is null for a price that is, or on the last row
+    may be, misread.
     """
     prices = History(spark, data_dir).values("price", "per", "pbr").where(F.col("price") > 0)
+    rows = _with_steps(_with_strays(_with_logs(prices, log(min_ratio) - tolerance), log(min_misreading)))
     ratio, stray = F.col("split_ratio"), F.col("stray")
-    later = earlier(Window.partitionBy("code").orderBy(F.desc("ordinal")))
     event = (
         F.when(stray, F.when(F.col("is_last"), "unconfirmed").otherwise("misread"))
         .when(ratio > 1, "split")
         .when(ratio < 1, "reverse_split")
+        .when(F.isnull("evidence") & (F.abs("price_step") >= F.col("least_step")), "unconfirmed")
     )
     adjusted = (
-        _with_split_ratios(_with_strays(prices))
+        _with_split_ratios(rows, tolerance)
         .select("code", "target_date", "ordinal", stray, "price", event.alias("event"), ratio)
-        .withColumn("adjustment", F.coalesce(F.product(ratio).over(later), F.lit(1.0)))
+        .withColumn("adjustment", F.coalesce(F.product(ratio).over(earlier(_newest_first())), F.lit(1.0)))
         .withColumn("adjusted_price", F.when(~stray, F.try_divide("price", "adjustment")))
         .withColumn("prev_adjusted_price", on_previous_snapshot("adjusted_price"))
     )
-    return flag_changes(adjusted.drop("ordinal", "stray"), "adjusted_price", "prev_adjusted_price")
+    # Dividing by different adjustments must not make a change out of rounding error.
+    now, before = F.col("adjusted_price"), F.col("prev_adjusted_price")
+    is_same = F.abs(now - before) <= 1e-12 * now
+    steady = adjusted.withColumn("prev_adjusted_price", F.when(is_same, now).otherwise(before))
+    return flag_changes(steady.drop("ordinal", "stray"), "adjusted_price", "prev_adjusted_price")
 
 
-def _with_strays(prices: DataFrame) -> DataFrame:
-    """Add ``logs`` of the per-share figures, and mark as ``stray`` a row that is outvoted by its neighbours."""
+def _with_logs(prices: DataFrame, least_step: float) -> DataFrame:
+    """Add ``logs`` of the per-share figures, their typical ``jitter``, and the ``least_step`` that counts."""
     price = F.log("price")
     book, earnings = price - F.log("pbr"), price - F.log("per")
-    logs = F.struct(book.alias("book"), earnings.alias("earnings"), price.alias("price"))
-    around = {f"neighbour_{place}": F.lead("logs", step).over(by_stock()) for place, step in enumerate(_NEIGHBOURS)}
-    votes = (F.when(F.isnull(name), 0).when(_jumps_from(name), -1).otherwise(1) for name in around)
+    wobble = F.abs(F.coalesce(*(F.col(f"logs.{name}") - F.lag(f"logs.{name}").over(by_stock()) for name in _EVIDENCE)))
+    jitter = F.coalesce(F.percentile_approx("wobble", 0.5).over(throughout(by_stock())), F.lit(0.0))
     return (
-        prices.withColumn("logs", logs)
-        .withColumns(around | {"is_last": F.lead("ordinal").over(by_stock()).isNull()})
-        .withColumn("stray", sum(votes, F.lit(1)) < 0)
+        prices.withColumn("logs", F.struct(book.alias("book"), earnings.alias("earnings"), price.alias("price")))
+        .withColumn("wobble", wobble)
+        .withColumn("jitter", F.least(jitter, F.lit(_MOST_JITTER)))
+        .withColumn("least_step", F.greatest(F.lit(least_step), _JITTERS * F.col("jitter")))
     )
 
 
-def _with_split_ratios(rows: DataFrame) -> DataFrame:
-    """Add a ``split_ratio`` wherever a sound row jumps from the sound row before it."""
-    sound = ~F.col("stray")
-    jump = F.when(sound & _jumps_from("last_sound"), F.coalesce(*_steps_from("last_sound")))
-    size = F.exp(F.abs("jump"))
-    # Ratios come in halves up to three, then in whole numbers, and from ten on in fives.
-    grain = F.when(size < 3, 0.5).when(size < 9, 1.0).otherwise(5.0)
-    return (
-        rows.withColumn("last_sound", F.last(F.when(sound, F.col("logs")), True).over(earlier(by_stock())))
-        .withColumn("jump", jump)
-        .withColumn("split_ratio", (F.rint(size / grain) * grain) ** -F.signum("jump"))
-    )
+def _jump_together(book: Column, earnings: Column, price: Column) -> Column:
+    """Whether the steps of all known per-share figures are large, and the price's is like them. Null without any."""
+    evidence = F.coalesce(book, earnings)
+    is_large = F.least(book * F.signum(evidence), earnings * F.signum(evidence)) >= F.col("least_step")
+    return is_large & (F.abs(price - evidence) <= _OWN_MOVE * F.abs(evidence))
+
 
+def _with_strays(rows: DataFrame, least_error: float) -> DataFrame:
+    """Mark as ``stray`` a row that is outvoted by its neighbours. A first row never is: no price came back to it."""
+    around = {f"neighbour_{place}": F.lead("logs", step).over(by_stock()) for place, step in enumerate(_NEIGHBOURS)}
 
-def _steps_from(other: str) -> list[Column]:
-    return [F.col(f"logs.{name}") - F.col(f"{other}.{name}") for name in _PER_SHARE]
+    def vote(other: str) -> Column:
+        steps = [F.col(f"logs.{name}") - F.col(f"{other}.{name}") for name in (*_EVIDENCE, "price")]
+        error = F.abs(steps[-1])
+        jumps = (error >= least_error) & F.coalesce(_jump_together(*steps), error > _BLIND_MISREADING)
+        return F.when(F.isnull(other), 0).when(jumps, -1).otherwise(1)
 
+    is_first, is_last = (F.lead("ordinal", step).over(by_stock()).isNull() for step in (-1, 1))
+    voted = rows.withColumns(around | {"is_first": is_first, "is_last": is_last})
+    return voted.withColumn("stray", ~F.col("is_first") & (sum(map(vote, around), F.lit(1)) < 0))
 
-def _jumps_from(other: str) -> Column:
-    """Whether every per-share figure that both rows have lies a jump apart."""
-    return F.least(*map(F.abs, _steps_from(other))) > _SMALLEST_JUMP
+
+def _with_steps(rows: DataFrame) -> DataFrame:
+    """For each sound row, how far each figure moved from the nearest rows that have it, before and from here on."""
+    sound = ~F.col("stray")
+    steps = {}
+    for name in (*_EVIDENCE, "price"):
+        known = F.when(sound, F.col(f"logs.{name}"))
+        after, before = (F.last(known, True).over(window) for window in (so_far(_newest_first()), earlier(by_stock())))
+        if name in _EVIDENCE:
+            # The middle of three rows on either side, so that one slightly wrong price is no step.
+            after = F.coalesce(_middle([F.lead(known, step).over(by_stock()) for step in (0, 1, 2)]), after)
+            before = F.coalesce(_middle([F.lag(known, step).over(by_stock()) for step in (1, 2, 3)]), before)
+        steps[f"{name}_step"] = F.when(sound, after - before)
+    has_ratio = sound & F.coalesce(*(f"logs.{name}" for name in _EVIDENCE)).isNotNull()
+    stepped = rows.withColumns(steps | {"gap": F.count_if(has_ratio).over(earlier(by_stock()))})
+    return stepped.withColumn("evidence", F.coalesce("book_step", "earnings_step"))
+
+
+def _with_split_ratios(rows: DataFrame, tolerance: float) -> DataFrame:
+    """Add a ``split_ratio`` where all figures jump together. Of the rows in one gap of ratios, the closest has it."""
+    evidence, steps = F.col("evidence"), [F.col(f"{name}_step") for name in (*_EVIDENCE, "price")]
+    by_fit = Window.partitionBy("code", "gap").orderBy(F.abs(steps[-1] - evidence).asc_nulls_last(), "ordinal")
+    is_split = _jump_together(*steps) & (F.row_number().over(by_fit) == 1)
+
+    def fitting(size: Column, grain: float) -> Column:
+        near = F.rint(size / grain) / (1 / grain)
+        return F.when(F.abs(near / size - 1) <= tolerance * (1 + F.log(size)) + 3 * F.col("jitter"), near)
+
+    # Either figure may have changed for its own reasons too, so one that fits is enough.
+    sizes = [F.exp(F.abs(step)) for step in steps[:-1]]
+    roundest = F.coalesce(*(fitting(size, grain) for grain in _GRAINS for size in sizes), *sizes)
+    return rows.withColumn("split_ratio", F.when(is_split, roundest ** -F.signum(evidence)))
+
+
+def _middle(three: list[Column]) -> Column:
+    """The median of three values; null if any is."""
+    return sum(three) - F.least(*three) - F.greatest(*three)
+
+
+def _newest_first() -> WindowSpec:
+    return Window.partitionBy("code").orderBy(F.desc("ordinal"))
