@@ -8,6 +8,7 @@ Many starts are tried on those few weighted cells, and only the best is refined
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -16,18 +17,26 @@ from pyspark.sql import functions as F
 # There are up to two to the power of this many cells, and they are collected.
 MAX_COLUMNS = 16
 _STARTS = 30
-_MAX_PASSES = 50
+_STEPS_PER_START = 50
 # Refining stops once the centres move by less than this share of the data's spread.
 _SETTLED = 1e-3
 
 
-def fit_centres(rows: DataFrame, columns: Sequence[str], k: int) -> np.ndarray:
+class Fit(NamedTuple):
+    """The centres after ``n_passes`` over the rows, and whether they had ``settled`` by then."""
+
+    centres: np.ndarray
+    n_passes: int
+    settled: bool
+
+
+def fit_centres(rows: DataFrame, columns: Sequence[str], k: int, max_passes: int = 50) -> Fit:
     """Up to ``k`` cluster centres of non-null ``columns``. ``rows`` is read once per pass, so materialize it."""
     if len(columns) > MAX_COLUMNS:
         raise ValueError(f"cannot cluster more than {MAX_COLUMNS} columns")
     _, overall = _group_means(rows, F.lit("all"), columns)
     if not len(overall):
-        return np.zeros((1, len(columns)))
+        return Fit(np.zeros((1, len(columns))), 0, True)
     above = (F.col(name) > middle for name, middle in zip(columns, overall[0].tolist(), strict=True))
     sizes, cells = _group_means(rows, F.array(*above), columns)
 
@@ -35,11 +44,11 @@ def fit_centres(rows: DataFrame, columns: Sequence[str], k: int) -> np.ndarray:
     starts = (_weighted_kmeans(cells, sizes, k, draw) for _ in range(_STARTS))
     centres = min(starts, key=lambda start: sizes @ _squared_distances(cells, start).min(axis=1))
     variance = np.average(_squared_distances(cells, overall)[:, 0], weights=sizes)
-    for _ in range(_MAX_PASSES):
+    for n_passes in range(1, max_passes + 1):
         before, (_, centres) = centres, _group_means(rows, nearest_centre(columns, centres), columns)
         if len(centres) == len(before) and ((centres - before) ** 2).sum(axis=1).max() <= _SETTLED**2 * variance:
-            break
-    return centres
+            return Fit(centres, n_passes, True)
+    return Fit(centres, max_passes, False)
 
 
 def nearest_centre(columns: Sequence[str], centres: np.ndarray) -> Column:
@@ -63,7 +72,7 @@ def _weighted_kmeans(points: np.ndarray, weights: np.ndarray, k: int, draw: np.r
     while len(centres) < k and chances.any():
         centres = np.vstack([centres, draw.choice(points, p=chances / chances.sum())])
         chances = weights * _squared_distances(points, centres).min(axis=1)
-    for _ in range(_MAX_PASSES):
+    for _ in range(_STEPS_PER_START):
         nearest = _squared_distances(points, centres).argmin(axis=1)
         members = (np.unique(nearest)[:, None] == nearest) * weights
         before, centres = centres, members @ points / members.sum(axis=1, keepdims=True)

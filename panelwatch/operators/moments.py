@@ -16,6 +16,8 @@ ship_with_tasks(__name__)
 
 # Predictors count as dependent if their correlation matrix has an eigenvalue below this.
 _SINGULAR = 1e-12
+# Sums of squares of values beyond this could overflow.
+_EXTREME = 1e100
 
 
 @dataclass(frozen=True)
@@ -82,37 +84,58 @@ def pairwise_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     A task reduces its rows to one summary per pair with a few matrix products, where hundreds of
     ``corr`` aggregates would each visit every row. The summaries are centred, so they combine without
-    the cancellation that plain sums of squares suffer.
+    the cancellation that plain sums of squares suffer. A row with an extreme value is a summary of its
+    own and is scaled before it is squared, so it neither overflows nor reaches a pair that excludes it.
     """
     sides = ", ".join(f"{side} struct<mean: double, squares: double, low: double, high: double>" for side in "ab")
     schema = f"metric_a string, metric_b string, n bigint, products double, {sides}"
     parts = rows.select(*columns).mapInArrow(_summarize_pairs, schema).where(F.col("n") > 0)
 
     n, pair = F.col("n"), Window.partitionBy("metric_a", "metric_b")
-    means = {side: F.col(f"{side}.mean") for side in "ab"}
-    shifted = parts.withColumns(
+    largest = {side: F.max(F.greatest(-F.col(f"{side}.low"), f"{side}.high")).over(pair) for side in "ab"}
+    scaled = parts.withColumns(
+        {f"unit_{side}": F.when(size > _EXTREME, size).otherwise(1.0) for side, size in largest.items()}
+    )
+    units = {side: F.col(f"unit_{side}") for side in "ab"}
+    means = {side: F.col(f"{side}.mean") / unit for side, unit in units.items()}
+    shifted = scaled.withColumns(
         {f"shift_{side}": mean - F.sum(n * mean).over(pair) / F.sum(n).over(pair) for side, mean in means.items()}
     )
 
     def spread(side: str) -> Column:
-        squares = F.sum(F.col(f"{side}.squares") + n * F.col(f"shift_{side}") ** 2)
+        squares = F.sum(F.col(f"{side}.squares") / units[side] / units[side] + n * F.col(f"shift_{side}") ** 2)
         return F.when(F.min(f"{side}.low") < F.max(f"{side}.high"), F.sqrt(squares))
 
-    products = F.sum(F.col("products") + n * F.col("shift_a") * F.col("shift_b"))
+    products = F.sum(F.col("products") / units["a"] / units["b"] + n * F.col("shift_a") * F.col("shift_b"))
     return shifted.groupBy("metric_a", "metric_b").agg(
         F.sum(n).alias("n_pairs"),
         F.try_divide(products, spread("a") * spread("b")).alias("correlation"),
-        *(spread(side).alias(f"spread_{side}") for side in "ab"),
+        *((spread(side) * F.max(unit)).alias(f"spread_{side}") for side, unit in units.items()),
     )
 
 
 def _summarize_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's summary. Entry ``[a, b]`` of a matrix describes column ``a`` on the rows that also have ``b``."""
-    n = mean = squares = products = 0.0
-    low, high, names = np.inf, -np.inf, None
+    ordinary = None
     for batch in batches:
-        names = np.array(batch.schema.names)
         values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+        is_extreme = (np.abs(values) > _EXTREME).any(axis=0)
+        for row in np.flatnonzero(is_extreme):
+            yield _PairSummary(batch.schema.names).add(values[:, [row]]).rows()
+        ordinary = (ordinary or _PairSummary(batch.schema.names)).add(values[:, ~is_extreme])
+    if ordinary:
+        yield ordinary.rows()
+
+
+class _PairSummary:
+    """Entry ``[a, b]`` of each matrix describes column ``a`` on the rows that also have ``b``."""
+
+    def __init__(self, names: Sequence[str]) -> None:
+        self.names = np.array(names)
+        self.n = self.mean = self.squares = self.products = 0.0
+        self.low, self.high = np.inf, -np.inf
+
+    def add(self, values: np.ndarray) -> _PairSummary:
+        """Take in more rows, given as one array per column with NaN for null."""
         present = ~np.isnan(values)
         # The median stays near the bulk of a column even where an outlier drags its mean away.
         centre = np.array([[np.median(row[has]) if has.any() else 0.0] for row, has in zip(values, present)])
@@ -120,26 +143,29 @@ def _summarize_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
         count, sums = mask @ mask.T, centred @ mask.T
         offset = sums / np.maximum(count, 1)
-        step, share = centre + offset - mean, count / np.maximum(n + count, 1)
-        squares = squares + (centred**2 @ mask.T - sums * offset) + step * step * n * share
-        products = products + (centred @ centred.T - sums * offset.T) + step * step.T * n * share
-        n, mean = n + count, mean + step * share
+        step, share = centre + offset - self.mean, count / np.maximum(self.n + count, 1)
+        pull = self.n * share * step
+        self.squares = self.squares + (centred**2 @ mask.T - sums * offset) + pull * step
+        self.products = self.products + (centred @ centred.T - sums * offset.T) + pull * step.T
+        self.n, self.mean = self.n + count, self.mean + step * share
 
         shared = [values.compress(has, axis=1) for has in present]
-        low = np.minimum(low, np.array([np.fmin.reduce(part, axis=1, initial=np.inf) for part in shared]).T)
-        high = np.maximum(high, np.array([np.fmax.reduce(part, axis=1, initial=-np.inf) for part in shared]).T)
-    if names is None:
-        return
-
-    a, b = np.triu_indices(len(names), 1)
-    described = {"mean": mean, "squares": squares, "low": low, "high": high}
-    yield pa.record_batch(
-        {
-            "metric_a": names[a],
-            "metric_b": names[b],
-            "n": n[a, b].astype("int64"),
-            "products": products[a, b],
-            "a": pa.record_batch({name: matrix[a, b] for name, matrix in described.items()}).to_struct_array(),
-            "b": pa.record_batch({name: matrix[b, a] for name, matrix in described.items()}).to_struct_array(),
-        }
-    )
+        low = np.array([np.fmin.reduce(part, axis=1, initial=np.inf) for part in shared]).T
+        high = np.array([np.fmax.reduce(part, axis=1, initial=-np.inf) for part in shared]).T
+        self.low, self.high = np.minimum(self.low, low), np.maximum(self.high, high)
+        return self
+
+    def rows(self) -> pa.RecordBatch:
+        """One row per pair of columns."""
+        a, b = np.triu_indices(len(self.names), 1)
+        described = {"mean": self.mean, "squares": self.squares, "low": self.low, "high": self.high}
+        return pa.record_batch(
+            {
+                "metric_a": self.names[a],
+                "metric_b": self.names[b],
+                "n": self.n[a, b].astype("int64"),
+                "products": self.products[a, b],
+                "a": pa.record_batch({name: matrix[a, b] for name, matrix in described.items()}).to_struct_array(),
+                "b": pa.record_batch({name: matrix[b, a] for name, matrix in described.items()}).to_struct_array(),
+            }
+        )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 from operator import add
 
@@ -19,19 +20,30 @@ from panelwatch.sources.files import write_summary
 from panelwatch.sources.history import History
 from panelwatch.sources.store import save
 
+log = logging.getLogger(__name__)
+
 # Keeps the rating fit unique and calm when few stocks are rated; negligible otherwise.
 _RIDGE = 10.0
+# The squares of all scores' standard deviations must still add up to a double.
+_LARGEST_DEVIATION = 1e153
 
 
 def cluster_score_profiles(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, styles: int = 6
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, styles: int = 6, max_passes: int = 50
 ) -> DataFrame:
-    """Group the newest snapshot's stocks into styles by k-means, and store each style's mean scores."""
+    """Group the newest snapshot's stocks into styles by k-means, and store each style's mean scores.
+
+    The summary tells how many passes it took, and whether the styles had settled within ``max_passes``.
+    """
     out_dir = out_dir or new_folder(spark, "styles")
     history = History(spark, data_dir)
     scored = history.values(*SCORES, dates=history.calendar.newest(1).dates).select("code", *SCORES)
     stocks = materialize(scored.dropna())
-    styled = stocks.withColumn("cluster_id", nearest_centre(SCORES, fit_centres(stocks, SCORES, styles)))
+    fit = fit_centres(stocks, SCORES, styles, max_passes)
+    if not fit.settled:
+        log.warning("the styles had not settled after %d passes", fit.n_passes)
+    write_summary(spark, out_dir, n_passes=fit.n_passes, settled=fit.settled)
+    styled = stocks.withColumn("cluster_id", nearest_centre(SCORES, fit.centres))
 
     profiles = styled.groupBy("cluster_id").agg(
         F.count("*").alias("cluster_size"), *(F.avg(name).alias(f"mean_{name}") for name in SCORES)
@@ -42,7 +54,10 @@ def cluster_score_profiles(
 
 
 def score_components(spark: SparkSession, data_dir: str, components: int = 3) -> DataFrame:
-    """The leading principal components of the scores, from their covariance over the whole history."""
+    """The leading principal components of the scores, from their covariance over the whole history.
+
+    Raises ``ValueError`` if a score is so absurd that its variance is beyond a double.
+    """
     scored = History(spark, data_dir).values(*SCORES).dropna(subset=list(SCORES))
     covariance = _covariance(scored)
     rows = []
@@ -96,11 +111,13 @@ def estimate_missing_ratings(
 def _covariance(scored: DataFrame) -> np.ndarray:
     """The sample covariance matrix of rows that have all scores, from one collected row per pair of scores."""
     covariance = np.zeros((len(SCORES), len(SCORES)))
-    for pair in pairwise_correlations(scored, SCORES).where("n_pairs > 1").fillna(0.0).collect():
+    for pair in pairwise_correlations(scored, SCORES).where("n_pairs > 1").collect():
         both = [SCORES.index(pair.metric_a), SCORES.index(pair.metric_b)]
-        spreads = np.array([pair.spread_a, pair.spread_b])
-        correlations = np.array([[1, pair.correlation], [pair.correlation, 1]])
-        covariance[np.ix_(both, both)] = correlations * np.outer(spreads, spreads) / (pair.n_pairs - 1)
+        deviations = np.array([pair.spread_a or 0.0, pair.spread_b or 0.0]) / np.sqrt(pair.n_pairs - 1)
+        if not deviations.max() <= _LARGEST_DEVIATION:
+            raise ValueError(f"the variance of {SCORES[both[deviations.argmax()]]} overflows; check its values")
+        correlations = np.where(np.eye(2), 1.0, pair.correlation or 0.0)
+        covariance[np.ix_(both, both)] = correlations * np.outer(deviations, deviations)
     return covariance
 
 
