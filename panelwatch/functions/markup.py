@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from panelwatch.functions.text import SPACE, trim_space
 
-_INSIDE_TAG = r"""(?:[^<>=]++|="[^"<]*+"|='[^'<]*+'|=)*+"""
+# A quoted value may hold "<" only if it is plainly closed, so a lost quote cannot swallow the next tag.
+_QUOTED = r"""\s*+(?:"[^"<]*+"|'[^'<]*+'|(?:"[^"]*+"|'[^']*+')(?=[\s/>]))"""
+# Every "<" within a value starts another attempt, so only a bound on the attributes keeps matching linear.
+_INSIDE_TAG = rf"[^<>=]*+(?:=(?:{_QUOTED})?+[^<>=]*+){{0,500}}+"
 _TAG = rf"<{_INSIDE_TAG}>"
 # A cell's content ends at the next cell or row tag, so an unclosed cell cannot swallow its neighbour.
-_CELL_CONTENT = r"(?:[^<]++|<(?!/?t[hdr][\s>]))*+"
+_CELL_CONTENT = rf"(?:[^<]++|<(?!/?t[hdr][\s>])(?:{_INSIDE_TAG}>)?+)*+"
 
 
 def _cell(tag: str) -> str:
@@ -52,6 +55,23 @@ def text_nodes(html: Column) -> Column:
     )
 
 
+def table_cells(html: Column) -> Column:
+    """Every closed ``td``, as ``text`` with its ``row`` (opening tag and headings) and its ``number`` there."""
+
+    def cells(row: Column) -> Column:
+        def described(content: Column, place: Column) -> Column:
+            return F.struct(row["name"].alias("row"), (place + 1).alias("number"), element_text(content).alias("text"))
+
+        return F.transform(row["contents"], described)
+
+    def taken_apart(row: Column) -> Column:
+        name = F.concat_ws(" ", F.regexp_substr(row, F.lit(_TAG)), heading_texts(row))
+        return F.struct(name.alias("name"), F.regexp_extract_all(row, F.lit(f"(?i){_cell('td')}"), 1).alias("contents"))
+
+    rows = F.regexp_extract_all(html, F.lit(r"(?i)<tr[\s>](?:[^<]++|<(?!/?(?:tr|table)[\s>]))*+"), 0)
+    return F.flatten(F.transform(F.transform(rows, taken_apart), cells))
+
+
 def tag_outline(markup: Column) -> Column:
     """A run of tags reduced to their lower-case names: ``</DT> <DD class=x>`` is ``</dt<dd``."""
     return F.lower(F.array_join(F.regexp_extract_all(markup, F.lit(r"</?\w++"), 0), ""))

@@ -1,18 +1,18 @@
 """Learning where figures stand in redesigned pages, from the figures that each stock had before.
 
 Ratios change only once a quarter, so most redesigned pages still show the stock's last known ratios.
-Every piece of text has *anchors* that describe its place: the text and tags before it, and its own
-opening tag. An anchor becomes a metric's rule if, across stocks, its text keeps being that metric's
-known value. Labels are never compared with the catalog, so a redesign may also reword them.
+Every piece of text has *anchors* that describe its place: the text and tags before it, its own opening
+tag, and its column in a table row. An anchor becomes a metric's rule if, across stocks, its text keeps
+being that metric's known value. Labels are never compared with the catalog, so a redesign may reword them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwatch.catalog import KEY, RATIOS
-from panelwatch.functions.markup import last_tag, tag_outline, text_nodes, without_comments
+from panelwatch.functions.markup import last_tag, table_cells, tag_outline, text_nodes, without_comments
 from panelwatch.functions.numbers import cell_value
 from panelwatch.operators.panel import melt, project_source, with_values
 from panelwatch.operators.rows import has_valid_key, latest_per_key, top_per_group, union_all, where_computed
@@ -22,53 +22,83 @@ from panelwatch.runtime import materialize, new_folder
 from panelwatch.sources.files import write_summary
 from panelwatch.sources.pages import HTTP_OK, count_figures, extract_figures
 from panelwatch.sources.store import save
-from panelwatch.sources.tables import PAGES, read_table
+from panelwatch.sources.tables import PAGES, REDESIGNED_PAGES, read_table
 
 
 def relearn_page_extraction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, min_stocks: int = 2, min_share: float = 0.3
 ) -> DataFrame:
-    """The seven ratios of every answered page, by learned rules where the usual extraction finds none.
+    """The seven ratios of every answered page, by learned rules for each one that the usual extraction misses.
 
-    ``layout`` is ``standard``, ``learned``, or ``unknown`` for a page that still yields nothing. A rule
-    needs ``min_stocks`` agreeing stocks that make up ``min_share`` of those that can be checked. The
-    rules are stored as ``page_rules`` with their evidence.
+    ``layout`` is ``standard``, ``learned``, ``mixed`` for a page that needed both, or ``unknown`` for one
+    that still yields nothing. A rule needs ``min_stocks`` agreeing stocks that make up ``min_share`` of
+    those that can be checked. The rules are stored as ``page_rules`` with their evidence.
+    """
+    pages, stored = read_table(spark, data_dir, PAGES), read_table(spark, data_dir, RATIOS)
+    return _relearn(pages, stored, out_dir or new_folder(spark, "page_rules"), min_stocks, min_share).drop("fetched_at")
+
+
+def extract_redesigned_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, min_stocks: int = 2, min_share: float = 0.3
+) -> DataFrame:
+    """As ``relearn_page_extraction``, for the later ``redesigned_pages``, whose labels are reworded or gone.
+
+    The figures that it learns from are the history's and all that the earlier pages yield.
     """
     out_dir = out_dir or new_folder(spark, "page_rules")
-    answered = read_table(spark, data_dir, PAGES).where(F.col("http_status") == HTTP_OK)
+    stored = read_table(spark, data_dir, RATIOS)
+    earlier = _relearn(read_table(spark, data_dir, PAGES), stored, f"{out_dir}/earlier_pages", min_stocks, min_share)
+    known = union_all([stored, earlier.where(F.col("n_found") > 0)])
+    pages = read_table(spark, data_dir, REDESIGNED_PAGES)
+    return _relearn(pages, known, out_dir, min_stocks, min_share).drop("fetched_at")
+
+
+def _relearn(fetches: DataFrame, stored: DataFrame, out_dir: str, min_stocks: int, min_share: float) -> DataFrame:
+    answered = fetches.where(F.col("http_status") == HTTP_OK)
     extracted = extract_figures(answered.select("page_id", *KEY, "fetched_at", "html", F.col("html").alias("source")))
-    nodes = F.when(F.col("n_found") == 0, text_nodes(without_comments(F.col("source"))))
-    pages = materialize(extracted.withColumn("nodes", nodes).drop("source"))
+    source = F.when(_lacks_a_figure(), without_comments(F.col("source")))
+    parts = {"nodes": text_nodes(F.col("source")), "cells": table_cells(F.col("source"))}
+    pages = materialize(extracted.withColumn("source", source).withColumns(parts).drop("source"))
 
     texts = _anchored_texts(pages)
-    evidence = _rule_evidence(texts, _known_figures(read_table(spark, data_dir, RATIOS), pages))
+    evidence = _rule_evidence(texts, _known_figures(stored, pages))
     agreeing = F.col("n_agreeing")
     trusted = evidence.where((agreeing >= min_stocks) & (agreeing >= min_share * F.col("n_checked")))
     best = top_per_group(trusted, ["anchor"], [agreeing.desc(), "metric"], 1).drop("place")
     rules = save(best, f"{out_dir}/page_rules")
     n_rules = rules.count()
-    write_summary(spark, out_dir, n_rules=n_rules)
+    write_summary(pages.sparkSession, out_dir, n_rules=n_rules)
     return _with_learned_figures(pages, texts.join(broadcast_if_small(rules, n_rules), "anchor"))
 
 
+def _lacks_a_figure() -> Column:
+    return F.col("n_found") < len(RATIOS.metrics)
+
+
 def _anchored_texts(pages: DataFrame) -> DataFrame:
     """One row per piece of text and anchor of it."""
     nodes = pages.select("page_id", *KEY, "nodes", F.posexplode("nodes").alias("position", "node"))
     markup, label = F.col("node.markup"), F.get("nodes", F.col("position") - 1).getField("text")
-    anchors = F.array(F.concat(F.lit("after "), label, tag_outline(markup)), F.concat(F.lit("in "), last_tag(markup)))
-    return nodes.select("page_id", *KEY, "position", "node.text", F.explode(anchors).alias("anchor")).dropna()
+    # A number before a figure is another figure, not its label.
+    after_label = F.when(label.rlike(r"\p{L}"), F.concat(F.lit("after "), label, tag_outline(markup)))
+    anchors = F.array(after_label, F.concat(F.lit("in "), last_tag(markup)))
+    by_markup = nodes.select("page_id", *KEY, "position", "node.text", F.explode(anchors).alias("anchor"))
+    cells = pages.select("page_id", *KEY, F.posexplode("cells").alias("position", "cell"))
+    column = F.format_string("cell %d of %s", "cell.number", "cell.row")
+    by_column = cells.select("page_id", *KEY, "position", "cell.text", column.alias("anchor"))
+    return union_all([by_markup, by_column]).dropna().where(F.col("text") != "")
 
 
 def _known_figures(stored: DataFrame, pages: DataFrame) -> DataFrame:
-    """For each date and code of an unread page, the stock's last values up to then, stored or from a read page."""
-    unread = F.col("n_found") == 0
-    sources = project_source(union_all([stored, pages.where(~unread)]).where(has_valid_key()), RATIOS)
+    """For each date and code of a page that lacks figures, the stock's last value of each up to then."""
+    sources = project_source(union_all([stored, pages.where(F.col("n_found") > 0)]).where(has_valid_key()), RATIOS)
     figures = latest_per_key(with_values(sources, RATIOS.metrics), KEY, ["fetched_at", "page_id", "row_id"])
-    wanted = pages.where(has_valid_key() & unread).select(*KEY, F.lit(True).alias("wanted")).distinct()
-    timeline = union_all([figures.select(*KEY, F.array(*RATIOS.metric_names).alias("known")), wanted])
+    wanted = pages.where(has_valid_key() & _lacks_a_figure()).select(*KEY, F.lit(True).alias("wanted")).distinct()
+    timeline = union_all([figures.select(*KEY, *RATIOS.metric_names), wanted])
 
-    in_order = Window.partitionBy("code").orderBy("target_date", F.asc_nulls_first("wanted"))
-    return timeline.withColumn("known", F.last("known", ignorenulls=True).over(so_far(in_order))).where("wanted")
+    in_order = so_far(Window.partitionBy("code").orderBy("target_date", F.asc_nulls_first("wanted")))
+    known = F.array(*(F.last(name, ignorenulls=True).over(in_order) for name in RATIOS.metric_names))
+    return timeline.select(*KEY, "wanted", known.alias("known")).where("wanted")
 
 
 def _rule_evidence(texts: DataFrame, known: DataFrame) -> DataFrame:
@@ -84,15 +114,13 @@ def _rule_evidence(texts: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _with_learned_figures(pages: DataFrame, matches: DataFrame) -> DataFrame:
-    """One row per page, where an unread page takes for each metric the first text that a rule matches."""
-    firsts = (F.min_by("text", F.when(F.col("metric") == name, F.col("position"))) for name in RATIOS.fields)
-    learned = matches.groupBy("page_id").agg(F.array(*firsts).alias("learned"))
-    figures = (F.coalesce(name, F.col("learned")[place]).alias(name) for place, name in enumerate(RATIOS.fields))
-    layout = F.when(F.col("n_found") > 0, "standard").when(F.isnotnull("learned"), "learned").otherwise("unknown")
-    return (
-        pages.drop("nodes")
-        .distinct()
-        .join(learned, "page_id", "left")
-        .select("page_id", "target_date", "code", *figures, layout.alias("layout"))
-        .withColumn("n_found", count_figures())
-    )
+    """One row per page. A missing figure is the first text that the most reliable matching rule points to."""
+    preference = F.struct(-F.col("n_agreeing") / F.col("n_checked"), "position", "text")
+    choices = (F.min(F.when(F.col("metric") == name, preference))["text"] for name in RATIOS.fields)
+    learned = matches.groupBy("page_id").agg(F.array(*choices).alias("learned"))
+    figures = {name: F.coalesce(name, F.col("learned")[place]) for place, name in enumerate(RATIOS.fields)}
+    filled = pages.drop("nodes", "cells").distinct().join(learned, "page_id", "left").withColumns(figures)
+    is_standard, is_learned = F.col("n_found") > 0, count_figures() > F.col("n_found")
+    layout = F.when(is_standard & is_learned, "mixed").when(is_standard, "standard").when(is_learned, "learned")
+    described = layout.otherwise("unknown").alias("layout"), count_figures().alias("n_found")
+    return filled.select("page_id", "target_date", "code", *RATIOS.fields, *described, "fetched_at")

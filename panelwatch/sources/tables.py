@@ -28,6 +28,7 @@ PAGES = RawTable(
     "sbi_pages",
     "page_id bigint, target_date string, code string, url string, fetched_at timestamp, http_status int, html string",
 )
+REDESIGNED_PAGES = RawTable("redesigned_pages", PAGES.schema)
 SHEET_ROWS = RawTable("sheet_rows", "sheet_id bigint, row_no bigint, saved_at timestamp, cells array<string>")
 
 

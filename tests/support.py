@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 
 from panelwatch.catalog import TABLES
 from panelwatch.plans.definitions import with_shared_terms
-from panelwatch.sources.tables import ARCHIVE_FILES, CSV_LINES, PAGES, SHEET_ROWS
+from panelwatch.sources.tables import ARCHIVE_FILES, CSV_LINES, PAGES, REDESIGNED_PAGES, SHEET_ROWS
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -25,7 +25,7 @@ _ARROW_TYPES = {
 }
 SCHEMAS = {
     table.name: pa.schema({name: _ARROW_TYPES[kind] for name, kind in map(str.split, table.schema.split(", "))})
-    for table in (*TABLES, CSV_LINES, ARCHIVE_FILES, PAGES, SHEET_ROWS)
+    for table in (*TABLES, CSV_LINES, ARCHIVE_FILES, PAGES, REDESIGNED_PAGES, SHEET_ROWS)
 }
 
 

@@ -65,7 +65,19 @@ def test_components_equal_a_singular_value_decomposition(spark, folder):
         assert figures == pytest.approx([loading, variance, variance / scores.var().sum()], abs=1e-9)
 
 
+def test_an_overflowing_score_is_refused_rather_than_read_as_constant(spark, data_dir):
+    keys = [{"target_date": "20250804", "code": code} for code in "123"]
+    scores = [key | dict.fromkeys(SCORES, key["code"]) for key in keys]
+    add_rows(data_dir, consensus_url=keys, moneyworld_reports=[*scores, scores[0] | {"risk": "1e200"}])
+    with pytest.raises(ValueError, match="variance of risk overflows"):
+        models.score_components(spark, data_dir)
+
+
 class TestStyles:
+    def test_running_out_of_passes_is_reported(self, spark, sample, out_dir):
+        models.cluster_score_profiles(spark, sample, out_dir, styles=14, max_passes=1)
+        assert summary(out_dir) == {"n_passes": 1, "settled": False}
+
     def test_styles_are_tight_and_settled(self, spark, large_sample, out_dir):
         scores = newest(large_sample)[list(SCORES)].dropna()
         found = by_code(models.cluster_score_profiles(spark, large_sample, out_dir))
@@ -74,7 +86,7 @@ class TestStyles:
         assert found.index.equals(scores.index) and means.index.tolist() == list(range(6))
         assert np.allclose(found.distance, distances[np.arange(len(found)), found.cluster_id])
         assert (found.cluster_size == found.groupby("cluster_id").distance.transform("size")).all()
-        assert (distances.argmin(axis=1) == found.cluster_id).mean() >= 0.98
+        assert (distances.argmin(axis=1) == found.cluster_id).mean() >= 0.98 and summary(out_dir)["settled"]
         assert (found.distance**2).sum() <= 0.3 * ((scores - scores.mean()) ** 2).to_numpy().sum()
         assert np.allclose([row[2:] for row in tuples(spark.read.parquet(f"{out_dir}/style_means"))], means)
 
@@ -156,6 +168,40 @@ class TestPriceDirection:
 
 
 class TestSplits:
+    @staticmethod
+    def adjusted(spark, data_dir, series):
+        rows = [
+            (f"2025070{day}", code, str(price), str(pbr))
+            for code, figures in series.items()
+            for day, (price, pbr) in enumerate(zip(*figures), 1)
+        ]
+        listed = records("target_date code", *(row[:2] for row in rows))
+        add_rows(data_dir, consensus_url=listed, nikkei_reports=records("target_date code price pbr", *rows))
+        return models.split_adjusted_prices(spark, data_dir)
+
+    def test_evidence_comes_from_the_nearest_ratios_and_any_simple_fraction_counts(self, spark, data_dir):
+        calm = [1.0] * 6
+        series = {
+            "blank crash": ([100] * 3 + [60] * 3, [1.0, 1.0, 1.0, None, 0.6, 0.6]),
+            "crash and split": ([100, 100, 60, 30, 30, 30], [1.0, 1.0, None, None, 0.6, 0.6]),
+            "large": ([1200] * 3 + [100] * 3, calm),
+            "no ratios": ([100] * 3 + [50] * 3, [None] * 6),
+            "second row": ([200] + [100] * 5, calm),
+            "small": ([120] * 3 + [100] * 3, calm),
+        }
+        result = self.adjusted(spark, data_dir, series)
+        assert tuples(result.dropna(how="all", subset=["event", "direction"]), "code event split_ratio direction") == [
+            ("blank crash", None, None, "down"),
+            ("crash and split", None, None, "down"),
+            ("crash and split", "split", 2.0, None),
+            ("large", "split", 12.0, None),
+            ("no ratios", "unconfirmed", None, "down"),
+            ("second row", "split", 2.0, None),
+            ("small", "split", 1.2, None),
+        ]
+        first_prices = dict(tuples(result.where("target_date = '20250701'"), "code adjusted_price"))
+        assert first_prices == pytest.approx(dict.fromkeys(series, 100) | {"crash and split": 50})
+
     def test_splits_are_told_from_crashes_and_misread_prices(self, spark, data_dir):
         calm = [1.0] * 8
         series = {
@@ -165,15 +211,7 @@ class TestSplits:
             "misread": ([100, 100, 100, 1000, 1000, 100, 100, 100], calm),
             "just jumped": ([100] * 7 + [50], calm),
         }
-        rows = [
-            (f"2025070{day}", code, str(price), str(pbr))
-            for code, figures in series.items()
-            for day, (price, pbr) in enumerate(zip(*figures), 1)
-        ]
-        listed = records("target_date code", *(row[:2] for row in rows))
-        add_rows(data_dir, consensus_url=listed, nikkei_reports=records("target_date code price pbr", *rows))
-
-        result = models.split_adjusted_prices(spark, data_dir)
+        result = self.adjusted(spark, data_dir, series)
         assert tuples(result.dropna(subset="event"), "code target_date event split_ratio direction") == [
             ("just jumped", "20250708", "unconfirmed", None, None),
             ("merged", "20250705", "reverse_split", 0.1, None),
@@ -217,6 +255,27 @@ class TestPageRules:
             *[(None, None, "unknown", 0)] * 3,
         ]
 
+    def test_a_partial_redesign_gives_back_the_moved_figures(self, spark, data_dir):
+        stored = [{"target_date": "20250804", "code": str(n), "roe": f"{n}.5%", "roa": f"{n}.25%"} for n in range(12)]
+        html = "<table><tr><th>ROE</th><td>{0}.5%</td></tr></table><dl><dt>ROA</dt><dd>{0}.25%</dd></dl>"
+        pages = [page("20250908", str(n), "2025-09-08", html.format(n)) for n in range(12)]
+        found = models.relearn_page_extraction(spark, add_rows(data_dir, sbi_reports=stored, sbi_pages=pages))
+        assert tuples(found, "page_id roe roa layout") == [(n + 1, f"{n}.5%", f"{n}.25%", "mixed") for n in range(12)]
+
+    def test_reworded_tiled_and_gridded_pages_are_read_as_hand_written_rules_would(self, spark, sample):
+        # Where the three layouts of the sample show each ratio: its new label, its tile's class, its column.
+        labels = ["売上の伸び", "利益の伸び", "利ざや", "ROE", "ROA", "資本の厚み", "還元の割合"]
+        places = zip(RATIOS.fields, labels, ["q7", "c2", "x4", "m9", "m3", "b8", "t5"], [4, 8, 7, 6, 1, 2, 5])
+        pages = ask("SELECT DISTINCT page_id, html FROM redesigned_pages WHERE http_status = 200", sample).to_pylist()
+        found = {row["page_id"]: row for row in models.extract_redesigned_pages(spark, sample).toArrow().to_pylist()}
+        assert len(found) == len(pages) > 500
+        for name, label, tile, column in places:
+            in_grid = rf'"own">\s*(?:<td>[^<]*</td>\s*){{{column - 1}}}<td>'
+            place = rf'>{label}</\w+>\s*<(?:em|td)>|<li class="{tile}">|{in_grid}'
+            for row in pages:
+                cell = re.search(f"(?:{place})([^<]*)<", re.sub("(?s)<!--.*?(-->|$)", "", row["html"]))
+                assert found[row["page_id"]][name] == (cell and cell[1].replace("&nbsp;", " ").strip() or None), row
+
     def test_sample_redesign_is_read_as_a_hand_written_rule_would(self, spark, sample):
         pages = ask("FROM fetches WHERE http_status = 200 AND html LIKE '%<dl>%'", sample).to_pylist()
         found = models.relearn_page_extraction(spark, sample).toPandas().set_index("page_id")
