@@ -5,13 +5,16 @@ every point moves on to the sub-cells of its few nearest pivots. That repeats un
 in a task, where a point's nearest are found exactly. Close points almost always share a cell. Dense
 regions get more pivots and more levels, so skew cannot produce a large task. All draws are hashes,
 so a retried task repeats them.
+
+A point has a fixed number of copies for all levels. The first carving spends half of them and the
+second the rest; any deeper one only moves them to the best sub-cells.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwatch.operators.rows import top_per_group, union_all
@@ -21,7 +24,7 @@ from panelwatch.runtime import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 CELL_SIZE = 2_048
-# The first carving shares the work among tasks. Each further one multiplies the copies again, which
+# The first carving shares the work among tasks. Each further one shuffles all copies again, which
 # costs more than searching a cell as it is until the cell is about this many times as large.
 _RECARVE_FACTOR = 8
 _MAX_PIVOTS = 1_000
@@ -34,8 +37,8 @@ _LARGEST_COORDINATE = 1e150
 def nearest_neighbours(points: DataFrame, k: int, overlap: int = 4, cell_size: int = CELL_SIZE) -> DataFrame:
     """For rows of a text ``id`` and a ``vector``: ``id``, ``neighbour``, exact ``distance`` and ``place`` up to ``k``.
 
-    Each point gets ``k`` neighbours, or all others if there are fewer. A greater ``overlap``, the
-    most sub-cells that a point joins, finds more of the truly nearest and costs more.
+    Each point gets ``k`` neighbours, or all others if there are fewer. A greater ``overlap``, half
+    the most cells that a point ever lies in, finds more of the truly nearest and costs more.
     ``points`` is read twice, so materialize it if it is costly.
     """
     if cell_size <= 3 * max(overlap, k + 1):
@@ -55,39 +58,54 @@ def _surplus_copies(points: DataFrame, searched: DataFrame, k: int) -> DataFrame
     return surplus.select("id", F.explode("peers").alias("neighbour"), F.lit(0.0).alias("distance"))
 
 
-def _search(points: DataFrame, k: int, overlap: int, cell_size: int) -> DataFrame:
-    members = points.withColumns({"cell": F.lit(0).cast("bigint"), "seeks": F.lit(True)})
-    settled, limit = [], cell_size
+def carve_cells(points: DataFrame, k: int, overlap: int, cell_size: int) -> DataFrame:
+    """Each point once per ``cell`` that it lies in, with the ``depth`` of that cell.
+
+    A point ``seeks`` in at most ``2 * overlap`` cells, and each cell also has up to ``k + 1`` guests that do not.
+    """
+    members = points.withColumns({"cell": F.lit(0).cast("bigint"), "seeks": F.lit(True), "depth": F.lit(0)})
+    settled, limit, copies = [], cell_size, overlap
     while True:
-        crowded = materialize(members.groupBy("cell").agg(F.count("*").alias("size")).where(F.col("size") > limit))
+        sizes = members.groupBy("cell").agg(F.count_if("seeks").alias("size"))
+        crowded = materialize(sizes.where(F.col("size") > limit))
         n_crowded = crowded.count()
         if not n_crowded:
-            break
+            return union_all([*settled, members])
         crowded = broadcast_if_small(crowded, n_crowded)
         settled.append(members.join(crowded, "cell", "left_anti"))
-        members = materialize(_carve(members, crowded, k, overlap, limit))
-        limit = cell_size * _RECARVE_FACTOR
-    cells = union_all([*settled, members]).groupBy("cell")
+        moves = _carve(members.where("seeks").join(crowded, "cell"), k, overlap, copies, limit)
+        members = materialize(moves.join(points.hint("merge"), "id").withColumn("depth", F.lit(len(settled))))
+        limit, copies = cell_size * _RECARVE_FACTOR, 2 if len(settled) == 1 else 1
+
+
+def _search(points: DataFrame, k: int, overlap: int, cell_size: int) -> DataFrame:
+    cells = carve_cells(points, k, overlap, cell_size).groupBy("cell")
     return cells.applyInArrow(lambda cell: _search_cell(cell, k), "id string, neighbour string, distance double")
 
 
-def _carve(members: DataFrame, crowded: DataFrame, k: int, overlap: int, cell_size: int) -> DataFrame:
-    """Move the members of crowded cells into sub-cells, chunk by chunk, each chunk with a copy of the pivots."""
-    # Sub-cells aim at a third of the limit, so that few need carving again.
-    wanted = F.greatest(F.ceil(3 * overlap * F.col("size") / cell_size), F.lit(k + 1))
-    rows = members.join(crowded, "cell").withColumns(
+def _carve(members: DataFrame, k: int, overlap: int, copies: int, cell_size: int) -> DataFrame:
+    """The sub-cells for the members of crowded cells: for each point the best, ``copies`` per cell that it leaves.
+
+    Pivots are weighed chunk by chunk, each chunk with a copy of its cell's pivots.
+    """
+    # Sub-cells aim at half of the limit, so that few need carving again.
+    wanted = F.greatest(F.ceil(2 * copies * F.col("size") / cell_size), F.lit(k + 1))
+    rows = members.withColumns(
         {"n_pivots": F.least(wanted, F.lit(_MAX_PIVOTS)), "n_chunks": F.ceil(F.col("size") / _POINTS_PER_CHUNK)}
     )
-    chunks = rows.select("cell", "id", "vector", "seeks", F.pmod(F.xxhash64("id"), "n_chunks").alias("chunk"))
-    moved = (
+    chunks = rows.select("cell", "id", "vector", F.pmod(F.xxhash64("id"), "n_chunks").alias("chunk"))
+    options = (
         chunks.groupBy("cell", "chunk")
         .cogroup(_pivots_per_chunk(rows).groupBy("cell", "chunk"))
         .applyInArrow(
-            lambda chunk, drawn: _assign(chunk, drawn, k, overlap),
-            "cell bigint, id string, vector array<double>, seeks boolean, pivot int",
+            lambda chunk, drawn: _options(chunk, drawn, k, overlap),
+            "cell bigint, id string, seeks boolean, pivot bigint, choice bigint, distance double",
         )
     )
-    return moved.withColumn("cell", F.xxhash64("cell", "pivot")).drop("pivot")
+    sub_cell, point = F.xxhash64("cell", "pivot"), Window.partitionBy("id", "seeks")
+    place = F.row_number().over(point.orderBy("distance", F.xxhash64("id", sub_cell)))
+    chosen = options.withColumn("chosen", place <= copies * F.count_if(F.col("choice") == 0).over(point))
+    return chosen.where(F.col("chosen") | ~F.col("seeks")).select("id", "seeks", sub_cell.alias("cell"))
 
 
 def _pivots_per_chunk(rows: DataFrame) -> DataFrame:
@@ -100,23 +118,29 @@ def _pivots_per_chunk(rows: DataFrame) -> DataFrame:
     return pivots.select("cell", "id", "vector", F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1)).alias("chunk"))
 
 
-def _assign(chunk: pa.Table, pivots: pa.Table, k: int, overlap: int) -> pa.Table:
-    """Each point of a chunk once for each of its nearest pivots.
+def _options(chunk: pa.Table, pivots: pa.Table, k: int, overlap: int) -> pa.Table:
+    """Each point of a chunk once for each of its nearest pivots, with its distance from it.
 
     A sub-cell may draw hardly any points. The first chunk therefore lends each one its ``k + 1``
     nearest pivots as candidates that seek nothing themselves, so no point comes away short.
     """
     chunk, pivots = chunk.sort_by("id"), pivots.sort_by("id")
     centres = _matrix(pivots)
+    vectors = _matrix(chunk) if chunk.num_rows else centres[:0]
     # Among few pivots, close points agree on one of their nearest without so much overlap.
-    overlap = min(overlap, int(np.log2(len(centres))))
-    chosen = _nearest(_matrix(chunk), centres, overlap, spread_ties=True) if chunk.num_rows else np.empty((0, 0), int)
+    chosen = _nearest(vectors, centres, min(overlap, int(np.log2(len(centres)))), spread_ties=True)
     lent = _nearest(centres, centres, k + 1 if pivots["chunk"][0].as_py() == 0 else 0)
+    distances = np.array([np.linalg.norm(vectors - centres[choice], axis=1) for choice in chosen.T]).T
+
+    def described(rows: pa.Table, seeks: bool, pivot: np.ndarray, choice: np.ndarray, distance: np.ndarray) -> pa.Table:
+        figures = {"seeks": pa.repeat(seeks, len(rows)), "pivot": pivot, "choice": choice, "distance": distance}
+        return pa.table({"cell": rows["cell"], "id": rows["id"]} | figures)
 
-    members = chunk.drop_columns("chunk").take(_row_numbers(chosen))
-    guests = pivots.drop_columns("chunk").take(lent.ravel()).append_column("seeks", pa.repeat(False, lent.size))
-    joined = pa.concat_tables([members, guests], promote_options="default")
-    return joined.append_column("pivot", pa.array(np.concatenate([chosen.ravel(), _row_numbers(lent)]), pa.int32()))
+    choices = np.tile(np.arange(chosen.shape[1]), len(chosen))
+    choosers = chunk.drop_columns("vector").take(_row_numbers(chosen))
+    members = described(choosers, True, chosen.ravel(), choices, distances.ravel())
+    guests = described(pivots.take(lent.ravel()), False, _row_numbers(lent), lent.ravel(), np.zeros(lent.size))
+    return pa.concat_tables([members, guests])
 
 
 def _search_cell(cell: pa.Table, k: int) -> pa.Table:

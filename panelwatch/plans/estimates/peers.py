@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelwatch.catalog import SCORES
 from panelwatch.functions.numbers import clamp
-from panelwatch.operators.neighbours import nearest_neighbours
+from panelwatch.operators.neighbours import CELL_SIZE, nearest_neighbours
 from panelwatch.operators.series import with_returns
 from panelwatch.runtime import materialize
 from panelwatch.sources.history import History
@@ -16,18 +16,25 @@ from panelwatch.sources.history import History
 _LARGEST_MOVE = 0.2
 
 
-def approx_similar_stocks(spark: SparkSession, data_dir: str, peers: int = 5, overlap: int = 4) -> DataFrame:
+def approx_similar_stocks(
+    spark: SparkSession, data_dir: str, peers: int = 5, overlap: int = 6, cell_size: int = CELL_SIZE
+) -> DataFrame:
     """Each stock's nearest peers by its eleven scores on the newest snapshot, with exact distances."""
     history = History(spark, data_dir)
     scored = history.values(*SCORES, dates=history.calendar.newest(1).dates).dropna(subset=list(SCORES))
     points = materialize(scored.select(F.col("code").alias("id"), F.array(*SCORES).alias("vector")))
-    return nearest_neighbours(points, peers, overlap).select(
+    return nearest_neighbours(points, peers, overlap, cell_size).select(
         F.col("id").alias("code"), "place", F.col("neighbour").alias("peer_code"), "distance"
     )
 
 
 def approx_comoving_stocks(
-    spark: SparkSession, data_dir: str, min_returns: int = 26, min_similarity: float = 0.8, overlap: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    min_returns: int = 26,
+    min_similarity: float = 0.8,
+    overlap: int = 8,
+    cell_size: int = CELL_SIZE,
 ) -> DataFrame:
     """For each stock with enough returns, the other stock whose centred returns have the greatest cosine.
 
@@ -57,7 +64,7 @@ def approx_comoving_stocks(
 
     similarity = 1 - F.col("distance") ** 2 / 2
     partners = (
-        nearest_neighbours(stocks.dropna().withColumnRenamed("code", "id"), 1, overlap)
+        nearest_neighbours(stocks.dropna().withColumnRenamed("code", "id"), 1, overlap, cell_size)
         .where(similarity >= min_similarity)
         .select(F.col("id").alias("code"), F.col("neighbour").alias("partner_code"), similarity.alias("similarity"))
     )

@@ -15,6 +15,13 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["whole", "carved"])
+def search_options(request, monkeypatch):
+    """With so few pivots and such small cells, even the sample is carved at two levels."""
+    monkeypatch.setattr("panelwatch.operators.neighbours._MAX_PIVOTS", 32)
+    return {"cell_size": 30} if request.param == "carved" else {}
+
+
 def test_quantiles_are_occurring_values_near_their_rank(spark, folder):
     query = "SELECT metric, unnest([target_date[:6], 'all']) AS period, value FROM cells"
     cells = ask(query, folder).to_pandas().dropna()
@@ -80,13 +87,14 @@ def test_frequent_unreadable_texts_stand_out_from_a_long_tail(spark, data_dir):
     ]
 
 
-def test_peers_are_nearly_always_the_nearest(spark, folder):
+def test_peers_are_nearly_always_the_nearest(spark, folder, search_options):
     newest = ask("FROM numbers WHERE ordinal = (FROM newest)", folder).to_pandas()
     stocks = newest.set_index("code")[list(SCORES)].dropna()
     scores = stocks.to_numpy()
     distances = np.array([np.linalg.norm(scores - row, axis=1) for row in scores])
 
-    found = estimates.approx_similar_stocks(spark, folder).toPandas().sort_values(["code", "distance", "peer_code"])
+    found = estimates.approx_similar_stocks(spark, folder, **search_options).toPandas()
+    found = found.sort_values(["code", "distance", "peer_code"])
     own, peer = stocks.index.get_indexer(found.code), stocks.index.get_indexer(found.peer_code)
     assert found.place.tolist() == [1, 2, 3, 4, 5] * len(stocks)
     assert (own != peer).all() and not found.duplicated(["code", "peer_code"]).any()
@@ -94,14 +102,14 @@ def test_peers_are_nearly_always_the_nearest(spark, folder):
     assert (found.distance <= np.sort(distances)[own, 5] + 1e-9).mean() >= 0.9
 
 
-def test_comoving_partners_are_nearly_always_the_best(spark, folder):
+def test_comoving_partners_are_nearly_always_the_best(spark, folder, search_options):
     moves = ask("FROM price_returns", folder).to_pandas().pivot(index="code", columns="ordinal", values="price_return")
     moves = moves[moves.count(axis=1) >= 26].clip(-0.2, 0.2)
     centred = moves.sub(moves.mean(axis=1), axis=0)
     unit = centred.div(np.sqrt((centred**2).sum(axis=1)), axis=0).fillna(0).to_numpy()
     cosines = unit @ unit.T - 2 * np.eye(len(unit))
 
-    found = estimates.approx_comoving_stocks(spark, folder).toPandas().sort_values("code")
+    found = estimates.approx_comoving_stocks(spark, folder, **search_options).toPandas().sort_values("code")
     assert found.code.tolist() == moves.index.tolist() and found.n_returns.tolist() == moves.count(axis=1).tolist()
     paired = found.dropna()
     exact = cosines[moves.index.get_indexer(paired.code), moves.index.get_indexer(paired.partner_code)]
