@@ -35,16 +35,21 @@ def backfill_archive_files(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def import_sqlite_files(
-    spark: SparkSession, paths: Sequence[str], out_dir: str | None = None, id_column: str = "row_id"
+    spark: SparkSession,
+    paths: Sequence[str],
+    out_dir: str | None = None,
+    id_column: str = "row_id",
+    mount_dir: str | None = None,
 ) -> DataFrame:
     """Copy the four history tables out of SQLite files without loss, making ``out_dir`` a data folder.
 
     Nothing is written unless every file has every table and column, and the job fails if a stored
     table's row count differs from SQLite's. Pass ``rowid`` as ``id_column`` for tables without ids.
-    Returns the stored rows of all tables as one frame.
+    Files in HDFS or an object store are first copied to ``mount_dir``, a folder that every executor has
+    mounted, by default the shared one. Returns the stored rows of all tables as one frame.
     """
     out_dir = out_dir or new_folder(spark, "imported_history")
-    source = open_sqlite(spark, paths, TABLES, id_column)
+    source = open_sqlite(spark, paths, TABLES, id_column, mount_dir=mount_dir)
 
     def copy(table: Table) -> DataFrame:
         # Not by date: a folder name cannot keep a null date apart from an empty one.

@@ -35,10 +35,15 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def same_path(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two spellings name the same place."""
-    located = (locate(spark, path) for path in (first, second))
-    return len({system.makeQualified(location).toString() for system, location in located}) == 1
+    return qualified(spark, first) == qualified(spark, second)
 
 
 def require(spark: SparkSession, path: str, what: str) -> str:

@@ -1,14 +1,18 @@
 """Snapshot tables held in SQLite files, read in parallel and without changing the files.
 
 Files on a path that every executor has mounted are read in place, in ranges of rows, so one large
-file is spread over many tasks. SQLite cannot open a file in an object store; such a file is read
-through Spark and opened in memory, which limits it to 2 GB.
+file is spread over many tasks. SQLite cannot open a file in HDFS or an object store; tasks first copy
+such a file, block by block, to a mounted folder. No file is ever held in memory.
 """
 
 from __future__ import annotations
 
+import math
+import os
+import re
 import sqlite3
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
@@ -18,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwatch.catalog import Table
-from panelwatch.runtime import materialize, ship_with_tasks
-from panelwatch.sources.files import is_mounted
+from panelwatch.runtime import materialize, new_folder, ship_with_tasks
+from panelwatch.sources.files import is_mounted, qualified
 
 ship_with_tasks(__name__)
 
 ROWS_PER_RANGE = 500_000
 _ROWS_PER_BATCH = 20_000
+_COPY_BLOCK_BYTES = 1 << 16
 _RANGES = "uri string, table_name string, first_rowid bigint, n_rows bigint, fault string"
 
 
@@ -32,7 +37,6 @@ _RANGES = "uri string, table_name string, first_rowid bigint, n_rows bigint, fau
 class SqliteFiles:
     """Checked database files. ``row_counts`` holds each table's rows as SQLite itself counts them."""
 
-    files: DataFrame
     ranges: DataFrame
     row_counts: dict[str, int]
     range_counts: dict[str, int]
@@ -40,11 +44,8 @@ class SqliteFiles:
 
     def read(self, table: Table) -> DataFrame:
         """All rows of a table from all files. Cells come as text; null stays null."""
-        if "content" in self.files.columns:
-            pieces = self.files.withColumns({"first_rowid": F.lit(-(1 << 63)), "n_rows": F.lit(-1)})
-        else:
-            ranges = self.ranges.where(F.col("table_name") == table.name)
-            pieces = ranges.repartitionByRange(self.range_counts[table.name] or 1, "uri", "first_rowid")
+        ranges = self.ranges.where(F.col("table_name") == table.name)
+        pieces = ranges.repartitionByRange(self.range_counts[table.name] or 1, "uri", "first_rowid")
         reader = partial(_read_ranges, table=table.name, columns=_columns(table, self.id_column))
         return pieces.mapInArrow(reader, table.schema)
 
@@ -55,15 +56,16 @@ def open_sqlite(
     tables: Sequence[Table],
     id_column: str = "row_id",
     rows_per_range: int = ROWS_PER_RANGE,
+    mount_dir: str | None = None,
 ) -> SqliteFiles:
     """Check that every file has all ``tables`` with their columns, and divide the rows among tasks.
 
     ``paths`` are files, folders or patterns. ``id_column`` becomes ``row_id``; pass ``rowid`` for
-    tables without an id of their own. Raises ``ValueError`` that names a faulty file.
+    tables without an id of their own. Files that are not mounted are copied into ``mount_dir``, by
+    default the shared folder. Raises ``ValueError`` that names a faulty file.
     """
-    mounted = all(is_mounted(spark, path) for path in paths)
-    listed = spark.read.format("binaryFile").load(list(paths))
-    files = listed.select(F.col("_metadata.file_path").alias("uri"), *([] if mounted else ["content"]))
+    mounted = [path if is_mounted(spark, path) else _mounted_copy(spark, path, mount_dir) for path in paths]
+    files = spark.read.format("binaryFile").load(mounted).select(F.col("_metadata.file_path").alias("uri"))
     wanted = {table.name: _columns(table, id_column) for table in tables}
     ranges = materialize(files.mapInArrow(partial(_plan_ranges, wanted=wanted, size=rows_per_range), _RANGES))
 
@@ -74,19 +76,47 @@ def open_sqlite(
         raise ValueError("; ".join(faults))
     row_counts = {name: n_rows for name, n_rows, _, _ in totals}
     range_counts = {name: n_ranges for name, _, n_ranges, _ in totals}
-    return SqliteFiles(files, ranges, row_counts, range_counts, id_column)
+    return SqliteFiles(ranges, row_counts, range_counts, id_column)
 
 
 def _columns(table: Table, id_column: str) -> list[str]:
     return [id_column, "target_date", "code", *table.fields]
 
 
+def _mounted_copy(spark: SparkSession, path: str, mount_dir: str | None) -> str:
+    """Copy the files at ``path`` into a new folder. DataFrames read binary files only whole, hence the RDD."""
+    folder = f"{mount_dir}/databases-{uuid.uuid4().hex}" if mount_dir else new_folder(spark, "databases")
+    if not is_mounted(spark, folder):
+        raise ValueError(f"SQLite cannot open {path}; pass as mount_dir a folder that every executor has mounted")
+    target = qualified(spark, folder).removeprefix("file:")
+    copies = []
+    for number, (uri, size) in enumerate(spark.read.format("binaryFile").load(path).select("path", "length").collect()):
+        blocks = spark.sparkContext.newAPIHadoopFile(
+            re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", uri).replace(",", r"{\,}"),
+            "org.apache.hadoop.mapreduce.lib.input.FixedLengthInputFormat",
+            "org.apache.hadoop.io.LongWritable",
+            "org.apache.hadoop.io.BytesWritable",
+            conf={"fixedlengthinputformat.record.length": str(math.gcd(size, _COPY_BLOCK_BYTES))},
+        )
+        copies.append(blocks.mapPartitions(partial(_write_blocks, f"{target}/{number}-{os.path.basename(uri)}")))
+    if not copies:
+        raise FileNotFoundError(f"no database files at {path}")
+    spark.sparkContext.union(copies).count()
+    return folder
+
+
+def _write_blocks(file: str, blocks: Iterable[tuple[int, bytes]]) -> list[str]:
+    """Each block goes to its own offset, so tasks may write side by side, and again if they are retried."""
+    os.makedirs(os.path.dirname(file), exist_ok=True)
+    with open(os.open(file, os.O_WRONLY | os.O_CREAT, 0o644), "wb") as copy:
+        for offset, block in blocks:
+            copy.seek(offset)
+            copy.write(block)
+    return [file]
+
+
 def _connect(file: dict) -> sqlite3.Connection:
-    if "content" not in file:
-        return sqlite3.connect(f"{file['uri']}?mode=ro", uri=True)
-    database = sqlite3.connect(":memory:")
-    database.deserialize(file["content"])
-    return database
+    return sqlite3.connect(f"{file['uri']}?mode=ro", uri=True)
 
 
 def _select(table: str, columns: Sequence[str]) -> str:
