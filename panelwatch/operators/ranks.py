@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelwatch.operators.series import earlier, throughout
 from panelwatch.runtime import materialize
 
+SLICE_BITS = 15
+
 
 def count_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """How often (``n``) each non-null value occurs in its group. Ties collapse before the shuffle."""
@@ -27,7 +29,7 @@ def running_totals(
     group: Sequence[str],
     order: Sequence[str],
     counts: Sequence[str] = ("n",),
-    slice_bits: int = 15,
+    slice_bits: int = SLICE_BITS,
 ) -> DataFrame:
     """Add each count's sum over the group's earlier rows, ``<count>_before``, and over all, ``<count>_total``.
 
@@ -35,42 +37,61 @@ def running_totals(
     partitions end differs from run to run, so the sliced rows are written down before they are both
     counted and ranked.
     """
+    sliced, offsets = _slices(rows, group, order, counts, slice_bits)
+    return _ranked(sliced.join(offsets.hint("merge"), ["slice", *group]), group, order, counts).select(
+        *rows.columns, *(f"{name}_{suffix}" for suffix in ("before", "total") for name in counts)
+    )
+
+
+def _slices(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], counts: Sequence[str], slice_bits: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``slice``, and per slice and group each count's ``_size``, ``_offset`` and ``_total``."""
     slice_number = F.shiftright(F.monotonically_increasing_id(), slice_bits)
     sliced = materialize(rows.orderBy(*group, *order).withColumn("slice", slice_number))
-    keys = ["slice", *group]
-    slices = Window.partitionBy(*group).orderBy("slice")
-
-    def summed(window: WindowSpec, suffix: str) -> list[Column]:
-        return [F.sum(name).over(window).alias(f"{name}_{suffix}") for name in counts]
-
-    sizes = sliced.groupBy(*keys).agg(*map(F.sum, counts)).toDF(*keys, *counts)
-    offsets = sizes.select(*keys, *summed(earlier(slices), "offset"), *summed(throughout(slices), "total"))
-    ranked = sliced.select("*", *summed(earlier(Window.partitionBy(*keys).orderBy(*order)), "within"))
-    return ranked.join(offsets.hint("merge"), keys).selectExpr(
-        *rows.columns,
-        *(f"coalesce({name}_offset, 0) + coalesce({name}_within, 0) AS {name}_before" for name in counts),
-        *(f"{name}_total" for name in counts),
+    in_order = Window.partitionBy(*group).orderBy("slice")
+    sizes = sliced.groupBy("slice", *group).agg(*(F.sum(name).alias(f"{name}_size") for name in counts))
+    windows = {"offset": earlier(in_order), "total": throughout(in_order)}
+    sums = {f"{name}_{kind}": F.sum(f"{name}_size").over(windows[kind]) for kind in windows for name in counts}
+    return sliced, sizes.withColumns(sums).fillna(0, [f"{name}_offset" for name in counts])
+
+
+def _ranked(placed: DataFrame, group: Sequence[str], order: Sequence[str], counts: Sequence[str]) -> DataFrame:
+    within = earlier(Window.partitionBy("slice", *group).orderBy(*order))
+    return placed.withColumns(
+        {f"{name}_before": F.col(f"{name}_offset") + F.coalesce(F.sum(name).over(within), F.lit(0)) for name in counts}
     )
 
 
-def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, points: Mapping[str, float]) -> DataFrame:
-    """Per group ``n_values``, ``mean_value`` and one linearly interpolated quantile per named point."""
+def exact_quantiles(
+    rows: DataFrame, group: Sequence[str], value: str, points: Mapping[str, float], slice_bits: int = SLICE_BITS
+) -> DataFrame:
+    """Per group ``n_values``, ``mean_value`` and one linearly interpolated quantile per named point.
+
+    Only the slices that hold one of the wanted positions are ranked.
+    """
+    n_values, offset = F.col("n_total"), F.col("n_offset")
 
     def value_at(position: Column) -> Column:
         holds = (F.col("n_before") <= position) & (position < F.col("n_before") + F.col("n"))
         return F.max(F.when(holds, F.col(value)))
 
     def quantile(point: float) -> Column:
-        position = (F.col("n_total") - 1) * point
-        lower, upper, weight = value_at(F.floor(position)), value_at(F.ceil(position)), (F.sum("n") - 1) * point % 1
+        position = (n_values - 1) * point
+        lower, upper, weight = value_at(F.floor(position)), value_at(F.ceil(position)), F.max(position) % 1
         return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
 
+    counted = count_values(rows, group, value).withColumn("sum", F.col(value) * F.col("n"))
+    sliced, offsets = _slices(counted, group, [value], ("n", "sum"), slice_bits)
+    places = F.array(*((n_values - 1) * point - offset for point in points.values()))
+    is_wanted = F.exists(places, lambda place: place.between(-1, F.col("n_size")))
+    wanted = sliced.join(offsets.where(is_wanted), ["slice", *group])
     return (
-        running_totals(count_values(rows, group, value), group, [value])
+        _ranked(wanted, group, [value], ["n"])
         .groupBy(*group)
         .agg(
-            F.sum("n").alias("n_values"),
-            (F.sum(F.col(value) * F.col("n")) / F.sum("n")).alias("mean_value"),
+            F.max(n_values).alias("n_values"),
+            F.max(F.col("sum_total") / n_values).alias("mean_value"),
             *(quantile(point).alias(name) for name, point in points.items()),
         )
     )

@@ -12,8 +12,9 @@ from support import tuples
 from panelwatch.operators.calendar import Calendar, DateSpan
 from panelwatch.operators.components import connected_components
 from panelwatch.operators.moments import grouped_moments, pairwise_correlations
-from panelwatch.operators.neighbours import nearest_neighbours
+from panelwatch.operators.neighbours import carve_cells, nearest_neighbours
 from panelwatch.operators.panel import merge_sources
+from panelwatch.operators.ranges import join_within
 from panelwatch.operators.ranks import count_values, exact_quantiles, running_totals
 from panelwatch.operators.rows import current_rows
 from panelwatch.operators.skew import look_up, merge_repeated_rows, shard_heavy_keys
@@ -116,9 +117,11 @@ class TestRanks:
             for x in numbers
         }
 
-    def test_quantiles_interpolate_linearly(self, rows, groups):
+    @pytest.mark.parametrize("slice_bits", [1, 15])
+    def test_quantiles_interpolate_linearly(self, rows, groups, slice_bits):
         points = {"low": 0.0, "tenth": 0.1, "half": 0.5, "q3": 0.75, "high": 1.0}
-        found = {row.g: [row[name] for name in points] for row in exact_quantiles(rows, ["g"], "x", points).collect()}
+        quantiles = exact_quantiles(rows, ["g"], "x", points, slice_bits).collect()
+        found = {row.g: [row[name] for name in points] for row in quantiles}
         assert found == {name: pytest.approx(np.quantile(x, list(points.values()))) for name, x in groups.items()}
 
     def test_positions_run_through_a_tie_that_spans_slices(self, spark):
@@ -129,6 +132,24 @@ class TestRanks:
         assert tuples(numbered, "g x code n_before n_total") == expected
 
 
+class TestJoinWithin:
+    def test_pairs_and_lonely_rows_equal_brute_force(self, spark):
+        draw = random.Random(9)
+        left, right = ([(draw.choice("aaab" + own), n, draw.randrange(60) ** 2) for n in range(400)] for own in "cd")
+        frames = (small_frame(spark, rows, f"k string, {n} int, at_{n} long") for rows, n in zip((left, right), "xy"))
+        expected = [
+            (x, y)
+            for key, x, at in left
+            for y in [y for other, y, when in right if other == key and abs(at - when) <= 99] or [None]
+        ]
+        assert tuples(join_within(*frames, ["k"], F.col("at_x"), F.col("at_y"), 99), "x y") == expected
+
+    def test_a_hot_key_costs_only_its_matches(self, spark):
+        left, right = (spark.range(100_000).select(F.lit("hot").alias("k"), F.col("id").alias(name)) for name in "xy")
+        joined = join_within(left, right, ["k"], -F.col("x"), F.col("y") + 10**9, 10**9)
+        assert tuples(joined.groupBy("y").count()) == [(None, 99_999), (0, 1)]
+
+
 def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(2).sample(range(300), 300)
     hub = [(999, n) for n in range(500, 700)]
@@ -151,6 +172,15 @@ class TestMoments:
             assert n == len(both)
             assert correlation == (None if b == "flat" else pytest.approx(both[a].corr(both[b]), abs=1e-7))
 
+    def test_an_absurd_value_reaches_only_the_pairs_of_its_row(self, spark):
+        values = [(1.0, 2.0, 5.0), (2.0, 4.0, 5.0), (3.0, 6.0, 5.0), (1e200, None, 1.0)]
+        found = pairwise_correlations(small_frame(spark, values, "a double, b double, c double").coalesce(1), "abc")
+        assert tuples(found, "metric_a metric_b n_pairs correlation") == [
+            ("a", "b", 3, pytest.approx(1)),
+            ("a", "c", 4, pytest.approx(-1)),
+            ("b", "c", 3, None),
+        ]
+
     def test_added_moments_fit_the_line_of_all_their_rows(self, spark):
         values = [(n % 3, float(n), float(n * n % 7), 4 + 2.0 * n - 3 * (n * n % 7)) for n in range(30)]
         parts = grouped_moments(small_frame(spark, values, "g int, a double, b double, y double"), F.col("g"), "aby")
@@ -198,6 +228,14 @@ class TestNeighbours:
         planted = found[found.id < 300]
         assert (planted.neighbour == planted.id + 300).mean() >= 0.95
 
+    def test_copies_do_not_grow_with_the_levels(self, spark, monkeypatch):
+        monkeypatch.setattr("panelwatch.operators.neighbours._MAX_PIVOTS", 8)
+        rows = [(str(n), vector.tolist()) for n, vector in enumerate(np.random.default_rng(6).normal(size=(5_000, 8)))]
+        cells = carve_cells(small_frame(spark, rows, "id string, vector array<double>"), 1, 3, 10).toPandas()
+        seekers = cells[cells.seeks]
+        assert cells.depth.max() >= 3 and seekers.groupby("cell").size().max() <= 80
+        assert seekers.id.nunique() == 5_000 and seekers.groupby("id").size().max() == 6
+
     @pytest.mark.parametrize("vectors", [np.eye(300), np.arange(900.0).reshape(300, 3) * 1e-200], ids=["tied", "tiny"])
     def test_carving_ends_where_distances_hardly_differ(self, spark, vectors):
         self.search(spark, vectors, 2, overlap=2, cell_size=128)
