@@ -8,24 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwatch.functions.highlights import change_color, change_direction
-from panelwatch.functions.numbers import cell_value, display_number
+from panelwatch.functions.numbers import display_number
 from panelwatch.functions.text import null_if_empty
 from panelwatch.operators.panel import melt
 from panelwatch.operators.series import on_previous_snapshot
 
 
-def with_previous(panel: DataFrame, metrics: Sequence[str], same: Sequence[str] = ()) -> DataFrame:
+def with_previous(
+    panel: DataFrame, metrics: Sequence[str], same: Sequence[str] = (), by_date: bool = False
+) -> DataFrame:
     """One row per panel row and metric that has a ``value`` and a ``prev_value`` on the previous snapshot.
 
     Missed snapshots are never bridged. Two rows are compared only if they agree in the ``same``
     columns, nulls being equal. Whole rows are paired before they are split into cells, so only
-    panel rows are shuffled and sorted.
+    panel rows are shuffled and sorted; with ``by_date`` they are also gathered by date, for storing.
     """
     keep = [name for name in panel.columns if name not in metrics]
     before = on_previous_snapshot("now")
     if same:
         before = F.when(on_previous_snapshot(F.struct(*same)) == F.struct(*same), before)
     paired = panel.select(*keep, F.array(*metrics).alias("now")).withColumn("before", before)
+    if by_date:
+        paired = paired.hint("rebalance", "target_date").sortWithinPartitions("target_date")
     cells = melt(paired, keep, metrics, prev_value=F.col("before"), value=F.col("now"))
     return cells.where(F.col("value").isNotNull() & F.col("prev_value").isNotNull())
 
@@ -36,22 +40,15 @@ def flag_changes(paired: DataFrame, value: str = "value", previous: str = "prev_
     return flagged.withColumn("color", change_color(F.col("direction")))
 
 
-def panel_changes(panel: DataFrame, metrics: Sequence[str]) -> DataFrame:
+def panel_changes(panel: DataFrame, metrics: Sequence[str], by_date: bool = False) -> DataFrame:
     """The cells that a report would highlight. A report compares only rows of equal name and sector."""
-    changed = with_previous(panel, metrics, same=("name", "sector")).where(F.col("value") != F.col("prev_value"))
+    changed = with_previous(panel, metrics, ("name", "sector"), by_date).where(F.col("value") != F.col("prev_value"))
     return flag_changes(
         changed.select("code", "name", "sector", "metric", "target_date", "prev_date", "value", "prev_value")
     )
 
 
 def highlight_cells(cells: DataFrame) -> DataFrame:
-    """Turn ``raw``, ``prev_raw`` and ``percent`` into values, a direction, a colour and a ``display`` text."""
-    raw, percent = F.col("raw"), F.col("percent")
-    valued = cells.withColumns(
-        {
-            "raw": null_if_empty(raw),
-            "value": cell_value(raw, percent),
-            "prev_value": cell_value(F.col("prev_raw"), percent),
-        }
-    ).drop("prev_raw", "percent")
-    return flag_changes(valued).withColumn("display", F.coalesce(display_number(F.col("value")), "raw"))
+    """Give cells of ``raw`` text, ``value`` and ``prev_value`` a direction, a colour and a ``display`` text."""
+    flagged = flag_changes(cells.withColumn("raw", null_if_empty(F.col("raw"))))
+    return flagged.withColumn("display", F.coalesce(display_number(F.col("value")), "raw"))

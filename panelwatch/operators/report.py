@@ -12,9 +12,6 @@ from panelwatch.catalog import HEADINGS, IDENTITY, LINKS, METRIC_NAMES, METRICS,
 from panelwatch.operators.calendar import filter_dates
 from panelwatch.operators.series import throughout
 
-# Spark's CSV reader stops at this many columns.
-MAX_REPORT_COLUMNS = 20_480
-
 
 def build_report(
     panel: DataFrame,
@@ -47,7 +44,7 @@ def pivot_snapshots(
     identity: Sequence[str],
     metrics: Sequence[str],
     suffixes: Mapping[str, str],
-    max_columns: int = MAX_REPORT_COLUMNS,
+    max_columns: int | None = None,
 ) -> DataFrame:
     """One row per identity, with a column ``<metric>_<suffix>`` for each date in ``suffixes``.
 
@@ -55,7 +52,7 @@ def pivot_snapshots(
     than have one picked at random. There is one aggregate per date, not one per cell.
     """
     width = len(identity) + len(metrics) * len(suffixes)
-    if width > max_columns:
+    if max_columns and width > max_columns:
         raise ValueError(f"{len(suffixes)} dates need {width} columns, more than the limit of {max_columns}")
     date, chosen = F.col("target_date"), filter_dates(panel, suffixes)
     grouped = chosen.groupBy(*identity).agg(

@@ -15,12 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelwatch.catalog import HEADINGS, IDENTITY, METRICS, PERCENT_METRICS, Metric
-from panelwatch.functions.numbers import percent_to_fraction
+from panelwatch.catalog import HEADINGS, IDENTITY, METRICS, Metric
+from panelwatch.functions.numbers import cell_value, percent_to_fraction
 from panelwatch.functions.text import null_if_empty
 from panelwatch.operators.changes import highlight_cells
 from panelwatch.operators.rows import where_computed
 from panelwatch.operators.skew import MAX_SHARDS
+from panelwatch.runtime import materialize
 
 # Every compared pair of columns has one rule for rises and one for falls.
 RULES_PER_PAIR = 2
@@ -35,11 +36,8 @@ _LAYOUT = (
 
 def detect_changes(report: DataFrame, catalog: Sequence[Metric] = METRICS, changes_only: bool = False) -> DataFrame:
     """The metric cells of a published report with value, direction and colour: all, or those that rose or fell."""
-    cells = unpivot_report(report, catalog)
-    if not changes_only:
-        return highlight_cells(cells)
-    rewritten = cells.where(F.col("raw") != F.col("prev_raw"))
-    return where_computed(highlight_cells(rewritten), F.col("direction").isNotNull())
+    cells = unpivot_report(report, catalog).drop("percent")
+    return highlight_cells(where_computed(cells, F.col("value") != F.col("prev_value")) if changes_only else cells)
 
 
 def unpivot_report(report: DataFrame, catalog: Sequence[Metric] = METRICS) -> DataFrame:
@@ -104,48 +102,55 @@ def rule_count(layout: Column) -> Column:
     return F.size(F.filter(layout, lambda entry: entry.prev_col_no.isNotNull())) * RULES_PER_PAIR
 
 
-def sheet_cells(sheets: DataFrame, catalog: Sequence[Metric] = METRICS) -> DataFrame:
-    """One row per data row and metric column of its sheet, with the row's ``code``."""
-    rows = _with_headers(sheets.where(F.col("row_no") > 1), sheet_headers(sheets, catalog), "inner")
+def with_layouts(sheets: DataFrame, catalog: Sequence[Metric] = METRICS) -> tuple[DataFrame, DataFrame]:
+    """The rows with their sheet's ``code_col_no`` and ``layout``, null without a header, and the sheets' blocks.
+
+    Rows meet their header block by block, so that a tall sheet is shared among tasks. Headers grow
+    with the sheets and each layout takes kilobytes, so they are never broadcast. Block numbers wrap
+    around, which bounds the copies of one header. Each header is read once, and the blocks are stored
+    with its layout and their ``n_rows``.
+    """
+    blocked = sheets.withColumn("block", F.floor(F.col("row_no") / _ROWS_PER_BLOCK) % MAX_SHARDS)
+    sizes = blocked.groupBy("sheet_id", "block").agg(F.count("*").alias("n_rows"))
+    blocks = materialize(sizes.join(sheet_headers(sheets, catalog).hint("merge"), "sheet_id", "left"))
+    layouts = blocks.select("sheet_id", "block", "code_col_no", "layout")
+    return blocked.join(layouts.hint("merge"), ["sheet_id", "block"], "left").drop("block"), blocks
+
+
+def sheet_cells(laid_out: DataFrame) -> DataFrame:
+    """For the rows of :func:`with_layouts`: one per data row and metric column, with the row's ``code``."""
     code = null_if_empty(_text_at("code_col_no"))
+    rows = laid_out.where(F.col("row_no") > 1)
     return metric_cells(rows.select("sheet_id", "row_no", "saved_at", code.alias("code"), "cells", "layout"))
 
 
 def metric_cells(rows: DataFrame) -> DataFrame:
-    """Split rows of ``cells`` by their ``layout``, adding ``raw`` and ``prev_raw``, null beyond a row's end."""
+    """Split rows of ``cells`` by their ``layout``, adding ``raw``, ``value`` and ``prev_value``.
+
+    Cells beyond a row's end are null. Most figures stay the same from one date to the next, and such
+    a pair of cells is read only once.
+    """
+    raw, earlier_raw, percent = F.col("raw"), _text_at("prev_col_no"), F.col("percent")
     # Given a bare column, Spark adds a test for empty arrays that computes each layout over and over.
-    cells = rows.select("*", F.inline(F.coalesce("layout", F.array())))
-    paired = cells.withColumns({"raw": _text_at("col_no"), "prev_raw": _text_at("prev_col_no")})
-    return paired.drop("cells", "layout", "prev_col_no")
+    cells = rows.select("*", F.inline(F.coalesce("layout", F.array()))).withColumn("raw", _text_at("col_no"))
+    valued = cells.withColumns({"value": cell_value(raw, percent), "rewritten": F.nullif(earlier_raw, raw)})
+    previous = F.coalesce(cell_value(F.col("rewritten"), percent), F.when(earlier_raw == raw, F.col("value")))
+    return valued.withColumn("prev_value", previous).drop("cells", "layout", "prev_col_no", "rewritten")
 
 
-def normalize_percents(sheets: DataFrame, metrics: Sequence[Metric] = PERCENT_METRICS) -> DataFrame:
-    """The same sheets with fractions in place of the percent text in the columns of ``metrics``."""
-    columns = sheet_headers(sheets, metrics).select("sheet_id", F.col("layout.col_no").alias("percent_columns"))
+def normalize_percents(laid_out: DataFrame) -> DataFrame:
+    """Put fractions in place of the percent text in every column that the rows' layouts name."""
 
     def normalized(cell: Column, position: Column) -> Column:
-        applies = (F.col("row_no") > 1) & cell.contains("%") & F.array_contains("percent_columns", position + 1)
+        applies = (F.col("row_no") > 1) & cell.contains("%") & F.array_contains("layout.col_no", position + 1)
         return F.coalesce(F.when(applies, percent_to_fraction(cell).cast("string")), cell)
 
-    rows = _with_headers(sheets, columns, "left")
-    return rows.withColumn("cells", F.transform("cells", normalized)).select(*sheets.columns)
+    return laid_out.withColumn("cells", F.transform("cells", normalized)).drop("code_col_no", "layout")
 
 
-def headerless_sheets(sheets: DataFrame) -> DataFrame:
+def headerless_sheets(blocks: DataFrame) -> DataFrame:
     """The sheets that cannot be read because they lack row 1, with their ``n_rows``."""
-    counted = sheets.groupBy("sheet_id").agg(F.count("*").alias("n_rows"), F.max(F.col("row_no") == 1).alias("headed"))
-    return counted.where(~F.col("headed")).drop("headed")
-
-
-def _with_headers(rows: DataFrame, headers: DataFrame, how: str) -> DataFrame:
-    """Join rows to their header block by block, so that a tall sheet is shared among tasks.
-
-    Headers grow with the sheets and each layout takes kilobytes, so they are never broadcast. Block
-    numbers wrap around, which bounds the copies of one header.
-    """
-    blocked = rows.withColumn("block", F.floor(F.col("row_no") / _ROWS_PER_BLOCK) % MAX_SHARDS)
-    copies = blocked.select("sheet_id", "block").distinct().join(headers.hint("merge"), "sheet_id")
-    return blocked.join(copies.hint("merge"), ["sheet_id", "block"], how)
+    return blocks.where(F.col("layout").isNull()).groupBy("sheet_id").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def _text_at(col_no: str) -> Column:

@@ -3,6 +3,7 @@
 from panelwatch.plans.reports.publishing import (
     highlight_report,
     latest_weeks_report,
+    publish_report,
     publish_single_day_report,
     range_report,
     report_and_highlight,
@@ -32,6 +33,7 @@ __all__ = [
     "merge_provider_rows",
     "month_end_report",
     "normalize_sheet_percents",
+    "publish_report",
     "publish_single_day_report",
     "range_report",
     "recover_history_from_sheets",

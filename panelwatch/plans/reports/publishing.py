@@ -49,63 +49,96 @@ def latest_weeks_report(spark: SparkSession, data_dir: str, weeks: int = 4) -> D
     return _report(history, history.calendar.newest(weeks).dates, one_row_per_code=True)
 
 
-def publish_single_day_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: str = DEFAULT_DAY, file_format: str = "csv"
+def publish_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    spec: str = DEFAULT_RANGE,
+    file_format: str = "csv",
+    max_columns: int | None = None,
 ) -> DataFrame:
-    """Publish one snapshot's stocks with all providers' metrics, and return the published rows.
+    """Publish the report of a date spec, without highlights, and return the published rows.
 
-    A day that is not a snapshot publishes nothing and keeps the old report; no earlier snapshot
-    stands in for it. The written header has the readers' labels, the returned columns catalog names.
+    A spec that selects no snapshot publishes nothing and keeps the old report. The written header has
+    the readers' labels, the returned columns catalog names. A report wider than ``max_columns`` is
+    refused; by default only CSV has a limit, the 20,480 columns that Spark's reader accepts.
     """
-    span = DateSpan.of(spec)
-    if span.start != span.end:
-        raise ValueError(f"date spec {spec!r} is not a single day; report_and_highlight publishes ranges")
-    out_dir = out_dir or new_folder(spark, "report")
     history = History(spark, data_dir)
-    report = _report(history, [span.start])
-    if not _selected_dates(history, spec):
-        log.warning("%s is not a snapshot; nothing was published", spec)
-        return report.limit(0)
-    write_report(label_report(report), f"{out_dir}/report", file_format)
-    published = read_report(spark, f"{out_dir}/report", file_format)
-    write_summary(spark, out_dir, n_rows=published.count())
-    return sanitize_for_export(published.toDF(*report.columns))
+    out_dir = out_dir or new_folder(spark, "report")
+    return publish_dates(history, _selected_dates(history, spec), out_dir, file_format, max_columns)
+
+
+def publish_single_day_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: str = DEFAULT_DAY, file_format: str = "csv"
+) -> DataFrame:
+    """``publish_report``, by default for one day. No earlier snapshot stands in for a day that is none."""
+    published = publish_report(spark, data_dir, out_dir, spec, file_format)
+    if len(published.columns) > report_width(0):
+        return published
+    return _report(History(spark, data_dir), [DateSpan.of(spec).start]).limit(0)
 
 
 def report_and_highlight(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, spec: str = DEFAULT_RANGE, file_format: str = "csv"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    spec: str = DEFAULT_RANGE,
+    file_format: str = "csv",
+    max_columns: int | None = None,
 ) -> DataFrame:
     """Publish the report of a date spec, read it back, and return every cell with its rise or fall."""
     history = History(spark, data_dir)
     out_dir = out_dir or new_folder(spark, "report")
-    return publish_with_highlights(history, _selected_dates(history, spec), out_dir, file_format)
+    return publish_with_highlights(history, _selected_dates(history, spec), out_dir, file_format, False, max_columns)
 
 
 def highlight_report(
-    spark: SparkSession, out_dir: str, file_format: str = "csv", changes_only: bool = False
+    spark: SparkSession,
+    out_dir: str,
+    file_format: str = "csv",
+    changes_only: bool = False,
+    max_columns: int | None = None,
 ) -> DataFrame:
     """Highlight the report that is published in ``out_dir``, going by its header alone.
 
     All cells, or with ``changes_only`` those that rose or fell, replace the earlier ``highlights``.
     """
-    path = f"{out_dir}/report"
-    published = read_report(spark, path, file_format)
+    published = read_report(spark, f"{out_dir}/report", file_format, max_columns)
     cells = detect_changes(published, changes_only=changes_only)
     highlights, n_rows = run_together(spark, lambda: save(cells, f"{out_dir}/highlights"), published.count)
     write_summary(spark, out_dir, n_rows=n_rows, n_rules=report_rule_count(published.columns))
     return highlights
 
 
+def publish_dates(
+    history: History, dates: Sequence[str], out_dir: str, file_format: str = "csv", max_columns: int | None = None
+) -> DataFrame:
+    """Replace ``report`` in ``out_dir`` and return it as read back. Without dates, it stays as it is."""
+    report = _report(history, dates)
+    if not dates:
+        log.warning("no snapshot was selected; nothing was published")
+        return report.limit(0)
+    write_report(label_report(report), f"{out_dir}/report", file_format, max_columns)
+    published = read_report(history.spark, f"{out_dir}/report", file_format, max_columns)
+    write_summary(history.spark, out_dir, n_rows=published.count())
+    return sanitize_for_export(published.toDF(*report.columns))
+
+
 def publish_with_highlights(
-    history: History, dates: Sequence[str], out_dir: str, file_format: str = "csv", changes_only: bool = False
+    history: History,
+    dates: Sequence[str],
+    out_dir: str,
+    file_format: str = "csv",
+    changes_only: bool = False,
+    max_columns: int | None = None,
 ) -> DataFrame:
     """Replace ``report`` and ``highlights`` in ``out_dir``. Without dates, both stay as they are."""
     report = label_report(_report(history, dates))
     if not dates:
         log.warning("no snapshot was selected; nothing was published")
         return detect_changes(report.limit(0))
-    write_report(report, f"{out_dir}/report", file_format)
-    return highlight_report(history.spark, out_dir, file_format, changes_only)
+    write_report(report, f"{out_dir}/report", file_format, max_columns)
+    return highlight_report(history.spark, out_dir, file_format, changes_only, max_columns)
 
 
 def report_dry_run(spark: SparkSession, data_dir: str, specs: Sequence[str] = DEFAULT_REQUESTS) -> DataFrame:

@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwatch.catalog import PERCENT_METRICS
-from panelwatch.functions.numbers import cell_value, percent_to_fraction
+from panelwatch.functions.numbers import percent_to_fraction
 from panelwatch.operators.changes import highlight_cells
-from panelwatch.operators.sheets import headerless_sheets, normalize_percents, rule_count, sheet_cells, sheet_headers
-from panelwatch.runtime import new_folder, run_together
+from panelwatch.operators.sheets import (
+    headerless_sheets,
+    normalize_percents,
+    rule_count,
+    sheet_cells,
+    sheet_headers,
+    with_layouts,
+)
+from panelwatch.runtime import materialize, new_folder, run_together
 from panelwatch.sources.files import write_summary
 from panelwatch.sources.store import save, save_partitioned
 from panelwatch.sources.tables import SHEET_ROWS, output_table_path, read_table
@@ -21,7 +28,7 @@ AGREEMENT_DECIMALS = 8
 def highlight_saved_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mark the rises and falls in every saved sheet, and list the sheets that have no header."""
     out_dir = out_dir or new_folder(spark, "sheet_highlights")
-    sheets = read_table(spark, data_dir, SHEET_ROWS)
+    sheets, blocks = with_layouts(read_table(spark, data_dir, SHEET_ROWS))
     cells = highlight_cells(sheet_cells(sheets)).select(
         *("sheet_id", "row_no", "col_no", "code", "metric", "target_date"),
         *("raw", "value", "prev_value", "direction", "color", "display"),
@@ -29,8 +36,8 @@ def highlight_saved_sheets(spark: SparkSession, data_dir: str, out_dir: str | No
     highlights, _, (n_rules,) = run_together(
         spark,
         lambda: save(cells, f"{out_dir}/sheet_highlights"),
-        lambda: save(headerless_sheets(sheets), f"{out_dir}/headerless_sheets"),
-        sheet_headers(sheets).agg(F.sum(rule_count(F.col("layout")))).first,
+        lambda: save(headerless_sheets(blocks), f"{out_dir}/headerless_sheets"),
+        blocks.where(F.col("block") == 0).agg(F.sum(rule_count(F.col("layout")))).first,
     )
     write_summary(spark, out_dir, n_rules=n_rules or 0)
     return highlights
@@ -42,9 +49,10 @@ def normalize_sheet_percents(spark: SparkSession, data_dir: str, out_dir: str |
     ``out_dir`` becomes a data folder of its own; running the job on it changes nothing further.
     """
     out_dir = out_dir or new_folder(spark, "normalized_sheets")
-    sheets = read_table(spark, data_dir, SHEET_ROWS)
-    save(normalize_percents(sheets), output_table_path(spark, data_dir, out_dir, SHEET_ROWS))
-    cells = sheet_cells(sheets, PERCENT_METRICS).withColumn("fraction", percent_to_fraction(F.col("raw")))
+    path = output_table_path(spark, data_dir, out_dir, SHEET_ROWS)
+    sheets = materialize(with_layouts(read_table(spark, data_dir, SHEET_ROWS), PERCENT_METRICS)[0])
+    save(normalize_percents(sheets), path)
+    cells = sheet_cells(sheets).withColumn("fraction", percent_to_fraction(F.col("raw")))
     kept_text = F.when(F.col("fraction").isNull(), F.col("raw"))
     return cells.select("sheet_id", "row_no", "col_no", "metric", "fraction", kept_text.alias("kept_text"))
 
@@ -52,9 +60,8 @@ def normalize_sheet_percents(spark: SparkSession, data_dir: str, out_dir: str |
 def recover_history_from_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the metric history from old sheets. The cell saved last wins; ``n_values`` shows disagreement."""
     out_dir = out_dir or new_folder(spark, "recovered_history")
-    sheets = read_table(spark, data_dir, SHEET_ROWS)
-    filled = sheet_cells(sheets).where(F.col("code").isNotNull() & (F.col("raw") != ""))
-    cells = filled.withColumn("value", cell_value(F.col("raw"), F.col("percent")))
+    sheets, blocks = with_layouts(read_table(spark, data_dir, SHEET_ROWS))
+    cells = sheet_cells(sheets).where(F.col("code").isNotNull() & (F.col("raw") != ""))
 
     key = ("code", "target_date", "metric")
     per_value = cells.groupBy(*key, F.round("value", AGREEMENT_DECIMALS).alias("rounded")).agg(
@@ -69,7 +76,7 @@ def recover_history_from_sheets(spark: SparkSession, data_dir: str, out_dir: str
     stored, _ = run_together(
         spark,
         lambda: save_partitioned(recovered, f"{out_dir}/recovered_history"),
-        lambda: save(headerless_sheets(sheets), f"{out_dir}/headerless_sheets"),
+        lambda: save(headerless_sheets(blocks), f"{out_dir}/headerless_sheets"),
     )
     return stored
 

@@ -22,20 +22,27 @@ _FORMAT_OPTIONS = {
 }
 # A CSV file with quoted line breaks is read by one task, so no file may grow large.
 _ROWS_PER_FILE = 200_000
+# Spark's CSV reader stops at this many columns unless it is told more.
+_CSV_COLUMNS = 20_480
 
 
-def write_report(report: DataFrame, path: str, file_format: str = "csv") -> None:
+def write_report(report: DataFrame, path: str, file_format: str = "csv", max_columns: int | None = None) -> None:
     """Create or replace a report. Its files, in name order, keep the order of the rows.
 
     As with any Spark overwrite, a failure midway leaves no report until the job is run again.
+    A report wider than ``max_columns``, or for CSV than its reader's default, raises ``ValueError``.
     """
+    limit = max_columns or (_CSV_COLUMNS if file_format == "csv" else None)
+    if limit and len(report.columns) > limit:
+        raise ValueError(f"the report needs {len(report.columns)} columns, more than the limit of {limit}")
     writer = sanitize_for_export(report).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
     writer.save(path, file_format, "overwrite", **_options(file_format))
 
 
-def read_report(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
+def read_report(spark: SparkSession, path: str, file_format: str = "csv", max_columns: int | None = None) -> DataFrame:
     """Read a report as text, taking its columns from its header. Raises ``FileNotFoundError`` if it is missing."""
-    return spark.read.load(require(spark, path, "published report"), file_format, **_options(file_format))
+    reader = spark.read.option("maxColumns", max_columns or _CSV_COLUMNS)
+    return reader.load(require(spark, path, "published report"), file_format, **_options(file_format))
 
 
 def _options(file_format: str) -> dict:

@@ -183,10 +183,19 @@ def test_new_report_replaces_the_old_one_but_an_empty_selection_keeps_it(spark,
     assert set(tuples(highlights, "target_date direction")) == {("20250728", None)}
 
 
+def test_range_is_published_without_highlights(spark, july, out_dir):
+    published = reports.publish_report(spark, july, out_dir, "20250701-0731")
+    assert tuples(published) == tuples(reports.range_report(spark, july, "20250701-0731").fillna(""))
+    assert {path.name for path in Path(out_dir).glob("[!.]*")} == {"report", "summary.json"}
+    assert summary(out_dir)["n_rows"] == published.count()
+
+
 def test_bad_requests_fail_before_anything_is_written(spark, july, out_dir):
-    for spec in ("2025-07-28", "20250701-0731"):
+    for spec in ("2025-07-28", "20250701-0732"):
         with pytest.raises(ValueError, match="date spec"):
             reports.publish_single_day_report(spark, july, out_dir, spec)
+    with pytest.raises(ValueError, match="more than the limit of 50"):
+        reports.publish_report(spark, july, out_dir, "20250701-0731", "parquet", max_columns=50)
     with pytest.raises(FileNotFoundError, match="published report"):
         reports.highlight_report(spark, out_dir)
     with pytest.raises(FileNotFoundError, match="sheet_rows"):
