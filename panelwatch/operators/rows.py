@@ -28,6 +28,14 @@ def invalid_key_rows(rows: DataFrame) -> DataFrame:
     return rows.where(~has_valid_key()).withColumn("reason", reason)
 
 
+def stored_id(source_id: str, collected: bool) -> Column:
+    """A ``row_id`` that stays unique where history rows and ``collected`` lines or pages share a table.
+
+    It is twice the row's own id, plus one for a line or a page.
+    """
+    return F.shiftleft(source_id, 1) + int(collected)
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[str | Column], n: int) -> DataFrame:
     """Each group's first ``n`` rows, numbered from 1 in ``place``.
 

@@ -7,57 +7,58 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwatch.catalog import METRIC_NAMES, QUOTES
+from panelwatch.catalog import LISTINGS, METRIC_NAMES, QUOTES
 from panelwatch.functions.highlights import change_direction
 from panelwatch.operators.calendar import filter_dates
 from panelwatch.operators.changes import panel_changes
 from panelwatch.operators.panel import melt
 from panelwatch.operators.rows import union_all
 from panelwatch.operators.series import by_stock, earlier, on_previous_snapshot
-from panelwatch.runtime import materialize, new_folder, run_together
+from panelwatch.runtime import Scratch, new_folder, run_together
 from panelwatch.sources.history import History
-from panelwatch.sources.store import is_saved, new_snapshots, replace_dates, save_partitioned
-from panelwatch.sources.tables import CSV_LINES, read_table
-from panelwatch.sources.weekly_csv import delivered_rows, latest_arrivals
+from panelwatch.sources.ledger import stamps, taking_in
+from panelwatch.sources.store import replace_dates, save
+from panelwatch.sources.tables import CSV_LINES, read_table, scan
+from panelwatch.sources.weekly_csv import LineTable, delivered_rows, latest_arrivals
 
 
 def change_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every rise and fall of every metric by date, by the report's own comparison rule."""
     out_dir = out_dir or new_folder(spark, "change_history")
     panel = History(spark, data_dir).values("name", "sector", *METRIC_NAMES)
-    return save_partitioned(panel_changes(panel, METRIC_NAMES), f"{out_dir}/change_history")
+    return save(panel_changes(panel, METRIC_NAMES, by_date=True), f"{out_dir}/change_history", "target_date")
 
 
 def refresh_changes_after_reload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update the stored quote highlights for restated weeks, and return the cells whose direction changed.
 
-    The first run stores the highlights of the whole history. After that only restated and newly
-    listed dates and the snapshots after them are rewritten, reading no more than their neighbours.
+    The first run stores the highlights of the whole history. After that only dates with new listings,
+    quotes or deliveries and the snapshots after them are rewritten, reading no more than their neighbours.
     """
     out_dir = out_dir or new_folder(spark, "quote_highlights")
     path = f"{out_dir}/quote_highlights"
     history = History(spark, data_dir)
-    lines = read_table(spark, data_dir, CSV_LINES)
-    calendar, arrivals = run_together(spark, lambda: history.calendar, lambda: latest_arrivals(lines, [QUOTES])[QUOTES])
-
+    listings, quotes, lines = history.table(LISTINGS), history.table(QUOTES), read_table(spark, data_dir, CSV_LINES)
+    calendar, arrivals, listed, quoted, delivered = run_together(
+        spark,
+        lambda: history.calendar,
+        lambda: latest_arrivals(lines, [QUOTES])[QUOTES],
+        lambda: stamps(listings, ["row_id"]),
+        lambda: stamps(quotes, ["row_id"]),
+        LineTable(lines).stamps,
+    )
     restated = {key: arrivals[key] for key in calendar.dates if key in arrivals}
-    untouched = history.table(QUOTES).where(~F.col("target_date").isin(*restated))
+    untouched = quotes.where(~F.col("target_date").isin(*restated))
     reloaded = history.with_provider(QUOTES, union_all([untouched, delivered_rows(lines, QUOTES, restated)]))
 
-    def store_history_once() -> None:
-        if not is_saved(spark, path):
-            save_partitioned(_quote_changes(history, calendar.dates), path)
-
-    with new_snapshots(spark, path, calendar) as added:
-        affected = calendar.affected_by(added | restated.keys())
-        _, before, after = run_together(
-            spark,
-            store_history_once,
-            lambda: materialize(_quote_changes(history, affected)),
-            lambda: materialize(_quote_changes(reloaded, affected)),
-        )
-        replace_dates(after, path, affected)
+    inputs = {key: str([listed[key], quoted.get(key), delivered.get(f"{QUOTES.name}-{key}")]) for key in calendar.dates}
+    with taking_in(spark, path, "inputs", inputs) as due, Scratch() as scratch:
+        if stale := calendar.affected_by(due):
+            replace_dates(scratch.materialize(_quote_changes(reloaded, stale)), path, stale)
 
+    affected = calendar.affected_by(restated)
+    before = _quote_changes(history, affected)
+    after = filter_dates(scan(spark, path, before.schema), affected)
     cell = ["code", "metric", "target_date"]
     old = before.select(*cell, F.col("direction").alias("old_direction"))
     new = after.select(*cell, F.col("direction").alias("new_direction"))

@@ -1,7 +1,8 @@
 """Loading: weekly files, stored pages, archives, databases, and the weekly run that ties them together."""
 
 from panelwatch.plans.ingest.backfill import backfill_archive_files, import_sqlite_files
-from panelwatch.plans.ingest.refresh import weekly_refresh
+from panelwatch.plans.ingest.key_repair import repair_history_keys
+from panelwatch.plans.ingest.refresh import report_from_csv_folder, weekly_refresh
 from panelwatch.plans.ingest.scraped_pages import extract_page_metrics, upsert_scraped_reports
 from panelwatch.plans.ingest.weekly_files import (
     load_csv_files,
@@ -17,6 +18,8 @@ __all__ = [
     "load_csv_files",
     "load_weekly_csv",
     "merge_weekly_deliveries",
+    "repair_history_keys",
+    "report_from_csv_folder",
     "store_weekly_snapshots",
     "upsert_scraped_reports",
     "weekly_refresh",

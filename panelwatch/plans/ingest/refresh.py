@@ -2,28 +2,62 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelwatch.catalog import RATIOS
+from panelwatch.catalog import FORECASTS, IDENTITY, LINKS, QUOTES, RATIOS, TABLES
 from panelwatch.plans.ingest.scraped_pages import store_ratios
 from panelwatch.plans.ingest.weekly_files import store_feeds
-from panelwatch.plans.reports.publishing import publish_with_highlights
-from panelwatch.runtime import new_folder, run_together
+from panelwatch.plans.reports.publishing import publish_dates, publish_with_highlights
+from panelwatch.runtime import new_folder, run_together, small_frame
+from panelwatch.sources.csv_folder import CsvFolder
 from panelwatch.sources.history import History
+from panelwatch.sources.tables import CSV_LINES, PAGES, read_table
+from panelwatch.sources.weekly_csv import LineTable
 
 
-def weekly_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None, weeks: int = 4) -> DataFrame:
+def weekly_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    weeks: int = 4,
+    csv_dir: str | None = None,
+    encoding: str = "utf-8",
+) -> DataFrame:
     """Load new files and pages into the history, publish the latest weeks, and return the cells that changed.
 
-    ``out_dir`` receives the four history tables, ``quarantine``, ``report`` and ``highlights``, and
-    can be the data folder of any job that reads the history. Every stage replaces what it writes,
-    so after a failure the job is simply run again.
+    The files are those in ``csv_dir`` or, without one, the data folder's ``csv_lines``. ``out_dir``
+    receives the four history tables, ``quarantine``, ``report`` and ``highlights``, and can be the data
+    folder of any job that reads the history. A rerun works only on the dates that have new input and
+    ends as a fresh run would, so after a failure the job is simply run again.
     """
     out_dir = out_dir or new_folder(spark, "weekly_refresh")
-    stages = (partial(stage, spark, data_dir, out_dir) for stage in (store_feeds, store_ratios))
-    feeds, ratios = run_together(spark, *stages)
+    source, pages = History(spark, data_dir), read_table(spark, data_dir, PAGES)
+    deliveries = CsvFolder(spark, csv_dir, encoding) if csv_dir else LineTable(read_table(spark, data_dir, CSV_LINES))
+    feeds, ratios = run_together(
+        spark, lambda: store_feeds(source, deliveries, out_dir), lambda: store_ratios(source, pages, out_dir)
+    )
     history = History(spark, out_dir, feeds | {RATIOS: ratios})
     changes = publish_with_highlights(history, history.calendar.newest(weeks).dates, out_dir, changes_only=True)
     return changes.drop("raw", "display")
+
+
+def report_from_csv_folder(
+    spark: SparkSession, root: str, out_dir: str | None = None, weeks: int = 4, encoding: str = "utf-8"
+) -> DataFrame:
+    """Build the history from a folder of weekly CSV files alone, and publish its latest weeks.
+
+    Returns the published report with one row per report row and date, without the ratios, which no
+    file supplies. If no stock list has arrived, the old report stays. Reruns are as for ``weekly_refresh``.
+    """
+    out_dir = out_dir or new_folder(spark, "csv_report")
+    nothing = {table: small_frame(spark, [], table.schema) for table in TABLES}
+    feeds = store_feeds(History(spark, root, nothing), CsvFolder(spark, root, encoding), out_dir)
+    history = History(spark, out_dir, nothing | feeds)
+    dates = history.calendar.newest(weeks).dates
+    published = publish_dates(history, dates, out_dir)
+
+    metrics = (*QUOTES.metric_names, *FORECASTS.metric_names)
+    week = "struct<" + ", ".join(f"{name}: string" for name in ("target_date", *metrics)) + ">"
+    by_date = F.array(*(F.struct(F.lit(key), *(f"{metric}_{key}" for metric in metrics)).cast(week) for key in dates))
+    return published.select("report_dates", *IDENTITY, F.inline(by_date.cast(f"array<{week}>")), *LINKS)

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from panelwatch.catalog import KEY, RATIOS
 from panelwatch.operators.calendar import available_dates, filter_dates
-from panelwatch.operators.rows import has_valid_key, invalid_key_rows, union_all
-from panelwatch.runtime import materialize, new_folder, run_together
+from panelwatch.operators.rows import has_valid_key, stored_id, union_all
+from panelwatch.plans.ingest.intake import new_history_rows
+from panelwatch.runtime import Scratch, new_folder, run_together
+from panelwatch.sources.history import History
+from panelwatch.sources.ledger import date_or_undated, rows_of, stamps, taking_in
 from panelwatch.sources.pages import extract_figures, fetch_outcome
-from panelwatch.sources.quarantine import quarantine
-from panelwatch.sources.store import is_saved, rewrite_partitions, save_partitioned
-from panelwatch.sources.tables import PAGES, output_table_path, read_table
+from panelwatch.sources.quarantine import quarantine_part
+from panelwatch.sources.store import rewrite_partitions
+from panelwatch.sources.tables import PAGES, output_table_path, read_table, scan
 
 _STORED = f"{RATIOS.schema}, page_id bigint, fetched_at timestamp, action string"
 
@@ -28,38 +31,46 @@ def upsert_scraped_reports(spark: SparkSession, data_dir: str, out_dir: str | No
 
     ``action`` tells whether a row was ``kept`` as it was stored, ``updated`` from a page or ``inserted``.
     """
-    stored = store_ratios(spark, data_dir, out_dir or new_folder(spark, "history"))
+    pages = read_table(spark, data_dir, PAGES)
+    stored = store_ratios(History(spark, data_dir), pages, out_dir or new_folder(spark, "history"))
     return stored.select("target_date", "code", *RATIOS.fields, "page_id", "action")
 
 
-def store_ratios(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Bring the ratio table in ``out_dir`` up to date with the stored pages.
+def store_ratios(history: History, pages: DataFrame, out_dir: str) -> DataFrame:
+    """Bring the ratio table in ``out_dir`` up to date with the history and the stored pages.
 
-    The first run starts from the history in ``data_dir``; later runs rewrite only the fetched dates.
+    Only the pages of dates with new fetches are parsed, and only dates with new rows or pages are written.
     """
-    path = output_table_path(spark, data_dir, out_dir, RATIOS)
-    outcome = F.when(has_valid_key(), fetch_outcome()).otherwise("bad_key")
-    pages = materialize(extract_figures(read_table(spark, data_dir, PAGES)).withColumn("reason", outcome))
-    is_usable = F.col("reason") == "usable"
-    usable = pages.where(is_usable).select(*KEY, *RATIOS.fields, "page_id", "fetched_at")
-    unusable = pages.where(~is_usable).select("page_id", *KEY, "url", "fetched_at", "http_status", "reason")
-
-    def store() -> DataFrame:
-        if is_saved(spark, path):
-            dates = available_dates(usable).dates
-            return rewrite_partitions(spark, path, _STORED, lambda rows: _upserted(filter_dates(rows, dates), usable))
-        history = read_table(spark, data_dir, RATIOS)
-        quarantine(invalid_key_rows(history), out_dir, RATIOS)
-        kept = history.where(has_valid_key()).withColumn("action", F.lit("kept"))
-        return save_partitioned(_upserted(kept, usable), path)
-
-    stored, _ = run_together(spark, store, lambda: quarantine(unusable, out_dir, PAGES))
-    return stored
+    spark = history.spark
+    path = output_table_path(spark, history.data_dir, out_dir, RATIOS)
+    with (
+        taking_in(spark, path, "pages", stamps(pages, ("page_id", "fetched_at"))) as due,
+        new_history_rows(history, RATIOS, out_dir) as (rows, dates),
+        Scratch() as scratch,
+    ):
+        outcome = F.when(has_valid_key(), fetch_outcome()).otherwise("bad_key")
+        parsed = scratch.materialize(extract_figures(rows_of(pages, due)).withColumn("reason", outcome))
+        is_usable = F.col("reason") == "usable"
+        usable = parsed.where(is_usable).select(*KEY, *RATIOS.fields, "page_id", "fetched_at")
+        unusable = parsed.where(~is_usable).select("page_id", *KEY, "url", "fetched_at", "http_status", "reason")
+        changed = dates.union(available_dates(usable).dates)
+
+        def revise(stored: DataFrame) -> DataFrame:
+            kept = rows.withColumn("action", F.lit("kept"))
+            return _upserted(union_all([filter_dates(stored, changed), kept]), usable)
+
+        def store() -> None:
+            if changed:
+                rewrite_partitions(spark, path, _STORED, revise)
+
+        run_together(spark, store, lambda: quarantine_part(unusable, out_dir, PAGES, date_or_undated(), due))
+    return scan(spark, path, _STORED)
 
 
 def _upserted(stored: DataFrame, pages: DataFrame) -> DataFrame:
     """Per key the page fetched last or, without any page, the row stored last, in a single aggregation."""
-    rows = union_all([stored, pages.withColumns({"row_id": F.col("page_id"), "action": F.lit("inserted")})])
+    inserted = pages.withColumns({"row_id": stored_id("page_id", collected=True), "action": F.lit("inserted")})
+    rows = union_all([stored, inserted])
     merged = rows.groupBy(*KEY).agg(
         F.max(F.struct("fetched_at", "page_id", "row_id", *RATIOS.fields)).alias("winner"),
         F.max(F.col("action") != "inserted").alias("was_stored"),

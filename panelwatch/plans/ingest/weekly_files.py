@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +11,24 @@ from pyspark.sql import functions as F
 from panelwatch.catalog import FEEDS, FORECASTS, KEY, LINKS, QUOTES, Table
 from panelwatch.operators.calendar import filter_dates
 from panelwatch.operators.panel import merge_sources, project_source
-from panelwatch.operators.rows import current_rows, has_valid_key, invalid_key_rows, union_all
-from panelwatch.runtime import new_folder, run_together
-from panelwatch.sources.quarantine import quarantine
-from panelwatch.sources.store import is_saved, replace_partitions, save, save_partitioned
+from panelwatch.operators.rows import current_rows, union_all
+from panelwatch.plans.ingest.intake import new_history_rows
+from panelwatch.runtime import Scratch, new_folder, run_together
+from panelwatch.sources.csv_folder import CsvFolder
+from panelwatch.sources.history import History
+from panelwatch.sources.ledger import UNDATED, taking_in
+from panelwatch.sources.quarantine import quarantine, quarantine_part
+from panelwatch.sources.store import partition_values, replace_partitions, save
 from panelwatch.sources.tables import CSV_LINES, output_table_path, read_table, scan
 from panelwatch.sources.weekly_csv import (
     Arrivals,
+    LineTable,
     bad_lines,
     delivered_rows,
     feed_rows,
     latest_arrivals,
-    read_csv_files,
+    path_key,
+    with_reasons,
 )
 
 
@@ -32,7 +39,7 @@ def load_weekly_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def load_csv_files(spark: SparkSession, root: str, out_dir: str | None = None, encoding: str = "utf-8") -> DataFrame:
     """Like ``load_weekly_csv``, for the files ``<root>/<table>/<yyyyMMdd>.csv`` themselves."""
-    return stage_lines(read_csv_files(spark, root, encoding), out_dir or new_folder(spark, "staging"))
+    return stage_lines(CsvFolder(spark, root, encoding).lines(), out_dir or new_folder(spark, "staging"))
 
 
 def stage_lines(lines: DataFrame, out_dir: str) -> DataFrame:
@@ -52,7 +59,9 @@ def merge_weekly_deliveries(spark: SparkSession, data_dir: str, out_dir: str | N
     """Join each week's stock list, quote file and forecast file, and store the result by date."""
     out_dir = out_dir or new_folder(spark, "merged_weeks")
     lines = read_table(spark, data_dir, CSV_LINES)
-    arrivals = _inspect_deliveries(lines, out_dir)
+    arrivals, _ = run_together(
+        spark, lambda: latest_arrivals(lines), lambda: quarantine(bad_lines(lines), out_dir, CSV_LINES)
+    )
     listed, *providers = (
         project_source(delivered_rows(lines, table, arrivals[table]), table).select(*KEY, *table.merged_fields)
         for table in FEEDS
@@ -65,43 +74,52 @@ def merge_weekly_deliveries(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def store_weekly_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the delivered weeks to the stored history of all three feeds, and return the stored quotes."""
-    stored = store_feeds(spark, data_dir, out_dir or new_folder(spark, "history"))
+    deliveries = LineTable(read_table(spark, data_dir, CSV_LINES))
+    stored = store_feeds(History(spark, data_dir), deliveries, out_dir or new_folder(spark, "history"))
     origin = F.when(F.col("delivered_at").isNull(), "stored").otherwise("delivered")
     return stored[QUOTES].select("target_date", "code", *QUOTES.fields, origin.alias("origin"))
 
 
-def store_feeds(spark: SparkSession, data_dir: str, out_dir: str) -> dict[Table, DataFrame]:
-    """Bring the three feeds' tables in ``out_dir`` up to date with the delivered files.
+def store_feeds(history: History, deliveries: LineTable | CsvFolder, out_dir: str) -> dict[Table, DataFrame]:
+    """Bring the three feeds' tables in ``out_dir`` up to date with the history and the delivered files.
 
-    The first run copies the current rows of the history in ``data_dir``. A delivery then replaces
-    its date whole, unless a later one is stored already, and no other date is written again.
+    A date holds its latest delivery or, without any, the history's current rows. Only paths with new
+    lines are read, each line is judged once, and only dates whose content may differ are written.
     """
-    lines = read_table(spark, data_dir, CSV_LINES)
-    paths = {table: output_table_path(spark, data_dir, out_dir, table) for table in FEEDS}
-    arrivals = _inspect_deliveries(lines, out_dir)
-
-    def store(table: Table) -> DataFrame:
-        if is_saved(spark, paths[table]):
-            stored = scan(spark, paths[table], "target_date string, delivered_at timestamp")
-            due = _not_superseded(arrivals[table], stored)
-            return replace_partitions(delivered_rows(lines, table, due), paths[table])
-        history = read_table(spark, data_dir, table)
-        quarantine(invalid_key_rows(history), out_dir, table)
-        kept = current_rows(history.where(has_valid_key() & ~F.col("target_date").isin(*arrivals[table])))
-        return save_partitioned(union_all([kept, delivered_rows(lines, table, arrivals[table])]), paths[table])
-
-    return dict(zip(FEEDS, run_together(spark, *(partial(store, table) for table in FEEDS)), strict=True))
-
-
-def _inspect_deliveries(lines: DataFrame, out_dir: str) -> dict[Table, Arrivals]:
-    """Quarantine the bad lines, and find the deliveries in use."""
-    arrivals, _ = run_together(
-        lines.sparkSession, lambda: latest_arrivals(lines), lambda: quarantine(bad_lines(lines), out_dir, CSV_LINES)
-    )
-    return arrivals
-
-
-def _not_superseded(arrivals: Arrivals, stored: DataFrame) -> Arrivals:
-    delivered = filter_dates(stored, arrivals).dropna()
-    held = dict(delivered.groupBy("target_date").agg(F.unix_micros(F.max("delivered_at"))).collect())
-    return {key: arrival for key, arrival in arrivals.items() if arrival >= held.get(key, arrival)}
+    spark = history.spark
+    paths = {table: output_table_path(spark, history.data_dir, out_dir, table) for table in FEEDS}
+    current = deliveries.stamps()
+    with ExitStack() as records, Scratch() as scratch:
+        due = set()
+        for table in FEEDS:
+            own = {key: stamp for key, stamp in current.items() if key.startswith((table.name, UNDATED))}
+            due |= records.enter_context(taking_in(spark, paths[table], "deliveries", own))
+        lines = scratch.materialize(with_reasons(deliveries.lines(due)))
+        arrivals = latest_arrivals(lines)
+        steps = (partial(_store_feed, history, table, lines, arrivals[table], out_dir) for table in FEEDS)
+        *stored, _ = run_together(
+            spark, *steps, lambda: quarantine_part(bad_lines(lines), out_dir, CSV_LINES, path_key(), due)
+        )
+    return dict(zip(FEEDS, stored, strict=True))
+
+
+def _store_feed(history: History, table: Table, lines: DataFrame, arrivals: Arrivals, out_dir: str) -> DataFrame:
+    spark = history.spark
+    path = output_table_path(spark, history.data_dir, out_dir, table)
+    with new_history_rows(history, table, out_dir) as (rows, dates):
+        held = _held_arrivals(spark, path, dates | arrivals.keys())
+        delivered = {key: arrival for key, arrival in arrivals.items() if arrival >= held.get(key, arrival)}
+        undelivered = dates - arrivals.keys() - held.keys()
+        if delivered or undelivered:
+            kept = current_rows(filter_dates(rows, undelivered))
+            replace_partitions(union_all([kept, delivered_rows(lines, table, delivered)]), path)
+    return scan(spark, path, f"{table.schema}, delivered_at timestamp")
+
+
+def _held_arrivals(spark: SparkSession, path: str, dates: set[str]) -> Arrivals:
+    """For those of ``dates`` that are stored from a delivery, when it arrived."""
+    stored_dates = dates.intersection(partition_values(spark, path, "target_date"))
+    if not stored_dates:
+        return {}
+    delivered = filter_dates(scan(spark, path, "target_date string, delivered_at timestamp"), stored_dates).dropna()
+    return dict(delivered.groupBy("target_date").agg(F.unix_micros(F.max("delivered_at"))).collect())

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 
 from panelwatch.catalog import Table
-from panelwatch.sources.store import save
+from panelwatch.sources.store import replace_dates, save
 from panelwatch.sources.tables import RawTable
 
 
@@ -17,3 +19,10 @@ def quarantine_path(out_dir: str, source: Table | RawTable) -> str:
 def quarantine(rejected: DataFrame, out_dir: str, source: Table | RawTable) -> None:
     """Keep each rejected row of ``source`` once, in place of those of an earlier run."""
     save(rejected.distinct(), quarantine_path(out_dir, source))
+
+
+def quarantine_part(
+    rejected: DataFrame, out_dir: str, source: Table | RawTable, key: Column, keys: Collection[str]
+) -> None:
+    """As :func:`quarantine`, for a run that has read only the rows whose ``key`` is among ``keys``."""
+    replace_dates(rejected.distinct().withColumn("input", key), quarantine_path(out_dir, source), keys, by="input")

@@ -8,14 +8,20 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from panelwatch.operators.calendar import Calendar, available_dates
+from panelwatch.operators.calendar import Calendar
+from panelwatch.runtime import small_frame
 from panelwatch.sources.files import exists, matching, read_note, write_note
 from panelwatch.sources.tables import scan
 
 
-def save(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a table whole."""
-    _overwriting(rows, whole=True).parquet(path)
+def read_result(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table that a job maintains; empty until its first rows have been written."""
+    return scan(spark, path, schema) if exists(spark, path) else small_frame(spark, [], schema)
+
+
+def save(rows: DataFrame, path: str, by: str | None = None) -> DataFrame:
+    """Replace a table whole, from the tasks that hold its rows. Give ``by`` only if they are gathered by it."""
+    _overwriting(rows, whole=True).parquet(path, partitionBy=by)
     return scan(rows.sparkSession, path, rows.schema)
 
 
@@ -31,13 +37,14 @@ def replace_partitions(rows: DataFrame, path: str, by: str = "target_date") -> D
     return scan(rows.sparkSession, path, rows.schema)
 
 
-def replace_dates(rows: DataFrame, path: str, dates: Iterable[str]) -> None:
+def replace_dates(rows: DataFrame, path: str, dates: Iterable[str], by: str = "target_date") -> None:
     """Replace the folders of ``dates`` by ``rows``. A stored date for which there are no rows becomes empty."""
-    stored = set(dates) & set(partition_values(rows.sparkSession, path, "target_date"))
-    emptied = stored - set(available_dates(rows).dates) if stored else ()
-    write_partitions(rows, path, "target_date", whole=False)
+    emptied = set(dates) & set(partition_values(rows.sparkSession, path, by))
+    if emptied:
+        emptied -= {key for (key,) in rows.select(by).distinct().collect()}
+    write_partitions(rows, path, by, whole=False)
     for key in emptied:
-        save(rows.drop("target_date").limit(0), f"{path}/target_date={key}")
+        save(rows.drop(by).limit(0), f"{path}/{by}={key}")
 
 
 def write_partitions(rows: DataFrame, path: str, by: str, whole: bool) -> None:
@@ -60,6 +67,7 @@ def rewrite_partitions(
     schema: StructType | str,
     revise: Callable[[DataFrame], DataFrame],
     by: str = "target_date",
+    staging: str | None = None,
 ) -> DataFrame:
     """Replace some folders of a table by rows that ``revise`` computes from the table itself.
 
@@ -67,7 +75,7 @@ def rewrite_partitions(
     the new rows are staged beside the table first, and a run that finds a swap unfinished completes
     it before reading anything. ``revise`` may thus see its own result, and must then change nothing.
     """
-    staged, state = f"{path}.staged/rows", f"{path}.staged/state"
+    staged, state = (f"{staging or path + '.staged'}/{name}" for name in ("rows", "state"))
 
     def swap_in(rows: DataFrame) -> DataFrame:
         stored = replace_partitions(rows, path, by)
@@ -75,7 +83,9 @@ def rewrite_partitions(
         return stored
 
     unfinished = read_note(spark, state) == "swapping"
-    table = swap_in(scan(spark, staged, schema)) if unfinished else scan(spark, path, schema)
+    table = swap_in(scan(spark, staged, schema)) if unfinished else read_result(spark, path, schema)
+    if not partition_values(spark, path, by):
+        return replace_partitions(revise(small_frame(spark, [], schema)), path, by)
     revised = save(revise(table), staged)
     write_note(spark, state, "swapping")
     return swap_in(revised)
@@ -92,12 +102,6 @@ def new_snapshots(spark: SparkSession, path: str, calendar: Calendar) -> Iterato
     write_note(spark, f"{path}.snapshots", "\n".join(calendar.dates))
 
 
-def is_saved(spark: SparkSession, path: str) -> bool:
-    """Whether a whole table has been written here. A write that was cut short does not count."""
-    return exists(spark, f"{path}/_SUCCESS")
-
-
 def _overwriting(rows: DataFrame, whole: bool) -> DataFrameWriter:
     """A writer that behaves the same whatever the session's defaults are."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")

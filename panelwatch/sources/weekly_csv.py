@@ -7,20 +7,20 @@ share a path and an arrival time; a provider may deliver a path again to correct
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelwatch.catalog import FEEDS, KEY, Table
 from panelwatch.functions.dates import is_real_date
-from panelwatch.functions.encodings import CODECS, decode_text
 from panelwatch.functions.records import is_keyed_record, named_fields, record_fault, split_fields
-from panelwatch.operators.rows import latest_per_key
+from panelwatch.operators.rows import latest_per_key, stored_id
 from panelwatch.runtime import small_frame
-from panelwatch.sources.tables import file_stream
+from panelwatch.sources.ledger import UNDATED, Stamps, stamps
 
 _FEED_PATH = rf"\A(?:{'|'.join(table.name for table in FEEDS)})/\d{{8}}\.csv\z"
 
@@ -28,6 +28,28 @@ _FEED_PATH = rf"\A(?:{'|'.join(table.name for table in FEEDS)})/\d{{8}}\.csv\z"
 Arrivals = Mapping[str, int]
 
 
+@dataclass(frozen=True)
+class LineTable:
+    """Delivered lines that are held in a table."""
+
+    rows: DataFrame
+
+    def stamps(self) -> Stamps:
+        """The stamp of each :func:`path_key`. No line's text is read."""
+        return stamps(self.rows, ("line_id", "delivered_at"), "file_path", path_key())
+
+    def lines(self, keys: Collection[str]) -> DataFrame:
+        """The lines of some paths. Unless malformed ones are among these, the filter reaches the scan."""
+        if UNDATED in keys:
+            return self.rows.where(path_key().isin(sorted(keys)))
+        return self.rows.where(F.col("file_path").isin([f"{key.replace('-', '/')}.csv" for key in sorted(keys)]))
+
+
+def path_key() -> Column:
+    """``<table>-<date>`` for a valid ``file_path``, which can name a folder, and else ``UNDATED``."""
+    return F.when(has_valid_path(), F.concat_ws("-", path_table(), path_date())).otherwise(UNDATED)
+
+
 def path_table() -> Column:
     """The table named by a valid ``file_path``."""
     return F.substring_index("file_path", "/", 1)
@@ -58,27 +80,38 @@ def is_good(feeds: Sequence[Table] = FEEDS) -> Column:
     return reduce(or_, fits_feed) & ~is_skipped() & has_valid_path()
 
 
-def feed_rows(lines: DataFrame, table: Table) -> DataFrame:
-    """The good lines of one feed as ``target_date``, ``code`` and the table's text columns.
+def with_reasons(lines: DataFrame) -> DataFrame:
+    """The lines that are not skipped, with the ``reason`` why each is bad, or null if it is good."""
+    undecodable = F.col("undecoded").isNotNull() if "undecoded" in lines.columns else F.lit(False)
+    fault = F.when(undecodable, "undecodable").when(~has_valid_path(), "bad_path")
+    fault = fault.otherwise(record_fault(F.col("raw_line")))
+    return lines.where(~is_skipped() | undecodable).withColumn("reason", F.when(~is_good(), fault))
 
-    Columns other than the path and the line itself are kept.
-    """
-    kept = [name for name in lines.columns if name not in ("file_path", "raw_line")]
-    good = lines.where(is_good([table]))
-    split = good.select(*kept, path_date().alias("target_date"), split_fields(F.col("raw_line")).alias("fields"))
-    return split.select(*kept, "target_date", *named_fields(F.col("fields"), ("code", *table.fields)))
+
+def good_lines(lines: DataFrame, feeds: Sequence[Table] = FEEDS) -> DataFrame:
+    """The good lines of some feeds. Lines that have been through :func:`with_reasons` are not judged again."""
+    if "reason" in lines.columns:
+        return lines.where(F.col("reason").isNull() & path_table().isin([table.name for table in feeds]))
+    return lines.where(is_good(feeds))
 
 
 def bad_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither good nor skipped, with a ``reason``."""
-    reason = F.when(~has_valid_path(), "bad_path").otherwise(record_fault(F.col("raw_line")))
-    return lines.where(~is_skipped() & ~is_good()).withColumn("reason", reason)
+    return (lines if "reason" in lines.columns else with_reasons(lines)).where(F.col("reason").isNotNull())
+
+
+def feed_rows(lines: DataFrame, table: Table) -> DataFrame:
+    """The good lines of one feed as their id and arrival, ``target_date``, ``code`` and the table's text columns."""
+    kept = [name for name in lines.columns if name in ("line_id", "delivered_at")]
+    good = good_lines(lines, [table])
+    split = good.select(*kept, path_date().alias("target_date"), split_fields(F.col("raw_line")).alias("fields"))
+    return split.select(*kept, "target_date", *named_fields(F.col("fields"), ("code", *table.fields)))
 
 
 def latest_arrivals(lines: DataFrame, feeds: Sequence[Table] = FEEDS) -> dict[Table, Arrivals]:
     """Find each path's latest delivery that has a good line: at most one per feed and calendar day."""
     latest = (
-        lines.where(is_good(feeds))
+        good_lines(lines, feeds)
         .groupBy("file_path")
         .agg(F.unix_micros(F.max("delivered_at")).alias("arrival"))
         .select(path_table(), path_date(), "arrival")
@@ -96,37 +129,5 @@ def delivered_rows(lines: DataFrame, table: Table, arrivals: Arrivals) -> DataFr
         "target_date", F.timestamp_micros("arrival").alias("delivered_at")
     )
     rows = feed_rows(lines, table).join(F.broadcast(chosen), chosen.columns, "left_semi")
-    columns = (F.col("line_id").alias("row_id"), "target_date", "code", *table.fields, "delivered_at")
-    return latest_per_key(rows, KEY, ["line_id"]).select(*columns)
-
-
-def read_csv_files(spark: SparkSession, root: str, encoding: str = "utf-8") -> DataFrame:
-    """The lines of the files ``<root>/<table>/*.csv``. Large files are split over many tasks.
-
-    ``line_id`` grows along each file: it is the start of the file's split plus the line's number in its task.
-    """
-    number_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    line_id = (F.col("_metadata.file_block_start") + number_in_task).alias("line_id")
-    return spark.read.text(f"{root}/*/*.csv").select(line_id, *_line_columns(encoding))
-
-
-def stream_csv_files(spark: SparkSession, root: str, encoding: str = "utf-8") -> DataFrame:
-    """:func:`read_csv_files` as a stream of the files not seen before, without ``line_id``."""
-    return file_stream(spark).text(f"{root}/*/*.csv").select(*_line_columns(encoding))
-
-
-def _line_columns(encoding: str) -> list[Column]:
-    """A text file's lines, decoded. Bytes that do not fit the encoding fail the job rather than become garbage."""
-    if encoding not in CODECS:
-        raise ValueError(f"encoding {encoding!r} is not one of {', '.join(CODECS)}")
-    path = F.substring_index("_metadata.file_path", "/", -2)
-    if encoding == "utf-8":
-        text = F.try_validate_utf8("value")
-    else:
-        text = decode_text(F.col("value").cast("binary"), F.lit(encoding))
-    failure = F.raise_error(F.concat(path, F.lit(f" is not encoded as {encoding}")))
-    return [
-        path.alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("delivered_at"),
-        F.coalesce(text, failure).alias("raw_line"),
-    ]
+    row_id = stored_id("line_id", collected=True).alias("row_id")
+    return latest_per_key(rows, KEY, ["line_id"]).select(row_id, "target_date", "code", *table.fields, "delivered_at")

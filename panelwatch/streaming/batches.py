@@ -13,47 +13,106 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from panelwatch.operators.rows import union_all
 from panelwatch.runtime import small_frame
-from panelwatch.sources.files import exists, matching
-from panelwatch.sources.store import partition_values, write_partitions
-from panelwatch.sources.tables import scan
+from panelwatch.sources.files import matching, read_note, write_note
+from panelwatch.sources.store import partition_values, read_result, rewrite_partitions, save, write_partitions
 
+# After this many batches, their folders are compacted and then used again.
+BATCHES_PER_COMPACTION = 16
 
-def catch_up(stream: DataFrame, out_dir: str, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+
+def catch_up(stream: DataFrame, out_dir: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Pass everything that has arrived since the checkpoint in ``out_dir`` to ``handle``, then stop."""
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{out_dir}/checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
     writer.foreachBatch(handle).trigger(availableNow=True).start().awaitTermination()
 
 
-def read_result(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """A table that a stream maintains; empty until its first rows have arrived."""
-    return scan(spark, path, schema) if exists(spark, path) else small_frame(spark, [], schema)
-
-
 @dataclass(frozen=True)
 class ArrivalLog:
-    """Rows as they arrived, in folders ``batch=<id>/<by>=<yyyyMMdd>``."""
+    """Rows as they arrived, with their ``batch``, in folders ``part=<name>/<by>=<date>``.
+
+    The latest batches have a numbered part each, and all older ones lie in the part ``compacted``, so
+    the folders to list do not grow with the batches. A batch starts with :meth:`compact`.
+    """
 
     path: str
     schema: StructType
     by: str = "target_date"
 
+    def compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Before a batch that would reuse the first part, move all numbered parts into the dates that they touch."""
+        if not batch_id or batch_id % BATCHES_PER_COMPACTION:
+            return
+        folders = matching(spark, f"{self.path}/part=[0-9]*/{self.by}=*")
+        if folders and read_note(spark, f"{self.path}/_compacted") != str(batch_id):
+            is_touched = F.col(self.by).isin(sorted({folder.rpartition("=")[2] for folder in folders}))
+            is_older = F.col("batch") < batch_id - BATCHES_PER_COMPACTION
+            recent = self._rows(spark, folders)
+
+            def merged(stored: DataFrame) -> DataFrame:
+                return union_all([stored.where(is_touched & is_older), recent])
+
+            staging = f"{self.path}/_staged"
+            rewrite_partitions(spark, f"{self.path}/part=compacted", recent.schema, merged, self.by, staging)
+        write_note(spark, f"{self.path}/_compacted", str(batch_id))
+        for part in {folder.rpartition("/")[0] for folder in folders}:
+            write_partitions(self._rows(spark, []), part, self.by, whole=True)
+
     def append(self, rows: DataFrame, batch_id: int) -> list[str]:
         """Store a batch's rows and return the dates that they touch."""
-        folder = f"{self.path}/batch={batch_id}"
-        write_partitions(rows, folder, self.by, whole=True)
+        folder = f"{self.path}/part={batch_id % BATCHES_PER_COMPACTION}"
+        write_partitions(rows.withColumn("batch", F.lit(batch_id).cast("long")), folder, self.by, whole=True)
         return partition_values(rows.sparkSession, folder, self.by)
 
     def read(self, spark: SparkSession, dates: Sequence[str], before: int | None = None) -> DataFrame:
-        """The rows of ``dates``, from all batches or from those ``before`` the given one."""
-        folders = matching(spark, f"{self.path}/batch=*/{self.by}={{{','.join(dates)}}}") if dates else []
+        """The rows of ``dates``, from all batches or from those ``before`` the running one."""
+        folders = matching(spark, f"{self.path}/part=*/{self.by}={{{','.join(dates)}}}") if dates else []
+        if before is not None:
+            own_part = f"part={before % BATCHES_PER_COMPACTION}"
+            folders = [folder for folder in folders if folder.split("/")[-2] != own_part]
+        return self._rows(spark, folders).drop("batch")
+
+    def _rows(self, spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("batch", LongType())])
         if not folders:
-            return small_frame(spark, [], self.schema)
-        with_batch = StructType([*self.schema, StructField("batch", IntegerType())])
-        rows = spark.read.schema(with_batch).option("basePath", self.path).parquet(*folders)
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+            return small_frame(spark, [], schema)
+        return spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*schema.names)
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A table as a base and the changes of the few batches since, which ``resolve`` merges into one row per key.
+
+    A batch writes only its own changes, except that now and then one writes a new base. Two bases take
+    turns, and a note names the last whole batch, so a replayed batch finds all that it reads untouched.
+    """
+
+    path: str
+    schema: StructType
+    resolve: Callable[[DataFrame], DataFrame]
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Store a batch's changes."""
+        spark, folder = changes.sparkSession, self._folders(batch_id)[-1]
+        if batch_id and not batch_id % BATCHES_PER_COMPACTION:
+            changes = union_all([self._unresolved(spark, batch_id - 1), changes])
+        save(self.resolve(changes), folder)
+        write_note(spark, f"{self.path}/_last_batch", str(batch_id))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as of its last whole batch."""
+        last = read_note(spark, f"{self.path}/_last_batch")
+        return self.resolve(self._unresolved(spark, int(last)) if last else small_frame(spark, [], self.schema))
+
+    def _unresolved(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*self._folders(batch_id))
+
+    def _folders(self, batch_id: int) -> list[str]:
+        generation, n_changes = divmod(batch_id, BATCHES_PER_COMPACTION)
+        return [f"{self.path}/base-{generation % 2}", *(f"{self.path}/changes-{n + 1}" for n in range(n_changes))]
 
 
 def maintain_by_date(
@@ -71,6 +130,7 @@ def maintain_by_date(
     log, path = ArrivalLog(f"{out_dir}/arrivals", stream.schema, by), f"{out_dir}/{name}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        log.compact(stream.sparkSession, batch_id)
         if dates := log.append(batch, batch_id):
             write_partitions(summarize(log.read(stream.sparkSession, dates)), path, by, whole=False)
 

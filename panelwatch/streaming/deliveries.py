@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from panelwatch.catalog import FEEDS, FORECASTS, KEY, LISTINGS, QUOTES, Table
 from panelwatch.operators.calendar import available_dates
+from panelwatch.operators.ranges import join_within
 from panelwatch.operators.rows import latest_per_key, union_all
-from panelwatch.operators.skew import shard_heavy_keys
 from panelwatch.runtime import new_folder, run_together
+from panelwatch.sources.csv_folder import stream_csv_files
+from panelwatch.sources.ledger import UNDATED, date_or_undated
 from panelwatch.sources.quarantine import quarantine_path
-from panelwatch.sources.store import save
+from panelwatch.sources.store import read_result
 from panelwatch.sources.tables import CSV_LINES, stream_table
-from panelwatch.sources.weekly_csv import bad_lines, feed_rows, path_date, stream_csv_files
-from panelwatch.streaming.batches import ArrivalLog, catch_up, maintain_by_date, read_result
+from panelwatch.sources.weekly_csv import bad_lines, feed_rows, path_date
+from panelwatch.streaming.batches import ArrivalLog, catch_up, maintain_by_date
 
 PAIRING_HOURS = 48
 
@@ -64,7 +66,7 @@ def stream_merge_providers(
 
     def side(table: Table, role: str, *fields: str) -> DataFrame:
         line = (F.col("line_id").alias(f"{role}_line_id"), F.col("delivered_at").alias(f"{role}_at"))
-        return feed_rows(lines, table).select(*KEY, "line_id", F.struct(*line, *fields).alias(role))
+        return feed_rows(lines, table).select(*KEY, F.struct(*line, *fields).alias(role))
 
     both = union_all([side(QUOTES, "quote", "sector", "price"), side(FORECASTS, "forecast", "rating", "profit")])
     return maintain_by_date(both, out_dir or new_folder(spark, "paired_lines"), "paired_lines", _paired_lines, _PAIRS)
@@ -73,29 +75,31 @@ def stream_merge_providers(
 def _land(lines: DataFrame, out_dir: str, repeats: bool) -> dict[Table, DataFrame]:
     """Split a stream of lines into ``landing/<table>`` and ``quarantine``. With ``repeats``, drop known line ids."""
     logs = {table: ArrivalLog(f"{out_dir}/landing/{table.name}", feed_rows(lines, table).schema) for table in FEEDS}
-    quarantine = quarantine_path(out_dir, CSV_LINES)
+    rejects = ArrivalLog(quarantine_path(out_dir, CSV_LINES), _dated_bad_lines(lines).schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # A repeated line has the date of its first copy, so only these dates are searched.
         dates = available_dates(batch.withColumn("target_date", path_date())).dates if repeats and batch_id else ()
 
-        def unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
-            return rows.distinct().join(seen.select("line_id"), "line_id", "left_anti") if repeats else rows
+        def land(log: ArrivalLog, rows: DataFrame) -> None:
+            log.compact(spark, batch_id)
+            if repeats:
+                seen = log.read(spark, [*dates, UNDATED], batch_id)
+                rows = rows.distinct().join(seen.select("line_id"), "line_id", "left_anti")
+            log.append(rows, batch_id)
 
-        def land(table: Table) -> None:
-            logs[table].append(unseen(feed_rows(batch, table), logs[table].read(spark, dates, batch_id)), batch_id)
-
-        def set_aside() -> None:
-            seen = read_result(spark, quarantine, "line_id bigint, batch int").where(F.col("batch") < batch_id)
-            save(unseen(bad_lines(batch), seen), f"{quarantine}/batch={batch_id}")
-
-        run_together(spark, set_aside, *(partial(land, table) for table in FEEDS))
+        steps = (partial(land, logs[table], feed_rows(batch, table)) for table in FEEDS)
+        run_together(spark, partial(land, rejects, _dated_bad_lines(batch)), *steps)
 
     catch_up(lines, out_dir, handle)
     return {table: read_result(lines.sparkSession, log.path, log.schema) for table, log in logs.items()}
 
 
+def _dated_bad_lines(lines: DataFrame) -> DataFrame:
+    return bad_lines(lines).withColumn("target_date", path_date()).withColumn("target_date", date_or_undated())
+
+
 def _latest_deliveries(listings: DataFrame) -> DataFrame:
     # One row per date.
     latest = F.broadcast(listings.groupBy("target_date").agg(F.max("delivered_at").alias("delivered_at")))
@@ -103,11 +107,8 @@ def _latest_deliveries(listings: DataFrame) -> DataFrame:
 
 
 def _paired_lines(lines: DataFrame) -> DataFrame:
-    """The pairs, then the lonely quotes: a sharded outer join cannot see a quote's partners in other shards."""
-    sides = [lines.dropna(subset=role).select(*KEY, "line_id", f"{role}.*") for role in ("quote", "forecast")]
-    quotes, forecasts = (rows.drop("dealer", "line_id").distinct() for rows in shard_heavy_keys(sides, KEY, "line_id"))
-    apart = F.abs(F.unix_micros("quote_at") - F.unix_micros("forecast_at"))
-    pairs = quotes.join(forecasts.hint("merge"), [*KEY, "shard"]).where(apart <= PAIRING_HOURS * 3_600 * 1_000_000)
-    paired = pairs.select("quote_line_id").distinct()
-    lonely = sides[0].drop("line_id").join(paired, "quote_line_id", "left_anti").distinct()
-    return union_all([pairs.drop("shard"), lonely])
+    quotes, forecasts = (
+        lines.dropna(subset=role).select(*KEY, f"{role}.*").distinct() for role in ("quote", "forecast")
+    )
+    reach = PAIRING_HOURS * 3_600 * 1_000_000
+    return join_within(quotes, forecasts, KEY, F.unix_micros("quote_at"), F.unix_micros("forecast_at"), reach)

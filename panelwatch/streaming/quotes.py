@@ -6,21 +6,20 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelwatch.catalog import KEY, QUOTES
 from panelwatch.operators.calendar import filter_dates
 from panelwatch.operators.changes import flag_changes
 from panelwatch.operators.panel import project_source, with_values
-from panelwatch.operators.rows import current_rows, has_valid_key, union_all
+from panelwatch.operators.rows import current_rows, has_valid_key
 from panelwatch.operators.series import on_previous_snapshot
-from panelwatch.runtime import materialize, new_folder
+from panelwatch.runtime import new_folder
 from panelwatch.sources.history import History
-from panelwatch.sources.store import new_snapshots, replace_dates, rewrite_partitions, save_partitioned
+from panelwatch.sources.store import new_snapshots, read_result, replace_dates
 from panelwatch.sources.tables import stream_table
-from panelwatch.streaming.batches import ArrivalLog, catch_up, read_result
+from panelwatch.streaming.batches import ArrivalLog, UpsertTable, catch_up
 
-# The folders of the latest quotes, by hash of the code. Changing this needs a new output folder.
-_BUCKETS = 16
 _FLAGS = (
     "code string, target_date string, prev_date string, price double, prev_price double, direction string, color string"
 )
@@ -31,33 +30,27 @@ def stream_latest_quotes(
 ) -> DataFrame:
     """Maintain a table of every stock's newest quote. A late row for an older date never displaces it.
 
-    The state store holds one row per stock. Each batch upserts the stocks that it changed, rewriting
-    only their folders.
+    A batch writes one row for each stock that it has quotes for, and no state is held between batches.
+    Others read the table with ``read_latest_quotes``.
     """
     out_dir = out_dir or new_folder(spark, "latest_quotes")
-    path = f"{out_dir}/latest_quotes"
     quotes = stream_table(spark, data_dir, QUOTES, files_per_batch).where(has_valid_key())
-    newest = (
-        quotes.groupBy("code")
-        .agg(F.max(F.struct("target_date", "row_id", *QUOTES.fields)).alias("quote"), F.count("*").alias("n_rows"))
-        .select("code", "quote.*", "n_rows", F.pmod(F.hash("code"), F.lit(_BUCKETS)).alias("bucket"))
-    )
-    updates = with_values(project_source(newest, QUOTES), QUOTES.metrics)
+    catch_up(quotes.withColumn("n_rows", F.lit(1).cast("long")), out_dir, _latest_quotes(out_dir).upsert)
+    return read_latest_quotes(spark, out_dir)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            save_partitioned(batch, path, by="bucket")
-            return
-        changed = materialize(batch)
-        buckets = [row.bucket for row in changed.select("bucket").distinct().collect()]
 
-        def revise(stored: DataFrame) -> DataFrame:
-            return union_all([stored.where(F.col("bucket").isin(buckets)).join(changed, "code", "left_anti"), changed])
+def read_latest_quotes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table that ``stream_latest_quotes`` maintains in ``out_dir``."""
+    return with_values(project_source(_latest_quotes(out_dir).read(spark), QUOTES), QUOTES.metrics)
 
-        rewrite_partitions(spark, path, updates.schema, revise, by="bucket")
 
-    catch_up(updates, out_dir, upsert, mode="update")
-    return read_result(spark, path, updates.schema).drop("bucket")
+def _latest_quotes(out_dir: str) -> UpsertTable:
+    def newest(rows: DataFrame) -> DataFrame:
+        quote = F.max(F.struct("target_date", "row_id", *QUOTES.fields))
+        totals = rows.groupBy("code").agg(quote.alias("quote"), F.sum("n_rows").alias("n_rows"))
+        return totals.select("code", "quote.*", "n_rows")
+
+    return UpsertTable(f"{out_dir}/latest_quotes", StructType.fromDDL(f"{QUOTES.schema}, n_rows bigint"), newest)
 
 
 def stream_price_changes(
@@ -82,7 +75,11 @@ def stream_price_changes(
             flags = flag_changes(paired, "price", "prev_price").dropna(subset="direction")
             replace_dates(filter_dates(flags, dates), path, dates)
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        log.compact(spark, batch_id)
+        flag(log.append(batch, batch_id))
+
     with new_snapshots(spark, path, calendar) as added:
         flag(added)
-    catch_up(prices, out_dir, lambda batch, batch_id: flag(log.append(batch, batch_id)))
+    catch_up(prices, out_dir, handle)
     return read_result(spark, path, _FLAGS)

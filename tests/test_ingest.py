@@ -11,17 +11,17 @@ from contextlib import closing
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import AnalysisException
 from support import add_rows, ask, delivery, files_under, page, records, rewritten_folders, tuples
 
 from panelwatch.catalog import LISTINGS, QUOTES, RATIOS, TABLES
 from panelwatch.plans import changes, ingest, reports
 from panelwatch.runtime import small_frame
 from panelwatch.sources import store
+from panelwatch.sources.csv_folder import CsvFolder
 from panelwatch.sources.pages import extract_figures
 from panelwatch.sources.sqlite import open_sqlite
 from panelwatch.sources.tables import read_table
-from panelwatch.sources.weekly_csv import read_csv_files
 
 
 def quote(code, price):
@@ -75,18 +75,19 @@ class TestWeeklyFiles:
         loaded = ingest.load_csv_files(spark, str(tmp_path), encoding=encoding)
         assert tuples(loaded, "target_date code sector price") == [("20250812", "0001", "食品", "1,200")]
 
-    def test_wrongly_declared_encoding_names_the_file(self, spark, tmp_path):
-        (tmp_path / QUOTES.name).mkdir()
-        (tmp_path / QUOTES.name / "20250812.csv").write_bytes(quote("0001", 1).encode("cp932"))
-        with pytest.raises(PySparkException, match="nikkei_reports/20250812.csv is not encoded as utf-8"):
-            read_csv_files(spark, str(tmp_path)).collect()
+    def test_wrongly_declared_encoding_is_set_aside_with_its_file(self, spark, tmp_path, out_dir):
+        (folder := tmp_path / "in" / QUOTES.name).mkdir(parents=True)
+        (folder / "20250812.csv").write_bytes(quote("0001", 1).encode("cp932"))
+        assert ingest.load_csv_files(spark, str(folder.parent), out_dir).isEmpty()
+        set_aside = spark.read.parquet(f"{out_dir}/quarantine/csv_lines")
+        assert tuples(set_aside, "file_path reason") == [("nikkei_reports/20250812.csv", "undecodable")]
 
     def test_line_ids_grow_along_a_file_that_is_split_over_tasks(self, spark, tmp_path):
         (tmp_path / QUOTES.name).mkdir()
         (tmp_path / QUOTES.name / "20250812.csv").write_text("\n".join(map(str, range(3_000))))
         session = spark.newSession()
         session.conf.set("spark.sql.files.maxPartitionBytes", 1_000)
-        lines = tuples(read_csv_files(session, str(tmp_path)), "line_id raw_line")
+        lines = tuples(CsvFolder(session, str(tmp_path)).lines(), "line_id raw_line")
         assert [int(text) for _, text in lines] == list(range(3_000)) and len(dict(lines)) == 3_000
 
 
@@ -104,6 +105,11 @@ class TestPages:
             "<!-- <th>ROE</th><td>1%</td>": None,
             "<th>roe</th><td>1%</td>": None,
             "<th>ROE</th><td>1%</t": None,
+            '<th title="PBR<1">ROE</th><td>5%</td>': "5%",
+            '<th>ROE</th><td title = "a>b">5%</td>': "5%",
+            "<th>ROE</th><td><span title=\"x<y\" alt='<td>'>5%</span></td>": "5%",
+            '<p class="lost>x</p><th>ROE</th><td class="b">5%</td>': "5%",
+            "<th" + ' a=" <th"' * 20_000 + roe_page("4%"): "4%",
             "<th <" * 100_000 + roe_page("4%"): "4%",
             None: None,
         }
@@ -156,7 +162,7 @@ def test_weekly_run_gives_the_same_outputs_after_a_stop(spark, awkward, tmp_path
         raise OSError("stopped")
 
     restarted = str(tmp_path / "restarted")
-    for stage in ("ingest.scraped_pages.save_partitioned", "reports.publishing.read_report"):
+    for stage in ("ingest.scraped_pages.rewrite_partitions", "reports.publishing.read_report"):
         with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
             patch.setattr(f"panelwatch.plans.{stage}", stop)
             ingest.weekly_refresh(spark, awkward, restarted)
@@ -253,6 +259,20 @@ class TestSqlite:
         assert source.row_counts == {QUOTES.name: 6, LISTINGS.name: 0}
         assert [Path(path).read_bytes() for path in paths] == contents
 
+    def test_remote_file_is_copied_in_blocks_and_read_in_ranges(self, spark, tmp_path, remote):
+        original = Path(self.database(tmp_path / "a,[1].db", [(n, "9" * 50) for n in range(5_000)]))
+        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+        hadoop.set("mapreduce.input.fileinputformat.split.maxsize", "100000")
+        try:
+            source = open_sqlite(spark, [remote], [QUOTES], "rowid", 1_000, mount_dir=str(tmp_path / "mount"))
+        finally:
+            hadoop.unset("mapreduce.input.fileinputformat.split.maxsize")
+        (copy,) = (tmp_path / "mount").rglob("*.db")
+        assert copy.read_bytes() == original.read_bytes()
+        assert source.range_counts == {QUOTES.name: 5} and source.read(QUOTES).count() == 5_000
+        with pytest.raises(ValueError, match="mount_dir"):
+            open_sqlite(spark, [remote], [QUOTES], mount_dir=remote)
+
     def test_import_makes_a_data_folder(self, spark, tmp_path, out_dir):
         ingest.import_sqlite_files(spark, [self.database(tmp_path / "a.db", [(1, "10")])], out_dir, "rowid")
         assert tuples(read_table(spark, out_dir, QUOTES), "code price") == [("0001", "10")]

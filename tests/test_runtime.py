@@ -1,12 +1,13 @@
 """The shared folder, concurrent steps and the command line."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from support import tuples
 
 from panelwatch.cli import build_parser, main
-from panelwatch.runtime import new_folder, run_together
+from panelwatch.runtime import Scratch, materialize, new_folder, run_together
 
 
 def cluster_session(settings):
@@ -26,6 +27,18 @@ def test_cluster_never_falls_back_to_a_local_folder():
         new_folder(cluster_session({}), "stage")
 
 
+def test_scratch_deletes_its_own_tables_and_no_others(spark):
+    def is_there(table):
+        return all(Path(name.removeprefix("file:")).exists() for name in table.inputFiles())
+
+    with Scratch() as scratch:
+        early, late = (scratch.materialize(spark.range(3)) for _ in range(2))
+        lasting = materialize(late)
+        scratch.discard(early, lasting)
+        assert list(map(is_there, (early, late, lasting))) == [False, True, True]
+    assert not is_there(late) and lasting.count() == 3
+
+
 def test_failing_step_is_raised_after_the_others_have_ended(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):

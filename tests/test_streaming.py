@@ -1,5 +1,7 @@
 """Streams give the same result whatever the order, the batches and the restarts."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,6 +20,7 @@ from support import (
 
 from panelwatch import streaming
 from panelwatch.plans.definitions import sql_definition
+from panelwatch.streaming import batches
 
 STREAMED_TABLES = {
     "stream_ingest_weekly_files": "csv_lines",
@@ -64,6 +67,37 @@ def test_shuffled_batches_and_a_replay_change_nothing(spark, awkward, data_dir,
     assert files_under(out_dir) == caught_up
 
 
+@pytest.mark.parametrize("name", ["stream_ingest_weekly_files", "stream_latest_quotes", "stream_scrape_health"])
+def test_compaction_with_replays_loses_and_repeats_nothing(spark, awkward, data_dir, out_dir, monkeypatch, name):
+    monkeypatch.setattr(batches, "BATCHES_PER_COMPACTION", 2)
+    job, table = getattr(streaming, name), STREAMED_TABLES[name]
+    rows = pq.read_table(f"{awkward}/{table}.parquet")
+    for batch in range(5):
+        add_rows(data_dir, **{table: rows.take(list(range(batch, rows.num_rows, 5)))})
+        if batch in (2, 4):
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="before the commit"):
+                stop_before_the_commit(patch)
+                job(spark, data_dir, out_dir)
+        result = job(spark, data_dir, out_dir)
+    assert_same_rows(result.toArrow(), sql_result(sql_definition(name), awkward))
+    parts = {path.name for pattern in ("part=*", "changes-*") for path in Path(out_dir).rglob(pattern)}
+    assert parts in ({"part=0", "part=1", "part=compacted"}, {"changes-1"})
+
+
+def test_a_batch_of_quotes_writes_only_its_own_stocks(spark, data_dir, out_dir):
+    def latest(date, n_codes):
+        add_rows(data_dir, nikkei_reports=[{"target_date": date, "code": str(n)} for n in range(n_codes)] * 2)
+        return streaming.stream_latest_quotes(spark, data_dir, out_dir)
+
+    latest("20250707", 5_000)
+    before = files_under(out_dir)
+    assert tuples(latest("20250714", 100).groupBy("target_date", "n_rows").count()) == [
+        ("20250707", 2, 4_900),
+        ("20250714", 4, 100),
+    ]
+    assert sum(pq.read_metadata(f"{out_dir}/{name}").num_rows for name in files_under(out_dir) - before) == 100
+
+
 def test_redelivery_republishes_its_own_date_only(spark, data_dir, out_dir):
     lines = delivery("consensus_url/20250812.csv", "2025-08-12", "A,a,,,")
     add_rows(data_dir, csv_lines=lines + delivery("consensus_url/20250818.csv", "2025-08-18", "A,a,,,", "B,b,,,"))
