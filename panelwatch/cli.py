@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from panelwatch import streaming
 from panelwatch.plans import changes, estimates, ingest, market, models, quality, reports
@@ -28,10 +28,10 @@ _OPTION_KINDS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, then write its result to ``--result`` or show its first rows."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, result_path = JOBS[arguments.pop("job")], arguments.pop("result")
+    arguments = vars(build_parser(jobs).parse_args(argv))
+    job, result_path = jobs[arguments.pop("job")], arguments.pop("result")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("panelwatch").setLevel(logging.INFO)
     try:
@@ -44,11 +44,11 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show()
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="panelwatch", description="Weekly stock snapshots on Spark.")
+    parser = argparse.ArgumentParser(prog="panelwatch", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         headline = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=headline, description=description)
