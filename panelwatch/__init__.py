@@ -4,4 +4,4 @@
 the readers and writers. ``plans`` and ``streaming`` put them together into runnable jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -10,10 +10,11 @@ from panelwatch.streaming.deliveries import (
     stream_publish_snapshots,
 )
 from panelwatch.streaming.fetches import stream_fetch_bursts, stream_scrape_health
-from panelwatch.streaming.quotes import stream_latest_quotes, stream_price_changes
+from panelwatch.streaming.quotes import read_latest_quotes, stream_latest_quotes, stream_price_changes
 
 __all__ = [
     "ingest_csv_files",
+    "read_latest_quotes",
     "stream_fetch_bursts",
     "stream_ingest_weekly_files",
     "stream_latest_quotes",

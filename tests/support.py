@@ -105,9 +105,8 @@ def rewritten_folders(before: set[str], after: set[str]) -> set[str]:
 def sql_result(statement: str, data_dir: str) -> pa.Table:
     """Run a complete statement in DuckDB over a data folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(statement).to_arrow_table()
 
 
