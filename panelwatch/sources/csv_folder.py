@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Iterator
 from datetime import UTC, datetime, timedelta
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelwatch.catalog import FEEDS
 from panelwatch.functions.encodings import CODECS, decode_text
 from panelwatch.operators.rows import union_all
 from panelwatch.operators.series import earlier, so_far
@@ -25,7 +27,7 @@ from panelwatch.sources.tables import file_stream
 from panelwatch.sources.weekly_csv import is_good, path_key
 
 # A line's id is its file's number followed by this many bits for its own.
-_LINE_BITS = 40
+_LINE_BITS = 32
 _SEGMENT_LINES = 4_096
 
 
@@ -44,7 +46,7 @@ class CsvFolder:
         self._n_files = len(files)
         self._files = small_frame(
             spark,
-            ((number, *file) for number, file in enumerate(files)),
+            ((number, *file) for number, file in zip(_file_numbers(path for _, path, _, _ in files), files)),
             "file_no bigint, arrival bigint, file_path string, uri string, size bigint",
         ).withColumn("key", path_key())
 
@@ -115,6 +117,18 @@ def stream_csv_files(spark: SparkSession, root: str, encoding: str = "utf-8") ->
     )
 
 
+def _file_numbers(paths_by_arrival: Iterable[str]) -> Iterator[int]:
+    """Unique numbers that stay as they are when a file arrives or is replaced, so that stored ids stay right.
+
+    A path's first file is numbered by its date and feed; all others count on from beyond these.
+    """
+    feeds, seen, others = [table.name for table in FEEDS], set(), count(10**8 * len(FEEDS))
+    for path in paths_by_arrival:
+        named = path not in seen and re.fullmatch(rf"({'|'.join(feeds)})/([0-9]{{8}})\.csv", path)
+        seen.add(path)
+        yield int(named[2]) * len(feeds) + feeds.index(named[1]) if named else next(others)
+
+
 def _decoded(encoding: str) -> Column:
     if encoding not in CODECS:
         raise ValueError(f"encoding {encoding!r} is not one of {', '.join(CODECS)}")

@@ -140,14 +140,19 @@ class TestCsvFolder:
         with next(Path(out_dir, "report").glob("part-*")).open(encoding="utf-8") as report:
             assert next(csv.reader(report))[:5] == ["日付", "コード", "企業名", "セクター", "株価_20250818"]
 
-    def test_weekly_run_adds_a_folder_to_the_history(self, spark, tmp_path, data_dir):
+    def test_weekly_run_adds_a_folder_to_the_history(self, spark, tmp_path, data_dir, out_dir):
         stored = {"target_date": "20250804", "code": "A"}
         add_rows(data_dir, consensus_url=[stored], nikkei_reports=[stored | {"price": "1"}])
         self.write(tmp_path / "in", "consensus_url/20250812.csv", "A,,,,")
         self.write(tmp_path / "in", "nikkei_reports/20250812.csv", "A,,2,,,,,")
-        cells = ingest.weekly_refresh(spark, data_dir, csv_dir=str(tmp_path / "in"))
+        cells = ingest.weekly_refresh(spark, data_dir, out_dir, csv_dir=str(tmp_path / "in"))
         assert tuples(cells, "target_date metric direction") == [("20250812", "price", "up")]
 
+        before = files_under(out_dir)
+        self.write(tmp_path / "in", "consensus_url/20250812.csv", "A,Renamed,,,")
+        assert ingest.weekly_refresh(spark, data_dir, out_dir, csv_dir=str(tmp_path / "in")).isEmpty()
+        assert rewritten_dates(before, out_dir) == {"consensus_url.parquet/target_date=20250812"}
+
     def test_records_are_numbered_and_joined_across_splits_and_segments(self, spark, tmp_path, monkeypatch):
         monkeypatch.setattr(csv_folder, "_SEGMENT_LINES", 64)
         lines = [f'{n},"a\n""b""\nc",,"d\ne",' if n % 3 else f"{n},plain,,," for n in range(600)]
