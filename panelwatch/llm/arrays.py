@@ -34,9 +34,16 @@ def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def chunk_slices(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Runs of whole texts of about ``chunk_bytes``, so that working memory does not follow Spark's batch size."""
-    bounds = run_offsets(flat_bytes(texts)[1][:-1] // chunk_bytes).tolist()
+def byte_offsets(cells: pa.Array) -> np.ndarray:
+    """Where each text, binary value or list of numbers starts, in bytes from the first, and where the last ends."""
+    if pa.types.is_list(cells.type):
+        return offsets_of(cells.value_lengths().fill_null(0).to_numpy()) * cells.type.value_type.byte_width
+    return flat_bytes(cells)[1]
+
+
+def chunk_slices(cells: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Runs of whole cells of about ``chunk_bytes``, so that working memory does not follow Spark's batch size."""
+    bounds = run_offsets(byte_offsets(cells)[:-1] // chunk_bytes).tolist()
     return map(slice, bounds, bounds[1:])
 
 

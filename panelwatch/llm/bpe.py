@@ -16,10 +16,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwatch.llm.arrays import MISSING, binary_array, find_pairs, flat_bytes, offsets_of, pair_table, ranges, run_offsets
+from panelwatch.llm.arrays import (
+    MISSING,
+    binary_array,
+    byte_offsets,
+    find_pairs,
+    flat_bytes,
+    offsets_of,
+    pair_table,
+    ranges,
+    run_offsets,
+)
 from panelwatch.llm.frames import map_chunks, text_or_empty
 from panelwatch.llm.pretokens import character_classes, word_edges
 
@@ -72,8 +82,8 @@ def load_vocabulary(path: str) -> Vocabulary:
     )
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, match_special: bool = True) -> DataFrame:
-    """Add each text's ``ids``, packed as little-endian unsigned 32-bit integers, and ``n_tokens``.
+def encode(docs: DataFrame, vocabulary: Vocabulary, match_special: bool = True, packed: bool = False) -> DataFrame:
+    """Add each text's ``ids`` and ``n_tokens``. If ``packed``, ids are bytes of little-endian unsigned 32-bit integers.
 
     The ids are those of the tokenizers library without added special tokens. As there, the name of
     a special token within a text becomes that token, unless ``match_special`` is off.
@@ -81,43 +91,40 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, match_special: bool = True)
     A null text counts as empty and has no ids. Each row is encoded alone and whole, so ids, repeated
     rows and length do not matter. Of merges that tie, the leftmost goes first. No rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
+    model = vocabulary if match_special else vocabulary._replace(special_ids={})
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def encode_chunk(texts: pa.Array) -> pa.Array:
-        model = Vocabulary(*shared.value)
-        return binary_array(*encode_texts(texts, model if match_special else model._replace(special_ids={})))
+        ids, offsets = encode_texts(texts, Vocabulary(*shared.value))
+        return binary_array(ids, offsets) if packed else pa.ListArray.from_arrays(offsets, ids.view(np.int32))
 
-    encoded = docs.withColumn("ids", map_chunks(encode_chunk, "binary", text_or_empty()))
-    return encoded.withColumn("n_tokens", (F.length("ids") / ID_TYPE.itemsize).cast("long"))
+    encoded = docs.withColumn("ids", map_chunks(encode_chunk, "binary" if packed else "array<int>", text_or_empty()))
+    n_tokens = F.length("ids") / ID_TYPE.itemsize if packed else F.size("ids")
+    return encoded.withColumn("n_tokens", n_tokens.cast("long"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the text of the packed ``ids``, special tokens included.
+    """Add ``decoded``, the text of the ``ids``, packed or not, special tokens included.
 
-    Null ids give the empty text, unknown ids are skipped, and bytes that are not UTF-8, as at the
-    cut edge of a sequence, become U+FFFD.
+    Null ids give the empty text, null and unknown ones among them are skipped, and bytes that are not
+    UTF-8, as at the cut edge of a sequence, become U+FFFD.
     """
     shared = encoded.sparkSession.sparkContext.broadcast((vocabulary.token_bytes, vocabulary.token_offsets))
 
-    def decode_chunk(packed: pa.Array) -> pa.Array:
-        token_bytes, token_offsets = shared.value
-        data, offsets = flat_bytes(packed.fill_null(b""))
-        tokens = binary_array(token_bytes, token_offsets)
-        text, token_starts = flat_bytes(tokens.take(np.minimum(data.view(ID_TYPE), len(tokens) - 1)))
+    def decode_chunk(cells: pa.Array) -> pa.Array:
+        if pa.types.is_list(cells.type):
+            ids, offsets = cells.flatten().fill_null(-1).to_numpy().view(ID_TYPE), byte_offsets(cells)
+        else:
+            data, offsets = flat_bytes(cells.fill_null(b""))
+            ids = data.view(ID_TYPE)
+        # The vocabulary ends with an empty token, which stands for all unknown ids.
+        tokens = binary_array(*shared.value)
+        text, token_starts = flat_bytes(tokens.take(np.minimum(ids, len(tokens) - 1)))
         bounds = token_starts[offsets // ID_TYPE.itemsize].tolist()
         return pa.array([str(text[start:end], "utf-8", "replace") for start, end in pairwise(bounds)], pa.string())
 
-    return encoded.withColumn("decoded", map_chunks(decode_chunk, "string", F.col("ids")))
-
-
-def id_array(packed: Column) -> Column:
-    """Packed ids as an array of integers; null gives the empty array."""
-
-    def unpack(cells: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(cells.fill_null(b""))
-        return pa.ListArray.from_arrays(offsets // ID_TYPE.itemsize, data.view(ID_TYPE).astype(np.int32))
-
-    return map_chunks(unpack, "array<int>", packed)
+    ids = F.col("ids") if dict(encoded.dtypes)["ids"] == "binary" else F.col("ids").try_cast("array<int>")
+    return encoded.withColumn("decoded", map_chunks(decode_chunk, "string", ids))
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:

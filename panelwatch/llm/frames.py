@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from panelwatch.llm.arrays import CHUNK_BYTES, chunk_slices
+from panelwatch.llm.arrays import chunk_slices
 from panelwatch.runtime import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -35,9 +35,7 @@ def arrow_type(ddl: str) -> pa.DataType:
     return to_arrow_type(DataType.fromDDL(ddl))
 
 
-def map_chunks(
-    compute: Callable[..., pa.Array], result_type: str, *columns: Column, chunk_bytes: int = CHUNK_BYTES
-) -> Column:
+def map_chunks(compute: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
     """A column computed from Arrow arrays, in chunks that the first column's bytes bound."""
 
     # Spark tells the kind of function from these hints, and knows only their spelling in ``typing``.
@@ -45,7 +43,7 @@ def map_chunks(
     def in_chunks(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch if isinstance(batch, tuple) else (batch,)
-            for rows in chunk_slices(arrays[0], chunk_bytes):
+            for rows in chunk_slices(arrays[0]):
                 yield compute(*(array[rows] for array in arrays))
 
     return in_chunks(*columns)

@@ -96,7 +96,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_ste
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens, with a checksum of its ids."""
     vocabulary = bpe.load_vocabulary(tokenizer or tokenizer_file(BPE_FILE))
-    pieces = packing.cut_pieces(bpe.encode(_texts(spark, data_dir), vocabulary))
+    pieces = packing.cut_pieces(bpe.encode(_texts(spark, data_dir), vocabulary, packed=True))
     return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
 
 
@@ -106,7 +106,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = N
     return bpe.decode(bpe.encode(_texts(spark, data_dir), vocabulary), vocabulary).select(
         "doc_id",
         "n_tokens",
-        F.sha2(F.concat_ws(",", bpe.id_array(F.col("ids")).cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -61,13 +61,13 @@ def test_job_places_every_piece_of_the_sample(spark, sample, library_tokenizer):
 
 
 def test_odd_rows_become_whole_sequences(odd_docs, no_docs, vocabulary, library_tokenizer):
-    placed = pack_pieces(cut_pieces(bpe.encode(odd_docs, vocabulary).drop("text"), 100), 100, shard_pieces=5)
+    placed = pack_pieces(cut_pieces(bpe.encode(odd_docs, vocabulary, packed=True).drop("text"), 100), 100, shard_pieces=5)
     rows = dicts(placed)
     assert bag(rows, "doc_id piece start length ids") == Counter(expected_pieces(ODD_ROWS, library_tokenizer, 100))
     assert_extras_survive(rows)
     joined = {key: b"".join(piece["ids"] for piece in pieces) for key, pieces in checked_sequences(rows, 100).items()}
     assert {row["sequence_id"]: row["ids"] for row in dicts(assemble_sequences(placed))} == joined
-    assert dicts(pack_pieces(cut_pieces(bpe.encode(no_docs, vocabulary)))) == []
+    assert dicts(pack_pieces(cut_pieces(bpe.encode(no_docs, vocabulary, packed=True)))) == []
 
 
 def test_impossible_lengths_get_no_place(spark):

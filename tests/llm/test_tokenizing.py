@@ -35,7 +35,7 @@ def test_ids_equal_the_librarys_on_jumbled_text(vocabulary, library_tokenizer):
 
 def test_odd_rows_encode_and_come_back(odd_docs, no_docs, vocabulary, library_tokenizer):
     round_trip = bpe.decode(bpe.encode(odd_docs.withColumn("ids", F.lit(1)), vocabulary), vocabulary)
-    rows = dicts(round_trip.withColumn("ids", bpe.id_array(F.col("ids"))))
+    rows = dicts(round_trip)
     assert len(rows) == len(ODD_ROWS)
     for row in rows:
         assert row["ids"] == library_tokenizer.encode(row["text"] or "", add_special_tokens=False).ids
@@ -54,7 +54,9 @@ def test_any_ids_decode_as_in_the_library(spark, vocabulary, library_tokenizer):
     lists = [[chance.randrange(chance.choice([256, 50_300])) for _ in range(n % 9)] for n in range(500)]
     packed = small_frame(spark, [*((struct.pack(f"<{len(ids)}I", *ids),) for ids in lists), (None,)], "ids binary")
     expected = [*library_tokenizer.decode_batch(lists, skip_special_tokens=False), ""]
-    assert [row["decoded"] for row in dicts(bpe.decode(packed, vocabulary))] == expected
+    listed = small_frame(spark, [*(([None, *ids, 2**40],) for ids in lists), (None,)], "ids array<long>")
+    for encoded in (packed, listed):
+        assert [row["decoded"] for row in dicts(bpe.decode(encoded, vocabulary))] == expected
 
 
 def test_other_kinds_of_tokenizer_are_refused():
