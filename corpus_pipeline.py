@@ -39,7 +39,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize, and give each piece of a document with its packed ``ids`` and its place in a sequence."""
-    pieces = packing.cut_pieces(bpe.encode(docs.select("doc_id", "text"), bpe.load_vocabulary(tokenizer_file(BPE_FILE))))
+    vocabulary = bpe.load_vocabulary(tokenizer_file(BPE_FILE))
+    pieces = packing.cut_pieces(bpe.encode(docs.select("doc_id", "text"), vocabulary, packed=True))
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids")
     return packing.pack_pieces(pieces).select(*pieces.columns[:-1], "sequence_id", "offset", "ids")
 
