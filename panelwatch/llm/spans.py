@@ -7,10 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelwatch.llm.arrays import run_heads
 from panelwatch.llm.frames import attach, map_chunks, text_or_empty
 
 # Takes a text and its spans in order, and gives what is left.
@@ -25,6 +27,20 @@ def ordered_texts(docs: DataFrame) -> DataFrame:
     return docs.select(_holder(), _doc_id(), text_or_empty().alias("text")).where(F.col("doc_id").isNotNull())
 
 
+def span_table(
+    holders: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray, source_ids: np.ndarray
+) -> pa.Table:
+    """The spans that one task has found, merged as by :func:`merge_spans` so that fewer rows leave it."""
+    order = np.lexsort((starts, doc_ids, holders))
+    # Each document is moved past the one before, so that one running maximum serves them all.
+    shift = np.cumsum(run_heads(holders[order], doc_ids[order])) * (ends.max(initial=0) + 1)
+    reached = np.maximum.accumulate(np.append(-1, ends[order] + shift))
+    runs = np.flatnonzero(starts[order] + shift > reached[:-1])
+    first = order[runs]
+    merged = {"end": np.maximum.reduceat(ends[order], runs), "source_id": np.minimum.reduceat(source_ids[order], runs)}
+    return pa.table({"holder": holders[first], "doc_id": doc_ids[first], "start": starts[first]} | merged)
+
+
 def merge_spans(spans: DataFrame) -> DataFrame:
     """Join each document's spans that overlap or touch. ``source_id`` is the least of their sources."""
     in_order = Window.partitionBy("holder", "doc_id").orderBy("start", "end")

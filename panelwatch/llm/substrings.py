@@ -37,17 +37,17 @@ from panelwatch.llm.arrays import (
     run_offsets,
 )
 from panelwatch.llm.census import holder_counts, take_census
-from panelwatch.llm.frames import WORD, group_count, workspace
-from panelwatch.llm.spans import cut_spans, merge_spans, ordered_texts
+from panelwatch.llm.frames import WORD, arrow_type, group_count, workspace
+from panelwatch.llm.spans import cut_spans, merge_spans, ordered_texts, span_table
 from panelwatch.runtime import materialize
 
 MIN_WORDS = 13
 CROWD = 256
 SEEDS_PER_GROUP = 50_000
 
-_SEEDS = """route long, holder long, doc_id long, starts array<long>, length long, source_id long,
-    anchor_at long, context string"""
-_MATCHES = ("holder", "doc_id", "start", "end", "source_id")
+# A row is a seed, or a span that needs no extending; the columns of the other kind are null.
+_SOWN = """struct<holder: long, doc_id: long, start: long, end: long, source_id: long,
+    route: long, starts: array<long>, anchor_at: long, context: string>"""
 
 
 class _Anchors(NamedTuple):
@@ -83,13 +83,13 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, crowd: int = CROWD
     with workspace(spark) as scratch:
         census = take_census(texts, partial(_anchor_hashes, min_words), scratch)
         holding = texts.join(census.shared.select("holder", "tally").hint("merge"), "holder")
-        seeds = scratch.materialize(holding.mapInArrow(partial(_sow, min_words, crowd, census.n_buckets), _SEEDS))
+        sow = partial(_sow, min_words, crowd, census.n_buckets, pa.schema(arrow_type(_SOWN)))
+        sown = scratch.materialize(holding.mapInArrow(sow, _SOWN))
 
-        settled = seeds.where(F.col("source_id").isNotNull()).withColumn("start", F.explode("starts"))
-        settled = settled.withColumn("end", F.col("start") + F.col("length")).select(*_MATCHES)
-        unsettled = seeds.where(F.col("source_id").isNull()).drop("source_id", "length")
-        n_groups = group_count(spark, unsettled.count(), SEEDS_PER_GROUP)
-        groups = unsettled.withColumn("route", F.pmod("route", F.lit(n_groups))).groupBy("route")
+        settled = sown.where(F.col("route").isNull()).select("holder", "doc_id", "start", "end", "source_id")
+        seeds = sown.where(F.col("route").isNotNull()).drop("start", "end", "source_id")
+        n_groups = group_count(spark, seeds.count(), SEEDS_PER_GROUP)
+        groups = seeds.withColumn("route", F.pmod("route", F.lit(n_groups))).groupBy("route")
         extended = groups.applyInArrow(lambda group: _match_group(min_words, group), settled.schema)
         return materialize(merge_spans(settled.union(extended)))
 
@@ -121,56 +121,62 @@ def _anchor_hashes(min_words: int, texts: pa.Array) -> tuple[np.ndarray, np.ndar
     return anchors.hashes, np.searchsorted(anchors.rows, np.arange(len(texts) + 1))
 
 
-def _sow(min_words: int, crowd: int, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in chunk_slices(batch["text"]):
-            chunk = batch[rows]
-            words = Words(*flat_bytes(chunk["text"]))
-            hashes = words.hashes()
-            anchors = _winnow(words, hashes, min_words)
-            bounds = np.searchsorted(anchors.rows, np.arange(len(chunk) + 1))
-            n_holders = np.zeros(len(anchors.rows), np.int64)
-            # A repeated row is seeded once.
-            for row in np.flatnonzero(run_heads(chunk["holder"].to_numpy(), chunk["doc_id"].to_numpy())):
-                own = slice(bounds[row], bounds[row + 1])
-                n_holders[own] = holder_counts(anchors.hashes[own], chunk["tally"][row].as_py(), n_buckets)
-
-            plain = _Anchors(*(column[(n_holders > 1) & (n_holders <= crowd)] for column in anchors))
-            crowded = _Anchors(*(column[n_holders > crowd] for column in anchors))
-            windows = ranges(crowded.first_windows, crowded.n_windows)
-            texts, places = (np.repeat(column, crowded.n_windows) for column in (crowded.rows, crowded.places))
-            single = _Anchors(texts, gram_hashes(hashes, min_words)[windows], places, windows, np.ones_like(windows))
-            yield _seeds(chunk, words, _Anchors(*map(np.concatenate, zip(plain, single))), min_words)
-
-
-def _seeds(chunk: pa.RecordBatch, words: Words, anchors: _Anchors, min_words: int) -> pa.RecordBatch:
-    """One row per document and context. A context that an earlier document of the chunk has is settled here.
-
-    So a passage leaves a chunk as seeds only once, however many documents hold it.
+def _sow(
+    min_words: int, crowd: int, n_buckets: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["text"])):
+        words = Words(*flat_bytes(chunk["text"]))
+        found = _seeds(chunk, words, _shared_anchors(chunk, words, min_words, crowd, n_buckets), min_words)
+        yield from pa.concat_tables([schema.empty_table(), *found], promote_options="default").to_batches()
+
+
+def _shared_anchors(chunk: pa.RecordBatch, words: Words, min_words: int, crowd: int, n_buckets: int) -> _Anchors:
+    """The anchors that other texts hold too. A crowded one comes once per window, under that window's hash."""
+    hashes = words.hashes()
+    anchors = _winnow(words, hashes, min_words)
+    bounds = np.searchsorted(anchors.rows, np.arange(len(chunk) + 1))
+    n_holders = np.zeros(len(anchors.rows), np.int64)
+    # A repeated row is seeded once.
+    for row in np.flatnonzero(run_heads(chunk["holder"].to_numpy(), chunk["doc_id"].to_numpy())):
+        own = slice(bounds[row], bounds[row + 1])
+        n_holders[own] = holder_counts(anchors.hashes[own], chunk["tally"][row].as_py(), n_buckets)
+
+    plain = _Anchors(*(column[(n_holders > 1) & (n_holders <= crowd)] for column in anchors))
+    crowded = _Anchors(*(column[n_holders > crowd] for column in anchors))
+    windows = ranges(crowded.first_windows, crowded.n_windows)
+    rows, places = (np.repeat(column, crowded.n_windows) for column in (crowded.rows, crowded.places))
+    single = _Anchors(rows, gram_hashes(hashes, min_words)[windows], places, windows, np.ones_like(windows))
+    return _Anchors(*map(np.concatenate, zip(plain, single)))
+
+
+def _seeds(chunk: pa.RecordBatch, words: Words, anchors: _Anchors, min_words: int) -> tuple[pa.Table, pa.Table]:
+    """A seed for each context's earliest document in the chunk, and the spans of all its later ones.
+
+    So a passage leaves a chunk as seeds only once, however many documents hold it, and however often.
     """
-    lengths = anchors.n_windows + min_words - 1
+    starts, lengths = anchors.first_windows - words.offsets[anchors.rows], anchors.n_windows + min_words - 1
     begins, ends = words.starts[anchors.first_windows], words.ends[anchors.first_windows + lengths - 1]
     data = words.data.tobytes()
     contexts = pa.array([data[a:b] for a, b in zip(begins.tolist(), ends.tolist())], pa.binary()).dictionary_encode()
-    kinds, doc_ids = contexts.indices.to_numpy(), chunk["doc_id"].to_numpy()[anchors.rows]
+    kinds = contexts.indices.to_numpy()
+    holders, doc_ids = (chunk[name].to_numpy()[anchors.rows] for name in ("holder", "doc_id"))
 
     order = np.lexsort((anchors.rows, doc_ids, kinds))
+    earliest = doc_ids[order[_leaders(kinds[order])]]
+    is_later = earliest < doc_ids[order]
+    later, order = order[is_later], order[~is_later]
     runs = run_offsets(kinds[order], anchors.rows[order])
     first = order[runs[:-1]]
-    earliest = doc_ids[first[_leaders(kinds[first])]]
-    is_open = earliest == doc_ids[first]
-    return pa.record_batch(
-        {
-            "route": pa.array(anchors.hashes[first].view(np.int64), mask=~is_open),
-            "holder": chunk["holder"].take(anchors.rows[first]),
-            "doc_id": doc_ids[first],
-            "starts": pa.ListArray.from_arrays(runs, (anchors.first_windows - words.offsets[anchors.rows])[order]),
-            "length": lengths[first],
-            "source_id": pa.array(earliest, mask=is_open),
-            "anchor_at": (anchors.places - anchors.first_windows)[first],
-            "context": contexts.dictionary.view(pa.string()).take(pa.array(kinds[first], mask=~is_open)),
-        }
-    )
+    seeds = {
+        "holder": holders[first],
+        "doc_id": doc_ids[first],
+        "route": anchors.hashes[first].view(np.int64),
+        "starts": pa.ListArray.from_arrays(runs, starts[order]),
+        "anchor_at": (anchors.places - anchors.first_windows)[first],
+        "context": contexts.dictionary.view(pa.string()).take(kinds[first]),
+    }
+    spans = (column[later] for column in (holders, doc_ids, starts, starts + lengths))
+    return pa.table(seeds), span_table(*spans, earliest[is_later])
 
 
 def _match_group(min_words: int, seeds: pa.Table) -> pa.Table:
@@ -180,14 +186,13 @@ def _match_group(min_words: int, seeds: pa.Table) -> pa.Table:
     lengths, low = pc.list_value_length(split).to_numpy(), flank - seeds["anchor_at"].to_numpy()
     grid = np.full((len(low), min_words + flank), -1, np.int32)
     grid.put(ranges(np.arange(len(low)) * grid.shape[1] + low, lengths), split.values.dictionary_encode().indices)
-    doc_ids = seeds["doc_id"].to_numpy()
-    seed, source, begin, end = map(np.concatenate, zip(*_extend(grid, doc_ids, low, low + lengths, min_words)))
+    holders, doc_ids = seeds["holder"].to_numpy(), seeds["doc_id"].to_numpy()
+    matches = [np.concatenate(column) for column in zip(*_extend(grid, doc_ids, low, low + lengths, min_words))]
 
-    starts = seeds["starts"].combine_chunks().take(seed)
-    match = pc.list_parent_indices(starts).to_numpy()
-    origin = starts.flatten().to_numpy() - low[seed[match]]
-    columns = seeds["holder"].take(seed[match]), doc_ids[seed[match]], origin + begin[match], origin + end[match]
-    return pa.table([*columns, doc_ids[source[match]]], names=list(_MATCHES))
+    starts = seeds["starts"].combine_chunks().take(matches[0])
+    seed, source, begin, end = (np.repeat(column, starts.value_lengths()) for column in matches)
+    origin = starts.flatten().to_numpy() - low[seed]
+    return span_table(holders[seed], doc_ids[seed], origin + begin, origin + end, doc_ids[source])
 
 
 def _extend(
@@ -236,6 +241,7 @@ def _cut_words(text: str, spans: list[tuple[int, int]]) -> str:
     n_words = len(parts) // 2
     bounds = [0, *(place for span in spans for place in span), n_words]
     kept = [(start, end) for start, end in zip(bounds[::2], bounds[1::2]) if start < end]
-    gaps = [max(parts[2 * end], parts[2 * start], key=lambda gap: gap.count("\n")) for (_, end), (start, _) in pairwise(kept)]
+    around_cuts = ((parts[2 * end], parts[2 * start]) for (_, end), (start, _) in pairwise(kept))
+    gaps = [max(both, key=lambda gap: gap.count("\n")) for both in around_cuts]
     stretches = ("".join(parts[2 * start + 1 : 2 * end]) for start, end in kept)
     return "".join(gap + stretch for gap, stretch in zip([parts[0], *gaps], stretches)) + (parts[-1] if kept else "")
