@@ -25,6 +25,11 @@ def text_or_empty() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def text_digest() -> Column:
+    """128 bits that tell any two texts apart, even among trillions."""
+    return F.unhex(F.left(F.sha2(text_or_empty(), 256), F.lit(32)))
+
+
 def words_of(text: Column) -> Column:
     """The runs of anything but ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from panelwatch.llm.arrays import chunk_slices, offsets_of, run_heads
 from panelwatch.llm.census import holder_counts, take_census
-from panelwatch.llm.frames import WORD, arrow_type, attach, text_or_empty, unused_name, workspace
+from panelwatch.llm.frames import WORD, arrow_type, attach, text_digest, text_or_empty, unused_name, workspace
 from panelwatch.llm.signatures import prefix_signatures, shingle_hashes
 from panelwatch.operators.components import connected_components
 from panelwatch.operators.skew import look_up
@@ -62,7 +62,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     and a null id links but names no group, so a group without any id has null. No rows give no rows.
     """
     groups = _groups(docs, similarity)
-    joined, name = attach(docs, _digest(), groups.select("digest", F.struct("n_shingles", "keeper.doc_id")))
+    joined, name = attach(docs, text_digest(), groups.select("digest", F.struct("n_shingles", "keeper.doc_id")))
     n_shingles = F.col(name)["n_shingles"]
     component_id = F.when(n_shingles > 0, F.col(name)["doc_id"]).otherwise(F.col("doc_id"))
     return joined.withColumns({"n_shingles": n_shingles, "component_id": component_id}).drop(name)
@@ -77,7 +77,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     keepers = _groups(docs, similarity).where(F.col("digest") == F.col("keeper.digest"))
     keepers = keepers.select(_row_key(F.col("digest"), F.col("keeper.doc_id")), F.lit(True))
     key = unused_name(docs, "_row")
-    distinct = docs.withColumn(key, _row_key(_digest(), F.col("doc_id"))).dropDuplicates([key])
+    distinct = docs.withColumn(key, _row_key(text_digest(), F.col("doc_id"))).dropDuplicates([key])
     joined, is_keeper = attach(distinct, F.col(key), keepers)
     return joined.where(F.col(is_keeper) | ~text_or_empty().rlike(WORD)).drop(key, is_keeper)
 
@@ -119,7 +119,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _index(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The distinct texts, and the sets and signatures of those that may have a link."""
-    texts = docs.select("doc_id", _digest().alias("digest"), text_or_empty().alias("text"))
+    texts = docs.select("doc_id", text_digest().alias("digest"), text_or_empty().alias("text"))
     texts = texts.withColumn("holder", F.xxhash64("text"))
     census = take_census(texts, partial(shingle_hashes, similarity.shingle_words), scratch)
     sizes = census.sizes.groupBy("holder").agg(F.min("n_tokens").alias("size"))
@@ -237,10 +237,6 @@ def _is_similar(n_common: Column | np.ndarray, total_size: Column | np.ndarray,
     return (100 + similarity.percent) * n_common >= similarity.percent * total_size
 
 
-def _digest() -> Column:
-    return F.unhex(F.left(F.sha2(text_or_empty(), 256), F.lit(32)))
-
-
 def _digest_of(node: str) -> Column:
     return F.substr(node, F.lit(_RANK_BYTES + 1))
 

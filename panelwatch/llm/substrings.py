@@ -2,12 +2,12 @@
 
 1. Winnowing (Schleimer, Wilkerson and Aiken, 2003) picks an anchor in every window of ``min_words``
    words: its n-gram of least hash. Equal windows pick equal anchors, so no repeat can be missed.
-2. A census finds the anchors that several documents hold. Each occurrence of one becomes a seed,
-   which carries the words of the windows that picked it.
+2. A census finds the anchors that different texts hold. Each occurrence of one becomes a seed, which
+   carries the words of the windows that picked it. A text's later copies are repeats without any.
 3. Seeds are joined on their anchor and extended both ways against the earliest one, word by word.
 4. Matches of ``min_words`` or more are chained into maximal repeats.
 
-Hashes only bring seeds together. What counts as equal is decided on the words themselves.
+Hashes only bring seeds together. How far they match is decided on the words themselves.
 """
 
 from __future__ import annotations
@@ -37,8 +37,9 @@ from panelwatch.llm.arrays import (
     run_offsets,
 )
 from panelwatch.llm.census import holder_counts, take_census
-from panelwatch.llm.frames import WORD, arrow_type, group_count, workspace
+from panelwatch.llm.frames import WORD, arrow_type, group_count, text_digest, workspace
 from panelwatch.llm.spans import cut_spans, merge_spans, ordered_texts, span_table
+from panelwatch.operators.skew import look_up
 from panelwatch.runtime import materialize
 
 MIN_WORDS = 13
@@ -79,10 +80,14 @@ def find_repeats(docs: DataFrame, min_words: int = MIN_WORDS, crowd: int = CROWD
     document that holds a part of the span. An anchor with more than ``crowd`` holders is seeded window
     by window, which spreads it over many tasks and changes no span.
     """
-    spark, texts = docs.sparkSession, ordered_texts(docs)
+    spark, texts = docs.sparkSession, ordered_texts(docs).withColumn("digest", text_digest())
     with workspace(spark) as scratch:
-        census = take_census(texts, partial(_anchor_hashes, min_words), scratch)
-        holding = texts.join(census.shared.select("holder", "tally").hint("merge"), "holder")
+        by_text = texts.withColumn("holder", F.xxhash64("text"))
+        census = take_census(by_text, partial(_anchor_hashes, min_words), scratch)
+        copies = census.sizes.groupBy("holder", "digest")
+        copies = copies.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+        involved = copies.join(census.shared, "holder", "left").where((F.col("n") > 1) | F.col("tally").isNotNull())
+        holding = look_up(texts, involved.select("digest", "first_id", "tally"), ["digest"])
         sow = partial(_sow, min_words, crowd, census.n_buckets, pa.schema(arrow_type(_SOWN)))
         sown = scratch.materialize(holding.mapInArrow(sow, _SOWN))
 
@@ -127,7 +132,16 @@ def _sow(
     for chunk in (batch[rows] for batch in batches for rows in chunk_slices(batch["text"])):
         words = Words(*flat_bytes(chunk["text"]))
         found = _seeds(chunk, words, _shared_anchors(chunk, words, min_words, crowd, n_buckets), min_words)
-        yield from pa.concat_tables([schema.empty_table(), *found], promote_options="default").to_batches()
+        tables = [schema.empty_table(), *found, _whole_copies(chunk, words, min_words)]
+        yield from pa.concat_tables(tables, promote_options="default").to_batches()
+
+
+def _whole_copies(chunk: pa.RecordBatch, words: Words, min_words: int) -> pa.Table:
+    """One span for each later copy of a text that is long enough."""
+    holders, doc_ids, first_ids = (chunk[name].to_numpy() for name in ("holder", "doc_id", "first_id"))
+    n_words = np.diff(words.offsets)
+    is_repeat = (doc_ids > first_ids) & (n_words >= min_words)
+    return span_table(*(column[is_repeat] for column in (holders, doc_ids, 0 * n_words, n_words, first_ids)))
 
 
 def _shared_anchors(chunk: pa.RecordBatch, words: Words, min_words: int, crowd: int, n_buckets: int) -> _Anchors:
@@ -136,8 +150,9 @@ def _shared_anchors(chunk: pa.RecordBatch, words: Words, min_words: int, crowd:
     anchors = _winnow(words, hashes, min_words)
     bounds = np.searchsorted(anchors.rows, np.arange(len(chunk) + 1))
     n_holders = np.zeros(len(anchors.rows), np.int64)
-    # A repeated row is seeded once.
-    for row in np.flatnonzero(run_heads(chunk["holder"].to_numpy(), chunk["doc_id"].to_numpy())):
+    # Only a text's first copy is seeded, and that once if its row is repeated.
+    seeded = np.flatnonzero(pc.and_(pc.equal(chunk["doc_id"], chunk["first_id"]), chunk["tally"].is_valid()))
+    for row in seeded[run_heads(chunk["holder"].to_numpy()[seeded])]:
         own = slice(bounds[row], bounds[row + 1])
         n_holders[own] = holder_counts(anchors.hashes[own], chunk["tally"][row].as_py(), n_buckets)
 
