@@ -58,7 +58,8 @@ def take_census(texts: DataFrame, tokenize: Tokenize, scratch: Scratch) -> Censu
         tokens.sort()
         runs = run_offsets(tokens)
         recurring = np.flatnonzero(np.diff(runs) > 1)
-        found = pa.StructArray.from_arrays([tokens[runs[recurring]].view(np.int64), np.diff(runs)[recurring]], ["token", "n"])
+        counted = tokens[runs[recurring]].view(np.int64), np.diff(runs)[recurring]
+        found = pa.StructArray.from_arrays(counted, ["token", "n"])
         on_first_row = pa.ListArray.from_arrays([0] + [len(found)] * len(chunk), found)
         return pa.StructArray.from_arrays([pa.array(n_tokens), on_first_row], ["n_tokens", "recurring"])
 

@@ -13,9 +13,8 @@ def _windows(n: int) -> str:
     """Each run of up to ``n`` words, spelled out, with the place where it starts."""
     return f"""{_WORDS}, windows AS (
     SELECT doc_id, n_words, place, place + {n - 1} <= n_words AS is_whole,
-           string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {n - 1} FOLLOWING)
-               AS spelled
-    FROM placed
+           string_agg(word, ' ') OVER ahead AS spelled
+    FROM placed WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {n - 1} FOLLOWING)
 )"""
 
 
@@ -41,7 +40,8 @@ UNREPEATED_WORDS_SQL = f"""{_windows(13)}, repeated AS (
     SELECT doc_id, count(*) AS n, string_agg(word, ' ' ORDER BY place) AS joined
     FROM placed ANTI JOIN covered USING (doc_id, place) GROUP BY doc_id
 )
-SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed, sha256(coalesce(joined, '')) AS kept_sha256
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed,
+       sha256(coalesce(joined, '')) AS kept_sha256
 FROM worded LEFT JOIN kept USING (doc_id)
 """
 

@@ -111,7 +111,8 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
         roots = connected_components(stars.union(rest.select("node", "other")))
         roots = roots.select(_digest_of("node").alias("digest"), _digest_of("root").alias("root"))
-        rooted = scratch.materialize(texts.join(roots, "digest", "left").withColumn("root", F.coalesce("root", "digest")))
+        rooted = texts.join(roots, "digest", "left")
+        rooted = scratch.materialize(rooted.withColumn("root", F.coalesce("root", "digest")))
         keeper = F.min(F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "digest"))
         grouped = look_up(rooted, rooted.groupBy("root").agg(keeper.alias("keeper")), ["root"])
         return materialize(grouped.select("digest", "n_shingles", "keeper"))
@@ -127,8 +128,8 @@ def _index(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> tuple[D
     sharing = census.shared.join(sizes, "holder").where(110 * F.col("n_shared") >= similarity.percent * F.col("size"))
     hopeful = look_up(texts.drop("doc_id"), sharing.select("holder", "tally"), ["holder"]).dropDuplicates(["digest"])
     sets = hopeful.mapInArrow(partial(_sign, similarity, census.n_buckets, arrow_type(_SETS)), _SETS)
-    distinct = census.sizes.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.min("n_tokens").alias("n_shingles"))
-    return distinct, scratch.materialize(sets)
+    of_copies = F.min("doc_id").alias("doc_id"), F.min("n_tokens").alias("n_shingles")
+    return census.sizes.groupBy("digest").agg(*of_copies), scratch.materialize(sets)
 
 
 def _sign(
@@ -144,7 +145,8 @@ def _sign(
                 own = own[run_heads(own)]
                 n_holders = holder_counts(own, text["tally"], n_buckets)
                 order = np.argsort(n_holders, kind="stable")[np.count_nonzero(n_holders == 1) :]
-                shared, classes = own[order].view(np.int64), 1 + np.searchsorted(similarity.class_limits, n_holders[order])
+                shared = own[order].view(np.int64)
+                classes = 1 + np.searchsorted(similarity.class_limits, n_holders[order])
                 if found := prefix_signatures(shared.tolist(), classes.tolist(), len(own), similarity.percent):
                     rank = int((32 - np.log2(n_holders).mean()) / 32 * (256**_RANK_BYTES - 1))
                     node = rank.to_bytes(_RANK_BYTES) + text["digest"]
@@ -216,7 +218,8 @@ def _verify_tile(similarity: Similarity, every_link: bool, kind: pa.DataType, ti
     nodes, sizes, reaches = tile["node"].to_pylist(), tile["size"].to_numpy(), tile["reach"].to_numpy()
     labels = tile["label"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
     is_probed, sets = tile["is_probed"].to_numpy(), tile["shingles"].combine_chunks()
-    shingles, offsets = sets.flatten().dictionary_encode().indices.to_numpy(), offsets_of(sets.value_lengths().to_numpy())
+    shingles = sets.flatten().dictionary_encode().indices.to_numpy()
+    offsets = offsets_of(sets.value_lengths().to_numpy())
     links = []
     for probe in np.flatnonzero(tile["probes"].to_numpy()):
         wanted = is_probed & (labels != labels[probe]) & (sizes <= reaches[probe]) & (sizes[probe] <= reaches)

@@ -111,5 +111,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = N
     )
 
 
+JOBS = (
+    rule_verdicts,
+    unigram_token_counts,
+    quality_sample,
+    substring_dedup,
+    line_dedup,
+    near_duplicates,
+    license_scan,
+    nearest_embeddings,
+    packing_plan,
+    bpe_round_trip,
+)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")

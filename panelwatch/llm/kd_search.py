@@ -123,7 +123,8 @@ def _search_tile(k: int, leaf_rows: int, queries: pa.Table, shard: pa.Table) ->
     if queries.num_rows and shard.num_rows:
         vectors = _matrix(pa.chunked_array([*queries["vector"].chunks, *shard["vector"].chunks]))
         tree = KDTree(shard["vec_id"].to_numpy(), vectors[queries.num_rows :], leaf_rows)
-        for vector, serial, own_id, bar in zip(vectors, *queries.select(["serial", "vec_id", "bar"]).to_pydict().values()):
+        described = queries.select(["serial", "vec_id", "bar"]).to_pydict().values()
+        for vector, serial, own_id, bar in zip(vectors, *described):
             limit = (-bar["score"], bar["vec_id"]) if bar else (math.inf, 0)
             hits += [(serial, own_id, found, -int(cost)) for cost, found in tree.search(vector, own_id, k, limit)]
     return pa.Table.from_arrays(list(np.array(hits, np.int64).reshape(-1, 4).T), schema=_HITS)

@@ -22,7 +22,10 @@ from panelwatch.llm.frames import arrow_type, map_chunks, text_or_empty
 from panelwatch.llm.license_templates import TEMPLATES, Template
 
 # Every statement of a licence holds one of these. The text around them makes the candidate blocks.
-CUES = r"licen[cs]e|copyright|permission|distribut|software|warrant|rights\s+reserved|creative\s+commons|\bcc[\s-]*(?:by|0)"
+CUES = (
+    r"licen[cs]e|copyright|permission|distribut|software|warrant"
+    r"|rights\s+reserved|creative\s+commons|\bcc[\s-]*(?:by|0)"
+)
 
 _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _FILLER = frozenset({"the", "a", "of", "terms", "version", "v"})
@@ -60,6 +63,7 @@ def scan_licenses(
     rows and length do not matter. Of templates that tie for a passage, the one that saves more bytes
     wins, then the one listed first. No rows give no rows.
     """
+    # Built here once only so that unusable templates fail before any task does.
     LicenseScanner(templates, tolerance, cues)
     kind = arrow_type(_MATCHES)
 
@@ -101,7 +105,7 @@ class LicenseScanner:
         block = " ".join(words).encode() + bytes(32)
         size = len(self._plain.compress(block))
         savings = [(size - len(primed.compress(block)), index) for index, primed in enumerate(self._primed)]
-        winners = [(saved, index) for saved, index in savings if saved >= _LEAST_SAVING * len(self._dictionaries[index])]
+        winners = [(saved, at) for saved, at in savings if saved >= _LEAST_SAVING * len(self._dictionaries[at])]
         return sorted(winners, key=lambda winner: -winner[0])
 
     def _reach(self, template: Template) -> int:

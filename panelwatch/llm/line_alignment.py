@@ -35,7 +35,7 @@ _BLOCKS = "array<struct<start: long, end: long>>"
 def remove_common_blocks(
     docs: DataFrame, min_chars: int = MIN_BLOCK_CHARS, rare_holders: int = RARE_HOLDERS
 ) -> DataFrame:
-    """Cut the spans of :func:`find_common_blocks` out of ``text``; add them as ``removed``, their lines as ``n_removed``.
+    """Cut the spans of :func:`find_common_blocks` out of ``text``, adding them as ``removed`` and ``n_removed``.
 
     Every row comes back. Null and empty texts are unchanged, and long ones are read whole. A row with
     a null id is neither earlier nor later than any: it loses nothing and takes nothing. Rows that tie on
@@ -44,7 +44,9 @@ def remove_common_blocks(
     return cut_spans(docs, find_common_blocks(docs, min_chars, rare_holders), _cut_lines)
 
 
-def find_common_blocks(docs: DataFrame, min_chars: int = MIN_BLOCK_CHARS, rare_holders: int = RARE_HOLDERS) -> DataFrame:
+def find_common_blocks(
+    docs: DataFrame, min_chars: int = MIN_BLOCK_CHARS, rare_holders: int = RARE_HOLDERS
+) -> DataFrame:
     """The spans of lines, counted from 0, that align with a block of ``min_chars`` in a document of smaller id.
 
     Lines are compared without their outer white space, and blank ones are passed over. A line's hash is
@@ -66,7 +68,9 @@ def find_common_blocks(docs: DataFrame, min_chars: int = MIN_BLOCK_CHARS, rare_h
         theirs = _stretch("hashes", "source_first", "source_last")
         blocks = _aligned_blocks(min_chars, F.col("our_hashes"), F.col("our_numbers"), F.col("our_widths"), theirs)
         aligned = look_up(pairs, sources, ["source", "source_id"]).withColumn("blocks", blocks)
-        return materialize(merge_spans(aligned.select("holder", "doc_id", F.inline_outer("blocks"), "source_id").dropna()))
+        # A plain generator would have Spark align each pair once more, just to test for an empty array.
+        spans = aligned.select("holder", "doc_id", F.inline_outer("blocks"), "source_id").dropna()
+        return materialize(merge_spans(spans))
 
 
 def _overlaps(outlines: DataFrame, rare_holders: int, scratch: Scratch) -> DataFrame:

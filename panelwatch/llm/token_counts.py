@@ -17,7 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwatch.llm.arrays import MISSING, binary_array, find_pairs, flat_bytes, offsets_of, pair_table, ranges, run_heads
+from panelwatch.llm.arrays import (
+    MISSING,
+    binary_array,
+    find_pairs,
+    flat_bytes,
+    offsets_of,
+    pair_table,
+    ranges,
+    run_heads,
+)
 from panelwatch.llm.frames import map_chunks, text_or_empty, with_fields
 
 SPACE_MARK = "▁"

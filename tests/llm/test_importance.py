@@ -34,7 +34,8 @@ def test_sample_follows_the_weights_whatever_the_partitioning(spark):
     rows = [(doc_id, "rare" if doc_id % 2 else "common") for doc_id in range(40_000)]
     log_ratios = np.zeros(importance.N_BUCKETS)
     log_ratios[importance.hashed_features(pa.array(["common"]))[0]] = math.log(3)
-    one, other = (bag(dicts(importance.resample(documents(spark, rows, n), log_ratios, 1_000)), "doc_id text") for n in (1, 5))
+    samples = (importance.resample(documents(spark, rows, n), log_ratios, 1_000) for n in (1, 5))
+    one, other = (bag(dicts(drawn), "doc_id text") for drawn in samples)
     assert one == other and one.total() == 1_000
     assert sum(text == "common" for _, text in one) == pytest.approx(750, abs=45)
 

@@ -47,7 +47,8 @@ def families(seed):
         edited = list(texts[0] if n % 3 == 0 else chance.choice(texts))
         for _ in range(chance.randint(0, 1 + len(edited) // 25)):
             place = chance.randint(0, len(edited))
-            edited[place : place + chance.randint(0, 2)] = chance.choices(["x", "X", "y", f"z{n}"], k=chance.randint(0, 2))
+            inserted = chance.choices(["x", "X", "y", f"z{n}"], k=chance.randint(0, 2))
+            edited[place : place + chance.randint(0, 2)] = inserted
         texts.append(edited)
     return list(zip(chance.sample(range(1_000), len(texts)), map(" ".join, texts)))
 
@@ -71,7 +72,8 @@ def test_similar_sets_always_share_a_signature_within_reach():
 def test_families_match_brute_force(spark, monkeypatch, similarity):
     monkeypatch.setattr(census, "HOT_HOLDERS", 40)
     rows = families(similarity.percent)
-    assert bag(dicts(near_duplicate_groups(documents(spark, rows), similarity)), GROUPS) == brute_force(rows, similarity)
+    grouped = dicts(near_duplicate_groups(documents(spark, rows), similarity))
+    assert bag(grouped, GROUPS) == brute_force(rows, similarity)
 
 
 def test_no_link_between_different_texts_is_lost(spark):
@@ -84,7 +86,8 @@ def test_no_link_between_different_texts_is_lost(spark):
 def test_the_threshold_links_and_only_ascii_is_folded(spark):
     texts = ["a b c d e f g h", "A B\nC d e f g", "a b c d e f", "É b", "é b", "É  B"]
     grouped = dicts(near_duplicate_groups(documents(spark, enumerate(texts))).orderBy("doc_id"))
-    assert [(row["n_shingles"], row["component_id"]) for row in grouped] == [(4, 0), (3, 0), (2, 2), (1, 3), (1, 4), (1, 3)]
+    assert [row["n_shingles"] for row in grouped] == [4, 3, 2, 1, 1, 1]
+    assert [row["component_id"] for row in grouped] == [0, 0, 2, 3, 4, 3]
 
 
 def test_odd_rows(odd_docs, no_docs):

@@ -71,7 +71,8 @@ def test_job_finds_what_a_plain_search_finds(spark, large_sample):
         "LicenseRef-All-Rights-Reserved": "All rights reserved",
         "MIT": "under the MIT License",
     }
-    scanned = {(row["doc_id"], name) for row in dicts(jobs.license_scan(spark, large_sample)) for name in row["licenses"]}
+    rows = dicts(jobs.license_scan(spark, large_sample))
+    scanned = {(row["doc_id"], name) for row in rows for name in row["licenses"]}
     texts = sample_rows(large_sample)
     plain = {(doc_id, name) for doc_id, text in texts for name, phrase in phrases.items() if f"{phrase}." in text}
     assert plain and plain <= scanned and len(scanned) <= 1.03 * len(plain)

@@ -51,7 +51,8 @@ def test_unique_lines_anchor_the_diff_and_moved_blocks_count():
 def test_blocks_go_from_the_later_document_only(spark):
     long, other = prose(1, 10), prose(2, 10)
     menu = "Home\nProducts and prices\nAbout us\nContact and imprint"
-    texts = [f"{long}\nYes.\n{other}\nNo.\n{menu}", f"Mine\n  {long}\r\n\nYes.\nMine\nNo.\n{prose(3, 10)}", f"{menu}\nEnd"]
+    later = f"Mine\n  {long}\r\n\nYes.\nMine\nNo.\n{prose(3, 10)}"
+    texts = [f"{long}\nYes.\n{other}\nNo.\n{menu}", later, f"{menu}\nEnd"]
     cleaned = dicts(remove_common_blocks(documents(spark, enumerate(texts))).orderBy("doc_id"))
     assert [row["text"] for row in cleaned] == [texts[0], f"Mine\nMine\nNo.\n{prose(3, 10)}", "End"]
     assert cleaned[1]["removed"] == [{"start": 1, "end": 4, "source_id": 0}]
@@ -65,7 +66,8 @@ def test_patchwork_with_boilerplate_and_copies_matches_brute_force(spark):
         lines = [*dict.fromkeys([*borrowed, prose(n, 2), prose("footer", 12)])]
         texts.append(texts[0] if n % 3 == 0 else "\n".join(lines))
     rows = list(zip(chance.sample(range(1_000), len(texts)), texts))
-    assert bag(dicts(remove_common_blocks(documents(spark, rows))), "doc_id text n_removed") == Counter(brute_force(rows))
+    cleaned = dicts(remove_common_blocks(documents(spark, rows)))
+    assert bag(cleaned, "doc_id text n_removed") == Counter(brute_force(rows))
 
 
 def test_odd_rows(odd_docs, no_docs):
@@ -76,4 +78,5 @@ def test_odd_rows(odd_docs, no_docs):
 
 
 def test_job_matches_brute_force(spark, sample):
-    assert bag(dicts(jobs.line_dedup(spark, sample)), "doc_id text n_removed") == Counter(brute_force(sample_rows(sample)))
+    cleaned = dicts(jobs.line_dedup(spark, sample))
+    assert bag(cleaned, "doc_id text n_removed") == Counter(brute_force(sample_rows(sample)))

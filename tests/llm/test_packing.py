@@ -54,14 +54,16 @@ def test_swaps_empty_bins():
 
 def test_job_places_every_piece_of_the_sample(spark, sample, library_tokenizer):
     rows = dicts(jobs.packing_plan(spark, sample))
-    expected = Counter((*piece, zlib.crc32(ids)) for *piece, ids in expected_pieces(sample_rows(sample), library_tokenizer))
+    pieces = expected_pieces(sample_rows(sample), library_tokenizer)
+    expected = Counter((*piece, zlib.crc32(ids)) for *piece, ids in pieces)
     assert list(rows[0]) == "doc_id piece start length ids_crc32 sequence_id offset".split()
     assert bag(rows, "doc_id piece start length ids_crc32") == expected
     assert len(checked_sequences(rows)) <= sum(row["length"] for row in rows) / 2048 + 2
 
 
 def test_odd_rows_become_whole_sequences(odd_docs, no_docs, vocabulary, library_tokenizer):
-    placed = pack_pieces(cut_pieces(bpe.encode(odd_docs, vocabulary, packed=True).drop("text"), 100), 100, shard_pieces=5)
+    encoded = bpe.encode(odd_docs, vocabulary, packed=True).drop("text")
+    placed = pack_pieces(cut_pieces(encoded, 100), 100, shard_pieces=5)
     rows = dicts(placed)
     assert bag(rows, "doc_id piece start length ids") == Counter(expected_pieces(ODD_ROWS, library_tokenizer, 100))
     assert_extras_survive(rows)

@@ -101,7 +101,8 @@ def test_unigram_counts_of_odd_rows(odd_docs, no_docs, piece_scores, library_cou
 
 def test_best_score_beats_fewest_pieces_and_ties_go_to_the_longer_piece():
     model = token_counts.unigram_model({"a": -1, "b": -1, "c": -1, "ab": -2, "bc": -5, "abc": -9})
-    assert token_counts.terminal_counts(pa.array(["a", "ab", "abc", "bc", "aé", ""]), model).tolist() == [1, 1, 2, 2, 3, 0]
+    counts = token_counts.terminal_counts(pa.array(["a", "ab", "abc", "bc", "aé", ""]), model)
+    assert counts.tolist() == [1, 1, 2, 2, 3, 0]
 
 
 def test_count_job_covers_the_sample(spark, sample, library_count):
