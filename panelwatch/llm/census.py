@@ -1,8 +1,8 @@
 """Which of a corpus's hashed n-grams occur in more than one text, and in how many.
 
 There are about as many n-grams as words, and nearly all are unique, so a Spark row for each would cost
-several times the corpus. They travel packed instead: a task sends each bucket one row of 32-bit hashes
-with their holders, and only the shared ones go on to be gathered by holder.
+several times the corpus. They travel in parcels instead, as 32-bit hashes with their holders, and only
+the shared ones go on to be gathered by holder.
 
 A first pass counts the n-grams that recur within chunks. The commonest are broadcast with these counts
 and salted over all buckets, so no bucket has to take an n-gram that much of the corpus holds.
@@ -11,7 +11,7 @@ and salted over all buckets, so no bucket has to take an n-gram that much of the
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelwatch.llm.arrays import binary_array, chunk_slices, flat_bytes, mix, run_heads, run_offsets, stable_order
+from panelwatch.llm.arrays import binary_array, chunk_slices, mix, run_heads, run_offsets, stable_order
 from panelwatch.llm.frames import group_count, map_chunks
+from panelwatch.llm.parcels import Parcels
 from panelwatch.runtime import Scratch
 
 TOKENS_PER_BUCKET = 1_500_000
@@ -68,6 +69,8 @@ def take_census(texts: DataFrame, tokenize: Tokenize, scratch: Scratch) -> Censu
     sizes = scratch.materialize(surveyed.select("*", "text.*").drop("text"))
     n_buckets = group_count(spark, sizes.agg(F.sum("n_tokens")).first()[0] or 0, TOKENS_PER_BUCKET)
     hot = spark.sparkContext.broadcast(_hot_marks(sizes, n_buckets))
+    postings = Parcels(2 * n_buckets, {"hashes": np.uint32, "holders": np.int64})
+    replies = Parcels(n_buckets, {"holders": np.int64, "marks": np.uint64, "counts": np.uint32})
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,24 +81,24 @@ def take_census(texts: DataFrame, tokenize: Tokenize, scratch: Scratch) -> Censu
                 salted, places = _find(hot.value[0], marks)
                 salts = mix(holders[salted].view(np.uint64) ^ tokens[salted]) % np.uint64(n_buckets)
                 marks[salted] = salts + np.uint64(n_buckets) << _HALF | places.astype(np.uint64)
-                yield _packed(marks >> _HALF, hashes=marks.astype(np.uint32), holders=holders)
+                yield postings.pack(marks >> _HALF, marks, holders)
 
     def count(parcels: pa.Table) -> pa.Table:
         bucket = parcels["bucket"][0].as_py()
-        hashes, holders = _unpacked(parcels["hashes"], np.uint32), _unpacked(parcels["holders"], np.int64)
+        hashes, holders = postings.unpack(parcels)
         if bucket >= n_buckets:
             hashes, holders = _distinct(hashes, holders)
             marks, counts = (column[hashes] for column in hot.value)
         else:
             hashes, holders, counts = _shared_postings(hashes, holders)
             marks = np.uint64(bucket) << _HALF | hashes
-        return pa.table(_packed(holders % n_buckets, holders=holders, marks=marks, counts=counts.astype(np.uint32)))
+        return pa.table(replies.pack(holders % n_buckets, holders, marks, counts))
 
-    posted = texts.select("holder", "text").mapInArrow(post, "bucket long, hashes binary, holders binary")
-    counted = posted.groupBy("bucket").applyInArrow(count, "bucket long, holders binary, marks binary, counts binary")
+    posted = texts.select("holder", "text").mapInArrow(post, postings.schema)
+    counted = postings.deliver(posted).applyInArrow(count, replies.schema)
     tallies = "holder long, n_shared long, tally struct<marks: binary, counts: binary>"
-    shared = scratch.materialize(counted.groupBy("bucket").applyInArrow(_gather, tallies))
-    return Census(sizes.drop("recurring"), shared, n_buckets)
+    shared = replies.deliver(counted).applyInArrow(lambda parcels: _tallies(*replies.unpack(parcels)), tallies)
+    return Census(sizes.drop("recurring"), scratch.materialize(shared), n_buckets)
 
 
 def holder_counts(tokens: np.ndarray, tally: dict[str, bytes], n_buckets: int) -> np.ndarray:
@@ -120,9 +123,13 @@ def _postings(tokenize: Tokenize, texts: pa.Array, holders: np.ndarray) -> tuple
 
 
 def _hot_marks(sizes: DataFrame, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest tokens' marks, sorted, and counts. Any other has at most a small share of all postings."""
+    """The marks, sorted, and counts of at most ``MAX_HOT_TOKENS`` commonest tokens."""
     totals = sizes.select(F.inline("recurring")).groupBy("token").agg(F.sum("n").alias("n"))
-    top = totals.where(F.col("n") >= HOT_HOLDERS).orderBy(F.desc("n"), "token").limit(MAX_HOT_TOKENS).toArrow()
+    common = totals.where(F.col("n") >= HOT_HOLDERS).withColumn("magnitude", F.floor(F.log2("n")))
+    levels = sorted(common.groupBy("magnitude").count().collect(), reverse=True)
+    n_tokens = accumulate(n for _, n in levels)
+    fitting = [magnitude for (magnitude, _), n in zip(levels, n_tokens) if n <= MAX_HOT_TOKENS]
+    top = common.where(F.col("magnitude").isin(fitting)).toArrow()
     marks, places = np.unique(_marks(top["token"].to_numpy().view(np.uint64), n_buckets), return_index=True)
     return marks, np.minimum(top["n"].to_numpy()[places], np.iinfo(np.uint32).max)
 
@@ -136,11 +143,10 @@ def _shared_postings(hashes: np.ndarray, holders: np.ndarray) -> tuple[np.ndarra
     return hashes[counts > 1], holders[counts > 1], counts[counts > 1]
 
 
-def _gather(parcels: pa.Table) -> pa.Table:
-    holders, marks = _unpacked(parcels["holders"], np.int64), _unpacked(parcels["marks"], np.uint64)
+def _tallies(holders: np.ndarray, marks: np.ndarray, counts: np.ndarray) -> pa.Table:
     order = np.lexsort((marks, holders))
     runs = run_offsets(holders[order])
-    lists = [binary_array(column[order], runs) for column in (marks, _unpacked(parcels["counts"], np.uint32))]
+    lists = [binary_array(column[order], runs) for column in (marks, counts)]
     tally = pa.StructArray.from_arrays(lists, ["marks", "counts"])
     return pa.table({"holder": holders[order[runs[:-1]]], "n_shared": np.diff(runs), "tally": tally})
 
@@ -165,15 +171,3 @@ def _distinct(hashes: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.n
 def _run_lengths(values: np.ndarray) -> np.ndarray:
     lengths = np.diff(run_offsets(values))
     return np.repeat(lengths, lengths)
-
-
-def _packed(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket, with its share of each column as bytes."""
-    order = stable_order(buckets)
-    runs = run_offsets(buckets[order])
-    cells = {name: binary_array(column[order], runs) for name, column in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[runs[:-1]]].astype(np.int64)} | cells)
-
-
-def _unpacked(cells: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.concatenate([flat_bytes(chunk)[0] for chunk in cells.chunks]).view(dtype)
