@@ -59,7 +59,10 @@ SHINGLE_COMPONENTS_SQL = f"""{_windows(5)}, shingles AS (
 ), reached AS (
     SELECT doc_id, doc_id AS one FROM sizes UNION SELECT doc_id, other FROM reached JOIN links USING (one)
 )
-SELECT doc_id, n_shingles, min(one) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, component_id,
+       if(n_shingles > 0, min(doc_id) OVER (PARTITION BY text), doc_id) AS first_copy_id
+FROM sizes JOIN worded USING (doc_id)
+JOIN (SELECT doc_id, min(one) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
 """
 
 TOP_INNER_PRODUCTS_SQL = """

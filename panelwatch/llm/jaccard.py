@@ -56,16 +56,20 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     Words are runs of anything but ASCII white space, with A to Z in lower case, and shingles are
     compared by 64-bit hashes. A text of fewer words than a shingle is one shingle; long ones are read whole.
+    ``first_copy_id`` is added too: the least id of the very same text, as :func:`similar_pairs` names it.
 
     Every row comes back. A text that is null or has no word links with nothing, not even its like. A
     pair that ties with the threshold is linked. Repeated rows and repeated ids are rows like any other,
     and a null id links but names no group, so a group without any id has null. No rows give no rows.
     """
-    groups = _groups(docs, similarity)
-    joined, name = attach(docs, text_digest(), groups.select("digest", F.struct("n_shingles", "keeper.doc_id")))
-    n_shingles = F.col(name)["n_shingles"]
-    component_id = F.when(n_shingles > 0, F.col(name)["doc_id"]).otherwise(F.col("doc_id"))
-    return joined.withColumns({"n_shingles": n_shingles, "component_id": component_id}).drop(name)
+    results = F.struct("n_shingles", F.col("keeper.doc_id").alias("component_id"), "first_copy_id")
+    joined, name = attach(docs, text_digest(), _groups(docs, similarity).select("digest", results))
+    found = F.col(name)
+    ids = {
+        result: F.when(found["n_shingles"] > 0, found[result]).otherwise(F.col("doc_id"))
+        for result in ("component_id", "first_copy_id")
+    }
+    return joined.withColumns({"n_shingles": found["n_shingles"]} | ids).drop(name)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -100,7 +104,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
 
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each distinct text its ``digest``, its ``n_shingles`` and the ``keeper`` of its group."""
+    """For each distinct text its ``digest``, ``n_shingles`` and ``first_copy_id``, and the ``keeper`` of its group."""
     with workspace(docs.sparkSession) as scratch:
         texts, sets = _index(docs, similarity, scratch)
         blocks = scratch.materialize(_blocks(sets))
@@ -115,7 +119,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         rooted = scratch.materialize(rooted.withColumn("root", F.coalesce("root", "digest")))
         keeper = F.min(F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "digest"))
         grouped = look_up(rooted, rooted.groupBy("root").agg(keeper.alias("keeper")), ["root"])
-        return materialize(grouped.select("digest", "n_shingles", "keeper"))
+        return materialize(grouped.select("digest", "n_shingles", F.col("doc_id").alias("first_copy_id"), "keeper"))
 
 
 def _index(docs: DataFrame, similarity: Similarity, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
