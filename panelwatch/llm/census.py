@@ -54,7 +54,7 @@ def take_census(texts: DataFrame, tokenize: Tokenize, scratch: Scratch) -> Censu
     """
     spark = texts.sparkSession
 
-    def survey(chunk: pa.Array, holders: pa.Array) -> pa.Array:
+    def measure(chunk: pa.Array, holders: pa.Array) -> pa.Array:
         tokens, _, n_tokens = _postings(tokenize, chunk, holders.to_numpy())
         tokens.sort()
         runs = run_offsets(tokens)
@@ -65,8 +65,8 @@ def take_census(texts: DataFrame, tokenize: Tokenize, scratch: Scratch) -> Censu
         return pa.StructArray.from_arrays([pa.array(n_tokens), on_first_row], ["n_tokens", "recurring"])
 
     findings = "n_tokens long, recurring array<struct<token: long, n: long>>"
-    surveyed = texts.withColumn("text", map_chunks(survey, findings, F.col("text"), F.col("holder")))
-    sizes = scratch.materialize(surveyed.select("*", "text.*").drop("text"))
+    measured = texts.withColumn("text", map_chunks(measure, findings, F.col("text"), F.col("holder")))
+    sizes = scratch.materialize(measured.select("*", "text.*").drop("text"))
     n_buckets = group_count(spark, sizes.agg(F.sum("n_tokens")).first()[0] or 0, TOKENS_PER_BUCKET)
     hot = spark.sparkContext.broadcast(_hot_marks(sizes, n_buckets))
     postings = Parcels(2 * n_buckets, {"hashes": np.uint32, "holders": np.int64})

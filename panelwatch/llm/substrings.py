@@ -217,7 +217,7 @@ def _extend(
 
     Each seed is compared with its group's earliest only. A window that this leaves open holds the word
     at which the match broke off, so only seeds that broke off at the same word can share it. They
-    form a group of the next round, which agrees on one word more; hence rounds are few.
+    form a group of the next pass, which agrees on one word more; hence passes are few.
     """
     flank = grid.shape[1] - min_words
     anchors = np.ascontiguousarray(grid[:, flank:min_words])
