@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from panelwatch.llm import jobs
-from panelwatch.runtime import materialize
-from panelwatch.sources.tables import read_table
+from panelwatch.runtime import materialize, small_frame
+from panelwatch.sources.tables import read_table, table_path
 
 from . import test_jaccard, test_line_alignment, test_substrings
 from .corpora import assert_extras_survive, bag, dicts, documents, prose, sample_rows, words
@@ -56,3 +56,9 @@ def test_a_cut_runs_once(spark, sample):
     cleaned = corpus_pipeline.remove_repeated_lines(spark, documents(spark, enumerate([prose(1, 20)] * 2)), sample)
     assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
     assert [row["doc_id"] for row in dicts(cleaned)] == [0]
+
+
+def test_every_job_takes_empty_tables(spark, data_dir):
+    for table in (jobs.DOCUMENTS, jobs.LABELS, jobs.EMBEDDINGS):
+        small_frame(spark, [], table.schema).write.parquet(table_path(data_dir, table))
+    assert all(dicts(job(spark, data_dir)) == [] for job in (*jobs.JOBS, corpus_pipeline.run))
