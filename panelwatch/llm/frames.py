@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from contextlib import contextmanager
 from typing import Iterator, Tuple
 
@@ -18,6 +18,8 @@ from panelwatch.runtime import Scratch
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BROADCAST_BY_ESTIMATE = "spark.sql.autoBroadcastJoinThreshold"
+_BROADCAST_BY_MEASURE = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
 
 def text_or_empty() -> Column:
@@ -89,11 +91,24 @@ def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch tables for an operator of several steps. A step's shuffle files go as soon as its table stands.
 
     The disk then holds the largest step rather than all of them, and a lost executor costs one step at most.
+
+    Within the block, Spark chooses to broadcast a side only once it has measured it. Its estimates go
+    by file sizes, and gigabytes of copies of one text fit into a few kilobytes of Parquet.
     """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    limit = spark.conf.get(_BROADCAST_BY_MEASURE, None) or spark.conf.get(_BROADCAST_BY_ESTIMATE)
+    settings = {_FREE_SHUFFLES: "true", _BROADCAST_BY_ESTIMATE: "-1", _BROADCAST_BY_MEASURE: limit}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    _configure(spark, settings)
     try:
         with Scratch() as scratch:
             yield scratch
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        _configure(spark, before)
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwatch.llm.arrays import Words, chunk_slices, flat_bytes, gram_hashes, is_space, offsets_of
-from panelwatch.llm.frames import map_chunks, text_or_empty
+from panelwatch.llm.frames import map_chunks, text_or_empty, workspace
 from panelwatch.operators.skew import look_up
 from panelwatch.runtime import Scratch
 
@@ -47,7 +47,7 @@ def select_quality(docs: DataFrame, labels: DataFrame, max_target_docs: int = 10
     verdicts = verdicts.groupBy("doc_id").agg(F.min("good").alias("good"))
     target = verdicts.where("good").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_target_docs)
     weighed = with_importance(docs, fit_log_ratios(docs, F.broadcast(target)), seed)
-    with Scratch() as scratch:
+    with workspace(docs.sparkSession) as scratch:
         keys = scratch.materialize(weighed.select("doc_id", "log_weight", "sample_key"))
         sample_size = keys.where(F.col("log_weight") >= _separating_weight(look_up(keys, verdicts, ["doc_id"]))).count()
         return weighed.withColumn("kept", F.col("sample_key") >= kth_largest(keys, "sample_key", sample_size))

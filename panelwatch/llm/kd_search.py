@@ -63,7 +63,8 @@ def top_inner_products(
     no_bar = F.lit(None).cast("struct<score: long, vec_id: long>")
     first = materialize(search(asked.withColumns({"shard": home, "bar": no_bar}), n_queries / n_shards))
     bars = _ranked(first, k).where(F.col("rank") == k).select("serial", F.struct("score", "vec_id").alias("bar"))
-    elsewhere = asked.join(bars, "serial", "left").withColumn("shard", _each_of(n_shards)).where(F.col("shard") != home)
+    barred = asked.join(bars.hint("merge"), "serial", "left")
+    elsewhere = barred.withColumn("shard", _each_of(n_shards)).where(F.col("shard") != home)
     return _ranked(first.union(search(elsewhere, n_queries)), k).select("query_id", "rank", "vec_id", "score")
 
 
