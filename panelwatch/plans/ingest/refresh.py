@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager, nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +35,10 @@ def weekly_refresh(
     """
     out_dir = out_dir or new_folder(spark, "weekly_refresh")
     source, pages = History(spark, data_dir), read_table(spark, data_dir, PAGES)
-    deliveries = CsvFolder(spark, csv_dir, encoding) if csv_dir else LineTable(read_table(spark, data_dir, CSV_LINES))
-    feeds, ratios = run_together(
-        spark, lambda: store_feeds(source, deliveries, out_dir), lambda: store_ratios(source, pages, out_dir)
-    )
+    with _deliveries(spark, data_dir, csv_dir, encoding) as deliveries:
+        feeds, ratios = run_together(
+            spark, lambda: store_feeds(source, deliveries, out_dir), lambda: store_ratios(source, pages, out_dir)
+        )
     history = History(spark, out_dir, feeds | {RATIOS: ratios})
     changes = publish_with_highlights(history, history.calendar.newest(weeks).dates, out_dir, changes_only=True)
     return changes.drop("raw", "display")
@@ -52,7 +54,8 @@ def report_from_csv_folder(
     """
     out_dir = out_dir or new_folder(spark, "csv_report")
     nothing = {table: small_frame(spark, [], table.schema) for table in TABLES}
-    feeds = store_feeds(History(spark, root, nothing), CsvFolder(spark, root, encoding), out_dir)
+    with CsvFolder(spark, root, encoding) as folder:
+        feeds = store_feeds(History(spark, root, nothing), folder, out_dir)
     history = History(spark, out_dir, nothing | feeds)
     dates = history.calendar.newest(weeks).dates
     published = publish_dates(history, dates, out_dir)
@@ -61,3 +64,9 @@ def report_from_csv_folder(
     week = "struct<" + ", ".join(f"{name}: string" for name in ("target_date", *metrics)) + ">"
     by_date = F.array(*(F.struct(F.lit(key), *(f"{metric}_{key}" for metric in metrics)).cast(week) for key in dates))
     return published.select("report_dates", *IDENTITY, F.inline(by_date.cast(f"array<{week}>")), *LINKS)
+
+
+def _deliveries(spark: SparkSession, data_dir: str, csv_dir: str | None, encoding: str) -> AbstractContextManager:
+    if csv_dir:
+        return CsvFolder(spark, csv_dir, encoding)
+    return nullcontext(LineTable(read_table(spark, data_dir, CSV_LINES)))

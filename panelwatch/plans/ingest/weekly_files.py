@@ -39,7 +39,8 @@ def load_weekly_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def load_csv_files(spark: SparkSession, root: str, out_dir: str | None = None, encoding: str = "utf-8") -> DataFrame:
     """Like ``load_weekly_csv``, for the files ``<root>/<table>/<yyyyMMdd>.csv`` themselves."""
-    return stage_lines(CsvFolder(spark, root, encoding).lines(), out_dir or new_folder(spark, "staging"))
+    with CsvFolder(spark, root, encoding) as folder:
+        return stage_lines(folder.lines(), out_dir or new_folder(spark, "staging"))
 
 
 def stage_lines(lines: DataFrame, out_dir: str) -> DataFrame:

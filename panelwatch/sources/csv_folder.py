@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator
 from datetime import UTC, datetime, timedelta
 from itertools import count
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,12 +21,15 @@ from panelwatch.functions.encodings import CODECS, decode_text
 from panelwatch.operators.rows import union_all
 from panelwatch.operators.series import earlier, so_far
 from panelwatch.operators.skew import broadcast_if_small
-from panelwatch.runtime import materialize, small_frame
+from panelwatch.runtime import Scratch, small_frame
 from panelwatch.sources.files import qualified, require
 from panelwatch.sources.ledger import Stamps
 from panelwatch.sources.tables import file_stream
 from panelwatch.sources.weekly_csv import is_good, path_key
 
+FILE_LINES = "line_id bigint, file_path string, delivered_at timestamp, raw_line string, undecoded binary"
+
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 # A line's id is its file's number followed by this many bits for its own.
 _LINE_BITS = 32
 _SEGMENT_LINES = 4_096
@@ -35,13 +39,23 @@ class CsvFolder:
     """The files below ``root``, listed once. Only their names are held, as they are for any Spark scan.
 
     A record may span up to ``max_record_lines`` lines by quoted line breaks; the lines of a longer one are bad.
+    With a batch of :func:`stream_csv_files` as ``listing``, only those files count. Used in a ``with``
+    block, the folder deletes the intermediate tables behind its :meth:`lines` at the block's end.
     """
 
-    def __init__(self, spark: SparkSession, root: str, encoding: str = "utf-8", max_record_lines: int = 100) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        encoding: str = "utf-8",
+        max_record_lines: int = 100,
+        listing: DataFrame | None = None,
+    ) -> None:
         self._spark, self._text, self._max_record_lines = spark, _decoded(encoding), max_record_lines
-        self._root = qualified(spark, require(spark, root, "folder of CSV files"))
-        listed = spark.read.load(self._root, "binaryFile", recursiveFileLookup=True)
-        found = listed.select("path", F.unix_micros("modificationTime"), "_metadata.file_path", "length").collect()
+        self._root, self._scratch = qualified(spark, require(spark, root, "folder of CSV files")), Scratch()
+        if listing is None:
+            listing = _listing(spark.read.load(self._root, "binaryFile", recursiveFileLookup=True))
+        found = listing.collect()
         files = sorted((*self._delivery(path, modified), uri, size) for path, modified, uri, size in found)
         self._n_files = len(files)
         self._files = small_frame(
@@ -50,6 +64,12 @@ class CsvFolder:
             "file_no bigint, arrival bigint, file_path string, uri string, size bigint",
         ).withColumn("key", path_key())
 
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._scratch.__exit__(*error)
+
     def stamps(self) -> Stamps:
         """For each path, the number, arrival and size of its files. No file is opened."""
         found = defaultdict(list)
@@ -65,7 +85,7 @@ class CsvFolder:
         """
         files = self._files if keys is None else self._files.where(F.col("key").isin(sorted(keys)))
         lines = self._numbered_lines(files)
-        records = materialize(_joined_records(lines.where(~F.col("good")), self._max_record_lines))
+        records = self._scratch.materialize(_joined_records(lines.where(~F.col("good")), self._max_record_lines))
         joined = records.select(F.explode(F.sequence("line_id", "last_id")).alias("line_id"))
         single = lines.join(joined, "line_id", "left_anti")
         return _with_raw_line(union_all([single, records])).select(
@@ -92,29 +112,23 @@ class CsvFolder:
         )
         named = files.select(F.xxhash64("uri").alias("file"), "file_no", "file_path", "arrival")
         placed = _with_raw_line(read.join(broadcast_if_small(named, self._n_files), "file"))
-        lines = materialize(placed.withColumn("good", is_good()).drop("file", "raw_line"))
+        lines = self._scratch.materialize(placed.withColumn("good", is_good()).drop("file", "raw_line"))
 
         splits = lines.groupBy("file_no", "split").agg(F.count("*").alias("n"), F.min("serial").alias("first"))
         before = F.coalesce(F.sum("n").over(earlier(Window.partitionBy("file_no").orderBy("split"))), F.lit(0))
         shift = F.shiftleft("file_no", _LINE_BITS) + before - F.col("first")
-        shifts = materialize(splits.select("file_no", "split", shift.alias("shift")))
+        shifts = self._scratch.materialize(splits.select("file_no", "split", shift.alias("shift")))
         shifted = lines.join(broadcast_if_small(shifts, shifts.count()), ["file_no", "split"])
         return shifted.withColumn("line_id", F.col("serial") + F.col("shift"))
 
 
-def stream_csv_files(spark: SparkSession, root: str, encoding: str = "utf-8") -> DataFrame:
-    """The lines of the files ``<root>/<table>/*.csv`` not seen before, one by one and without ``line_id``."""
-    text = _decoded(encoding)
-    return (
-        file_stream(spark)
-        .text(f"{root}/*/*.csv")
-        .select(
-            F.substring_index("_metadata.file_path", "/", -2).alias("file_path"),
-            F.col("_metadata.file_modification_time").alias("delivered_at"),
-            text.alias("raw_line"),
-            F.when(text.isNull(), F.col("value").cast("binary")).alias("undecoded"),
-        )
-    )
+def stream_csv_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files ``<root>/<table>/*.csv`` not seen before, as listings for :class:`CsvFolder`. None is opened."""
+    return _listing(file_stream(spark).load(f"{root}/*/*.csv", "binaryFile", _BINARY_FILES))
+
+
+def _listing(files: DataFrame) -> DataFrame:
+    return files.select("path", F.unix_micros("modificationTime").alias("modified"), "_metadata.file_path", "length")
 
 
 def _file_numbers(paths_by_arrival: Iterable[str]) -> Iterator[int]:

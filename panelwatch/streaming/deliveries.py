@@ -11,8 +11,8 @@ from panelwatch.catalog import FEEDS, FORECASTS, KEY, LISTINGS, QUOTES, Table
 from panelwatch.operators.calendar import available_dates
 from panelwatch.operators.ranges import join_within
 from panelwatch.operators.rows import latest_per_key, union_all
-from panelwatch.runtime import new_folder, run_together
-from panelwatch.sources.csv_folder import stream_csv_files
+from panelwatch.runtime import new_folder, run_together, small_frame
+from panelwatch.sources.csv_folder import FILE_LINES, CsvFolder, stream_csv_files
 from panelwatch.sources.ledger import UNDATED, date_or_undated
 from panelwatch.sources.quarantine import quarantine_path
 from panelwatch.sources.store import read_result
@@ -37,12 +37,26 @@ def stream_ingest_weekly_files(
 ) -> DataFrame:
     """Append each good line once to its feed's landing table, however late or often it comes; return the forecasts."""
     lines = stream_table(spark, data_dir, CSV_LINES, files_per_batch)
-    return _land(lines, out_dir or new_folder(spark, "landing"), repeats=True)[FORECASTS]
+    out_dir = out_dir or new_folder(spark, "landing")
+    landing = _Landing(lines, out_dir)
+    catch_up(lines, out_dir, partial(landing.add, repeats=True))
+    return landing.tables(spark)[FORECASTS]
 
 
 def ingest_csv_files(spark: SparkSession, root: str, out_dir: str | None = None, encoding: str = "utf-8") -> DataFrame:
-    """Append the files ``<root>/<table>/*.csv`` not seen before to the landing tables, and return all landed rows."""
-    landed = _land(stream_csv_files(spark, root, encoding), out_dir or new_folder(spark, "landing"), repeats=False)
+    """Append the files ``<root>/<table>/*.csv`` not seen before to the landing tables, and return all landed rows.
+
+    Files are read as ``load_csv_files`` reads them, quoted line breaks included, and rows get the same ``line_id``.
+    """
+    out_dir = out_dir or new_folder(spark, "landing")
+    landing = _Landing(small_frame(spark, [], FILE_LINES), out_dir)
+
+    def handle(files: DataFrame, batch_id: int) -> None:
+        with CsvFolder(files.sparkSession, root, encoding, listing=files) as folder:
+            landing.add(folder.lines(), batch_id, repeats=False)
+
+    catch_up(stream_csv_files(spark, root), out_dir, handle)
+    landed = landing.tables(spark)
     return union_all(rows.select(F.lit(table.name).alias("table_name"), "*") for table, rows in landed.items())
 
 
@@ -72,12 +86,17 @@ def stream_merge_providers(
     return maintain_by_date(both, out_dir or new_folder(spark, "paired_lines"), "paired_lines", _paired_lines, _PAIRS)
 
 
-def _land(lines: DataFrame, out_dir: str, repeats: bool) -> dict[Table, DataFrame]:
-    """Split a stream of lines into ``landing/<table>`` and ``quarantine``. With ``repeats``, drop known line ids."""
-    logs = {table: ArrivalLog(f"{out_dir}/landing/{table.name}", feed_rows(lines, table).schema) for table in FEEDS}
-    rejects = ArrivalLog(quarantine_path(out_dir, CSV_LINES), _dated_bad_lines(lines).schema)
+class _Landing:
+    """The tables ``landing/<table>`` and ``quarantine``, for batches with the columns of ``lines``."""
+
+    def __init__(self, lines: DataFrame, out_dir: str) -> None:
+        self._rejects = ArrivalLog(quarantine_path(out_dir, CSV_LINES), _dated_bad_lines(lines).schema)
+        self._logs = {
+            table: ArrivalLog(f"{out_dir}/landing/{table.name}", feed_rows(lines, table).schema) for table in FEEDS
+        }
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def add(self, batch: DataFrame, batch_id: int, repeats: bool) -> None:
+        """Split a batch of lines among the tables. With ``repeats``, drop known line ids."""
         spark = batch.sparkSession
         # A repeated line has the date of its first copy, so only these dates are searched.
         dates = available_dates(batch.withColumn("target_date", path_date())).dates if repeats and batch_id else ()
@@ -89,11 +108,12 @@ def _land(lines: DataFrame, out_dir: str, repeats: bool) -> dict[Table, DataFram
                 rows = rows.distinct().join(seen.select("line_id"), "line_id", "left_anti")
             log.append(rows, batch_id)
 
-        steps = (partial(land, logs[table], feed_rows(batch, table)) for table in FEEDS)
-        run_together(spark, partial(land, rejects, _dated_bad_lines(batch)), *steps)
+        steps = (partial(land, log, feed_rows(batch, table)) for table, log in self._logs.items())
+        run_together(spark, partial(land, self._rejects, _dated_bad_lines(batch)), *steps)
 
-    catch_up(lines, out_dir, handle)
-    return {table: read_result(lines.sparkSession, log.path, log.schema) for table, log in logs.items()}
+    def tables(self, spark: SparkSession) -> dict[Table, DataFrame]:
+        """All rows that have landed, by feed."""
+        return {table: read_result(spark, log.path, log.schema) for table, log in self._logs.items()}
 
 
 def _dated_bad_lines(lines: DataFrame) -> DataFrame:

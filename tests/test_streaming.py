@@ -19,7 +19,9 @@ from support import (
 )
 
 from panelwatch import streaming
+from panelwatch.plans import ingest
 from panelwatch.plans.definitions import sql_definition
+from panelwatch.runtime import new_folder
 from panelwatch.streaming import batches
 
 STREAMED_TABLES = {
@@ -150,3 +152,20 @@ def test_only_unseen_files_of_a_folder_land(spark, tmp_path, out_dir):
     assert tuples(landed, "table_name target_date code") == [("consensus_url", week, "A") for week in weeks]
     set_aside = spark.read.parquet(f"{out_dir}/quarantine/csv_lines")
     assert tuples(set_aside, "raw_line") == [(f"cut in {week}",) for week in weeks]
+
+
+def test_a_folder_lands_as_it_loads_and_leaves_no_scratch_tables(spark, tmp_path, out_dir):
+    folder = tmp_path / "inbox" / "consensus_url"
+    folder.mkdir(parents=True)
+    shared = Path(new_folder(spark, "unused").removeprefix("file:")).parent
+    before = set(shared.glob("*"))
+    for week in ("20250818", "20250812"):
+        # The byte that is not UTF-8 is made up for the test.
+        (folder / f"{week}.csv").write_bytes(b'code,name\r\nA,"two\r\nlines",,,\r\nB,\xff,,,\r\nC,c,,,\r\n')
+        landed = streaming.ingest_csv_files(spark, str(folder.parent), out_dir)
+    assert tuples(landed, "code name") == [("A", "two\r\nlines")] * 2 + [("C", "c")] * 2
+    assert tuples(spark.read.parquet(f"{out_dir}/quarantine/csv_lines"), "reason") == [("undecodable",)] * 2
+    loaded = ingest.load_csv_files(spark, str(folder.parent), str(tmp_path / "loaded"))
+    columns = "line_id table_name target_date code name"
+    assert tuples(landed, columns) == tuples(loaded, columns)
+    assert set(shared.glob("*")) == before
