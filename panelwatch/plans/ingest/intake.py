@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from panelwatch.catalog import Table
 from panelwatch.operators.rows import has_key, invalid_key_rows, stored_id
+from panelwatch.runtime import meanwhile
 from panelwatch.sources.history import History
 from panelwatch.sources.ledger import UNDATED, date_or_undated, rows_of, stamps, taking_in
 from panelwatch.sources.quarantine import quarantine_part
@@ -22,9 +23,15 @@ def new_history_rows(history: History, table: Table, out_dir: str) -> Iterator[t
     Rows without a code or a real date are quarantined. The dates count as taken in once the ``with``
     block has ended without an error.
     """
-    source = history.table(table)
-    with taking_in(history.spark, table_path(out_dir, table), "history", stamps(source, ["row_id"])) as due:
-        dates = due - {UNDATED}
-        yield rows_of(source, dates).where(has_key()).withColumn("row_id", stored_id("row_id", collected=False)), dates
+    spark, source = history.spark, history.table(table)
+
+    def set_aside(due: set[str]) -> None:
         if due:
             quarantine_part(invalid_key_rows(rows_of(source, due)), out_dir, table, date_or_undated(), due)
+
+    with (
+        taking_in(spark, table_path(out_dir, table), "history", stamps(source, ["row_id"])) as due,
+        meanwhile(spark, lambda: set_aside(due)),
+    ):
+        dates = due - {UNDATED}
+        yield rows_of(source, dates).where(has_key()).withColumn("row_id", stored_id("row_id", collected=False)), dates

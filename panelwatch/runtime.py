@@ -5,8 +5,9 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, Self
 
 import pyarrow as pa
@@ -25,6 +26,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site per column expression is slow for plans this wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Generated classes are cached per class loader. With one loader and room for them, each is compiled once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -106,6 +110,15 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     return [future.result() for future in futures]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, step: Callable[[], Any]) -> Iterator[None]:
+    """Run an independent Spark action beside a ``with`` block, whose end waits for it and raises its failure."""
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(inheritable_thread_target(spark)(step))
+        yield
+    future.result()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -7,7 +7,7 @@ import pytest
 from support import tuples
 
 from panelwatch.cli import build_parser, main
-from panelwatch.runtime import Scratch, materialize, new_folder, run_together
+from panelwatch.runtime import Scratch, materialize, meanwhile, new_folder, run_together
 
 
 def cluster_session(settings):
@@ -46,6 +46,15 @@ def test_failing_step_is_raised_after_the_others_have_ended(spark):
     assert ended == [5]
 
 
+def test_a_step_beside_a_block_has_ended_with_it_and_cannot_fail_unseen(spark):
+    ended = []
+    with pytest.raises(KeyError), meanwhile(spark, lambda: ended.append(spark.range(5).count())):
+        raise KeyError
+    with pytest.raises(ZeroDivisionError), meanwhile(spark, lambda: 1 / 0):
+        ended.append("block")
+    assert ended == [5, "block"]
+
+
 def test_options_take_their_types_from_the_job():
     parser = build_parser()
     arguments = parser.parse_args(["value_screen", "data", "--max-per", "12.5"])
