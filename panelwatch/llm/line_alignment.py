@@ -7,10 +7,12 @@ hashes are shuffled.
 
 from __future__ import annotations
 
+import re
 from array import array
 from bisect import bisect_left, bisect_right
 from functools import partial
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
@@ -24,16 +26,33 @@ from panelwatch.operators.skew import look_up
 from panelwatch.runtime import Scratch, materialize
 
 MIN_BLOCK_CHARS = 40
+MIN_BLOCK_WORDS = 3
 RARE_HOLDERS = 8
 
 _BLANKS = " \t\n\x0b\x0c\r"
-_OUTLINE = """struct<hashes: array<long>, numbers: array<int>, widths: array<int>,
-    clues: array<struct<clue: long, first: int, last: int>>>"""
+# Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese have no spaces, so each character counts as a word.
+_UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uff66-\uff9f\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
+_OUTLINE = """struct<hashes: array<long>, numbers: array<int>, widths: array<int>, words: array<int>,
+    clues: array<struct<clue: long, first: int, last: int, slight: boolean>>>"""
 _BLOCKS = "array<struct<start: long, end: long>>"
 
 
+class _Size(NamedTuple):
+    """A run of lines that reaches either count is not shared by chance. One that reaches neither is *slight*."""
+
+    chars: int
+    words: int
+
+    def is_reached(self, widths: list[int], words: list[int]) -> bool:
+        return sum(widths) >= self.chars or sum(words) >= self.words
+
+
 def remove_common_blocks(
-    docs: DataFrame, min_chars: int = MIN_BLOCK_CHARS, rare_holders: int = RARE_HOLDERS
+    docs: DataFrame,
+    min_chars: int = MIN_BLOCK_CHARS,
+    rare_holders: int = RARE_HOLDERS,
+    min_words: int = MIN_BLOCK_WORDS,
 ) -> DataFrame:
     """Cut the spans of :func:`find_common_blocks` out of ``text``, adding them as ``removed`` and ``n_removed``.
 
@@ -41,32 +60,41 @@ def remove_common_blocks(
     a null id is neither earlier nor later than any: it loses nothing and takes nothing. Rows that tie on
     ``doc_id``, repeated rows among them, take nothing from each other. No rows give no rows.
     """
-    return cut_spans(docs, find_common_blocks(docs, min_chars, rare_holders), _cut_lines)
+    return cut_spans(docs, find_common_blocks(docs, min_chars, rare_holders, min_words), _cut_lines)
 
 
 def find_common_blocks(
-    docs: DataFrame, min_chars: int = MIN_BLOCK_CHARS, rare_holders: int = RARE_HOLDERS
+    docs: DataFrame,
+    min_chars: int = MIN_BLOCK_CHARS,
+    rare_holders: int = RARE_HOLDERS,
+    min_words: int = MIN_BLOCK_WORDS,
 ) -> DataFrame:
-    """The spans of lines, counted from 0, that align with a block of ``min_chars`` in a document of smaller id.
+    """The spans of lines, counted from 0, that a document of smaller id has too, other than by chance.
+
+    A line is taken to match by chance only if at most ``rare_holders`` rows have it and no shared run of
+    lines around it reaches ``min_words`` or ``min_chars``. With ``min_words=1`` every repeated line counts.
 
-    Lines are compared without their outer white space, and blank ones are passed over. A line's hash is
-    a clue to an overlap; that of a short line, which many hold by chance, takes in the lines after it,
-    or those before it, until they would make a block. A clue is rare if at most ``rare_holders`` rows
-    have it, and its holder is then aligned with every earlier one. For any other clue the first holder
-    stands in for the rest, since it has the same block: boilerplate and copies cost one pair a row.
+    Lines are compared without their outer white space, and blank ones are passed over. Each line's hash is
+    a clue to an overlap. A slight line also gives clues that take in the lines after it, and those before
+    it, until they reach either size. A clue is rare if at most ``rare_holders`` rows have it, and its
+    holder is then aligned with every earlier one. For any other clue the first holder stands in for the
+    rest, since it has the same block: boilerplate and copies cost one pair a row.
     """
+    size = _Size(min_chars, min_words)
     with workspace(docs.sparkSession) as scratch:
-        outline = map_chunks(partial(_outlines, min_chars, arrow_type(_OUTLINE)), _OUTLINE, F.col("text"))
+        outline = map_chunks(partial(_outlines, size, arrow_type(_OUTLINE)), _OUTLINE, F.col("text"))
         outlined = ordered_texts(docs).withColumn("outline", outline)
         outlines = scratch.materialize(outlined.select("holder", "doc_id", "outline.*"))
         lines = outlines.drop("clues").dropDuplicates(["holder", "doc_id"])
 
         pairs = look_up(_overlaps(outlines, rare_holders, scratch), lines, ["holder", "doc_id"])
-        ours = [_stretch(name, "first", "last").alias(f"our_{name}") for name in ("hashes", "numbers", "widths")]
-        pairs = pairs.select("holder", "doc_id", "source", "source_id", "source_first", "source_last", *ours)
+        ours = {f"our_{name}": _stretch(name, "first", "last") for name in ("hashes", "numbers", "widths", "words")}
+        pairs = pairs.withColumns(ours).select(
+            "holder", "doc_id", "source", "source_id", "source_first", "source_last", "boilerplate", *ours
+        )
         sources = lines.select(F.col("holder").alias("source"), F.col("doc_id").alias("source_id"), "hashes")
         theirs = _stretch("hashes", "source_first", "source_last")
-        blocks = _aligned_blocks(min_chars, F.col("our_hashes"), F.col("our_numbers"), F.col("our_widths"), theirs)
+        blocks = _aligned_blocks(size, *map(F.col, ours), theirs, F.col("boilerplate"))
         aligned = look_up(pairs, sources, ["source", "source_id"]).withColumn("blocks", blocks)
         # A plain generator would have Spark align each pair once more, just to test for an empty array.
         spans = aligned.select("holder", "doc_id", F.inline_outer("blocks"), "source_id").dropna()
@@ -74,11 +102,16 @@ def find_common_blocks(
 
 
 def _overlaps(outlines: DataFrame, rare_holders: int, scratch: Scratch) -> DataFrame:
-    """Each document with each of its sources, and in both the first and last line that their clues point to."""
+    """Each document with each of its sources, and in both the first and last line that their clues point to.
+
+    ``boilerplate`` has the hashes of the slight lines that are frequent, and that this source was first to hold.
+    """
     clues = outlines.select("holder", "doc_id", F.inline("clues"))
     place = F.struct("doc_id", "holder", "first", "last")
-    counted = clues.groupBy("clue").agg(F.count("*").alias("n_holders"), F.min(place).alias("earlier"))
-    shared = scratch.materialize(look_up(clues, counted.where(F.col("n_holders") > 1), ["clue"]))
+    by_chance = F.when(F.col("slight"), rare_holders).otherwise(1)
+    counted = clues.groupBy("clue", "slight").agg(F.count("*").alias("n_holders"), F.min(place).alias("earlier"))
+    telling = counted.where(F.col("n_holders") > by_chance).drop("slight")
+    shared = scratch.materialize(look_up(clues, telling, ["clue"]))
     is_later = F.col("doc_id") > F.col("earlier.doc_id")
 
     rare = shared.where(is_later & (F.col("n_holders") <= rare_holders)).drop("earlier")
@@ -90,6 +123,7 @@ def _overlaps(outlines: DataFrame, rare_holders: int, scratch: Scratch) -> DataF
         F.max("last").alias("last"),
         F.min("earlier.first").alias("source_first"),
         F.max("earlier.last").alias("source_last"),
+        F.collect_set(F.when(F.col("slight"), F.col("clue"))).alias("boilerplate"),
     )
 
 
@@ -98,44 +132,72 @@ def _stretch(lines: str, first: str, last: str) -> Column:
     return F.slice(lines, F.col(first) + 1, F.col(last) - F.col(first) + 1)
 
 
-def _outlines(min_chars: int, kind: pa.DataType, texts: pa.Array) -> pa.Array:
-    return pa.array([_outline(text, min_chars) for text in texts.to_pylist()], kind)
+def _outlines(size: _Size, kind: pa.DataType, texts: pa.Array) -> pa.Array:
+    return pa.array([_outline(text, size) for text in texts.to_pylist()], kind)
 
 
-def _outline(text: str, min_chars: int) -> tuple:
-    """The hash, number and width of each line that is not blank, and each clue's first and last line."""
+def _outline(text: str, size: _Size) -> tuple:
+    """The hash, number, width and words of each line that is not blank, and each clue's first and last line."""
     lines = {number: bare for number, line in enumerate(text.split("\n")) if (bare := line.strip(_BLANKS))}
     hashes, widths = array("q", (_hash(line.encode()) for line in lines.values())), list(map(len, lines.values()))
-    reach = list(accumulate(widths, initial=0))
-    forward = ((start, bisect_left(reach, chars + min_chars)) for start, chars in enumerate(reach))
-    backward = ((bisect_right(reach, chars - min_chars) - 1, end) for end, chars in enumerate(reach))
-    clues: dict[int, tuple[int, int, int]] = {}
-    for start, end in sorted({*forward, *backward}):
-        if start >= 0 and end <= len(hashes):
-            clue = _hash(hashes[start:end])
-            clues[clue] = clue, clues[clue][1] if clue in clues else start, end - 1
-    return hashes.tolist(), list(lines), widths, list(clues.values())
+    # The words of a line that is wide enough need no counting.
+    words = [len(_WORD.findall(line)) if len(line) < size.chars else size.words for line in lines.values()]
+    runs = _least_runs(widths, words, size)
+    clues: dict[int, tuple[int, int, int, bool]] = {}
+    for start, end in sorted(runs.union((place, place + 1) for place in range(len(hashes)))):
+        clue = hashes[start] if end - start == 1 else _hash(hashes[start:end])
+        clues[clue] = clue, clues[clue][1] if clue in clues else start, end - 1, (start, end) not in runs
+    return hashes.tolist(), list(lines), widths, words, list(clues.values())
+
+
+def _least_runs(widths: list[int], words: list[int], size: _Size) -> set[tuple[int, int]]:
+    """Start and end of the shortest run that reaches ``size`` from each line on, and up to each line."""
+    chars_to, words_to, runs = list(accumulate(widths, initial=0)), list(accumulate(words, initial=0)), set()
+    for place, (n_chars, n_words) in enumerate(zip(chars_to, words_to)):
+        end = min(bisect_left(chars_to, n_chars + size.chars), bisect_left(words_to, n_words + size.words))
+        start = max(bisect_right(chars_to, n_chars - size.chars), bisect_right(words_to, n_words - size.words)) - 1
+        runs.update([(place, end), (start, place)])
+    return {(start, end) for start, end in runs if 0 <= start < end <= len(widths)}
 
 
 def _hash(data: bytes | array) -> int:
     return xxhash.xxh3_64_intdigest(data) - 2**63
 
 
-def _aligned_blocks(min_chars: int, *lines: Column) -> Column:
+def _aligned_blocks(size: _Size, *lines: Column) -> Column:
     kind = arrow_type(_BLOCKS)
 
-    def long_blocks(ours: list[int], numbers: list[int], widths: list[int], theirs: list[int]) -> list[tuple[int, int]]:
-        blocks = common_blocks(ours, theirs)
-        return [(numbers[start], numbers[end - 1] + 1) for start, end in blocks if sum(widths[start:end]) >= min_chars]
-
     @F.arrow_udf(_BLOCKS)
-    def align_pairs(ours: pa.Array, numbers: pa.Array, widths: pa.Array, theirs: pa.Array) -> pa.Array:
-        pairs = zip(*(column.to_numpy(False) for column in (ours, numbers, widths, theirs)))
-        return pa.array([long_blocks(*(values.tolist() for values in pair)) for pair in pairs], kind)
+    def align_pairs(*columns: pa.Array) -> pa.Array:
+        pairs = zip(*(column.to_numpy(False) for column in columns))
+        return pa.array([_repeated_blocks(size, *(values.tolist() for values in pair)) for pair in pairs], kind)
 
     return align_pairs(*lines)
 
 
+def _repeated_blocks(
+    size: _Size,
+    ours: list[int],
+    numbers: list[int],
+    widths: list[int],
+    words: list[int],
+    theirs: list[int],
+    boilerplate: list[int],
+) -> list[tuple[int, int]]:
+    """The spans of our lines that a source has too, other than by chance."""
+    common = common_blocks(ours, theirs)
+    blocks = [(start, end) for start, end in common if size.is_reached(widths[start:end], words[start:end])]
+    if len(blocks) < len(common):
+        frequent = set(boilerplate)
+        blocks += [(place, place + 1) for place, line in enumerate(ours) if line in frequent]
+        # A slight line that the source has twice may have been aligned with the copy outside the shared run.
+        runs = [(start, end) for start, end in _least_runs(widths, words, size) if end - start > 1]
+        lengths = {end - start for start, end in runs}
+        their_runs = {tuple(theirs[start : start + n]) for n in lengths for start in range(len(theirs))}
+        blocks += [(start, end) for start, end in runs if tuple(ours[start:end]) in their_runs]
+    return [(numbers[start], numbers[end - 1] + 1) for start, end in blocks]
+
+
 def _cut_lines(text: str, spans: list[tuple[int, int]]) -> str:
     lines = text.split("\n")
     bounds = [0, *(place for span in spans for place in span), len(lines)]

@@ -1,6 +1,7 @@
 """Patience diff, and line removal against comparing every line with every earlier one."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import takewhile
 
@@ -16,20 +17,27 @@ from .corpora import ODD_ROWS, assert_extras_survive, bag, dicts, documents, pro
 SEQUENCES = st.lists(st.integers(0, 8), max_size=20)
 
 
+def count_words(line):
+    return len(re.sub("([\u3040-\u30ff\u3400-\u9fff])", r" \1 ", line).split())
+
+
 def brute_force(rows):
-    """Delete every run of lines, of 40 characters or more, that an earlier document has too."""
+    """Delete what an earlier document has too: runs of 40 characters or 3 words, and lines that over 8 rows hold."""
     lined = [[(n, line.strip()) for n, line in enumerate((text or "").split("\n")) if line.strip()] for _, text in rows]
-    places = defaultdict(list)
+    places, holders = defaultdict(list), Counter()
     for (doc_id, _), lines in zip(rows, lined):
         for place, (_, line) in enumerate(lines if doc_id is not None else []):
             places[line].append((doc_id, lines, place))
+        holders.update({line for _, line in lines if doc_id is not None})
     for (doc_id, text), own in zip(rows, lined):
         gone = set()
         for start, (_, line) in enumerate(own if doc_id is not None else []):
             for rest in (lines[place:] for other_id, lines, place in places[line] if other_id < doc_id):
                 run = [ours for ours, _ in takewhile(lambda pair: pair[0][1] == pair[1][1], zip(own[start:], rest))]
-                if sum(len(line) for _, line in run) >= 40:
+                if sum(len(line) for _, line in run) >= 40 or sum(count_words(line) for _, line in run) >= 3:
                     gone.update(range(run[0][0], run[-1][0] + 1))
+                elif holders[line] > 8:
+                    gone.add(run[0][0])
         yield doc_id, text and "\n".join(line for n, line in enumerate(text.split("\n")) if n not in gone), len(gone)
 
 
@@ -58,6 +66,26 @@ def test_blocks_go_from_the_later_document_only(spark):
     assert cleaned[1]["removed"] == [{"start": 1, "end": 4, "source_id": 0}]
 
 
+def test_short_lines_go_whatever_their_neighbours(spark):
+    # The footers are made up for the test.
+    holders = {"Thanks for reading our page.": 30, "See you soon": 2, "ご覧いただき感謝します": 2, "Share this": 9, "Oh no": 8}
+    footers = [footer for footer, n_holders in holders.items() for _ in range(n_holders)]
+    rows = [(n, f"{prose(n, 9)}\n{footer}\n{prose((n, 1), 9)}\n{footer}") for n, footer in enumerate(footers)]
+    for options, spared in (({}, "Oh no"), ({"min_words": 1}, None)):
+        cleaned = dicts(remove_common_blocks(documents(spark, rows), **options).orderBy("doc_id"))
+        assert [row["text"] for row in cleaned] == [
+            text if footer == spared or n == footers.index(footer) else text.replace(f"\n{footer}", "")
+            for (n, text), footer in zip(rows, footers)
+        ]
+
+
+def test_runs_of_short_lines_that_recur_in_the_source_match_brute_force(spark):
+    chance = random.Random(7)
+    rows = [(n, "\n".join(f"{chance.choice('abcd')}{n // 3}" for _ in range(15))) for n in range(90)]
+    cleaned = dicts(remove_common_blocks(documents(spark, rows)))
+    assert bag(cleaned, "doc_id text n_removed") == Counter(brute_force(rows))
+
+
 def test_patchwork_with_boilerplate_and_copies_matches_brute_force(spark):
     chance = random.Random(5)
     texts = ["\n".join(prose((n, line), 9) for line in range(8)) for n in range(40)]
