@@ -31,6 +31,9 @@ _WORD = re.compile(r"\d+(?:\.\d+)*|[^\W\d_]+")
 _FILLER = frozenset({"the", "a", "of", "terms", "version", "v"})
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "https": "http"}
 _NEGATIONS = frozenset({"no", "not", "never", "neither", "nor", "non"})
+_SENTENCE_END = re.compile(r"[!?。！？]|\.(?![a-z\d,])|\n[^\w\n]*\n")
+# The words on either side of a line break, past any comment marks.
+_LINE_BREAK = re.compile(r"(\w+)[^\w\n]*\n\W*(?=(\w+))")
 # Words that tell one licence from its sibling.
 _QUALIFIERS = frozenset({"lesser", "affero", "commercial", "noncommercial"})
 _LEAST_SAVING = 0.1
@@ -57,7 +60,7 @@ def scan_licenses(
 
     Case, punctuation, line breaks and a few filler words do not count. A match may differ from its
     template in a ``tolerance`` share of the words, but not in a negation, a version or a qualifier
-    such as "Lesser", and a notice may not follow a negation.
+    such as "Lesser", and a notice may not follow a negation in its own sentence.
 
     Null and empty texts give empty arrays. Each row is scanned alone and to its end, so ids, repeated
     rows and length do not matter. Of templates that tie for a passage, the one that saves more bytes
@@ -94,7 +97,7 @@ class LicenseScanner:
             words = _words(text, start, end)
             # Blocks overlap by more than a licence. Of overlapping matches, the earliest and longest is the whole one.
             blocks = (words[at : at + 2 * self._stride] for at in range(0, len(words), self._stride))
-            found = (match for block in blocks for match in self._matches(block))
+            found = (match for block in blocks for match in self._matches(text, block))
             for match in sorted(found, key=lambda match: (match.start, -match.end)):
                 if not matches or match.start >= matches[-1].end:
                     matches.append(match)
@@ -123,7 +126,7 @@ class LicenseScanner:
             regions[-1][1] = cue.end() + self._margin
         return regions
 
-    def _matches(self, block: list[tuple[str, int, int]]) -> Iterator[Match]:
+    def _matches(self, text: str, block: list[tuple[str, int, int]]) -> Iterator[Match]:
         """The winner that agrees with the block in most words, then whatever stands on either side of it."""
         words, best = [word for word, _, _ in block], None
         if not self._cues.search(" ".join(words)):
@@ -134,10 +137,10 @@ class LicenseScanner:
                 best = agreement, self._templates[index], saved
         if best:
             (_, start, end, differences), template, saved = best
-            if template.form != "notice" or _NEGATIONS.isdisjoint(words[max(start - 3, 0) : start]):
+            if template.form != "notice" or not _is_negated(text, block, start):
                 yield Match(template.license, template.form, block[start][1], block[end - 1][2], saved, differences)
-            yield from self._matches(block[:start])
-            yield from self._matches(block[end:])
+            yield from self._matches(text, block[:start])
+            yield from self._matches(text, block[end:])
 
 
 class _Agreement(NamedTuple):
@@ -172,6 +175,22 @@ def _changes_meaning(lost: list[str], added: list[str]) -> bool:
     return not (_NEGATIONS | _QUALIFIERS).isdisjoint(lost + added) or any(word[0].isdigit() for word in lost)
 
 
+def _is_negated(text: str, block: list[tuple[str, int, int]], start: int) -> bool:
+    """Whether one of the three words before ``start`` is a negation in the same sentence."""
+    negations = (begins for word, begins, _ in block[max(start - 3, 0) : start] if word in _NEGATIONS)
+    return any(_is_one_sentence(text[begins : block[start][2]]) for begins in negations)
+
+
+def _is_one_sentence(passage: str) -> bool:
+    """A sentence ends at its mark, at an empty line, or before a line that starts with a capital.
+
+    Any other line break only wraps it, as does one between two words that are all capitals.
+    """
+    breaks = _LINE_BREAK.findall(passage)
+    starts_anew = any(after[0].isupper() and not (before + after).isupper() for before, after in breaks)
+    return not starts_anew and not _SENTENCE_END.search(passage)
+
+
 def _words(text: str, start: int, end: int) -> list[tuple[str, int, int]]:
     """The words that count in a part of a text, in their normal spelling, each with its start and end."""
     found = ((word[0].lower().removesuffix(".0"), *word.span()) for word in _WORD.finditer(text, start, end))

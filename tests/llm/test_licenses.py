@@ -35,6 +35,18 @@ def test_small_differences_are_reported_and_decisive_ones_refuse():
     assert found("Her driving licence gave her permission to visit MIT.") == []
 
 
+@pytest.mark.parametrize("before", ["Creo que no.\n", "Creo que no. ", "No lo sé\r\n", "Why not? ", "MAIS NON\n *\n * "])
+def test_a_negation_in_the_sentence_before_does_not_refuse(before):
+    assert found(f"{before}All rights reserved.") == ["LicenseRef-All-Rights-Reserved"]
+    assert found(f"{before}Licensed under the MIT License.") == ["MIT"]
+    assert found(f"{before}SPDX-License-Identifier: MIT") == ["MIT"]
+
+
+@pytest.mark.parametrize("before", ["It is not\n * licensed", "IT IS NOT\nLICENSED", "No. Never", "But not 1.2"])
+def test_a_negation_refuses_throughout_its_own_sentence(before):
+    assert found(f"{before} under the MIT License.") == []
+
+
 def test_spans_point_at_each_of_several_statements():
     text = "Copyright 2020 Nobody. All rights reserved. 日本語 Offered under the MIT licence or under CC BY-SA 4.0."
     spans = [text[match.start : match.end] for match in SCANNER.scan(text)]
