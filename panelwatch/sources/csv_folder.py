@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from panelwatch.catalog import FEEDS
 from panelwatch.functions.encodings import CODECS, decode_text
+from panelwatch.functions.records import has_sound_quoting
 from panelwatch.operators.rows import union_all
-from panelwatch.operators.series import earlier, so_far
-from panelwatch.operators.skew import broadcast_if_small
+from panelwatch.operators.series import earlier
+from panelwatch.operators.skew import broadcast_if_small, look_up
 from panelwatch.runtime import Scratch, small_frame
 from panelwatch.sources.files import qualified, require
 from panelwatch.sources.ledger import Stamps
@@ -38,7 +39,7 @@ _SEGMENT_LINES = 4_096
 class CsvFolder:
     """The files below ``root``, listed once. Only their names are held, as they are for any Spark scan.
 
-    A record may span up to ``max_record_lines`` lines by quoted line breaks; the lines of a longer one are bad.
+    A record may span any number of lines by quoted line breaks, unless one of them is a good record by itself.
     With a batch of :func:`stream_csv_files` as ``listing``, only those files count. Used in a ``with``
     block, the folder deletes the intermediate tables behind its :meth:`lines` at the block's end.
     """
@@ -48,10 +49,9 @@ class CsvFolder:
         spark: SparkSession,
         root: str,
         encoding: str = "utf-8",
-        max_record_lines: int = 100,
         listing: DataFrame | None = None,
     ) -> None:
-        self._spark, self._text, self._max_record_lines = spark, _decoded(encoding), max_record_lines
+        self._spark, self._text = spark, _decoded(encoding)
         self._root, self._scratch = qualified(spark, require(spark, root, "folder of CSV files")), Scratch()
         if listing is None:
             listing = _listing(spark.read.load(self._root, "binaryFile", recursiveFileLookup=True))
@@ -85,7 +85,7 @@ class CsvFolder:
         """
         files = self._files if keys is None else self._files.where(F.col("key").isin(sorted(keys)))
         lines = self._numbered_lines(files)
-        records = self._scratch.materialize(_joined_records(lines.where(~F.col("good")), self._max_record_lines))
+        records = self._scratch.materialize(_joined_records(lines.where(~F.col("good"))))
         joined = records.select(F.explode(F.sequence("line_id", "last_id")).alias("line_id"))
         single = lines.join(joined, "line_id", "left_anti")
         return _with_raw_line(union_all([single, records])).select(
@@ -156,28 +156,36 @@ def _with_raw_line(lines: DataFrame) -> DataFrame:
     return lines.withColumn("raw_line", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
 
 
-def _joined_records(suspects: DataFrame, max_lines: int) -> DataFrame:
+def _joined_records(suspects: DataFrame) -> DataFrame:
     """The good records that run from one line with an odd number of quotes to the next, as ``line_id`` to ``last_id``.
 
-    Only lines that are not good by themselves take part, so a quote that is never closed costs no
-    other line. They are searched in overlapping segments, and no task holds a whole file.
+    Only lines that are not good by themselves take part, so a quote that is never closed costs no other
+    line. Their text is gathered only once they are known to be one soundly quoted record without a gap.
     """
-    line_id, text = F.col("line_id"), F.col("text")
-    own = F.expr(f"line_id DIV {_SEGMENT_LINES}")
-    segments = F.sequence(F.expr(f"(line_id - {max_lines}) DIV {_SEGMENT_LINES}"), own)
-    segment = ["file_path", "arrival", "segment"]
-    in_order = Window.partitionBy(*segment).orderBy("line_id")
-    runs = (
-        suspects.where(text.isNotNull())
-        .withColumn("segment", F.explode(segments))
-        .withColumn("run", F.count_if(F.regexp_count(text, F.lit('"')) % 2 == 1).over(so_far(in_order)))
-        .where(F.col("run") > 0)
-        .groupBy(*segment, "run")
-        .agg(F.min(line_id).alias("line_id"), F.sort_array(F.collect_list(F.struct(line_id, text))).alias("lines"))
-        .withColumn("closing", F.lead(F.col("lines")[0]).over(in_order))
-    )
-    n_lines = F.col("closing.line_id") - line_id + 1
-    closed = runs.where((F.col("segment") == own) & (n_lines == F.size("lines") + 1) & (n_lines <= max_lines))
-    whole = F.concat_ws("\n", "lines.text", "closing.text").alias("text")
-    records = closed.select("line_id", "file_path", "arrival", whole, F.col("closing.line_id").alias("last_id"))
-    return _with_raw_line(records).where(is_good())
+    line_id, opening, quote = F.col("line_id"), F.col("opening"), F.lit('"')
+    parts, record = _with_opening(suspects.where(F.col("text").isNotNull())), ["file_path", "arrival", "opening"]
+    opens, closes = line_id == opening, F.col("odd") & (line_id != opening)
+    completed = F.concat_ws("", F.when(~opens, quote), "raw_line", F.when(~closes, quote))
+    is_whole = F.bool_or(closes) & F.bool_and("sound") & (F.count("*") == F.max(line_id) - F.min(line_id) + 1)
+    judged = _with_raw_line(parts).withColumn("sound", has_sound_quoting(completed))
+    closed = judged.groupBy(*record).agg(is_whole.alias("whole")).where("whole")
+
+    text = F.concat_ws("\n", F.sort_array(F.collect_list(F.struct(line_id, "text")))["text"])
+    records = look_up(parts, closed, record).groupBy(*record).agg(text.alias("text"), F.max(line_id).alias("last_id"))
+    return _with_raw_line(records.withColumnRenamed("opening", "line_id")).where(is_good())
+
+
+def _with_opening(lines: DataFrame) -> DataFrame:
+    """Each line under the ``opening`` of each record it may be in: the last ``odd`` line before it, and itself if odd.
+
+    Lines are searched in segments, each told the last odd line before it, so no task holds a whole file.
+    """
+    odd = F.regexp_count("text", F.lit('"')) % 2 == 1
+    segment, odd_id = ["file_no", "segment"], F.when(F.col("odd"), F.col("line_id"))
+    placed = lines.withColumns({"segment": F.expr(f"line_id DIV {_SEGMENT_LINES}"), "odd": odd})
+    segments = placed.groupBy(*segment).agg(F.max(odd_id).alias("last_odd"))
+    carried = F.max("last_odd").over(earlier(Window.partitionBy("file_no").orderBy("segment")))
+    told = placed.join(segments.select(*segment, carried.alias("carried")).hint("merge"), segment)
+    before = F.coalesce(F.max(odd_id).over(earlier(Window.partitionBy(*segment).orderBy("line_id"))), "carried")
+    openings = F.explode(F.array_compact(F.array("before", odd_id))).alias("opening")
+    return told.withColumn("before", before).select("file_path", "arrival", "line_id", "text", "odd", openings)

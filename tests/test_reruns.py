@@ -163,6 +163,16 @@ class TestCsvFolder:
         found = tuples(csv_folder.CsvFolder(session, str(tmp_path)).lines(), "line_id raw_line")
         assert [text for _, text in found] == lines * 2 and len(dict(found)) == 1_200
 
+    def test_records_of_any_length_are_joined_and_stray_quotes_join_nothing(self, spark, tmp_path):
+        long = [f'{n},"' + "\r\n".join(['a ""b""'] * n) + '",,,' for n in (100, 101, 10_000)]
+        stray = ['A,"cut', *["note"] * 200, "B,b,,,", 'end",,,']
+        lines = ['C,"cut', *long, *stray, 'D,"never closed', *["note"] * 200]
+        self.write(tmp_path, "consensus_url/20250812.csv", *lines)
+        self.write(tmp_path, "consensus_url/20250818.csv", 'end",,,')
+        found = tuples(csv_folder.CsvFolder(spark, str(tmp_path)).lines(), "line_id raw_line")
+        assert len(found) == len(lines) + 1
+        assert [text for _, text in found] == [*lines, 'end",,,']
+
 
 def test_repaired_keys_are_stored_and_accounted_for(spark, data_dir, out_dir):
     keys = [("20250707", "130A"), ("2025-07-07", " １３０ａ"), ("250707", "0007.0"), ("20250707", "0007")]
