@@ -12,6 +12,19 @@ from pyspark.sql import functions as F
 # A weekly return outside this range is more likely a share split or a misread price than a move.
 PLAUSIBLE_RETURNS = (-0.4, 0.6)
 
+# A task sorts this many cells in a few hundred megabytes.
+CELLS_PER_TASK = 4_000_000
+
+
+def spread_stocks(panel: DataFrame, n_cells: int, cells_per_task: int = CELLS_PER_TASK) -> DataFrame:
+    """Deal whole stocks out to enough tasks for the ``n_cells`` that the rows will be split into.
+
+    Adaptive execution sizes a task by the compressed rows it reads, not by what they become.
+    Windows and groups within a stock need no further shuffle after this one.
+    """
+    n_tasks = max(-(-n_cells // cells_per_task), panel.sparkSession.sparkContext.defaultParallelism)
+    return panel.repartition(n_tasks, "code")
+
 
 def by_stock() -> WindowSpec:
     """A stock's rows, oldest first."""
@@ -65,15 +78,22 @@ def runs(rows: DataFrame, *alike: str) -> DataFrame:
     """A stock's maximal runs of consecutive snapshots that agree in the ``alike`` columns.
 
     One row per run: ``code``, ``alike``, ``first_ordinal``, ``last_ordinal`` and ``n_snapshots``.
+    Runs are read off the sorted rows as they pass. There may be nearly as many runs as rows, so
+    grouping by run would hold all of a task's rows in memory again.
     """
     alike_rows = Window.partitionBy("code", *alike).orderBy("ordinal")
-    numbered = rows.withColumn("run", F.col("ordinal") - F.row_number().over(alike_rows))
+    ordinal = F.col("ordinal")
+    begins = ~F.lag(ordinal).over(alike_rows).eqNullSafe(ordinal - 1)
+    ends = ~F.lead(ordinal).over(alike_rows).eqNullSafe(ordinal + 1)
     return (
-        numbered.groupBy("code", *alike, "run")
-        .agg(
-            F.min("ordinal").alias("first_ordinal"),
-            F.max("ordinal").alias("last_ordinal"),
-            F.count("*").alias("n_snapshots"),
+        rows.select("code", *alike, ordinal, begins.alias("begins"), ends.alias("ends"))
+        .withColumn("first_ordinal", F.max(F.when(F.col("begins"), ordinal)).over(so_far(alike_rows)))
+        .where(F.col("ends"))
+        .select(
+            "code",
+            *alike,
+            "first_ordinal",
+            ordinal.alias("last_ordinal"),
+            (ordinal - F.col("first_ordinal") + 1).cast("bigint").alias("n_snapshots"),
         )
-        .drop("run")
     )

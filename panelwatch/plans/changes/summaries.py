@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwatch.catalog import METRIC_NAMES
+from panelwatch.catalog import LISTINGS, METRIC_NAMES
 from panelwatch.functions.highlights import change_direction
 from panelwatch.operators.changes import with_previous
 from panelwatch.operators.panel import melt
 from panelwatch.operators.rows import top_per_group
-from panelwatch.operators.series import on_previous_snapshot, runs, snapshots_later, with_returns
+from panelwatch.operators.series import (
+    CELLS_PER_TASK,
+    on_previous_snapshot,
+    runs,
+    snapshots_later,
+    spread_stocks,
+    with_returns,
+)
 from panelwatch.operators.skew import look_up
 from panelwatch.runtime import materialize, small_frame
 from panelwatch.sources.history import History
@@ -46,11 +53,13 @@ def top_weekly_movers(spark: SparkSession, data_dir: str, places: int = 10) -> D
     )
 
 
-def change_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_streaks(spark: SparkSession, data_dir: str, cells_per_task: int = CELLS_PER_TASK) -> DataFrame:
     """Per stock, metric and direction, the longest run of steps, the newest on ties, and the run it is on now."""
     history = History(spark, data_dir)
     calendar = history.calendar
-    steps = with_previous(history.values(*METRIC_NAMES), METRIC_NAMES).select(
+    most_cells = history.table(LISTINGS).count() * len(METRIC_NAMES)
+    panel = spread_stocks(history.values(*METRIC_NAMES), most_cells, cells_per_task)
+    steps = with_previous(panel, METRIC_NAMES).select(
         "code", "metric", "ordinal", change_direction(F.col("value"), F.col("prev_value")).alias("direction")
     )
     length, last = F.col("n_snapshots"), F.col("last_ordinal")

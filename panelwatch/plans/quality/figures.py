@@ -15,14 +15,15 @@ def stale_price_runs(spark: SparkSession, data_dir: str, min_snapshots: int = 4)
     """Runs of consecutive snapshots on which a stock's price did not move: a trading halt or a stuck feed."""
     history = History(spark, data_dir)
     calendar = history.calendar
-    # One shuffle by code serves both the numbering of the runs and their totals.
+    # One shuffle by code serves both finding the runs' ends and measuring them.
     frozen = runs(history.values("price").dropna(subset="price").repartition("code"), "price")
     return frozen.where(F.col("n_snapshots") >= min_snapshots).select(
         "code",
         calendar.date_at(F.col("first_ordinal")).alias("first_date"),
         calendar.date_at(F.col("last_ordinal")).alias("last_date"),
         "n_snapshots",
-        "price",
+        # Adding zero drops the sign of a price spelled -0.
+        (F.col("price") + 0.0).alias("price"),
         (F.col("last_ordinal") == len(calendar)).alias("ongoing"),
     )
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from panelwatch.operators.panel import merge_sources
 from panelwatch.operators.ranges import join_within
 from panelwatch.operators.ranks import count_values, exact_quantiles, running_totals
 from panelwatch.operators.rows import current_rows
+from panelwatch.operators.series import runs
 from panelwatch.operators.skew import look_up, merge_repeated_rows, shard_heavy_keys
 from panelwatch.runtime import small_frame
 
@@ -55,6 +57,21 @@ def test_last_stored_row_wins_with_its_nulls(spark):
     assert tuples(current_rows(rows)) == [(3, "d", "a", None)]
 
 
+def test_runs_end_at_gaps_and_changes_and_nulls_are_alike(spark):
+    draw = random.Random(3)
+    rows, expected = [], []
+    for code in "ABCDE":
+        states = {ordinal: draw.choice(["up", "up", "down", None, "absent"]) for ordinal in range(1, 101)}
+        for state, run in groupby(states, states.get):
+            if state != "absent":
+                ordinals = list(run)
+                rows += [(code, state, ordinal) for ordinal in ordinals]
+                expected.append((code, state, ordinals[0], ordinals[-1], len(ordinals)))
+    draw.shuffle(rows)
+    found = runs(small_frame(spark, rows, "code string, state string, ordinal int"), "state")
+    assert Counter(tuples(found)) == Counter(expected)
+
+
 class TestHeavyKeys:
     @pytest.fixture
     def frames(self, spark):

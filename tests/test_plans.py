@@ -3,12 +3,13 @@
 import re
 
 import pytest
-from support import add_rows
+from support import add_prices, add_rows, tuples
 
 from panelwatch.catalog import METRIC_NAMES, TABLES
 from panelwatch.cli import JOBS
+from panelwatch.operators.series import runs
 from panelwatch.operators.sheets import detect_changes
-from panelwatch.plans import reports
+from panelwatch.plans import changes, reports
 from panelwatch.runtime import materialize, small_frame
 from panelwatch.sources.history import History
 from panelwatch.sources.store import save_partitioned
@@ -59,6 +60,24 @@ def test_highlighting_a_report_needs_no_shuffle(spark, plan):
     assert not re.search("Exchange|Python", plan(detect_changes(report, changes_only=True)))
 
 
+def test_runs_take_one_sort_and_keep_no_table_of_runs(spark, plan):
+    text = plan(runs(small_frame(spark, [("A", "up", 1)], "code string, direction string, ordinal int"), "direction"))
+    assert text.count("Sort [") == 1 and "Aggregate" not in text
+
+
+def test_streaks_of_more_stocks_take_more_tasks_rather_than_larger_ones(spark, tmp_path):
+    prices, stocks_per_task = [1, 2, 3], 40
+    cells_per_task = stocks_per_task * len(prices) * len(METRIC_NAMES)
+    cores = spark.sparkContext.defaultParallelism
+    for n_tasks in (cores, 4 * cores):
+        codes = [f"{number:05d}" for number in range(n_tasks * stocks_per_task)]
+        folder = add_prices(tmp_path / str(n_tasks), dict.fromkeys(codes, prices))
+        streaks = changes.change_streaks(spark, folder, cells_per_task)
+        sizes = [len(rows) for rows in streaks.rdd.glom().collect()]
+        assert len(sizes) == n_tasks and max(sizes) < 2 * stocks_per_task
+        assert tuples(streaks) == [(code, "price", "up", 2, "20250702", "20250703", 2) for code in codes]
+
+
 @pytest.mark.parametrize(
     "job",
     ["sector_valuation", "sector_percentile_ranks", "yield_quintile_backtest", "rise_fall_scoreboard", "sector_index"],

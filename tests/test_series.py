@@ -25,6 +25,12 @@ def test_respelled_price_is_still_frozen(spark, data_dir):
     assert tuples(quality.stale_price_runs(spark, data_dir)) == [("frozen", "20250702", "20250705", 4, 1200.0, True)]
 
 
+def test_price_frozen_at_zero_has_no_sign(spark, data_dir):
+    add_prices(data_dir, {"A": ["-0", "0", "0.0", "-0.0"]})
+    [(length, price)] = tuples(quality.stale_price_runs(spark, data_dir), "n_snapshots price")
+    assert (length, str(price)) == (4, "0.0")
+
+
 def test_smoothing_steps_over_gaps(spark, data_dir):
     add_prices(data_dir, {"A": [100, "-", 110]})
     assert tuples(market.smoothed_price_trend(spark, data_dir), "level forecast") == [(100, 100), (104, 104.4)]
