recover_history_from_sheets: shuffle each cell once

Symptom: Rebuilding the history from 8 MB of sheets wrote and read 527 MB of shuffle.
Evidence: Cells crossed three shuffles in turn: by value (196 MB), by key (167 MB) and by date for the write (108 MB).
Fix: One range shuffle of narrow cells by date and code serves both groupings and the date folders; its task count follows the cells, and stocks with very many cells still collapse before they are shuffled.
Effect: at 1 GB of input CPU 700 -> 572 s, shuffle 6.08 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.54 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 806 -> 135 MB; at 6 GB of input CPU 3017 -> 3066 s, shuffle 36.56 -> 8.66 GB, spill 8.67 -> 5.13 GB, read 3.57 -> 3.23 GB, longest task 28 -> 38 s, peak JVM execution memory of a task 1244 -> 1443 MB; with hot keys, at 1 GB of input CPU 629 -> 697 s, shuffle 6.08 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.54 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 806 -> 135 MB.

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwatch.catalog import PERCENT_METRICS
-from panelwatch.functions.numbers import percent_to_fraction
+from panelwatch.catalog import METRIC_NAMES, METRICS, PERCENT_METRICS
+from panelwatch.functions.numbers import cell_value, percent_to_fraction
 from panelwatch.operators.changes import highlight_cells
+from panelwatch.operators.gather import settle_by_date
 from panelwatch.operators.sheets import (
     headerless_sheets,
     normalize_percents,
@@ -16,7 +17,7 @@ from panelwatch.operators.sheets import (
     sheet_headers,
     with_layouts,
 )
-from panelwatch.runtime import materialize, new_folder, run_together
+from panelwatch.runtime import Scratch, materialize, new_folder, run_together
 from panelwatch.sources.files import write_summary
 from panelwatch.sources.store import save, save_partitioned
 from panelwatch.sources.tables import SHEET_ROWS, output_table_path, read_table
@@ -24,6 +25,10 @@ from panelwatch.sources.tables import SHEET_ROWS, output_table_path, read_table
 # Values agree if they do to this many decimals, so that 2.5% and 0.025 count as one.
 AGREEMENT_DECIMALS = 8
 
+# A task sorts this many candidate cells in under a hundred megabytes.
+_CANDIDATES_PER_TASK = 500_000
+_PRECEDENCE = ("saved_at", "sheet_id", "row_no", "col_no")
+
 
 def highlight_saved_sheets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mark the rises and falls in every saved sheet, and list the sheets that have no header."""
@@ -62,22 +67,16 @@ def recover_history_from_sheets(spark: SparkSession, data_dir: str, out_dir: str
     out_dir = out_dir or new_folder(spark, "recovered_history")
     sheets, blocks = with_layouts(read_table(spark, data_dir, SHEET_ROWS))
     cells = sheet_cells(sheets).where(F.col("code").isNotNull() & (F.col("raw") != ""))
+    numbered = cells.withColumn("metric_no", F.array_position(F.lit(list(METRIC_NAMES)), F.col("metric")).cast("int"))
 
-    key = ("code", "target_date", "metric")
-    per_value = cells.groupBy(*key, F.round("value", AGREEMENT_DECIMALS).alias("rounded")).agg(
-        F.max(F.struct("saved_at", "sheet_id", "row_no", "col_no", "raw", "value")).alias("winner"),
-        F.count("*").alias("n_cells"),
-    )
-    recovered = (
-        per_value.groupBy(*key)
-        .agg(F.max("winner").alias("winner"), F.sum("n_cells").alias("n_cells"), F.count("rounded").alias("n_values"))
-        .select(*key, "winner.raw", "winner.value", "winner.sheet_id", "n_cells", "n_values")
-    )
-    stored, _ = run_together(
-        spark,
-        lambda: save_partitioned(recovered, f"{out_dir}/recovered_history"),
-        lambda: save(headerless_sheets(blocks), f"{out_dir}/headerless_sheets"),
-    )
+    with Scratch() as scratch:
+        candidates = scratch.materialize(numbered.select("target_date", "code", *_PRECEDENCE, "metric_no", "raw"))
+        recovered = settle_by_date(candidates, _winning_cells, candidates.groupBy("code").count(), _CANDIDATES_PER_TASK)
+        stored, _ = run_together(
+            spark,
+            lambda: save_partitioned(recovered, f"{out_dir}/recovered_history", gathered=True),
+            lambda: save(headerless_sheets(blocks), f"{out_dir}/headerless_sheets"),
+        )
     return stored
 
 
@@ -100,3 +99,21 @@ def sheet_rule_stats(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_rows",
         *(F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in counts),
     )
+
+
+def _winning_cells(candidates: DataFrame) -> DataFrame:
+    """Each code, date and metric's last cell. Values and metric names are added here, so that they need no shuffle."""
+    key = ("target_date", "code", "metric_no")
+    name = F.element_at(F.lit(list(METRIC_NAMES)), F.col("metric_no")).alias("metric")
+    percent = F.element_at(F.lit([metric.percent for metric in METRICS]), F.col("metric_no"))
+    cells = candidates.withColumn("value", cell_value(F.col("raw"), percent))
+    # As text, because Spark sorts twice to group by a double.
+    rounded = F.round("value", AGREEMENT_DECIMALS).cast("string")
+    per_value = cells.groupBy(*key, rounded.alias("rounded")).agg(
+        F.max(F.struct(*_PRECEDENCE, "raw", "value")).alias("winner"), F.count("*").alias("n_cells")
+    )
+    return (
+        per_value.groupBy(*key)
+        .agg(F.max("winner").alias("winner"), F.sum("n_cells").alias("n_cells"), F.count("rounded").alias("n_values"))
+        .select("code", "target_date", name, "winner.raw", "winner.value", "winner.sheet_id", "n_cells", "n_values")
+    )

@@ -25,9 +25,9 @@ def save(rows: DataFrame, path: str, by: str | None = None) -> DataFrame:
     return scan(rows.sparkSession, path, rows.schema)
 
 
-def save_partitioned(rows: DataFrame, path: str, by: str = "target_date") -> DataFrame:
-    """Replace a table whole, with one folder per value of ``by``."""
-    write_partitions(rows, path, by, whole=True)
+def save_partitioned(rows: DataFrame, path: str, by: str = "target_date", gathered: bool = False) -> DataFrame:
+    """Replace a table whole, with one folder per value of ``by``. See :func:`write_partitions` for ``gathered``."""
+    write_partitions(rows, path, by, whole=True, gathered=gathered)
     return scan(rows.sparkSession, path, rows.schema)
 
 
@@ -47,13 +47,13 @@ def replace_dates(rows: DataFrame, path: str, dates: Iterable[str], by: str = "t
         save(rows.drop(by).limit(0), f"{path}/{by}={key}")
 
 
-def write_partitions(rows: DataFrame, path: str, by: str, whole: bool) -> None:
+def write_partitions(rows: DataFrame, path: str, by: str, whole: bool, gathered: bool = False) -> None:
     """Write a folder per value of ``by``, replacing the ``whole`` table or only these folders.
 
     Rebalancing avoids a small file per task and folder and, unlike ``repartition``, still splits a
-    large folder over many tasks.
+    large folder over many tasks. Rows that are already ``gathered`` by that column are spared the shuffle.
     """
-    _overwriting(rows.hint("rebalance", by), whole).partitionBy(by).parquet(path)
+    _overwriting(rows if gathered else rows.hint("rebalance", by), whole).partitionBy(by).parquet(path)
 
 
 def partition_values(spark: SparkSession, path: str, by: str) -> list[str]:

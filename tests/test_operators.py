@@ -12,6 +12,7 @@ from support import tuples
 
 from panelwatch.operators.calendar import Calendar, DateSpan
 from panelwatch.operators.components import connected_components
+from panelwatch.operators.gather import CROWDED_ROWS, settle_by_date
 from panelwatch.operators.moments import grouped_moments, pairwise_correlations
 from panelwatch.operators.neighbours import carve_cells, nearest_neighbours
 from panelwatch.operators.panel import merge_sources
@@ -149,6 +150,37 @@ class TestRanks:
         assert tuples(numbered, "g x code n_before n_total") == expected
 
 
+class TestSettleByDate:
+    @staticmethod
+    def settled(rows, rows_per_task):
+        def count(part):
+            read = part.withColumn("reader", F.spark_partition_id())
+            return read.groupBy("target_date", "code").agg(
+                F.count("*").alias("n"), F.count_distinct("reader").alias("n_readers")
+            )
+
+        return settle_by_date(rows, count, rows.groupBy("code").count(), rows_per_task)
+
+    def test_a_large_date_is_split_and_tasks_hold_few_dates(self, spark):
+        n_tasks = 4 * spark.sparkContext.defaultParallelism
+        rows = spark.range(n_tasks * 100).selectExpr("string(least(id % 8, 4)) AS target_date", "string(id) AS code")
+        tasks = self.settled(rows, 100).rdd.glom().collect()
+        assert sum(map(len, tasks)) == n_tasks * 100 and max(map(len, tasks)) < 150
+        assert sum(len({row.target_date for row in task}) for task in tasks) < n_tasks + 5
+
+    def test_a_hot_key_collapses_in_the_tasks_that_read_it_and_null_keys_stay(self, spark):
+        rows = spark.range(3 * CROWDED_ROWS, numPartitions=3).selectExpr(
+            "if(id IN (0, 4), NULL, 'd') AS target_date", "if(id < 3, NULL, if(id = 3, 'A', 'HOT')) AS code"
+        )
+        assert tuples(self.settled(rows, CROWDED_ROWS)) == [
+            (None, None, 1, 1),
+            (None, "HOT", 1, 1),
+            ("d", None, 2, 1),
+            ("d", "A", 1, 1),
+            ("d", "HOT", 3 * CROWDED_ROWS - 5, 3),
+        ]
+
+
 class TestJoinWithin:
     def test_pairs_and_lonely_rows_equal_brute_force(self, spark):
         draw = random.Random(9)

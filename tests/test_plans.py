@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from support import add_prices, add_rows, tuples
 
 from panelwatch.catalog import METRIC_NAMES, TABLES
@@ -25,6 +26,19 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that have been written as Parquet, by path."""
+    frames, write = {}, DataFrameWriter.parquet
+
+    def note(writer, path, **options):
+        frames[path] = writer._df
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note)
+    return frames
+
+
 def test_panel_shuffles_each_table_once_after_dropping_repeats(spark, sample, plan):
     text = plan(History(spark, sample).values("name", "sector", *METRIC_NAMES))
     assert text.count("Exchange hashpartitioning") == len(re.findall(r"WindowGroupLimit .* Partial", text)) == 4
@@ -60,6 +74,12 @@ def test_highlighting_a_report_needs_no_shuffle(spark, plan):
     assert not re.search("Exchange|Python", plan(detect_changes(report, changes_only=True)))
 
 
+def test_recovered_cells_are_shuffled_and_sorted_once(spark, awkward, out_dir, written, plan):
+    reports.recover_history_from_sheets(spark, awkward, out_dir)
+    text = plan(written[f"{out_dir}/recovered_history"])
+    assert text.count("Exchange") == text.count("Sort [") == 1
+
+
 def test_runs_take_one_sort_and_keep_no_table_of_runs(spark, plan):
     text = plan(runs(small_frame(spark, [("A", "up", 1)], "code string, direction string, ordinal int"), "direction"))
     assert text.count("Sort [") == 1 and "Aggregate" not in text

@@ -14,6 +14,7 @@ from support import add_rows, ask, files_under, records, sheet, tuples
 
 from panelwatch.catalog import IDENTITY, LINKS, METRIC_NAMES, METRICS, TABLES
 from panelwatch.operators.calendar import snapshot_at
+from panelwatch.operators.gather import CROWDED_ROWS
 from panelwatch.operators.report import align_snapshots, label_report, pivot_snapshots, suffix_metrics
 from panelwatch.operators.sheets import report_layout, sheet_headers
 from panelwatch.plans import changes, ingest, reports
@@ -286,3 +287,24 @@ class TestSavedSheets:
     def test_rules_are_counted(self, spark, sheets, out_dir):
         reports.highlight_saved_sheets(spark, sheets, out_dir)
         assert summary(out_dir) == {"n_rules": 2}
+
+
+@pytest.mark.parametrize("n_repeats", [1, CROWDED_ROWS + 1])
+def test_recovery_settles_odd_and_repeated_cells(spark, data_dir, out_dir, n_repeats):
+    # The sheets and their flaws are made up for the test.
+    header = ["コード", "ROE_20240506", "ROE_20240506", "株価_20240599"]
+    odd = [[None, "1"], ["", "1"], [], ["B", "0", "-0.000000001", "5%"], ["B ", "", None, "7"]]
+    newer = sheet(1, "2024-06-02", header, ["A", "2.5%", "0.025"], *odd)
+    older = sheet(2, "2024-06-01", header, ["A", "3%", "-", "1,200"], *[["C", None, None, "9"]] * n_repeats)
+    undated = [row | {"saved_at": None} for row in sheet(3, "2024-06-03", header, ["A", None, None, "1"])]
+    add_rows(data_dir, sheet_rows=[*newer, newer[1], *older, *undated])
+    assert tuples(reports.recover_history_from_sheets(spark, data_dir, out_dir)) == [
+        ("A", "20240506", "roe_s", "0.025", 0.025, 1, 6, 2),
+        ("A", "20240599", "price", "1,200", 1200.0, 2, 2, 2),
+        ("B", "20240506", "roe_s", "-0.000000001", -1e-9, 1, 2, 1),
+        ("B", "20240599", "price", "5%", None, 1, 1, 0),
+        ("B ", "20240599", "price", "7", 7.0, 1, 1, 1),
+        ("C", "20240599", "price", "9", 9.0, 2, n_repeats, 1),
+    ]
+    folders = {str(Path(name).parent) for name in files_under(f"{out_dir}/recovered_history")}
+    assert folders == {"target_date=20240506", "target_date=20240599"}
