@@ -17,6 +17,7 @@ from panelwatch.operators.series import earlier, throughout
 from panelwatch.runtime import materialize
 
 SLICE_BITS = 15
+MAX_CUTS = 1_024
 
 
 def count_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -63,6 +64,26 @@ def _ranked(placed: DataFrame, group: Sequence[str], order: Sequence[str], count
     )
 
 
+def with_bands(panel: DataFrame, value: str, slice_bits: int = SLICE_BITS) -> DataFrame:
+    """Add a ``band`` that rises with a snapshot's non-null ``value``, and a ``shard`` of it, without moving the rows.
+
+    Bands are cut at quantiles about ``2 ** slice_bits`` rows apart. These only share out the work, so they need
+    not be exact; they are written down so that every use of the rows sees the same ones. A value on a cut has a
+    band of its own, which is dealt over more shards the more cuts it spans. All other bands have one shard.
+    At most ``MAX_CUTS`` numbers per snapshot are broadcast. ``panel`` is read several times, so store it first.
+    """
+    (largest,) = panel.groupBy("ordinal").count().agg(F.max("count")).first()
+    n_cuts = min(((largest or 0) >> slice_bits) + 1, MAX_CUTS)
+    quantiles = F.percentile_approx(value, [step / n_cuts for step in range(n_cuts)], 10 * n_cuts)
+    cuts = materialize(panel.groupBy("ordinal").agg(quantiles.alias("cuts")))
+
+    below = F.size(F.filter("cuts", lambda cut: cut < F.col(value)))
+    equal = F.size(F.filter("cuts", lambda cut: cut == F.col(value)))
+    placed = panel.join(F.broadcast(cuts), "ordinal").withColumn("n_equal", equal)
+    band, shard = 2 * below + F.col("n_equal"), F.pmod(F.hash("code"), F.col("n_equal") + 1)
+    return placed.select(*panel.columns, band.alias("band"), shard.alias("shard"))
+
+
 def exact_quantiles(
     rows: DataFrame, group: Sequence[str], value: str, points: Mapping[str, float], slice_bits: int = SLICE_BITS
 ) -> DataFrame:

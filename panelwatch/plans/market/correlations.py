@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelwatch.catalog import METRIC_NAMES
 from panelwatch.operators.moments import pairwise_correlations
 from panelwatch.operators.panel import melt
-from panelwatch.operators.ranks import centred_rank, running_totals
-from panelwatch.operators.series import with_forward_returns
+from panelwatch.operators.ranks import SLICE_BITS, centred_rank, running_totals, with_bands
+from panelwatch.operators.series import throughout, with_forward_returns
 from panelwatch.operators.skew import look_up
 from panelwatch.runtime import materialize, small_frame
 from panelwatch.sources.history import History
@@ -24,51 +24,77 @@ def metric_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.join(found, pairs.columns, "left").fillna({"n_pairs": 0}).drop("spread_a", "spread_b")
 
 
-def metric_predictive_power(spark: SparkSession, data_dir: str, min_pairs: int = 3) -> DataFrame:
+def metric_predictive_power(
+    spark: SparkSession, data_dir: str, min_pairs: int = 3, slice_bits: int = SLICE_BITS
+) -> DataFrame:
     """Per week and metric, Spearman's correlation between the metric and the return to the next snapshot.
 
     Cells of equal value collapse into sums of their returns' ranks, so only each metric's distinct
     values need ranking. Weeks and metrics go by number until the end, which makes cells cheaper to group.
     """
     history = History(spark, data_dir)
-    cells = _cells_with_move_ranks(with_forward_returns(history.values(*METRIC_NAMES)))
+    cells = _cells_with_move_ranks(with_forward_returns(history.values(*METRIC_NAMES)), slice_bits)
     group, move_rank = ["ordinal", "metric"], F.col("move_rank")
-    ties = cells.groupBy(*group, "value").agg(
-        F.count("*").alias("n"), F.sum(move_rank).alias("ranks"), F.sum(move_rank * move_rank).alias("squares")
+    # Stored, or the sort that ranks them would read their shuffle twice.
+    ties = materialize(
+        cells.groupBy(*group, "value").agg(
+            F.count("*").alias("n"), F.sum(move_rank).alias("ranks"), F.sum(move_rank * move_rank).alias("squares")
+        )
     )
 
     rank = centred_rank()
-    correlation = F.try_divide(F.sum(rank * F.col("ranks")), F.sqrt(F.sum(F.col("n") * rank * rank) * F.sum("squares")))
     weeks = (
-        running_totals(ties, group, ["value"])
+        running_totals(ties.drop("squares"), group, ["value"], slice_bits=slice_bits)
         .groupBy(*group)
-        .agg(F.sum("n").alias("n_pairs"), correlation.alias("rank_correlation"))
+        .agg(
+            F.sum("n").alias("n_pairs"),
+            F.sum(rank * F.col("ranks")).alias("products"),
+            F.sum(F.col("n") * rank * rank).alias("value_squares"),
+        )
+        .join(ties.groupBy(*group).agg(F.sum("squares").alias("move_squares")), group)
     )
     return weeks.where(F.col("n_pairs") >= min_pairs).select(
         history.calendar.date_at(F.col("ordinal")).alias("target_date"),
         F.get(F.lit(list(METRIC_NAMES)), "metric").alias("metric"),
         "n_pairs",
-        "rank_correlation",
+        F.try_divide("products", F.sqrt(F.col("value_squares") * F.col("move_squares"))).alias("rank_correlation"),
     )
 
 
-def _cells_with_move_ranks(panel: DataFrame) -> DataFrame:
+def _cells_with_move_ranks(panel: DataFrame, slice_bits: int) -> DataFrame:
     """Each value that has a forward return, with that return's centred rank among its week's and metric's pairs.
 
-    A return's rank differs by metric, since each metric has its own blanks. All 27 ranks come from
-    one ordering of the returns, with a running count per metric.
+    A return's rank differs by metric, since each metric has its own blanks. It is the centred rank of its
+    band plus its centred rank within the band, which is 0 in every shard of a band of equal returns. So rows
+    are shuffled once, without their 27 ranks, and a task gets few weeks, whose equal values it can collapse.
     """
-    move = ["ordinal", "forward_return"]
-    rows = materialize(panel.dropna(subset=move).select(*move, *METRIC_NAMES))
-    moves = rows.groupBy(*move).agg(*(F.count(name).alias(name) for name in METRIC_NAMES))
-    ranks = running_totals(moves, ["ordinal"], ["forward_return"], METRIC_NAMES).select(
-        *move, F.array(*map(centred_rank, METRIC_NAMES)).alias("move_ranks")
+    move, band, shard = ["ordinal", "forward_return"], ["ordinal", "band"], ["ordinal", "band", "shard"]
+    stored = materialize(panel.dropna(subset=move).select("code", *move, *METRIC_NAMES))
+    rows = with_bands(stored, "forward_return", slice_bits)
+
+    shards = materialize(rows.groupBy(*shard).agg(*(F.count(name).alias(name) for name in METRIC_NAMES)))
+    bands = shards.groupBy(*band).agg(*(F.sum(name).alias(name) for name in METRIC_NAMES))
+    ranks = running_totals(bands, ["ordinal"], ["band"], METRIC_NAMES).select(
+        *band, F.array(*map(centred_rank, METRIC_NAMES)).alias("band_ranks")
     )
+    shard_ranks = look_up(shards.select(*shard), ranks.hint("merge"), band)
+
+    by_move = Window.partitionBy(*shard).orderBy("forward_return")
+    ranked = rows.withColumn("inner_ranks", F.array(*(_centred_rank_over(by_move, name) for name in METRIC_NAMES)))
     cells = melt(
-        look_up(rows, ranks.hint("merge"), move),
+        ranked.join(shard_ranks.hint("merge"), shard),
         ["ordinal"],
         range(len(METRIC_NAMES)),
         value=F.array(*METRIC_NAMES),
-        move_rank=F.col("move_ranks"),
+        band_rank=F.col("band_ranks"),
+        inner_rank=F.col("inner_ranks"),
     )
-    return cells.dropna(subset="value")
+    return cells.dropna(subset="value").withColumn("move_rank", F.col("band_rank") + F.col("inner_rank"))
+
+
+def _centred_rank_over(window: WindowSpec, metric: str) -> Column:
+    """A row's average rank minus the mean rank, among those rows of its window that have a value of ``metric``."""
+    count = F.count(metric)
+    through = count.over(window.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    tied = count.over(window.rangeBetween(Window.currentRow, Window.currentRow))
+    return through - (tied + count.over(throughout(window))) / 2

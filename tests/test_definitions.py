@@ -3,7 +3,7 @@
 import inspect
 
 import pytest
-from support import assert_same_rows, sql_result
+from support import add_prices, add_rows, assert_same_rows, records, sql_result
 
 from panelwatch.cli import JOBS
 from panelwatch.plans.definitions import defined_jobs, sql_definition
@@ -32,3 +32,16 @@ def test_job_survives_empty_tables(spark, empty, job):
         assert_same_rows(result, sql_result(DEFINITIONS[job], empty))
     else:
         assert result.num_rows == 0
+
+
+def test_predictive_power_matches_its_sql_across_bands_ties_and_odd_rows(spark, data_dir):
+    # The quotes and their flaws are made up for the test.
+    frozen = {f"F{n}": [10 + n % 7] * 3 for n in range(40)}
+    moving = {f"M{n}": [10 + n, 30 - n % 11, 9 + n % 4] for n in range(30)}
+    add_prices(data_dir, frozen | moving | {"endless": [1e-300, 1e300, 0], "gap": [5, None, 6]})
+    restated = [("20250701", code, str(10 + n % 7), str(n % 5), "1") for n, code in enumerate([*frozen, *moving])]
+    odd = [(None, "F0", "1", "1", "1"), ("20250701", None, "1", "1", "1"), ("20250702", "M1", None, "-", "")]
+    add_rows(data_dir, nikkei_reports=records("target_date code price per pbr", *restated[::2], *odd, *odd))
+    expected = sql_result(DEFINITIONS["metric_predictive_power"], data_dir)
+    assert expected.num_rows == 4 and expected["rank_correlation"].null_count == 1
+    assert_same_rows(JOBS["metric_predictive_power"](spark, data_dir, slice_bits=3).toArrow(), expected)

@@ -17,7 +17,7 @@ from panelwatch.operators.moments import grouped_moments, pairwise_correlations
 from panelwatch.operators.neighbours import carve_cells, nearest_neighbours
 from panelwatch.operators.panel import merge_sources
 from panelwatch.operators.ranges import join_within
-from panelwatch.operators.ranks import count_values, exact_quantiles, running_totals
+from panelwatch.operators.ranks import count_values, exact_quantiles, running_totals, with_bands
 from panelwatch.operators.rows import current_rows
 from panelwatch.operators.series import runs
 from panelwatch.operators.skew import look_up, merge_repeated_rows, shard_heavy_keys
@@ -149,6 +149,16 @@ class TestRanks:
         expected = [(*row, n, 900) for n, row in enumerate(sorted(values[:-1]))] + [("b", 0, "only", 0, 1)]
         assert tuples(numbered, "g x code n_before n_total") == expected
 
+    def test_bands_follow_the_values_and_split_a_large_tie(self, spark):
+        values = [0.0 if n % 3 else (n - 1000) * 1e-12 for n in range(3000)] + [float("inf")]
+        panel = [(1, str(n), x) for n, x in enumerate(values)] + [(2, "only", 5.0)]
+        rows = small_frame(spark, panel, "ordinal int, code string, x double").repartition(5)
+        banded = with_bands(rows, "x", slice_bits=7).toPandas()
+        assert len(banded) == len(panel) and banded.groupby(["ordinal", "band", "shard"]).size().max() < 2 * 2**7
+        week = banded[banded.ordinal == 1].sort_values("x")
+        assert week.band.is_monotonic_increasing and week.groupby("x").band.nunique().max() == 1
+        assert all(band.x.nunique() == 1 or band.shard.nunique() == 1 for _, band in week.groupby("band"))
+
 
 class TestSettleByDate:
     @staticmethod

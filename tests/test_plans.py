@@ -10,7 +10,7 @@ from panelwatch.catalog import METRIC_NAMES, TABLES
 from panelwatch.cli import JOBS
 from panelwatch.operators.series import runs
 from panelwatch.operators.sheets import detect_changes
-from panelwatch.plans import changes, reports
+from panelwatch.plans import changes, market, reports
 from panelwatch.runtime import materialize, small_frame
 from panelwatch.sources.history import History
 from panelwatch.sources.store import save_partitioned
@@ -80,6 +80,13 @@ def test_recovered_cells_are_shuffled_and_sorted_once(spark, awkward, out_dir, w
     assert text.count("Exchange") == text.count("Sort [") == 1
 
 
+def test_returns_are_ranked_in_one_shuffle_of_the_rows_by_band(spark, awkward, written, plan):
+    result = market.metric_predictive_power(spark, awkward)
+    text = "".join(plan(frame, "formatted") for frame in (*written.values(), result))
+    (partitioning,) = re.findall(r"\) Exchange\nInput .*forward_return.*\nArguments: (.*)", text)
+    assert re.match(r"hashpartitioning\(ordinal#\d+, band#\d+, shard#\d+,", partitioning)
+
+
 def test_runs_take_one_sort_and_keep_no_table_of_runs(spark, plan):
     text = plan(runs(small_frame(spark, [("A", "up", 1)], "code string, direction string, ordinal int"), "direction"))
     assert text.count("Sort [") == 1 and "Aggregate" not in text
