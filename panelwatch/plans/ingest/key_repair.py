repair_history_keys: shuffle each row and key once

Symptom: Repairing 55 MB of history wrote and read 537 MB of shuffle.
Evidence: Whole rows moved twice, by key (196 MB) and by date for the write (207 MB), and all keys moved twice more (134 MB) to account for 2,642 mangled rows.
Fix: One range shuffle by date and code both picks the current rows and fills the date folders; keys that several rows share are found once, single out the stocks that must collapse first, and alone are joined to the mangled rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1014 -> 1025 s, shuffle 5.82 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 2.61 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 269 -> 151 MB; at 6 GB of input CPU 3846 -> 3820 s, shuffle 34.89 -> 15.40 GB, spill 0.09 -> 0.23 GB, read 11.41 -> 15.71 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 805 -> 940 MB; with hot keys, at 1 GB of input CPU 1094 -> 968 s, shuffle 5.05 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 2.85 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 269 -> 151 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from panelwatch.catalog import TABLES, Table
 from panelwatch.functions.dates import is_real_date
 from panelwatch.functions.text import null_if_empty, trim_space
+from panelwatch.operators.gather import settle_by_date
 from panelwatch.operators.rows import current_rows, union_all
 from panelwatch.operators.skew import look_up
 from panelwatch.runtime import Scratch, new_folder, run_together
@@ -55,11 +56,13 @@ def _repair(spark: SparkSession, data_dir: str, out_dir: str, table: Table, scra
     date, code, row_id = F.col("fixed_date"), F.col("fixed_code"), F.col("row_id")
     fixed = {"fixed_date": repaired_date(F.col("target_date")), "fixed_code": repaired_code(F.col("code"))}
     rows = scratch.materialize(read_table(spark, data_dir, table).withColumns(fixed))
-    save_partitioned(current_rows(rows.withColumns({"target_date": date, "code": code}).drop(*_FIXED_KEY)), path)
+    rivals = scratch.materialize(_repeated_keys(rows))
+    repeats = rivals.groupBy(code.alias("code")).agg(F.sum("n_rows").alias("count"))
+    rekeyed = rows.withColumns({"target_date": date, "code": code}).drop(*_FIXED_KEY)
+    save_partitioned(settle_by_date(rekeyed, current_rows, repeats), path, gathered=True)
     reason = F.when(code.isNull(), "missing_code").when(date.isNull(), "bad_date")
     quarantine(rows.withColumn("reason", reason).dropna(subset="reason"), out_dir, table)
 
-    rivals = rows.groupBy(*_FIXED_KEY).agg(F.min(row_id).alias("first_id"), F.max(row_id).alias("last_id"))
     outcome = (
         F.when(reason.isNotNull(), "unusable")
         .when(row_id < F.col("last_id"), "superseded")
@@ -67,6 +70,16 @@ def _repair(spark: SparkSession, data_dir: str, out_dir: str, table: Table, scra
         .otherwise("restored")
     )
     mangled = rows.where(reason.isNotNull() | (date != F.col("target_date")) | (code != F.col("code")))
-    return look_up(mangled, rivals, _FIXED_KEY, "left").select(
+    return look_up(mangled, rivals.hint("merge"), _FIXED_KEY, "left").select(
         F.lit(table.name).alias("table_name"), row_id, "target_date", "code", date, code, outcome.alias("outcome")
     )
+
+
+def _repeated_keys(rows: DataFrame) -> DataFrame:
+    """The repaired keys that several rows share, with their ``n_rows``, ``first_id`` and ``last_id``."""
+    return (
+        rows.dropna(subset=_FIXED_KEY)
+        .groupBy(*_FIXED_KEY)
+        .agg(F.count("*").alias("n_rows"), F.min("row_id").alias("first_id"), F.max("row_id").alias("last_id"))
+        .where(F.col("n_rows") > 1)
+    )

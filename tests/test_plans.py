@@ -10,7 +10,7 @@ from panelwatch.catalog import METRIC_NAMES, TABLES
 from panelwatch.cli import JOBS
 from panelwatch.operators.series import runs
 from panelwatch.operators.sheets import detect_changes
-from panelwatch.plans import changes, market, reports
+from panelwatch.plans import changes, ingest, market, reports
 from panelwatch.runtime import materialize, small_frame
 from panelwatch.sources.history import History
 from panelwatch.sources.store import save_partitioned
@@ -80,6 +80,12 @@ def test_recovered_cells_are_shuffled_and_sorted_once(spark, awkward, out_dir, w
     assert text.count("Exchange") == text.count("Sort [") == 1
 
 
+def test_repaired_tables_are_shuffled_once_and_the_account_regroups_nothing(spark, awkward, out_dir, written, plan):
+    ingest.repair_history_keys(spark, awkward, out_dir)
+    assert [plan(written[table_path(out_dir, table)]).count("Exchange") for table in TABLES] == [1, 1, 1, 1]
+    assert not re.search("Aggregate|Broadcast", plan(written[f"{out_dir}/key_repairs"]))
+
+
 def test_returns_are_ranked_in_one_shuffle_of_the_rows_by_band(spark, awkward, written, plan):
     result = market.metric_predictive_power(spark, awkward)
     text = "".join(plan(frame, "formatted") for frame in (*written.values(), result))

@@ -11,6 +11,7 @@ import pytest
 from support import add_rows, delivery, files_under, page, records, rewritten_folders, tuples
 
 from panelwatch.catalog import FEEDS, TABLES
+from panelwatch.operators.gather import CROWDED_ROWS
 from panelwatch.plans import changes, ingest
 from panelwatch.plans.ingest import scraped_pages, weekly_files
 from panelwatch.sources import csv_folder
@@ -188,3 +189,24 @@ def test_repaired_keys_are_stored_and_accounted_for(spark, data_dir, out_dir):
     assert tuples(read_table(spark, out_dir, TABLES[1]), "row_id code") == [(2, "130A"), (4, "0007"), (5, "7.0")]
     rejected = spark.read.parquet(f"{out_dir}/quarantine/nikkei_reports")
     assert tuples(rejected, "row_id reason") == [(6, "bad_date"), (7, "missing_code")]
+
+
+@pytest.mark.parametrize("n_repeats", [1, CROWDED_ROWS + 1])
+def test_repair_keeps_one_whole_row_of_repeated_keys_and_ids(spark, data_dir, out_dir, n_repeats):
+    # The mangled keys are made up for the test.
+    odd = [(1, "250707", "hot", "1"), (2, None, "HOT", "2"), (3, "20250707", None, "3"), (4, "250714", "a", "4")]
+    repeats = [(10 + n, "20250707", "HOT", "5") for n in range(n_repeats)]
+    last = 10 + n_repeats
+    quotes = records("row_id target_date code price", (last, "2025-07-07", "HOT", None), *odd, *odd[2:], *repeats)
+    add_rows(data_dir, nikkei_reports=quotes)
+    assert tuples(ingest.repair_history_keys(spark, data_dir, out_dir), "row_id outcome") == [
+        (1, "superseded"),
+        (2, "unusable"),
+        *[(3, "unusable")] * 2,
+        *[(4, "restored")] * 2,
+        (last, "replaces"),
+    ]
+    stored = tuples(read_table(spark, out_dir, TABLES[1]), "row_id target_date code price")
+    assert stored == [(4, "20250714", "A", "4"), (last, "20250707", "HOT", None)]
+    rejected = spark.read.parquet(f"{out_dir}/quarantine/nikkei_reports")
+    assert tuples(rejected, "row_id reason") == [(2, "bad_date"), (3, "missing_code")]
